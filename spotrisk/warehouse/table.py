@@ -72,6 +72,13 @@ class Table:
         """Make ``rows`` the whole table. Readers skip all earlier batches, which may then be deleted."""
         self.commit(rows.withColumn("change", F.lit(ADD)), note, is_full=True)
 
+    def compact(self) -> list[str]:
+        """Rewrite the table as one batch, and return the folders that no new reader will open."""
+        batches = self.batches()
+        if batches and not batches[-1].is_full:
+            self.replace_all(self.read())
+        return [batch.folder for batch in self.batches()[:-1]]
+
     def commit(self, changes: DataFrame, note: str = "", is_full: bool = False) -> None:
         """Write one batch of rows with distinct keys, each marked by a ``change`` column."""
         template = self._empty().drop("batch", "year_month")
