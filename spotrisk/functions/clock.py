@@ -14,6 +14,9 @@ from spotrisk.functions import ColumnOrName, as_column
 
 EPOCH = date(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 
 
 def market_now() -> datetime:
@@ -44,18 +47,22 @@ def week_of(ts: ColumnOrName = "settlement_date") -> Column:
     return F.floor(F.unix_date(day_of(ts)) / 7).cast("int")
 
 
+def month_of(ts: ColumnOrName = "settlement_date") -> Column:
+    """The first day of the month: a cheaper key to group many rows by than :func:`year_month`."""
+    return F.trunc(day_of(ts), "month")
+
+
 def year_month(ts: ColumnOrName = "settlement_date") -> Column:
     """The month as ``yyyy-MM``."""
     return F.substring_index(day_of(ts).cast("string"), "-", 2)
 
 
 def hour_floor(ts: ColumnOrName = "settlement_date") -> Column:
-    return day_of(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+    return day_of(ts).cast("timestamp_ntz") + F.hour(ts) * F.lit(HOUR)
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(MICROSECOND))
 
 
 def epoch_micros(ts: ColumnOrName = "settlement_date") -> Column:

@@ -1,12 +1,13 @@
 """The figures a dashboard shows. They take price or feature rows and leave rounding to the display."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk import market
-from spotrisk.functions.clock import year_month
+from spotrisk.functions.clock import month_of, year_month
 from spotrisk.functions.labels import gauge_band, is_alert, is_peak, is_spike
 from spotrisk.functions.measures import mean, mean_from
 
@@ -24,9 +25,10 @@ def market_kpis(prices: DataFrame) -> DataFrame:
 def monthly_price_trend(prices: DataFrame, exclude: Sequence[str] = market.INCOMPLETE_MONTHS) -> DataFrame:
     """Mean price by month, without the months in ``exclude``."""
     return (
-        prices.groupBy(year_month().alias("year_month"))
+        prices.groupBy(month_of().alias("month"))
         .agg(mean("rrp").alias("rrp"))
-        .where(~F.col("year_month").isin(*exclude))
+        .where(~F.col("month").isin([date.fromisoformat(f"{month}-01") for month in exclude]))
+        .select(year_month("month").alias("year_month"), "rrp")
         .orderBy("year_month")
     )
 
@@ -46,7 +48,7 @@ def regional_panels(prices: DataFrame, exclude: Sequence[str] = market.INCOMPLET
 
     All three are rolled up from a single scan, so they cannot show different states of the input.
     """
-    cells = prices.groupBy("region", year_month().alias("month"), F.hour("settlement_date").alias("hour")).agg(
+    cells = prices.groupBy("region", month_of().alias("month"), F.hour("settlement_date").alias("hour")).agg(
         F.sum("rrp").alias("price_sum"),
         F.count("rrp").alias("price_count"),
         F.max("rrp").alias("max_price"),
@@ -63,7 +65,7 @@ def regional_panels(prices: DataFrame, exclude: Sequence[str] = market.INCOMPLET
     totals = cells.groupingSets(levels, "region", "month", "hour").agg(
         *(value.cast("double").alias(name) for name, value in kpis.items())
     )
-    month, hour = F.col("month"), F.col("hour")
+    month, hour = year_month("month"), F.col("hour")
     figures = (
         F.when(month.isNotNull(), F.array(_figure("monthly", month, "avg_price")))
         .when(hour.isNotNull(), F.array(_figure("hourly", F.format_string("%02d", hour), "avg_price")))

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.functions import ColumnOrName
+from spotrisk.functions.clock import DAY, HOUR, WEEK
 from spotrisk.functions.labels import is_spike
 from spotrisk.functions.measures import cents, quotient
 from spotrisk.operators.series import by_clock, by_row, over_earlier_rows, over_earlier_time, with_region_start
 from spotrisk.operators.weather import join_hourly_weather
 
 NOW = timedelta(0)
-HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
-WEEK = timedelta(weeks=1)
 
 
 def previous_price(prices: DataFrame, offset: int = 1, since: datetime | None = None) -> DataFrame:

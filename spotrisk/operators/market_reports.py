@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.functions import labels
-from spotrisk.functions.clock import day_of, year_month
+from spotrisk.functions.clock import day_of, month_of, year_month
 from spotrisk.functions.labels import is_spike
 from spotrisk.functions.measures import mean, mean_from, quotient, rounded_mean
 
@@ -25,13 +25,14 @@ def hourly_price_profile(prices: DataFrame) -> DataFrame:
 def monthly_summary(prices: DataFrame) -> DataFrame:
     """Each month's mean price and demand, and how many prices spiked or were negative."""
     return (
-        prices.groupBy(year_month().alias("month"))
+        prices.groupBy(month_of().alias("month"))
         .agg(
             rounded_mean("rrp", 2).alias("avg_price"),
             rounded_mean("total_demand", 0).alias("avg_demand"),
             _spike_count(),
             _negative_count(),
         )
+        .withColumn("month", year_month("month"))
         .orderBy("month")
     )
 
@@ -79,9 +80,7 @@ def daily_market_summary(prices: DataFrame) -> DataFrame:
 
 def month_on_month_surge(prices: DataFrame) -> DataFrame:
     """Each region's monthly mean price and its change from the calendar month directly before."""
-    monthly = prices.groupBy("region", F.trunc(day_of(), "month").alias("first_day")).agg(
-        mean("rrp").alias("avg_price")
-    )
+    monthly = prices.groupBy("region", month_of().alias("first_day")).agg(mean("rrp").alias("avg_price"))
     month_number = F.year("first_day") * 12 + F.month("first_day")
     month_before = Window.partitionBy("region").orderBy(month_number).rangeBetween(-1, -1)
     previous = F.col("previous_avg_price")

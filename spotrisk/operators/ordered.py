@@ -53,6 +53,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return ranged.join(F.broadcast(shifts), "_range").select(place.alias(name), *rows.columns)
 
 
+def chronological(intervals: DataFrame) -> DataFrame:
+    """The rows by time and then region, each with its ``position``."""
+    return number_rows(intervals, ["settlement_date", "region"], "position")
+
+
 def _in_ranges(rows: DataFrame, groups: Sequence[str], order: ColumnOrName) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()))
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotrisk.functions.clock import year_month
+from spotrisk.functions.clock import month_of, year_month
 from spotrisk.functions.measures import correlation, mean_from
 from spotrisk.operators.series import by_clock, over_earlier_time
 
@@ -22,7 +22,7 @@ def price_percentiles(prices: DataFrame) -> DataFrame:
     """
     levels = (
         prices.dropna(subset="rrp")
-        .groupBy("region", year_month().alias("month"), "rrp")
+        .groupBy("region", month_of().alias("month"), "rrp")
         .agg(F.count("*").alias("times"))
     )
     ascending = Window.partitionBy("region", "month").orderBy("rrp")
@@ -36,11 +36,12 @@ def price_percentiles(prices: DataFrame) -> DataFrame:
     )
     reaches = {q: F.col("place") * 100 >= F.col("places") * q for q in PERCENTILES}
     tail_times = F.when(reaches[TAIL_PERCENTILE], F.col("times"))
-    return places.groupBy("region", "month").agg(
+    monthly = places.groupBy("region", "month").agg(
         F.sum("times").alias("price_count"),
         *(F.min(F.when(reaches[q], F.col("rrp"))).alias(f"p{q:02d}") for q in PERCENTILES),
         mean_from(F.sum(tail_times * F.col("rrp")), F.sum(tail_times)).alias("tail_mean"),
     )
+    return monthly.withColumn("month", year_month("month"))
 
 
 def approx_price_percentiles(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk.functions.clock import hour_floor, micros_between, whole_units
+from spotrisk.operators.keyed import join_lookup
 from spotrisk.operators.series import REGION_WEEK, carry_forward, with_week
 
 
@@ -14,12 +15,15 @@ def join_hourly_weather(prices: DataFrame, weather: DataFrame, name: str = "temp
 
     Weather is packed into one map of at most 168 hours per region-week. Prices that come out of a series
     window are already partitioned that way, so they are not shuffled a second time.
+    Weather without a ``region`` column is a single station that serves every region.
     """
-    on_the_hour = weather.where(F.col("nem_hour") == hour_floor("nem_hour"))
-    hours = F.map_from_entries(F.collect_list(F.struct("nem_hour", "temperature_2m")))
-    weekly = with_week(on_the_hour, "nem_hour").groupBy(REGION_WEEK).agg(hours.alias("_hours"))
-    temperature = F.try_element_at("_hours", hour_floor())
-    return with_week(prices).join(weekly, REGION_WEEK, "left").select(*prices.columns, temperature.alias(name))
+    on_the_hour = with_week(weather.where(F.col("nem_hour") == hour_floor("nem_hour")), "nem_hour")
+    hours = F.map_from_entries(F.collect_list(F.struct("nem_hour", "temperature_2m"))).alias("_hours")
+    if "region" in weather.columns:
+        joined = with_week(prices).join(on_the_hour.groupBy(REGION_WEEK).agg(hours), REGION_WEEK, "left")
+    else:
+        joined = join_lookup(with_week(prices), on_the_hour.groupBy("week").agg(hours), "week", "region", "left")
+    return joined.select(*prices.columns, F.try_element_at("_hours", hour_floor()).alias(name))
 
 
 def last_known_weather(prices: DataFrame, weather: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotrisk import market
 from spotrisk.operators import dashboard, lookups
-from spotrisk.schemas import PRICE_KEY
+from spotrisk.schemas import INTERVAL_COLUMNS
 from spotrisk.session import output_folder
 from spotrisk.sources.exports import write_result
 from spotrisk.sources.inputs import Inputs
 
-_INTERVAL = [*PRICE_KEY, "total_demand", "rrp", "rrp_prev_interval", "rrp_rolling_1hr"]
+_INTERVAL = [*INTERVAL_COLUMNS, "rrp_prev_interval", "rrp_rolling_1hr"]
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.schemas import WEATHER_KEY
-from spotrisk.session import checkpoint
+from spotrisk.session import staged
 from spotrisk.sources import price_csv, weather_json
 from spotrisk.sources.inputs import Inputs
 from spotrisk.warehouse.layout import Warehouse
-from spotrisk.warehouse.loads import load_price_files, load_weather_responses
+from spotrisk.warehouse.loads import load_price_files, load_weather_responses, price_load_history, weather_load_history
 from spotrisk.warehouse.messages import merge_price_messages, merge_weather_readings
 
 # The load time recorded for a merge of the feed unless the caller gives one: the end of deliveries.
@@ -20,8 +20,8 @@ FEED_LOAD_TIME = datetime(2026, 7, 16)
 
 def read_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the good lines of the price files as typed rows that name their file and line."""
-    staged = price_csv.staged_rows(checkpoint(price_csv.check_lines(Inputs(spark, data_dir).price_lines())))
-    return staged.select("file_id", "line_no", *price_csv.FIELDS, "file_ok")
+    checked = staged(price_csv.check_lines(Inputs(spark, data_dir).price_lines()))
+    return price_csv.staged_rows(checked, price_csv.file_verdicts(checked))
 
 
 def price_csv_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def price_load_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse.seed_prices(inputs)
     for lines in _up_to_each_stop(inputs.price_lines(warehouse.number_price_files), "file_id", runs):
         load_price_files(warehouse, lines)
-    return warehouse.price_log.read()
+    return price_load_history(warehouse)
 
 
 def insert_new_prices(
@@ -87,7 +87,7 @@ def weather_load_restart(spark: SparkSession, data_dir: str, out_dir: str | None
     warehouse.seed_weather(inputs)
     for responses in _up_to_each_stop(inputs.weather_responses(warehouse.number_responses), "response_id", runs):
         load_weather_responses(warehouse, responses)
-    return warehouse.weather_log.read()
+    return weather_load_history(warehouse)
 
 
 def upsert_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from spotrisk.operators.features import feature_view, with_labels
 from spotrisk.operators.history import previous_price, price_history
 from spotrisk.operators.weather import join_hourly_weather
 from spotrisk.schemas import PRICE_KEY
-from spotrisk.session import checkpoint, output_folder
+from spotrisk.session import output_folder, staged
 from spotrisk.sources import folders
 from spotrisk.sources.inputs import Inputs
 
@@ -35,16 +35,17 @@ def model_row_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the live model's training matrix, and save the names of its columns for later scoring."""
     prices = Inputs(spark, data_dir).prices.where(is_training())
-    training = with_labels(checkpoint(LIVE.drop_incomplete(price_history(prices))))
+    training = with_labels(staged(LIVE.drop_incomplete(price_history(prices))))
     layout = Layout.fit(training, LIVE)
-    folders.write_json(spark, f"{output_folder(spark, out_dir)}/layouts/{LIVE.name}.json", layout.names)
+    with folders.published(spark, f"{output_folder(spark, out_dir)}/layouts/{LIVE.name}", replace=True) as staging:
+        folders.write_json(spark, f"{staging}/inputs.json", layout.names)
     return layout.encode(training).select(*PRICE_KEY, "is_spike", "features")
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each region's test rows like its own training rows, whichever categories come or go."""
     inputs = Inputs(spark, data_dir)
-    rows = checkpoint(FORECAST.drop_incomplete(feature_view(inputs.prices, inputs.weather).drop("rrp_rolling_1hr")))
+    rows = staged(FORECAST.drop_incomplete(feature_view(inputs.prices, inputs.weather).drop("rrp_rolling_1hr")))
     aligned = encode_by_region(rows.where(~is_training()), rows.where(is_training()), FORECAST)
     return aligned.select(*PRICE_KEY, "indicators", "features")
 

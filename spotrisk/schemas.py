@@ -2,6 +2,8 @@
 
 PRICE_KEY = ["region", "settlement_date"]
 WEATHER_KEY = ["region", "nem_hour"]
+# The price columns that features and reports use.
+INTERVAL_COLUMNS = [*PRICE_KEY, "total_demand", "rrp"]
 
 PRICE_FIELDS = (
     "region string, settlement_date timestamp_ntz, total_demand decimal(10,2), rrp decimal(10,2), "

@@ -1,11 +1,13 @@
-"""The Spark session, the folder that all its executors share, and work that runs side by side."""
+"""The Spark session, the folder that all its executors share, and ways to compute rows only once."""
 
 import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,13 +17,22 @@ from pyspark.sql.types import ArrayType, StructType
 
 Result = TypeVar("Result")
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream that runs for months must not keep the checkpoints of all its micro-batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
+}
+
+_choosing_folder = Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("spotrisk").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("spotrisk").config(map=DEFAULT_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
         spark.conf.set("spark.sql.shuffle.partitions", os.cpu_count())
     return spark
@@ -36,10 +47,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a local session without one gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spotrisk-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            if not configured and not is_local(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spotrisk-"))
     return configured or context.getCheckpointDir()
 
 
@@ -54,11 +66,27 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` into the shared folder, where they outlive any executor and keep their partitions."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder as Parquet, so that later scans read only what they need."""
+    folder = f"{application_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A handful of values, such as a model's coefficients, as a DataFrame that needs no Python worker."""
     literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

@@ -1,17 +1,18 @@
-"""Copies of tables in a relational database, written and read over parallel JDBC connections."""
+"""Tables and views of a relational database, written and read over parallel JDBC connections."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from spotrisk.session import is_local
 
 SETTINGS_PREFIX = "spark.spotrisk.jdbc."
-TEXT_TYPE = "varchar(32000)"
-ROWS_PER_INSERT = 10_000
-SHARDS = 4096
+EMBEDDED_URL = "jdbc:derby:memory:spotrisk;create=true"
+# Spark's default for text is a large object in several databases, which they can neither index nor compare.
+KEY_TEXT_TYPE = "varchar(32000)"
+ROWS_PER_TRIP = 10_000
 
 
 @dataclass(frozen=True)
@@ -29,52 +30,49 @@ class Database:
         A local session that names none gets the in-memory Derby that ships with Spark. Only its own JVM
         sees that database, so it opens no port and is of no use on a cluster.
         """
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): v for key, v in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
         if "url" not in options and not is_local(spark):
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
-        return cls(spark, {"url": "jdbc:derby:memory:spotrisk;create=true", **options})
+        connections = int(options.pop("numPartitions", cls.connections))
+        return cls(spark, {"url": EMBEDDED_URL} | options, connections)
 
-    def write_table(self, rows: DataFrame, name: str, keys: list[str]) -> None:
-        """Make table ``name`` hold ``rows``, creating it if it is missing.
+    def write_table(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
+        """Make table ``name`` hold ``rows``, creating it if it is missing."""
+        key_types = [f"{key} {KEY_TEXT_TYPE}" for key, kind in rows.select(*keys).dtypes if kind == "string"]
+        options = {"dbtable": name, "batchsize": str(ROWS_PER_TRIP), "truncate": "true"}
+        if key_types:
+            options["createTableColumnTypes"] = ", ".join(key_types)
+        writer = rows.repartition(self.connections, *keys).write.format("jdbc")
+        writer.options(**options).options(**self.options).save(mode="overwrite")
 
-        Rows get a ``shard``, a hash of their key, by which readers split the table evenly.
+    def read_table(self, name: str, time_column: str) -> DataFrame:
+        """Read any table or view, each connection taking an equal span of ``time_column``.
+
+        A write task that commits and then loses its executor is run again, so a table that Spark wrote
+        can hold copies of a row; drop them by its key.
         """
-        texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-        (
-            rows.withColumn("shard", F.pmod(F.hash(*keys), F.lit(SHARDS)))
-            .write.format("jdbc")
-            .options(
-                dbtable=name,
-                numPartitions=self.connections,
-                batchsize=ROWS_PER_INSERT,
-                truncate=True,
-                createTableColumnTypes=", ".join(f"{column} {TEXT_TYPE}" for column in texts) or None,
-            )
-            .options(**self.options)
-            .save(mode="overwrite")
-        )
+        # Many databases ignore trailing blanks or case when they compare text; regions must not.
+        options = {"fetchsize": str(ROWS_PER_TRIP), "pushDownPredicate": "false"} | self._read_options()
+        spans = self._time_spans(name, f'"{time_column}"')
+        return self.spark.read.jdbc(options.pop("url"), name, predicates=spans, properties=options)
 
-    def read_table(self, name: str, keys: list[str]) -> DataFrame:
-        """Read a table of :meth:`write_table`, one row per key.
+    def _time_spans(self, name: str, column: str) -> list[str]:
+        """SQL conditions that each row meets exactly once. Spark's own splitting refuses zoneless timestamps."""
+        query = f"SELECT MIN({column}) AS first_ts, MAX({column}) AS last_ts FROM {name}"
+        first, last = self.spark.read.format("jdbc").load(query=query, **self._read_options()).first()
+        if first is None or self.connections == 1:
+            return ["1 = 1"]
+        cuts = (first + (last - first) * (step / self.connections) for step in range(1, self.connections))
+        edges = [f"{{ts '{cut.isoformat(' ', 'seconds')}'}}" for cut in cuts]
+        return [
+            f"{column} < {edges[0]} OR {column} IS NULL",
+            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(edges)),
+            f"{column} >= {edges[-1]}",
+        ]
 
-        A write task that commits and then loses its executor is run again, so copies are dropped here.
-        """
-        return (
-            self.spark.read.format("jdbc")
-            .options(
-                dbtable=name,
-                partitionColumn="shard",
-                lowerBound=0,
-                upperBound=SHARDS,
-                numPartitions=self.connections,
-                fetchsize=ROWS_PER_INSERT,
-                preferTimestampNTZ=True,
-                # Many databases ignore trailing blanks or case when they compare text; regions must not.
-                pushDownPredicate=False,
-            )
-            .options(**self.options)
-            .load()
-            .drop("shard")
-            .dropDuplicates(keys)
-        )
+    def _read_options(self) -> dict[str, str]:
+        return {"preferTimestampNTZ": "true"} | self.options

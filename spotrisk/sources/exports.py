@@ -1,29 +1,33 @@
-"""Plain Parquet outputs that other tools read directly."""
+"""Plain Parquet outputs that other tools read directly. The old output stays until the new one is complete."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.functions.clock import year_month
-from spotrisk.operators.ordered import number_rows
+from spotrisk.operators.ordered import chronological
 from spotrisk.session import side_by_side
+from spotrisk.sources import folders
 
 
 def write_result(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` in place of the previous result, and return them as read back."""
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    with folders.published(spark, folder, replace=True) as staging:
+        rows.write.parquet(staging)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def write_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> None:
     """Write each report to the subfolder of its name."""
-    side_by_side(spark, (lambda name=name: write_result(reports[name], f"{folder}/{name}") for name in reports))
+    side_by_side(spark, (partial(write_result, rows, f"{folder}/{name}") for name, rows in reports.items()))
 
 
 def write_chronological(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows by time, then region, with their ``position``. The files are in that order by name."""
-    return write_result(number_rows(rows, ["settlement_date", "region"], "position"), folder)
+    return write_result(chronological(rows), folder)
 
 
 def by_folder(rows: DataFrame, folder_columns: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,8 +37,11 @@ def by_folder(rows: DataFrame, folder_columns: Sequence[str], order: Sequence[st
 
 def write_months(rows: DataFrame, folder: str, time_column: str = "settlement_date") -> None:
     """Write one folder per month in ``rows``. Those months are replaced and all others left alone."""
+    spark, staging = rows.sparkSession, folders.staging_folder(folder)
     monthly = by_folder(rows.withColumn("year_month", year_month(time_column)), ["year_month"], [time_column])
-    monthly.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "year_month")
+    monthly.write.partitionBy("year_month").parquet(staging)
+    for month in folders.list_names(spark, staging, "year_month="):
+        folders.publish(spark, f"{staging}/{month}", f"{folder}/{month}", replace=True)
 
 
 def read_months(spark: SparkSession, folder: str, schema: str, months: Sequence[str] = ()) -> DataFrame:

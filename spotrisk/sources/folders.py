@@ -1,9 +1,14 @@
-"""The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
+"""The few file operations that Spark's readers and writers lack, on any file system Spark can reach.
+
+Outputs are filled under a hidden name and then renamed, so a job that fails leaves nothing half-written.
+Nothing is ever deleted: an output that is replaced moves to ``_superseded`` beside it, which readers skip.
+"""
 
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,27 +19,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it is missing."""
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names directly inside ``folder`` that start with ``prefix``; none if it is missing."""
     files, location = _resolve(spark, folder)
     entries = files.listStatus(location) if files.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def staging_folder(parent: str) -> str:
+    """An unused name inside ``parent`` that readers of ``parent`` skip."""
+    return f"{parent}/_staging-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, staging: str, folder: str, replace: bool = False) -> None:
+    """Rename ``staging`` to ``folder``, which may exist already only with ``replace``."""
+    if replace and exists(spark, folder):
+        parent, name = _split(folder)
+        _rename(spark, folder, f"{parent}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S%f}/{name}")
+    _rename(spark, staging, folder)
 
 
 @contextmanager
-def published(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a hidden folder to fill, then rename it to the new ``folder``, which appears whole or not at all."""
-    parent = folder.rpartition("/")[0]
-    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+def published(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
+    """Yield a hidden folder to fill, and :func:`publish` it as ``folder`` if the block succeeds."""
+    staging = staging_folder(_split(folder)[0])
     yield staging
-    files, target = _resolve(spark, folder)
-    if files.exists(target) or not files.rename(_resolve(spark, staging)[1], target):
-        raise OSError(f"Could not publish {folder}. Is another job writing there?")
+    publish(spark, staging, folder, replace)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new, small JSON file."""
     files, location = _resolve(spark, path)
-    stream = files.create(location)
+    stream = files.create(location, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
@@ -50,6 +67,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _split(folder: str) -> tuple[str, str]:
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    return parent if slash else ".", name
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    files, location = _resolve(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}. Is another job writing there?")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotrisk.schemas import INPUTS
+from spotrisk.schemas import INPUTS, INTERVAL_COLUMNS
 from spotrisk.sources import folders
 from spotrisk.sources.deliveries import Numbering, number_by_name, read_csv_lines, read_saved_responses
 
@@ -27,7 +27,7 @@ class Inputs:
     @property
     def prices(self) -> DataFrame:
         """The stored intervals, with the four columns that features and reports use."""
-        return self.table("spot_prices").select("region", "settlement_date", "total_demand", "rrp")
+        return self.table("spot_prices").select(INTERVAL_COLUMNS)
 
     @property
     def weather(self) -> DataFrame:

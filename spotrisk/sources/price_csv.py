@@ -61,16 +61,20 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
-    """Per file, its number of ``data_lines`` and whether all of them are good (``file_ok``)."""
+    """Per file, whether all its data lines are good (``is_ok``), how many ``rows`` they are, and their span."""
+    stamp = F.when(is_data_line(), F.col("settlement_date"))
     return checked.groupBy("file_id").agg(
-        F.count_if(is_data_line()).alias("data_lines"), (F.count("reason") == 0).alias("file_ok")
+        (F.count("reason") == 0).alias("is_ok"),
+        F.count_if(is_data_line()).alias("rows"),
+        F.min(stamp).alias("first_ts"),
+        F.max(stamp).alias("last_ts"),
     )
 
 
-def staged_rows(checked: DataFrame) -> DataFrame:
-    """The good lines as typed rows, each with the ``file_ok`` of its file."""
+def staged_rows(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The good lines as typed rows, each with the verdict on its file as ``file_ok``."""
     good = checked.where(is_data_line() & F.col("reason").isNull()).select("file_id", "line_no", *FIELDS)
-    return join_lookup(good, file_verdicts(checked).drop("data_lines"), "file_id", spread_by="line_no")
+    return join_lookup(good, verdicts.select("file_id", F.col("is_ok").alias("file_ok")), "file_id", "line_no")
 
 
 def _timestamp(text: Column) -> Column:

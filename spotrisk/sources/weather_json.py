@@ -38,8 +38,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         .when(~is_well_formed, "ill_formed")
         .when(F.size("time_utc") != F.size("temperature_2m"), "unequal_lengths")
     )
-    measured = F.filter("pairs", lambda pair: pair.time_utc.isNotNull() & pair.temperature_2m.isNotNull())
-    repeats_an_hour = F.size(F.array_distinct(measured.time_utc)) < F.size(measured)
+    repeats_an_hour = F.size(F.array_distinct(_measured_times())) < F.size(_measured_times())
     # Inlining a one-element array stops later filters from being rewritten into one parse per field.
     once = F.inline(F.array(F.struct(parsed.alias("parsed"), _is_strict("payload").alias("is_strict"))))
     return (
@@ -57,6 +56,19 @@ def bad_responses(checked: DataFrame) -> DataFrame:
     return checked.dropna(subset="reason").drop("pairs")
 
 
+def response_verdicts(checked: DataFrame) -> DataFrame:
+    """Per response, whether it has no fault (``is_ok``) and, if so, its measured ``rows`` and their span."""
+    is_ok = F.col("reason").isNull()
+    times = F.when(is_ok, _measured_times())
+    return checked.select(
+        "response_id",
+        is_ok.alias("is_ok"),
+        F.zeroifnull(F.array_size(times)).cast("bigint").alias("rows"),
+        to_market_time(F.array_min(times)).alias("first_ts"),
+        to_market_time(F.array_max(times)).alias("last_ts"),
+    )
+
+
 def hourly_rows(checked: DataFrame) -> DataFrame:
     """One row per response and array position, in UTC and in market time. Nulls and repeats stay."""
     return checked.select("response_id", "region", F.posexplode("pairs").alias("position", "pair")).select(
@@ -69,6 +81,10 @@ def hourly_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def _measured_times() -> Column:
+    return F.filter("pairs", lambda pair: pair.time_utc.isNotNull() & pair.temperature_2m.isNotNull()).time_utc
+
+
 def _timestamp(text: Column) -> Column:
     return F.when(text.rlike(TIME_FORM), text.try_cast("timestamp_ntz"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spotrisk.session import cached
 from spotrisk.warehouse.derived import DerivedTable
 from spotrisk.warehouse.layout import Warehouse
 from spotrisk.warehouse.messages import merge_price_messages, merge_weather_readings
@@ -36,9 +37,9 @@ def follow_feeds(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         for name in feeds:
-            messages = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-            if not messages.isEmpty():
-                MERGES[name](warehouse, messages)
+            with cached(batch.where(F.col(name).isNotNull()).select(f"{name}.*")) as messages:
+                if messages.count():
+                    MERGES[name](warehouse, messages)
         refresh_tables()
 
     refresh_tables()

@@ -73,6 +73,7 @@ class SpikeRisk(DerivedTable):
     def __init__(self, warehouse: Warehouse, model: SpikeModel):
         super().__init__(warehouse)
         self.model = model
+        self.definition = model.ensemble.uid
 
     def derive(self, prices: DataFrame, weather: DataFrame) -> DataFrame:
         return self.model.score(with_labels(price_history(prices))).withColumn("is_alert", is_alert())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spotrisk import market
 from spotrisk.functions.clock import day_of
 from spotrisk.operators.features import FEATURE_TYPES, feature_view
-from spotrisk.schemas import PRICE_KEY
+from spotrisk.schemas import INTERVAL_COLUMNS, PRICE_KEY
 from spotrisk.session import checkpoint
 from spotrisk.warehouse.layout import Warehouse
 from spotrisk.warehouse.table import add_or_replace
@@ -40,6 +40,8 @@ class DerivedTable(ABC):
     # How many earlier price rows of the region a result row depends on.
     depth = 0
     reads_weather = False
+    # Names whatever else the rows depend on, such as a model. The table is rebuilt when it changes.
+    definition = "plain"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -53,26 +55,23 @@ class DerivedTable(ABC):
         return self.table.read()
 
     def refresh(self) -> None:
-        """Bring the table up to date; build it whole if it is new or a source was replaced."""
+        """Bring the table up to date; build it whole if it is new or its sources' changes cannot be told."""
         prices, weather = self.warehouse.prices, self.warehouse.weather
-        versions = f"{prices.version}.{weather.version if self.reads_weather else 0}"
-        batches = self.table.batches()
-        applied = batches[-1].note if batches else "0.0"
-        if applied == versions:
+        state = f"{prices.version}.{weather.version if self.reads_weather else 0}.{self.definition}"
+        applied = next((batch.note for batch in reversed(self.table.batches())), None)
+        if applied == state or not prices.version:
             return
-        price_version, weather_version = map(int, applied.split("."))
-        new_prices = prices.changes_since(price_version)
-        new_weather = weather.changes_since(weather_version if self.reads_weather else weather.version)
-        if batches and new_prices is not None and new_weather is not None:
-            self.table.commit(self.changes(new_prices, new_weather), versions)
+        changes = self._changes_after(applied) if applied else None
+        if changes is None:
+            self.table.replace_all(self.derive(prices.read(), weather.read()), state)
         else:
-            self.table.replace_all(self.derive(prices.read(), weather.read()), versions)
+            self.table.commit(changes, state)
 
     def changes(self, new_prices: DataFrame, new_weather: DataFrame) -> DataFrame:
         """The rows, each with its ``change``, that differ now that the sources hold these new rows."""
         changed = region_days(new_prices).union(region_days(new_weather, "nem_hour")).distinct()
         days = checkpoint(self._days_in_reach(changed))
-        prices = checkpoint(on_days(self.warehouse.prices.read_near(days, "day"), days).select(*PRICE_KEY, "total_demand", "rrp"))
+        prices = checkpoint(on_days(self.warehouse.prices.read_near(days, "day").select(INTERVAL_COLUMNS), days))
         weather = self.warehouse.weather.read_near(days, "day") if self.reads_weather else new_weather
         fresh = on_days(self.derive(prices, weather), days.where("is_affected"), self.time_column)
         return self.differences(fresh, self.table.read_near(days, "day"))
@@ -86,6 +85,15 @@ class DerivedTable(ABC):
             .select(*stored.columns, add_or_replace(F.col("_stored").isNotNull()).alias("change"))
         )
 
+    def _changes_after(self, applied: str) -> DataFrame | None:
+        prices, weather = self.warehouse.prices, self.warehouse.weather
+        price_version, weather_version, definition = applied.split(".", 2)
+        new_prices = prices.changes_since(int(price_version))
+        new_weather = weather.changes_since(int(weather_version) if self.reads_weather else weather.version)
+        if new_prices is None or new_weather is None or definition != self.definition:
+            return None
+        return self.changes(new_prices, new_weather)
+
     def _days_in_reach(self, changed: DataFrame) -> DataFrame:
         if not self.depth:
             return changed.withColumn("is_affected", F.lit(True))

@@ -12,11 +12,8 @@ from spotrisk.warehouse.table import Table
 PRICES = f"{INPUTS['spot_prices']}, file_id bigint, feed_id bigint"
 WEATHER = f"{INPUTS['hourly_weather']}, response_id bigint, reading_id bigint, first_response_id bigint"
 
-PRICE_LOG = "file_id bigint, status string, data_lines bigint, inserted bigint, skipped bigint, table_rows bigint"
-WEATHER_LOG = (
-    "response_id bigint, status string, inserted bigint, updated bigint, "
-    "first_hour timestamp_ntz, last_hour timestamp_ntz, table_rows bigint"
-)
+# What a load log records about each finished delivery.
+LOG_ENTRY = "status string, rows bigint, inserted bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
 
 
 class Warehouse:
@@ -30,8 +27,10 @@ class Warehouse:
         self.root = output_folder(spark, root)
         self.prices = self.table("prices", PRICES, PRICE_KEY, "settlement_date")
         self.weather = self.table("weather", WEATHER, WEATHER_KEY, "nem_hour")
-        self.price_log = self.table("logs/price_files", PRICE_LOG, ["file_id"])
-        self.weather_log = self.table("logs/weather_responses", WEATHER_LOG, ["response_id"])
+        self.price_log = self.table("logs/price_files", f"file_id bigint, {LOG_ENTRY}", ["file_id"])
+        self.weather_log = self.table("logs/weather_responses", f"response_id bigint, {LOG_ENTRY}", ["response_id"])
+        self.price_paths = self.table("logs/price_file_paths", "delivery bigint, path string", ["path"])
+        self.response_paths = self.table("logs/weather_response_paths", "delivery bigint, path string", ["path"])
         self.bad_lines = self._quarantine("price_csv_lines", ["file_id", "line_no"])
         self.bad_responses = self._quarantine("weather_responses", ["response_id"])
         self.bad_messages = self._quarantine("price_feed", ["feed_id"])
@@ -39,6 +38,11 @@ class Warehouse:
     def table(self, name: str, schema: str, keys: list[str], time_column: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, keys, time_column)
 
+    def tables(self) -> list[Table]:
+        """The tables that loads and merges write."""
+        logs = [self.price_log, self.weather_log, self.price_paths, self.response_paths]
+        return [self.prices, self.weather, *logs, self.bad_lines, self.bad_responses, self.bad_messages]
+
     def seed_prices(self, inputs: Inputs) -> None:
         """Create the price table if it is missing, as a copy of the stored prices among the inputs, if any."""
         _seed(self.prices, inputs, "spot_prices")
@@ -48,23 +52,23 @@ class Warehouse:
         _seed(self.weather, inputs, "hourly_weather")
 
     def number_price_files(self, paths: DataFrame) -> DataFrame:
-        return self._number("logs/price_file_paths", paths)
+        return _number(self.price_paths, paths)
 
     def number_responses(self, paths: DataFrame) -> DataFrame:
-        return self._number("logs/weather_response_paths", paths)
-
-    def _number(self, name: str, paths: DataFrame) -> DataFrame:
-        """Number delivered files for good: a new file comes after all known ones, whatever its name."""
-        known = self.table(name, "delivery bigint, path string", ["path"])
-        unknown = paths.join(known.read(), "path", "left_anti")
-        if not unknown.isEmpty():
-            known.append(number_by_name(unknown, first=known.read().count() + 1))
-        return known.read()
+        return _number(self.response_paths, paths)
 
     def _quarantine(self, source: str, keys: list[str]) -> Table:
         return self.table(f"quarantine/{source}", f"{INPUTS[source]}, reason string", keys)
 
 
+def _number(known: Table, paths: DataFrame) -> DataFrame:
+    """Number delivered files for good: a new file comes after all ``known`` ones, whatever its name."""
+    unknown = paths.join(known.read(), "path", "left_anti")
+    if not unknown.isEmpty():
+        known.append(number_by_name(unknown, first=known.read().count() + 1))
+    return known.read()
+
+
 def _seed(table: Table, inputs: Inputs, name: str) -> None:
     if not table.version:
         table.replace_all(inputs.table(name) if inputs.has(name) else table.read())

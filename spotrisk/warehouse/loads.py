@@ -5,17 +5,17 @@ is counted from the table, so a load that stops between the two is completed exa
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk.operators import merges
 from spotrisk.operators.keyed import join_lookup
 from spotrisk.operators.ordered import running_sums
-from spotrisk.operators.quality import table_coverage
-from spotrisk.session import checkpoint, side_by_side
+from spotrisk.session import cached, checkpoint, side_by_side
 from spotrisk.sources import price_csv, weather_json
 from spotrisk.warehouse.layout import Warehouse
 from spotrisk.warehouse.messages import stamped
@@ -26,7 +26,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load found among the deliveries that no earlier load had finished."""
+    """What one load found among the deliveries that no earlier load had finished.
+
+    ``rows`` and the time span are those of the accepted deliveries; ``table_rows`` is counted afterwards.
+    """
 
     deliveries: int
     rejected: int
@@ -35,52 +38,65 @@ class LoadReport:
     last_ts: datetime | None
     table_rows: int
 
+    def __str__(self) -> str:
+        return (
+            f"{self.deliveries:,} new deliveries, {self.rejected:,} rejected, {self.rows:,} rows "
+            f"from {self.first_ts} to {self.last_ts}; the table has {self.table_rows:,} rows"
+        )
+
 
 def load_price_files(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime | None = None) -> LoadReport:
     """Add the new intervals of every file that has no bad line. Stored rows never change."""
-    checked = checkpoint(price_csv.check_lines(_unfinished(lines, warehouse.price_log, "line_no")))
-    files = price_csv.file_verdicts(checked)
-    rows = price_csv.staged_rows(checked).where("file_ok")
+    with cached(price_csv.check_lines(_unfinished(lines, warehouse.price_log, "line_no"))) as checked:
+        files = checkpoint(price_csv.file_verdicts(checked))
 
-    def insert() -> None:
-        new = merges.insert_new_prices(warehouse.prices.read_near(rows), rows, ["file_id", "line_no"])
-        warehouse.prices.append(stamped(warehouse, new, loaded_at))
+        def insert() -> None:
+            rows = price_csv.staged_rows(checked, files).where("file_ok")
+            new = merges.insert_new_prices(warehouse.prices.read_near(checked), rows, ["file_id", "line_no"])
+            warehouse.prices.append(stamped(warehouse, new, loaded_at))
 
-    def quarantine() -> None:
-        warehouse.bad_lines.append_missing(price_csv.bad_lines(checked))
+        def quarantine() -> None:
+            warehouse.bad_lines.append_missing(price_csv.bad_lines(checked))
 
-    if not checked.isEmpty():
-        side_by_side(warehouse.spark, [insert, quarantine])
-        skipped = F.when(F.col("file_ok"), F.col("data_lines") - F.col("inserted")).otherwise(0)
-        entries = _with_table_growth(files, warehouse.prices.read().select("file_id"))
-        warehouse.price_log.append(entries.withColumns({"status": _status("file_ok"), "skipped": skipped}))
-    return _report("price files", files.select("file_ok"), rows.select("settlement_date"), warehouse.prices)
+        return _load(files, [insert, quarantine], warehouse.prices, "file_id", warehouse.price_log)
 
 
 def load_weather_responses(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
     """Upsert the hours of every response that has no fault. A later response replaces an earlier one."""
-    checked = checkpoint(weather_json.check_responses(_unfinished(responses, warehouse.weather_log, "region")))
-    verdicts = checked.select("response_id", F.col("reason").isNull().alias("is_ok"))
-    rows = merges.usable_readings(weather_json.hourly_rows(checked.where(F.col("reason").isNull())))
-
-    def upsert() -> None:
-        changes = merges.upsert_weather(warehouse.weather.read_near(rows), rows, "response_id")
-        first_response = F.when(F.col("is_stored"), F.col("first_response_id")).otherwise(F.col("first_id"))
-        warehouse.weather.upsert(changes.withColumn("first_response_id", first_response))
-
-    def quarantine() -> None:
-        warehouse.bad_responses.append_missing(weather_json.bad_responses(checked))
-
-    if not checked.isEmpty():
-        side_by_side(warehouse.spark, [upsert, quarantine])
-        spans = rows.groupBy("response_id").agg(
-            F.count("*").alias("hours"), F.min("nem_hour").alias("first_hour"), F.max("nem_hour").alias("last_hour")
-        )
-        inserters = warehouse.weather.read().select(F.col("first_response_id").alias("response_id"))
-        entries = _with_table_growth(verdicts.join(spans, "response_id", "left"), inserters)
-        updated = F.zeroifnull("hours") - F.col("inserted")
-        warehouse.weather_log.append(entries.withColumns({"status": _status("is_ok"), "updated": updated}))
-    return _report("weather responses", verdicts.select("is_ok"), rows.select("nem_hour"), warehouse.weather)
+    with cached(weather_json.check_responses(_unfinished(responses, warehouse.weather_log, "region"))) as checked:
+        verdicts = weather_json.response_verdicts(checked)
+
+        def upsert() -> None:
+            rows = merges.usable_readings(weather_json.hourly_rows(checked.where(F.col("reason").isNull())))
+            changes = merges.upsert_weather(warehouse.weather.read_near(rows), rows, "response_id")
+            first_response = F.when(F.col("is_stored"), F.col("first_response_id")).otherwise(F.col("first_id"))
+            warehouse.weather.upsert(changes.withColumn("first_response_id", first_response))
+
+        def quarantine() -> None:
+            warehouse.bad_responses.append_missing(weather_json.bad_responses(checked))
+
+        return _load(verdicts, [upsert, quarantine], warehouse.weather, "first_response_id", warehouse.weather_log)
+
+
+def price_load_history(warehouse: Warehouse) -> DataFrame:
+    """Every finished file: its lines, how many were inserted or skipped, and the table's size once it was in."""
+    skipped = F.when(F.col("status") == "loaded", F.col("rows") - F.col("inserted")).otherwise(0)
+    return _with_table_rows(warehouse.price_log, warehouse.prices).select(
+        "file_id", "status", F.col("rows").alias("data_lines"), "inserted", skipped.alias("skipped"), "table_rows"
+    )
+
+
+def weather_load_history(warehouse: Warehouse) -> DataFrame:
+    """Every finished response: the hours it inserted or updated, their span, and the table's size by then."""
+    return _with_table_rows(warehouse.weather_log, warehouse.weather).select(
+        "response_id",
+        "status",
+        "inserted",
+        (F.col("rows") - F.col("inserted")).alias("updated"),
+        F.col("first_ts").alias("first_hour"),
+        F.col("last_ts").alias("last_hour"),
+        "table_rows",
+    )
 
 
 def _unfinished(rows: DataFrame, load_log: Table, spread_by: str) -> DataFrame:
@@ -90,26 +106,32 @@ def _unfinished(rows: DataFrame, load_log: Table, spread_by: str) -> DataFrame:
     return join_lookup(rows, load_log.read().select(key), key, spread_by, "left_anti")
 
 
-def _with_table_growth(deliveries: DataFrame, origins: DataFrame) -> DataFrame:
-    """Add each delivery's ``inserted`` rows and ``table_rows``, the table's size once it was in.
-
-    ``origins`` has one column: for each table row the delivery that inserted it, or null if none did.
-    """
-    (key,) = origins.columns
-    counts = origins.groupBy(key).agg(F.count("*").alias("inserted"))
-    everything = deliveries.withColumn("is_pending", F.lit(True)).join(counts, key, "full").fillna(0, ["inserted"])
-    totals = running_sums(everything, key, ["inserted"])
-    return totals.where("is_pending").withColumnRenamed("inserted_so_far", "table_rows")
-
-
-def _status(is_ok: str) -> Column:
-    return F.when(F.col(is_ok), "loaded").otherwise("rejected")
+def _load(
+    verdicts: DataFrame, writes: list[Callable[[], None]], table: Table, origin: str, load_log: Table
+) -> LoadReport:
+    """Make the ``writes``, then log each of the ``verdicts`` with the table rows that name it as ``origin``."""
+    (key,), is_ok = load_log.keys, F.col("is_ok")
+    first_id, last_id, *totals = verdicts.agg(
+        F.min(key),
+        F.max(key),
+        F.count("*"),
+        F.count_if(~is_ok),
+        F.zeroifnull(F.sum(F.when(is_ok, F.col("rows")))),
+        F.min(F.when(is_ok, F.col("first_ts"))),
+        F.max(F.when(is_ok, F.col("last_ts"))),
+    ).first()
+    if first_id is not None:
+        side_by_side(table.spark, writes)
+        added = table.read().where(F.col(origin).between(first_id, last_id))
+        inserted = added.groupBy(F.col(origin).alias(key)).agg(F.count("*").alias("inserted"))
+        status = F.when(is_ok, "loaded").otherwise("rejected")
+        load_log.append(verdicts.join(inserted, key, "left").fillna(0, ["inserted"]).withColumn("status", status))
+    report = LoadReport(*totals, table.read().count())
+    log.log(logging.WARNING if report.rejected else logging.INFO, "Loaded %s: %s", table.path, report)
+    return report
 
 
-def _report(kind: str, verdicts: DataFrame, times: DataFrame, table: Table) -> LoadReport:
-    outcomes = verdicts.toDF("is_ok").agg(F.count("*"), F.count_if(~F.col("is_ok")))
-    coverage = table_coverage(times, times.columns[0])
-    counts, span, table_rows = side_by_side(table.spark, [outcomes.first, coverage.first, table.read().count])
-    report = LoadReport(*counts, *span, table_rows)
-    log.log(logging.WARNING if report.rejected else logging.INFO, "Loaded %s: %s", kind, report)
-    return report
+def _with_table_rows(load_log: Table, table: Table) -> DataFrame:
+    """The log with ``table_rows``: the table's size without what later deliveries inserted."""
+    sums = running_sums(load_log.read(), load_log.keys[0], ["inserted"])
+    return sums.withColumn("table_rows", table.read().count() - F.col("inserted_total") + F.col("inserted_so_far"))

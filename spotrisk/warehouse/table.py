@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,17 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotrisk.functions import ColumnOrName, as_column
-from spotrisk.functions.clock import day_of, year_month
+from spotrisk.functions.clock import day_of, moment, month_of, year_month
 from spotrisk.sources import folders
 from spotrisk.sources.exports import by_folder
 
+# What a written row does to its key.
 ADD, REPLACE, REMOVE = "add", "replace", "remove"
+# What a batch holds: some changes, a whole new table, or the whole table as it already was.
+PART, FULL, COPY = "part", "full", "copy"
 
 
 class Batch(NamedTuple):
     folder: str
     number: int
-    is_full: bool
+    kind: str
     note: str
 
 
@@ -45,10 +49,9 @@ class Table:
 
     def batches(self) -> list[Batch]:
         found = []
-        for name in folders.list_names(self.spark, self.path):
-            if name.startswith("batch="):
-                number, kind, note = name.removeprefix("batch=").split("-", 2)
-                found.append(Batch(f"{self.path}/{name}", int(number), kind == "full", note))
+        for name in folders.list_names(self.spark, self.path, "batch="):
+            number, kind, note = name.removeprefix("batch=").split("-", 2)
+            found.append(Batch(f"{self.path}/{name}", int(number), kind, note))
         return found
 
     @property
@@ -56,39 +59,38 @@ class Table:
         """The number of the newest batch; 0 while the table does not exist."""
         return max((batch.number for batch in self.batches()), default=0)
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` whose keys are not in the table, so that a repeat adds nothing."""
-        self.append(rows.join(self.read(), self.keys, "left_anti"))
-
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are not in the table. Columns they lack are null."""
         self.commit(rows.withColumn("change", F.lit(ADD)))
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of ``rows`` whose keys are not in the table, so that a repeat adds nothing."""
+        self.append(rows.join(self.read(), self.keys, "left_anti"))
+
     def upsert(self, rows: DataFrame, is_stored: ColumnOrName = "is_stored") -> None:
         """Add or replace rows. ``is_stored`` must be true at least for the keys that are in the table."""
         self.commit(rows.withColumn("change", add_or_replace(is_stored)))
 
     def replace_all(self, rows: DataFrame, note: str = "") -> None:
-        """Make ``rows`` the whole table. Readers skip all earlier batches, which may then be deleted."""
-        self.commit(rows.withColumn("change", F.lit(ADD)), note, is_full=True)
+        """Make ``rows`` the whole table."""
+        self.commit(rows.withColumn("change", F.lit(ADD)), note, FULL)
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one batch, and return the folders that no new reader will open."""
+        """Rewrite the table as one batch, and return the older folders, which may then be deleted."""
         batches = self.batches()
-        if batches and not batches[-1].is_full:
-            self.replace_all(self.read())
+        if batches and batches[-1].kind == PART:
+            self.commit(self.read().withColumn("change", F.lit(ADD)), batches[-1].note, COPY)
         return [batch.folder for batch in self.batches()[:-1]]
 
-    def commit(self, changes: DataFrame, note: str = "", is_full: bool = False) -> None:
+    def commit(self, changes: DataFrame, note: str = "", kind: str = PART) -> None:
         """Write one batch of rows with distinct keys, each marked by a ``change`` column."""
-        template = self._empty().drop("batch", "year_month")
+        template = self._empty.drop("batch", "year_month")
         rows = template.unionByName(changes, allowMissingColumns=True).to(template.schema)
         folder_columns, order = ["change"], self.keys
         if self.time_column:
             rows = rows.withColumn("year_month", year_month(self.time_column))
             folder_columns, order = ["change", "year_month"], [self.time_column]
-        name = f"batch={self.version + 1:09d}-{'full' if is_full else 'part'}-{note}"
-        with folders.published(self.spark, f"{self.path}/{name}") as staging:
+        with folders.published(self.spark, f"{self.path}/batch={self.version + 1:09d}-{kind}-{note}") as staging:
             by_folder(rows, folder_columns, order).write.partitionBy(folder_columns).parquet(staging)
 
     def read(self) -> DataFrame:
@@ -100,11 +102,12 @@ class Table:
         if not self.version:
             return self.read()
         day = day_of(time or self.time_column)
-        bounds = (F.min(day).cast("string"), F.date_add(F.max(day), 1).cast("string"))
-        months, *span = rows.agg(F.collect_set(year_month(day)), *bounds).first()
-        start, end = (F.lit(bound).cast("timestamp_ntz") for bound in span)
-        stamp = F.col(self.time_column)
-        return self._current(F.col("year_month").isin(months) & (stamp >= start) & (stamp < end))
+        months, first_day, last_day = rows.agg(F.collect_set(month_of(day)), F.min(day), F.max(day)).first()
+        if not months:
+            return self._current(F.lit(False))
+        stamp, end = F.col(self.time_column), F.date_add(F.lit(last_day), 1).cast("timestamp_ntz")
+        in_months = F.col("year_month").isin([month.isoformat()[:-3] for month in months])
+        return self._current(in_months & (stamp >= moment(first_day)) & (stamp < end))
 
     def read_newest_batch(self) -> DataFrame:
         """The rows of the last batch that has any."""
@@ -113,15 +116,18 @@ class Table:
         return self._scan([newest.folder] if newest else [])
 
     def changes_since(self, version: int) -> DataFrame | None:
-        """The rows written after ``version`` with their ``change``, or None if the table was replaced since."""
+        """The rows written after ``version`` with their ``change``.
+
+        None if they cannot be told, because the table was replaced or some of those batches were deleted.
+        """
         later = [batch for batch in self.batches() if batch.number > version]
-        if any(batch.is_full for batch in later):
+        if any(batch.kind == FULL or batch.number != number for number, batch in enumerate(later, version + 1)):
             return None
-        return self._scan([batch.folder for batch in later]).drop("batch", "year_month")
+        return self._scan([batch.folder for batch in later if batch.kind == PART]).drop("batch", "year_month")
 
     def _current(self, condition: Column) -> DataFrame:
         batches = self.batches()
-        base = max((batch.number for batch in batches if batch.is_full), default=0)
+        base = max((batch.number for batch in batches if batch.kind != PART), default=0)
         live = [batch for batch in batches if batch.number >= base]
         rows = self._scan([batch.folder for batch in live]).where(condition & (F.col("change") != REMOVE))
         # Only replaced and removed keys are joined, so a table that has only grown is a plain scan.
@@ -136,12 +142,12 @@ class Table:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self._empty()
-        return self.spark.read.schema(self._stored_schema()).option("basePath", self.path).parquet(*paths)
+            return self._empty
+        return self.spark.read.schema(self._empty.schema).option("basePath", self.path).parquet(*paths)
 
+    @cached_property
     def _empty(self) -> DataFrame:
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self._stored_schema())
-        return self.spark.range(0).select(*nulls).limit(0)
-
-    def _stored_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, batch string, change string, year_month string")
+        """No rows, with the stored columns and those that the folder names add."""
+        columns = StructType.fromDDL(f"{self.schema}, batch string, change string, year_month string")
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in columns)
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
