@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotrisk.models.classifier import Boosting, SpikeModel
+from spotrisk.models.classifier import Boosting, Learner, SpikeModel
 from spotrisk.models.feature_sets import LIVE
 from spotrisk.plans import (
     dashboard,
@@ -24,7 +25,7 @@ from spotrisk.plans import (
 from spotrisk.session import build_session
 from spotrisk.sources.inputs import Inputs
 from spotrisk.streaming import live_tables
-from spotrisk.streaming.feeds import follow_feeds
+from spotrisk.streaming.feeds import MERGES, follow_feeds
 from spotrisk.warehouse.derived import DerivedTable, FeatureTable
 from spotrisk.warehouse.layout import Warehouse
 
@@ -76,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     job, run, follow, compact = add("job", _job), add("run", _run), add("follow", _follow), add("compact", _compact)
     for reader in (job, run, follow):
         reader.add_argument("--data", required=True, help="the folder of input tables")
+        reader.add_argument("--trees", type=int, help="how many trees a model gets, if one is trained")
     for writer in (job, run, follow, compact):
         writer.add_argument("--out", required=writer is not job, help="the folder of written tables and models")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="a job named by 'list'")
@@ -95,8 +97,12 @@ def _list(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     """Run one job and show or save its result."""
     job = jobs()[options.name]
-    locations = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(_session(), options.data, **locations)
+    parameters, choices = inspect.signature(job).parameters, {}
+    if "out_dir" in parameters:
+        choices["out_dir"] = options.out
+    if "learner" in parameters:
+        choices["learner"] = _learner(options, parameters["learner"].default)
+    result = job(build_session(), options.data, **choices)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -105,12 +111,12 @@ def _job(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Load deliveries, update the features, train both models and refresh the dashboard."""
-    end_to_end.Run(_session(), options.data, options.out).execute(options.stages)
+    end_to_end.Run(build_session(), options.data, options.out, _learner(options)).execute(options.stages)
 
 
 def _follow(options: argparse.Namespace) -> None:
     """Merge the price and weather feeds as streams, and keep the chosen tables current."""
-    spark = _session()
+    spark = build_session()
     inputs, warehouse = Inputs(spark, options.data), Warehouse(spark, options.out)
     warehouse.seed_prices(inputs)
     warehouse.seed_weather(inputs)
@@ -118,21 +124,20 @@ def _follow(options: argparse.Namespace) -> None:
     def live_table(name: str) -> DerivedTable:
         if name != live_tables.SpikeRisk.name:
             return LIVE_TABLES[name](warehouse)
-        folder = models.saved_model(spark, options.data, options.out, LIVE, Boosting())
+        folder = models.saved_model(spark, options.data, options.out, LIVE, _learner(options))
         return live_tables.SpikeRisk(warehouse, SpikeModel.load(spark, folder))
 
-    feeds = inputs.streams("price_feed", "weather_feed")
+    feeds = inputs.streams(*filter(inputs.has, MERGES))
     follow_feeds(warehouse, feeds, [*map(live_table, options.tables)], options.every).awaitTermination()
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite the price and weather tables as one batch each, and name the folders no longer read."""
-    warehouse = Warehouse(_session(), options.out)
-    for table in (warehouse.prices, warehouse.weather):
+    """Rewrite every table as one batch, and name the folders that are no longer read."""
+    warehouse = Warehouse(build_session(), options.out)
+    for table in (*warehouse.tables(), *(kind.stored_in(warehouse) for kind in LIVE_TABLES.values())):
         for folder in table.compact():
             print(folder)
 
 
-def _session() -> SparkSession:
-    # A stream that runs for months must not keep the checkpoints of all its micro-batches.
-    return build_session(settings={"spark.cleaner.referenceTracking.cleanCheckpoints": "true"})
+def _learner(options: argparse.Namespace, default: Learner = Boosting()) -> Learner:
+    return replace(default, trees=options.trees or default.trees)

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotrisk.functions.clock import year_month
+from spotrisk.evaluation.alerts import alert_quality
+from spotrisk.functions.clock import month_of, year_month
 from spotrisk.functions.labels import is_training
 from spotrisk.functions.measures import mean_from, quotient, share
 from spotrisk.operators.ordered import running_sums
@@ -23,11 +24,17 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return _auc(_merge_levels(_merge_levels(ranged, [*groups, "range"], "risk"), groups, "range"))
 
 
+def scorecard(scored: DataFrame, group: str) -> DataFrame:
+    """Per value of the column ``group``, the confusion matrix, precision, recall and ROC AUC."""
+    return alert_quality(scored, [group]).join(roc_auc(scored, [group]).select(group, "auc"), group)
+
+
 def approx_roc_auc(scored: DataFrame, bins: int = 1000) -> DataFrame:
     """ROC AUC per region and month, for monitoring. Risks in the same of ``bins`` equal bins count as tied."""
     groups = ["region", "month"]
-    binned = scored.withColumns({"month": year_month(), "bin": F.floor(F.col("risk") * bins)})
-    return _auc(_merge_levels(_class_counts(binned, [*groups, "bin"]), groups, "bin"))
+    binned = scored.withColumns({"month": month_of(), "bin": F.floor(F.col("risk") * bins)})
+    totals = _merge_levels(_class_counts(binned, [*groups, "bin"]), groups, "bin")
+    return _auc(totals).withColumn("month", year_month("month"))
 
 
 def single_feature_auc(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -130,6 +137,6 @@ def _auc(totals: DataFrame) -> DataFrame:
 
 
 def _for_every_feature(found: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Keep a row, with nulls, for a feature that has no value at all."""
+    """Keep a row, with nulls, for a feature that has no value at all. ``found`` has at most one per feature."""
     names = small_table(found.sparkSession, [(name,) for name in features], "feature string")
     return names.join(F.broadcast(found), "feature", "left")

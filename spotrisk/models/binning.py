@@ -17,7 +17,8 @@ from spotrisk.models.encoding import Layout
 from spotrisk.models.feature_sets import FeatureSet
 from spotrisk.session import checkpoint, side_by_side
 
-BINS = 64
+# Bins per input, as in MLlib's default. Each doubling multiplies the live model's possible cells by eight.
+BINS = 32
 # Candidate edges per doubling of a value: they lie less than 1% apart at any magnitude.
 EDGES_PER_OCTAVE = 128
 

@@ -1,6 +1,6 @@
 """The tree learners and a fitted spike model with everything it needs to score."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -87,6 +87,14 @@ class SpikeModel:
     def layout(self) -> Layout:
         return self.binning.layout
 
+    def first_trees(self, spark: SparkSession, count: int) -> "SpikeModel":
+        """The boosted model as it was after ``count`` trees, which later trees never change."""
+        fitted = self.ensemble._java_obj
+        # Only MLlib's JVM class has the constructor that takes finished trees.
+        from_trees = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+        shorter = from_trees(f"{fitted.uid()}_{count}", fitted.trees()[:count], fitted.treeWeights()[:count])
+        return replace(self, ensemble=GBTClassificationModel(shorter))
+
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``risk``, the spike probability, and ``predicted``. Rows with missing inputs are scored too."""
         vectors = self.binning.with_vector(self.binning.with_bins(features))

@@ -16,15 +16,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Models lie in ``<folder>/<name>/<number>-<fingerprint>``; none is ever overwritten."""
+    """Models lie in ``<folder>/<name>/<number>-<fingerprint>``; none is ever overwritten.
+
+    In a store that is ``in_service``, the newest model of a name is the one that scoring jobs use.
+    """
 
     spark: SparkSession
     folder: str
+    in_service: bool = True
 
     @classmethod
     def under(cls, spark: SparkSession, out_dir: str | None) -> "ModelStore":
         """The store of an output folder. Jobs without one share a store for the life of the application."""
-        return cls(spark, f"{out_dir or application_folder(spark)}/models")
+        return cls(spark, f"{out_dir or application_folder(spark)}/models", in_service=bool(out_dir))
 
     def newest(self, name: str) -> str | None:
         """The folder of the model last saved under ``name``."""
@@ -33,12 +37,13 @@ class ModelStore:
     def train(self, name: str, cells: TrainingCells, learner: Learner, reuse: bool) -> str:
         """Fit and save a model, and return its folder.
 
-        With ``reuse``, a model already fitted to exactly these cells with these settings is returned instead.
+        With ``reuse``, a model already fitted to exactly these cells with these settings is returned instead,
+        unless another one has since taken its place in service.
         """
         saved = self._saved(name)
         origin = (learner, cells.binning, cells.cells, cells.rows, cells.spikes, cells.checksum)
         fingerprint = hashlib.sha256(repr(origin).encode()).hexdigest()[:16]
-        same = [folder for folder in saved if folder.endswith(fingerprint)]
+        same = [folder for folder in (saved[-1:] if self.in_service else saved) if folder.endswith(fingerprint)]
         if reuse and same:
             log.info("Training rows and settings are those of %s, which is used again", same[-1])
             return same[-1]

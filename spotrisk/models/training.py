@@ -1,5 +1,6 @@
 """Training on the past, testing on what follows, and the experiments built from that."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -20,13 +21,15 @@ from spotrisk.models.feature_sets import FeatureSet
 from spotrisk.models.preparation import split_summary
 from spotrisk.models.store import ModelStore
 from spotrisk.operators.keyed import stack
-from spotrisk.session import checkpoint, side_by_side, small_table
+from spotrisk.session import side_by_side, small_table, staged
 from spotrisk.sources.exports import write_reports
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits models to ``features``, which it scans several times, so they should be stored or checkpointed.
+    """Fits models to ``features``, which it scans several times, so they should be a written table.
 
     With ``reuse``, a fit whose training rows and settings equal those of a saved model is skipped.
     """
@@ -53,7 +56,7 @@ class Trainer:
     def train_and_report(self, feature_set: FeatureSet, folder: str) -> DataFrame:
         """Train a model, write its evaluation under ``folder``, and return its scored test rows."""
         model = self.model(feature_set)
-        scored = checkpoint(model.score(self.test_rows(feature_set)))
+        scored = staged(model.score(self.test_rows(feature_set)))
         reports = {
             "splits": split_summary(self.features, [feature_set], self.cutoff),
             "classification": alerts.classification_report(scored),
@@ -64,6 +67,7 @@ class Trainer:
         if "rrp_prev_interval" in scored.columns:
             reports["missed_spikes"] = alerts.missed_spikes(scored)
         write_reports(self.store.spark, reports, f"{folder}/{feature_set.name}")
+        log.info("Wrote the evaluation of the %s model to %s/%s", feature_set.name, folder, feature_set.name)
         return scored
 
     def compare(self, feature_sets: Sequence[FeatureSet]) -> DataFrame:
@@ -86,7 +90,8 @@ class Trainer:
 
         def score(month: str) -> DataFrame:
             then = replace(self, cutoff=datetime.strptime(month, "%Y-%m"))
-            model = then.model(feature_set, f"{feature_set.name}_before_{month}")
+            name = feature_set.name if then.cutoff == self.cutoff else f"{feature_set.name}_before_{month}"
+            model = then.model(feature_set, name)
             rows = then.test_rows(feature_set).withColumn("test_month", year_month())
             scored = model.score(rows.where(F.col("test_month") == month))
             return scored.withColumn("train_rows", F.lit(model.train_rows).cast("bigint"))
@@ -98,15 +103,18 @@ class Trainer:
     ) -> DataFrame:
         """Try every depth and tree count on the rows from ``validation_start`` up to the test period.
 
-        The best has the highest AUC; a tie goes to fewer trees, then to the lower depth.
+        One boosted model is fitted per depth, and cut short for the smaller counts. The best has the
+        highest AUC; a tie goes to fewer trees, then to the lower depth.
         """
         spark = self.store.spark
         rows = feature_set.drop_incomplete(self.features).where(is_training(cutoff=self.cutoff))
         is_fitted = is_training(cutoff=validation_start)
         cells = TrainingCells.count(rows.where(is_fitted), feature_set)
+        learners = (replace(self.learner, trees=max(trees), max_depth=depth) for depth in depths)
+        longest = dict(zip(depths, side_by_side(spark, (partial(SpikeModel.fit, cells, each) for each in learners))))
 
         def validate(tree_count: int, depth: int) -> tuple:
-            model = SpikeModel.fit(cells, replace(self.learner, trees=tree_count, max_depth=depth))
+            model = longest[depth].first_trees(spark, tree_count)
             spikes, non_spikes, auc = roc_auc(model.score(rows.where(~is_fitted))).first()
             return depth, tree_count, cells.rows, spikes + non_spikes, auc
 

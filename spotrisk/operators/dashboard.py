@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.functions.clock import month_of, year_month
-from spotrisk.functions.labels import gauge_band, is_alert, is_peak, is_spike
+from spotrisk.functions.labels import is_peak, is_spike
 from spotrisk.functions.measures import mean, mean_from
 
 
@@ -78,15 +78,3 @@ def regional_panels(prices: DataFrame, exclude: Sequence[str] = market.INCOMPLET
 
 def _figure(panel: str, item: Column, value: str) -> Column:
     return F.struct(F.lit(panel).alias("panel"), item.alias("item"), F.col(value).alias("figure"))
-
-
-def with_gauge(scored: DataFrame) -> DataFrame:
-    """Add the risk as the gauge shows it: ``risk_pct``, ``is_alert`` and ``band``."""
-    percent = F.col("risk") * 100
-    return scored.withColumns(
-        {
-            "risk_pct": percent,
-            "is_alert": is_alert(percent, above=market.ALERT_RISK * 100),
-            "band": gauge_band(percent),
-        }
-    )

@@ -119,6 +119,27 @@ def outage_period_impact(prices: DataFrame) -> DataFrame:
     )
 
 
+def spike_cost_by_quarter(prices: DataFrame, cap: int = market.SPIKE_PRICE) -> DataFrame:
+    """Each region's quarterly mean price, split into the part up to ``cap`` and the part above it.
+
+    ``cap_payout`` is what a hedge against prices over ``cap`` would have paid per MWh of steady load, and
+    ``worst_day_share`` is how much of that came from the single dearest day.
+    """
+    days = (
+        prices.dropna(subset="rrp")
+        .groupBy("region", day_of().alias("day"))
+        .agg(*_price_totals(), F.sum(F.greatest(F.col("rrp") - cap, F.lit(0))).alias("excess"))
+    )
+    quarter = F.format_string("%04d-Q%d", F.year("day"), F.quarter("day"))
+    price_count, excess = F.sum("price_count"), F.sum("excess")
+    return days.groupBy("region", quarter.alias("quarter")).agg(
+        price_count.alias("price_count"),
+        mean_from(F.sum("price_sum") - excess, price_count).alias("capped_price"),
+        mean_from(excess, price_count).alias("cap_payout"),
+        quotient(F.max("excess"), excess).alias("worst_day_share"),
+    )
+
+
 def weekday_outlier_effect(prices: DataFrame, extreme: int = market.EXTREME_PRICE) -> DataFrame:
     """Each weekday's mean price, with and without the region-days that saw an extreme price."""
     region_days = prices.groupBy("region", day_of().alias("day")).agg(

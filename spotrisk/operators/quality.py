@@ -2,16 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.functions import ColumnOrName
-from spotrisk.functions.clock import epoch_micros, micros_between, whole_units, year_month
+from spotrisk.functions.clock import day_of, epoch_micros, hour_floor, micros_between, whole_units, year_month
 from spotrisk.functions.labels import is_spike
 from spotrisk.operators.ordered import running_max
 from spotrisk.operators.series import by_row, over_earlier_rows
-from spotrisk.schemas import PRICE_KEY
+from spotrisk.schemas import PRICE_KEY, WEATHER_KEY
 
 # 2**14 registers give a standard error below 1%.
 SKETCH_BITS = 14
@@ -48,6 +48,29 @@ def interval_gaps(prices: DataFrame, step: timedelta = market.INTERVAL) -> DataF
     )
 
 
+def weather_backfill_requests(prices: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each region's runs of consecutive UTC dates on which an hour has intervals but no temperature."""
+    hours = prices.groupBy("region", hour_floor().alias("nem_hour")).agg(F.count("*").alias("intervals"))
+    unmeasured = hours.join(weather.dropna(subset="temperature_2m"), WEATHER_KEY, "left_anti")
+    utc_day = day_of(F.col("nem_hour") - timedelta(hours=market.UTC_OFFSET_HOURS))
+    days = unmeasured.groupBy("region", utc_day.alias("day")).agg(
+        F.count("*").alias("missing_hours"), F.sum("intervals").alias("intervals")
+    )
+    # A region has one row per calendar day here, and consecutive days are equally far from their rank.
+    run = F.unix_date("day") - F.row_number().over(Window.partitionBy("region").orderBy("day"))
+    return (
+        days.withColumn("run", run)
+        .groupBy("region", "run")
+        .agg(
+            F.min("day").alias("start_date"),
+            F.max("day").alias("end_date"),
+            F.sum("missing_hours").alias("missing_hours"),
+            F.sum("intervals").alias("intervals"),
+        )
+        .drop("run")
+    )
+
+
 def ignored_price_corrections(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Intervals whose latest delivered price is not the one that first-wins loading keeps."""
     priced_id = F.when(F.col("rrp").isNotNull(), F.col("feed_id"))

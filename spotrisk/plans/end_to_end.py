@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spotrisk.functions.labels import is_training
 from spotrisk.models.classifier import Boosting, Learner, SpikeModel
 from spotrisk.models.feature_sets import FORECAST, LIVE, FeatureSet
+from spotrisk.models.gauge import risk_gauges
 from spotrisk.models.store import ModelStore
 from spotrisk.models.training import Trainer
 from spotrisk.operators.dashboard import regional_panels
@@ -24,7 +25,7 @@ from spotrisk.warehouse.loads import load_price_files, load_weather_responses
 log = logging.getLogger(__name__)
 
 # The stages of a phase do not depend on each other, and run side by side.
-PHASES = (("prices", "weather"), ("features",), ("live_model", "forecast_model"), ("dashboard",))
+PHASES = (("prices", "weather"), ("features",), ("live_model", "forecast_model"), ("panels", "gauges"))
 STAGES = tuple(stage for phase in PHASES for stage in phase)
 
 
@@ -61,7 +62,8 @@ class Run:
             "features": self.features.refresh,
             "live_model": partial(self._train, LIVE),
             "forecast_model": partial(self._train, FORECAST),
-            "dashboard": self._refresh_dashboard,
+            "panels": self._refresh_panels,
+            "gauges": self._refresh_gauges,
         }
         for phase in PHASES:
             if chosen := [stage for stage in phase if stage in stages]:
@@ -78,7 +80,7 @@ class Run:
             F.count_if(LIVE.is_complete() & ~is_training()).alias("test_rows"),
         )
         latest = last_per_key(LIVE.drop_incomplete(features), ["region"], ["settlement_date"])
-        risks = SpikeModel.load(self.spark, self.models.newest(LIVE.name)).score(latest)
+        risks = self._live_model().score(latest)
         return (
             self.warehouse.prices.read()
             .groupBy("region")
@@ -99,5 +101,15 @@ class Run:
         trainer = Trainer(self.features.read(), self.models, self.learner)
         trainer.train_and_report(feature_set, f"{self.warehouse.root}/reports")
 
-    def _refresh_dashboard(self) -> None:
+    def _refresh_panels(self) -> None:
         write_result(regional_panels(self.warehouse.prices.read()), f"{self.warehouse.root}/dashboard/panels")
+
+    def _refresh_gauges(self) -> None:
+        gauges = risk_gauges(self.warehouse.prices.read(), self._live_model())
+        write_result(gauges, f"{self.warehouse.root}/dashboard/gauges")
+
+    def _live_model(self) -> SpikeModel:
+        folder = self.models.newest(LIVE.name)
+        if folder is None:
+            raise FileNotFoundError(f"{self.models.folder} has no live model; run the live_model stage first.")
+        return SpikeModel.load(self.spark, folder)

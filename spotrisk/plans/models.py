@@ -1,7 +1,8 @@
 """Jobs that train, compare and apply the spike models.
 
-A ``train_`` job always fits its model. Other jobs skip a fit when the store already has a model of exactly
-the same training rows and settings. Those that only apply a model take the newest one in ``out_dir``.
+A ``train_`` job always fits its model and puts it in service in ``out_dir``. A job that applies a model takes
+the one in service there, and trains it only if there is none. Experiments never touch the models in service.
+All but the ``train_`` jobs skip a fit that was already made on exactly the same rows with the same settings.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.evaluation import alerts, ranking
-from spotrisk.functions.labels import is_training
+from spotrisk.functions.labels import is_spike, is_training
 from spotrisk.models import explanation, logistic, regional
 from spotrisk.models.classifier import Boosting, Forest, Learner, SpikeModel
 from spotrisk.models.feature_sets import (
@@ -25,16 +26,15 @@ from spotrisk.models.feature_sets import (
     NEXT_INTERVAL,
     FeatureSet,
 )
+from spotrisk.models.gauge import risk_gauges
 from spotrisk.models.store import ModelStore
 from spotrisk.models.training import Trainer
-from spotrisk.operators.dashboard import with_gauge
 from spotrisk.operators.features import feature_view, with_labels, with_weather
 from spotrisk.operators.history import day_ahead_history, leak_free_history, price_history
 from spotrisk.operators.keyed import stack
-from spotrisk.operators.lookups import gauge_intervals
 from spotrisk.schemas import PRICE_KEY
-from spotrisk.session import checkpoint, output_folder, side_by_side
-from spotrisk.sources.exports import write_result
+from spotrisk.session import output_folder, side_by_side, staged
+from spotrisk.sources.exports import write_reports, write_result
 from spotrisk.sources.inputs import Inputs
 
 _SCORES = ["is_spike", "risk", "predicted"]
@@ -73,7 +73,7 @@ def train_day_ahead_model(
 def regional_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a live model per region, report the regions without one, and score the test rows."""
     folder = output_folder(spark, out_dir)
-    rows = with_labels(checkpoint(LIVE.drop_incomplete(price_history(Inputs(spark, data_dir).prices))))
+    rows = with_labels(staged(LIVE.drop_incomplete(price_history(Inputs(spark, data_dir).prices))))
     models = write_result(regional.fit_regional_models(rows.where(is_training())), f"{folder}/models/regional")
     regions = Inputs(spark, data_dir).prices.select("region").distinct()
     write_result(regional.regions_without_model(regions, models), f"{folder}/reports/regions_without_model")
@@ -87,19 +87,23 @@ def logistic_spike_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.logistic_coefficients(training)
 
 
-def forecast_threshold_tuning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
-) -> DataFrame:
+def forecast_threshold_tuning(spark: SparkSession, data_dir: str, learner: Learner = Boosting()) -> DataFrame:
     """Show what the forecast model gains in precision and loses in recall as its alert threshold rises."""
-    trainer = _trainer(_features(spark, data_dir), out_dir, learner)
+    trainer = _trainer(_features(spark, data_dir), learner)
     return alerts.threshold_sweep(trainer.model(FORECAST).score(trainer.test_rows(FORECAST)))
 
 
-def compare_feature_sets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
-) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, data_dir: str, learner: Learner = Boosting()) -> DataFrame:
     """Train with and without price history and temperature, to see what each is worth in ROC AUC."""
-    return _trainer(_features(spark, data_dir), out_dir, learner).compare([LIVE, FORECAST, FORECAST_NO_TEMPERATURE])
+    return _trainer(_features(spark, data_dir), learner).compare([LIVE, FORECAST, FORECAST_NO_TEMPERATURE])
+
+
+def onset_warning_quality(spark: SparkSession, data_dir: str, learner: Learner = Forest()) -> DataFrame:
+    """Test the next-interval model apart after quiet intervals, where an alert is a real warning, and after spikes."""
+    trainer = _trainer(with_labels(leak_free_history(Inputs(spark, data_dir).prices)), learner)
+    scored = trainer.model(NEXT_INTERVAL).score(trainer.test_rows(NEXT_INTERVAL))
+    situation = F.when(is_spike("rrp_lag_1"), "after_spike").otherwise("after_quiet").alias("situation")
+    return ranking.scorecard(staged(scored.select(situation, *_SCORES)), "situation")
 
 
 def walk_forward_backtest(
@@ -110,10 +114,9 @@ def walk_forward_backtest(
     months: Sequence[str] = ("2026-04", "2026-05", "2026-06"),
 ) -> DataFrame:
     """Replay service: retrain the forecast model before each month, score that month, and report on it."""
-    trainer = _trainer(_features(spark, data_dir), out_dir, learner)
-    scored = checkpoint(trainer.walk_forward(FORECAST, months).select(*PRICE_KEY, "test_month", "train_rows", *_SCORES))
-    by_month = ranking.roc_auc(scored, ["test_month"]).join(alerts.alert_quality(scored, ["test_month"]), "test_month")
-    write_result(by_month, f"{output_folder(spark, out_dir)}/reports/backtest")
+    trainer = _trainer(_features(spark, data_dir), learner)
+    scored = staged(trainer.walk_forward(FORECAST, months).select(*PRICE_KEY, "test_month", "train_rows", *_SCORES))
+    write_result(ranking.scorecard(scored, "test_month"), f"{output_folder(spark, out_dir)}/reports/backtest")
     return scored
 
 
@@ -125,14 +128,14 @@ def tune_spike_model(
     trees: Sequence[int] = (100, 300),
 ) -> DataFrame:
     """Choose the forecast model's depth and tree count on the months before the test period."""
-    return _trainer(_features(spark, data_dir), None, Boosting()).tune(FORECAST, validation_start, depths, trees)
+    return _trainer(_features(spark, data_dir), Boosting()).tune(FORECAST, validation_start, depths, trees)
 
 
 def score_intervals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Train and save the live model, then write the risk that a loaded copy gives to every interval."""
-    trainer = _trainer(_features(spark, data_dir), out_dir, learner)
+    trainer = _trainer(_features(spark, data_dir), learner, out_dir)
     scored = trainer.model(LIVE).score(trainer.features).withColumn("is_test", LIVE.is_complete() & ~is_training())
     return write_result(scored, f"{output_folder(spark, out_dir)}/scores").select(*PRICE_KEY, *_SCORES, "is_test")
 
@@ -158,8 +161,23 @@ def live_spike_risk(
 ) -> DataFrame:
     """Read each region's risk gauge from the saved live model, now and at a past moment to preview."""
     model = SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, LIVE, learner))
-    gauges = with_gauge(model.score(with_labels(gauge_intervals(Inputs(spark, data_dir).prices, at))))
-    return gauges.select("region", "mode", "settlement_date", "rrp", "risk_pct", "is_alert", "band")
+    return risk_gauges(Inputs(spark, data_dir).prices, model, at)
+
+
+def live_model_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
+) -> DataFrame:
+    """Track the saved live model's ROC AUC by region and month, and write what is needed to set its alerts."""
+    model = SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, LIVE, learner))
+    rows = with_labels(LIVE.drop_incomplete(price_history(Inputs(spark, data_dir).prices)))
+    scored = staged(model.score(rows).select(*PRICE_KEY, *_SCORES))
+    reports = {
+        "best_thresholds": ranking.best_threshold(scored),
+        "calibration": alerts.risk_calibration(scored.where(~is_training())),
+        "precision_recall_curve": ranking.precision_recall_curve(scored.where(~is_training())),
+    }
+    write_reports(spark, reports, f"{output_folder(spark, out_dir)}/reports/{LIVE.name}")
+    return ranking.approx_roc_auc(scored)
 
 
 def explain_spike_risk(
@@ -175,7 +193,7 @@ def saved_model(
 ) -> str:
     """The folder of the newest such model in ``out_dir``, or else of one trained on the stored inputs."""
     newest = ModelStore.under(spark, out_dir).newest(feature_set.name) if out_dir else None
-    return newest or _trainer(_features(spark, data_dir), out_dir, learner).save_model(feature_set)
+    return newest or _trainer(_features(spark, data_dir), learner, out_dir).save_model(feature_set)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +201,11 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_view(inputs.prices, inputs.weather)
 
 
-def _trainer(features: DataFrame, out_dir: str | None, learner: Learner) -> Trainer:
-    return Trainer(checkpoint(features), ModelStore.under(features.sparkSession, out_dir), learner)
+def _trainer(features: DataFrame, learner: Learner, out_dir: str | None = None) -> Trainer:
+    return Trainer(staged(features), ModelStore.under(features.sparkSession, out_dir), learner)
 
 
 def _train(features: DataFrame, feature_set: FeatureSet, out_dir: str | None, learner: Learner) -> DataFrame:
-    trainer = replace(_trainer(features, out_dir, learner), reuse=False)
+    trainer = replace(_trainer(features, learner, out_dir), reuse=False)
     reports = f"{output_folder(features.sparkSession, out_dir)}/reports"
     return trainer.train_and_report(feature_set, reports).select(*PRICE_KEY, *_SCORES)

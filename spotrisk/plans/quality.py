@@ -37,6 +37,12 @@ def interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.interval_gaps(Inputs(spark, data_dir).prices)
 
 
+def weather_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the date ranges to ask the weather archive for, and how many intervals each would give a temperature."""
+    inputs = Inputs(spark, data_dir)
+    return quality.weather_backfill_requests(inputs.prices, inputs.weather)
+
+
 def ignored_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the resent prices that first-wins loading ignores, and whether they would change a label."""
     inputs = Inputs(spark, data_dir)

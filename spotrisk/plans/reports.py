@@ -45,6 +45,11 @@ def outage_period_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_reports.outage_period_impact(Inputs(spark, data_dir).prices)
 
 
+def spike_cost_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much spikes added to each region's quarterly price, and so what a cap on it would have been worth."""
+    return market_reports.spike_cost_by_quarter(Inputs(spark, data_dir).prices)
+
+
 def weekday_outlier_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each weekday's mean price comes from a few extreme days."""
     return market_reports.weekday_outlier_effect(Inputs(spark, data_dir).prices)

@@ -11,7 +11,7 @@ from spotrisk.operators.features import FEATURE_TYPES, feature_view
 from spotrisk.schemas import INTERVAL_COLUMNS, PRICE_KEY
 from spotrisk.session import checkpoint
 from spotrisk.warehouse.layout import Warehouse
-from spotrisk.warehouse.table import add_or_replace
+from spotrisk.warehouse.table import Table, add_or_replace
 
 REGION_DAY = ["region", "day"]
 
@@ -45,7 +45,11 @@ class DerivedTable(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table(self.name, self.schema, self.keys, self.time_column)
+        self.table = self.stored_in(warehouse)
+
+    @classmethod
+    def stored_in(cls, warehouse: Warehouse) -> Table:
+        return warehouse.table(cls.name, cls.schema, cls.keys, cls.time_column)
 
     @abstractmethod
     def derive(self, prices: DataFrame, weather: DataFrame) -> DataFrame:
