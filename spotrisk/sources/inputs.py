@@ -22,7 +22,7 @@ class Inputs:
         return folders.exists(self.spark, f"{self.folder}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUTS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUTS[name]).parquet(self._pattern(f"{name}.parquet"))
 
     @property
     def prices(self) -> DataFrame:
@@ -35,21 +35,22 @@ class Inputs:
 
     def price_lines(self, numbering: Numbering = number_by_name) -> DataFrame:
         """Delivered CSV lines: from the files in ``price_csv/`` if there is one, else from their table."""
-        files = f"{self.folder}/price_csv"
-        if folders.exists(self.spark, files):
-            return read_csv_lines(self.spark, files, numbering)
+        if folders.exists(self.spark, f"{self.folder}/price_csv"):
+            return read_csv_lines(self.spark, self._pattern("price_csv"), numbering)
         return self.table("price_csv_lines")
 
     def weather_responses(self, numbering: Numbering = number_by_name) -> DataFrame:
         """Saved responses: from the files in ``weather_json/`` if there is one, else from their table."""
-        files = f"{self.folder}/weather_json"
-        if folders.exists(self.spark, files):
-            return read_saved_responses(self.spark, files, numbering)
+        if folders.exists(self.spark, f"{self.folder}/weather_json"):
+            return read_saved_responses(self.spark, self._pattern("weather_json"), numbering)
         return self.table("weather_responses")
 
     def streams(self, *names: str, files_per_batch: int = FILES_PER_BATCH) -> dict[str, DataFrame]:
         """The named feed tables as streams of their files, present and future."""
         # Streams refuse the path of a single file, but accept a pattern that matches a file or a folder.
-        literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.folder)
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return {name: reader.schema(INPUTS[name]).parquet(f"{literal_folder}/{{{name}.parquet}}") for name in names}
+        return {name: reader.schema(INPUTS[name]).parquet(self._pattern(f"{{{name}.parquet}}")) for name in names}
+
+    def _pattern(self, inside: str) -> str:
+        """Spark's readers take every path as a pattern, so the folder's own special characters are escaped."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.folder) + f"/{inside}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spotrisk.session import cached
+from spotrisk.session import cached, side_by_side
 from spotrisk.warehouse.derived import DerivedTable
 from spotrisk.warehouse.layout import Warehouse
 from spotrisk.warehouse.messages import merge_price_messages, merge_weather_readings
@@ -32,8 +32,7 @@ def follow_feeds(
     """
 
     def refresh_tables() -> None:
-        for table in tables:
-            table.refresh()
+        side_by_side(warehouse.spark, (table.refresh for table in tables))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         for name in feeds:

@@ -1,6 +1,7 @@
 """Written tables that follow the price and weather tables, recomputing only what a change can reach."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from spotrisk.warehouse.table import Table, add_or_replace
 
 REGION_DAY = ["region", "day"]
 
+# Tables that are refreshed side by side share the daily counts, which only one of them may write.
+_counting = Lock()
+
 
 def region_days(rows: DataFrame, time: str = "settlement_date") -> DataFrame:
     return rows.select("region", day_of(time).alias("day")).distinct()
@@ -102,7 +106,8 @@ class DerivedTable(ABC):
         if not self.depth:
             return changed.withColumn("is_affected", F.lit(True))
         counts = DailyCounts(self.warehouse)
-        counts.refresh()
+        with _counting:
+            counts.refresh()
         return days_in_reach(counts.read(), changed, self.depth)
 
 

@@ -4,8 +4,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from spotrisk.session import build_session
+from spotrisk.models.classifier import SpikeModel
+from spotrisk.models.feature_sets import LIVE
+from spotrisk.models.store import ModelStore
+from spotrisk.models.training import Trainer
+from spotrisk.plans.features import feature_view
+from spotrisk.session import build_session, staged
 from tests import awkward_tables
+from tests.scores import FEW_TREES
 from tests.tables import write_tables
 
 
@@ -16,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Australia/Melbourne",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -60,3 +66,13 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def trainer(spark: SparkSession, medium_dir: str) -> Trainer:
+    return Trainer(staged(feature_view(spark, medium_dir)), ModelStore.under(spark, None), FEW_TREES)
+
+
+@pytest.fixture(scope="session")
+def live_model(trainer: Trainer) -> SpikeModel:
+    return trainer.model(LIVE)
