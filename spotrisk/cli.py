@@ -5,9 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotrisk import market
 from spotrisk.models.classifier import Boosting, Learner, SpikeModel
 from spotrisk.models.feature_sets import LIVE
 from spotrisk.plans import (
@@ -30,6 +32,8 @@ from spotrisk.warehouse.derived import DerivedTable, FeatureTable
 from spotrisk.warehouse.layout import Warehouse
 
 JOB_MODULES = (loads, quality, features, exports, reports, dashboard, preparation, models, streams, end_to_end)
+# Options of the 'job' command that go to the job's parameter of the same name.
+JOB_OPTIONS = ("at", "loaded_at", "months", "weekday")
 LIVE_TABLES = {
     table.name: table
     for table in (
@@ -82,6 +86,10 @@ def _parser() -> argparse.ArgumentParser:
         writer.add_argument("--out", required=writer is not job, help="the folder of written tables and models")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="a job named by 'list'")
     job.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+    job.add_argument("--at", type=datetime.fromisoformat, help="the moment that a lookup or gauge previews")
+    job.add_argument("--loaded-at", type=datetime.fromisoformat, help="the load time that a merge records")
+    job.add_argument("--months", nargs="+", metavar="YYYY-MM", help="the months that a backtest scores")
+    job.add_argument("--weekday", choices=market.WEEKDAYS, help="the weekday whose dearest dates are listed")
     run.add_argument("--stages", nargs="+", choices=end_to_end.STAGES, default=end_to_end.STAGES)
     follow.add_argument("--tables", nargs="*", choices=LIVE_TABLES, default=[], help="tables to keep current")
     follow.add_argument("--every", help="keep running and look for messages this often, such as '1 minute'")
@@ -97,7 +105,10 @@ def _list(options: argparse.Namespace) -> None:
 def _job(options: argparse.Namespace) -> None:
     """Run one job and show or save its result."""
     job = jobs()[options.name]
-    parameters, choices = inspect.signature(job).parameters, {}
+    parameters = inspect.signature(job).parameters
+    choices = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
+    if unknown := sorted(set(choices) - set(parameters)):
+        raise SystemExit(f"The job {options.name} does not take: {', '.join(unknown)}")
     if "out_dir" in parameters:
         choices["out_dir"] = options.out
     if "learner" in parameters:

@@ -1,4 +1,4 @@
-"""The market's fixed values. Functions take them as defaults, so another market can pass its own."""
+"""The market's fixed values, in one place. Change them here for another market or period."""
 
 from datetime import datetime, timedelta
 from decimal import Decimal

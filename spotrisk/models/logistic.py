@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk.models.preparation import class_weights
-from spotrisk.session import checkpoint, small_table
+from spotrisk.session import small_table, staged
 
 # Each input with its unit: a coefficient is the change in log-odds per 1000 MW, per 10 degrees, or per flag.
 UNITS = {
@@ -24,7 +24,7 @@ def logistic_coefficients(training: DataFrame, penalty: float = 0.005) -> DataFr
     Rows with a missing input are left out. Without both classes there is no fit, and no row.
     """
     inputs = F.array(*(F.col(name).cast("double") / unit for name, unit in UNITS.items()))
-    rows = checkpoint(training.dropna(subset=list(UNITS)).select("is_spike", inputs.alias("inputs")))
+    rows = staged(training.select("is_spike", *UNITS).dropna())
     terms = []
     if rows.select("is_spike").distinct().count() == 2:
         learner = LogisticRegression(
@@ -35,6 +35,6 @@ def logistic_coefficients(training: DataFrame, penalty: float = 0.005) -> DataFr
             maxIter=1000,
             tol=1e-12,
         )
-        model = learner.fit(class_weights(rows).withColumn("features", array_to_vector("inputs")))
+        model = learner.fit(class_weights(rows).withColumn("features", array_to_vector(inputs)))
         terms = [("intercept", model.intercept), *zip(UNITS, model.coefficients.toArray().tolist())]
     return small_table(training.sparkSession, terms, "term string, coefficient double")

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from spotrisk.functions.clock import year_month
+from spotrisk.functions.clock import week_of, year_month
 from spotrisk.operators.ordered import chronological
 from spotrisk.session import side_by_side
 from spotrisk.sources import folders
@@ -17,7 +17,7 @@ def write_result(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     with folders.published(spark, folder, replace=True) as staging:
         rows.write.parquet(staging)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folders.literal(folder))
 
 
 def write_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> None:
@@ -30,21 +30,27 @@ def write_chronological(rows: DataFrame, folder: str) -> DataFrame:
     return write_result(chronological(rows), folder)
 
 
-def by_folder(rows: DataFrame, folder_columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Arrange rows for a partitioned write: few files per folder, a large folder split over many tasks."""
-    return rows.hint("rebalance", *folder_columns).sortWithinPartitions(*folder_columns, *order)
+def monthly_writer(rows: DataFrame, time_column: str, *outer_folders: str) -> DataFrameWriter:
+    """A writer of ``year_month`` folders whose files are sorted by time, so that readers can skip most of them.
+
+    Rows are gathered by week: Spark merges small weeks into one file and splits a large one over many tasks.
+    """
+    folder_columns = [*outer_folders, "year_month"]
+    weekly = rows.withColumn("_week", week_of(time_column)).hint("rebalance", "_week").drop("_week")
+    monthly = weekly.withColumn("year_month", year_month(time_column))
+    return monthly.sortWithinPartitions(*folder_columns, time_column).write.partitionBy(folder_columns)
 
 
 def write_months(rows: DataFrame, folder: str, time_column: str = "settlement_date") -> None:
     """Write one folder per month in ``rows``. Those months are replaced and all others left alone."""
     spark, staging = rows.sparkSession, folders.staging_folder(folder)
-    monthly = by_folder(rows.withColumn("year_month", year_month(time_column)), ["year_month"], [time_column])
-    monthly.write.partitionBy("year_month").parquet(staging)
+    monthly_writer(rows, time_column).parquet(staging)
+    folders.create(spark, folder)
     for month in folders.list_names(spark, staging, "year_month="):
-        folders.publish(spark, f"{staging}/{month}", f"{folder}/{month}", replace=True)
+        folders.publish(spark, staging, folder, replace=True, part=month)
 
 
 def read_months(spark: SparkSession, folder: str, schema: str, months: Sequence[str] = ()) -> DataFrame:
     """Read the given ``months``, or all, of a table written by :func:`write_months`."""
-    rows = spark.read.schema(f"{schema}, year_month string").parquet(folder)
+    rows = spark.read.schema(f"{schema}, year_month string").parquet(folders.literal(folder))
     return rows.where(F.col("year_month").isin(*months)) if months else rows

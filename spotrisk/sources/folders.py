@@ -5,8 +5,9 @@ Nothing is ever deleted: an output that is replaced moves to ``_superseded`` bes
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
@@ -19,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def create(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` and its parents, unless they exist."""
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names directly inside ``folder`` that start with ``prefix``; none if it is missing."""
     files, location = _resolve(spark, folder)
@@ -27,23 +34,36 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def staging_folder(parent: str) -> str:
-    """An unused name inside ``parent`` that readers of ``parent`` skip."""
-    return f"{parent}/_staging-{uuid.uuid4().hex}"
+def subfolders(spark: SparkSession, root: str, *levels: Iterable[str]) -> list[str]:
+    """The paths under ``root`` that exist and have, at each depth, one of that level's names."""
+    choices = (f"{{{','.join(map(literal, names))}}}" for names in levels)
+    files, pattern = _resolve(spark, "/".join([literal(root), *choices]))
+    return [entry.getPath().toString() for entry in files.globStatus(pattern) or []]
+
+
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def staging_folder(folder: str) -> str:
+    """An unused, hidden name beside ``folder``."""
+    return f"{_split(folder)[0]}/_staging-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, staging: str, folder: str, replace: bool = False) -> None:
-    """Rename ``staging`` to ``folder``, which may exist already only with ``replace``."""
-    if replace and exists(spark, folder):
+def publish(spark: SparkSession, staging: str, folder: str, replace: bool = False, part: str = "") -> None:
+    """Rename ``staging``, or its subfolder ``part``, into ``folder``. Only with ``replace`` may that exist."""
+    target = f"{folder}/{part}"
+    if replace and exists(spark, target):
         parent, name = _split(folder)
-        _rename(spark, folder, f"{parent}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S%f}/{name}")
-    _rename(spark, staging, folder)
+        _rename(spark, target, f"{parent}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S%f}/{name}/{part}")
+    _rename(spark, f"{staging}/{part}", target)
 
 
 @contextmanager
 def published(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden folder to fill, and :func:`publish` it as ``folder`` if the block succeeds."""
-    staging = staging_folder(_split(folder)[0])
+    staging = staging_folder(folder)
     yield staging
     publish(spark, staging, folder, replace)
 
@@ -73,8 +93,8 @@ def _split(folder: str) -> tuple[str, str]:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
+    create(spark, _split(target)[0])
     files, location = _resolve(spark, target)
-    files.mkdirs(location.getParent())
     if files.exists(location) or not files.rename(_resolve(spark, source)[1], location):
         raise OSError(f"Could not rename {source} to {target}. Is another job writing there?")
 

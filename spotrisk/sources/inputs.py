@@ -1,6 +1,5 @@
 """The input folder: one Parquet file or folder per table, each read with its declared schema."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,5 +51,4 @@ class Inputs:
         return {name: reader.schema(INPUTS[name]).parquet(self._pattern(f"{{{name}.parquet}}")) for name in names}
 
     def _pattern(self, inside: str) -> str:
-        """Spark's readers take every path as a pattern, so the folder's own special characters are escaped."""
-        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.folder) + f"/{inside}"
+        return f"{folders.literal(self.folder)}/{inside}"

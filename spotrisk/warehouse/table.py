@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from spotrisk.functions import ColumnOrName, as_column
 from spotrisk.functions.clock import day_of, moment, month_of, year_month
 from spotrisk.sources import folders
-from spotrisk.sources.exports import by_folder
+from spotrisk.sources.exports import monthly_writer
 
 # What a written row does to its key.
 ADD, REPLACE, REMOVE = "add", "replace", "remove"
@@ -26,11 +26,19 @@ PART, FULL, COPY = "part", "full", "copy"
 
 
 class Batch(NamedTuple):
-    folder: str
     number: int
     kind: str
     note: str
 
+    @classmethod
+    def named(cls, name: str) -> "Batch":
+        number, kind, note = name.removeprefix("batch=").split("-", 2)
+        return cls(int(number), kind, note)
+
+    @property
+    def name(self) -> str:
+        return f"batch={self.number:09d}-{self.kind}-{self.note}"
+
 
 def add_or_replace(is_stored: ColumnOrName = "is_stored") -> Column:
     """The ``change`` of an upserted row."""
@@ -48,11 +56,7 @@ class Table:
     time_column: str | None = None
 
     def batches(self) -> list[Batch]:
-        found = []
-        for name in folders.list_names(self.spark, self.path, "batch="):
-            number, kind, note = name.removeprefix("batch=").split("-", 2)
-            found.append(Batch(f"{self.path}/{name}", int(number), kind, note))
-        return found
+        return [Batch.named(name) for name in folders.list_names(self.spark, self.path, "batch=")]
 
     @property
     def version(self) -> int:
@@ -80,40 +84,39 @@ class Table:
         batches = self.batches()
         if batches and batches[-1].kind == PART:
             self.commit(self.read().withColumn("change", F.lit(ADD)), batches[-1].note, COPY)
-        return [batch.folder for batch in self.batches()[:-1]]
+        return [f"{self.path}/{batch.name}" for batch in self.batches()[:-1]]
 
     def commit(self, changes: DataFrame, note: str = "", kind: str = PART) -> None:
         """Write one batch of rows with distinct keys, each marked by a ``change`` column."""
         template = self._empty.drop("batch", "year_month")
         rows = template.unionByName(changes, allowMissingColumns=True).to(template.schema)
-        folder_columns, order = ["change"], self.keys
         if self.time_column:
-            rows = rows.withColumn("year_month", year_month(self.time_column))
-            folder_columns, order = ["change", "year_month"], [self.time_column]
-        with folders.published(self.spark, f"{self.path}/batch={self.version + 1:09d}-{kind}-{note}") as staging:
-            by_folder(rows, folder_columns, order).write.partitionBy(folder_columns).parquet(staging)
+            writer = monthly_writer(rows, self.time_column, "change")
+        else:
+            writer = rows.hint("rebalance", *self.keys).write.partitionBy("change")
+        with folders.published(self.spark, f"{self.path}/{Batch(self.version + 1, kind, note).name}") as staging:
+            writer.parquet(staging)
 
     def read(self) -> DataFrame:
         """The current rows; none while the table does not exist."""
         return self._current(F.lit(True))
 
     def read_near(self, rows: DataFrame, time: str | None = None) -> DataFrame:
-        """At least the current rows of the days that ``rows`` have in ``time``, skipping other months' files."""
+        """At least the current rows of the days that ``rows`` have in ``time``. Other months are not even listed."""
         if not self.version:
             return self.read()
         day = day_of(time or self.time_column)
         months, first_day, last_day = rows.agg(F.collect_set(month_of(day)), F.min(day), F.max(day)).first()
         if not months:
-            return self._current(F.lit(False))
+            return self.read().limit(0)
         stamp, end = F.col(self.time_column), F.date_add(F.lit(last_day), 1).cast("timestamp_ntz")
-        in_months = F.col("year_month").isin([month.isoformat()[:-3] for month in months])
-        return self._current(in_months & (stamp >= moment(first_day)) & (stamp < end))
+        month_folders = [f"year_month={month.year:04d}-{month.month:02d}" for month in months]
+        return self._current((stamp >= moment(first_day)) & (stamp < end), month_folders)
 
     def read_newest_batch(self) -> DataFrame:
         """The rows of the last batch that has any."""
-        filled = (batch for batch in reversed(self.batches()) if self._folders_of([batch], ADD, REPLACE))
-        newest = next(filled, None)
-        return self._scan([newest.folder] if newest else [])
+        filled = filter(None, (self._paths([batch], [ADD, REPLACE]) for batch in reversed(self.batches())))
+        return self._scan(next(filled, []))
 
     def changes_since(self, version: int) -> DataFrame | None:
         """The rows written after ``version`` with their ``change``.
@@ -123,27 +126,29 @@ class Table:
         later = [batch for batch in self.batches() if batch.number > version]
         if any(batch.kind == FULL or batch.number != number for number, batch in enumerate(later, version + 1)):
             return None
-        return self._scan([batch.folder for batch in later if batch.kind == PART]).drop("batch", "year_month")
+        parts = [batch for batch in later if batch.kind == PART]
+        return self._scan(self._paths(parts, [ADD, REPLACE, REMOVE])).drop("batch", "year_month")
 
-    def _current(self, condition: Column) -> DataFrame:
+    def _current(self, condition: Column, month_folders: list[str] | None = None) -> DataFrame:
         batches = self.batches()
         base = max((batch.number for batch in batches if batch.kind != PART), default=0)
         live = [batch for batch in batches if batch.number >= base]
-        rows = self._scan([batch.folder for batch in live]).where(condition & (F.col("change") != REMOVE))
+        rows = self._scan(self._paths(live, [ADD, REPLACE], month_folders)).where(condition)
         # Only replaced and removed keys are joined, so a table that has only grown is a plain scan.
-        if revisions := self._folders_of(live[1:], REPLACE, REMOVE):
+        if revisions := self._paths(live[1:], [REPLACE, REMOVE], month_folders):
             revised = self._scan(revisions).where(condition).groupBy(self.keys).agg(F.max("batch").alias("_last"))
             rows = rows.join(revised, self.keys, "left").where("_last IS NULL OR batch >= _last").select(rows.columns)
         return rows.drop("batch", "change", "year_month")
 
-    def _folders_of(self, batches: list[Batch], *changes: str) -> list[str]:
-        candidates = (f"{batch.folder}/change={change}" for batch in batches for change in changes)
-        return [folder for folder in candidates if folders.exists(self.spark, folder)]
+    def _paths(self, batches: list[Batch], changes: list[str], month_folders: list[str] | None = None) -> list[str]:
+        levels = [[batch.name for batch in batches], [f"change={change}" for change in changes], month_folders]
+        return folders.subfolders(self.spark, self.path, *filter(None, levels)) if batches else []
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self._empty
-        return self.spark.read.schema(self._empty.schema).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.path)
+        return reader.parquet(*map(folders.literal, paths))
 
     @cached_property
     def _empty(self) -> DataFrame:

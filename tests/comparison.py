@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in a test."""
 
+import glob
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -18,7 +19,7 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
     for name in INPUTS:
         table = Path(data_dir, f"{name}.parquet")
         if table.exists():
-            files = table / "*.parquet" if table.is_dir() else table
+            files = glob.escape(str(table)) + ("/*.parquet" if table.is_dir() else "")
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     result = connection.sql(sql)
     return list(zip(result.columns, map(_spark_type, result.types))), result.fetchall()

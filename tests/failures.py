@@ -1,9 +1,10 @@
-"""Stopping a job at a chosen moment."""
+"""Stopping a job at a chosen moment, and losing what executors hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from spotrisk.sources import folders
 
@@ -13,11 +14,19 @@ def stopped_before_publishing(path: str) -> Iterator[None]:
     """Expect the block to fail when it has written an output under ``path`` but not yet made it visible."""
     publish = folders.publish
 
-    def publish_or_stop(spark, staging, folder, replace=False):
+    def publish_or_stop(spark, staging, folder, *how, **named):
         if f"{folder}/".startswith(f"{path}/"):
             raise OSError("stopped by the test")
-        publish(spark, staging, folder, replace)
+        publish(spark, staging, folder, *how, **named)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(folders, "publish", publish_or_stop)
         yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as Spark does when their executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -16,9 +16,15 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
-def test_an_unknown_job_is_refused():
+@pytest.mark.parametrize("arguments", [["saved_model"], ["market_kpis", "--weekday", "Friday"]])
+def test_an_unknown_job_or_an_option_it_lacks_is_refused(arguments):
     with pytest.raises(SystemExit):
-        cli.main(["job", "saved_model", "--data", "anywhere"])
+        cli.main(["job", *arguments, "--data", "anywhere"])
+
+
+def test_an_option_reaches_its_job(spark, small_dir, tmp_path):
+    cli.main(["job", "top_days_for_weekday", "--data", small_dir, "--weekday", "Friday", "--save", f"{tmp_path}/days"])
+    assert {row.day.isoweekday() for row in spark.read.parquet(f"{tmp_path}/days").collect()} == {5}
 
 
 def test_a_job_is_shown_or_saved(spark, small_dir, tmp_path, capsys):

@@ -7,7 +7,6 @@ import pytest
 from spotrisk.warehouse.table import ADD, REMOVE, REPLACE, Table
 from tests.comparison import assert_rows
 from tests.failures import stopped_before_publishing
-from tests.plans import physical_plan
 from tests.tables import at, frame
 
 SCHEMA = "stamp timestamp_ntz, value int"
@@ -16,7 +15,7 @@ MAY, JUNE, JULY = at("2025-05-31 23:59:59"), at("2025-06-01"), at("2025-07-15")
 
 @pytest.fixture
 def table(spark, tmp_path):
-    created = Table(spark, str(tmp_path / "table"), SCHEMA, ["stamp"], "stamp")
+    created = Table(spark, str(tmp_path / "table [1]"), SCHEMA, ["stamp"], "stamp")
     created.replace_all(frame(spark, [(MAY, 1), (JUNE, 2)], SCHEMA))
     return created
 
@@ -44,7 +43,7 @@ def test_an_unfinished_write_changes_nothing(table):
 def test_reading_near_some_rows_skips_other_months(spark, table):
     near = table.read_near(frame(spark, [("2025-05-31 00:00",), (None,)], SCHEMA))
     assert_rows(near, [(MAY, 1)])
-    assert "2025-05" in physical_plan(near, "formatted").partition("PartitionFilters")[2].splitlines()[0]
+    assert all("year_month=2025-05" in file for file in near.inputFiles())
     assert table.read_near(frame(spark, [(None,)], SCHEMA)).isEmpty()
 
 
