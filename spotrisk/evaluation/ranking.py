@@ -6,7 +6,7 @@ The distinct scores are then accumulated range by range, never in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotrisk.evaluation.alerts import alert_quality
@@ -21,7 +21,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The exact share of spike and non-spike pairs that ``risk`` orders rightly, ties counting half."""
     levels = _class_counts(scored, [*groups, "risk"])
     ranged = levels.repartitionByRange(*groups, "risk").withColumn("range", F.spark_partition_id())
-    return _auc(_merge_levels(_merge_levels(ranged, [*groups, "range"], "risk"), groups, "range"))
+    return _auc(_merge_ranges(_merge_levels(ranged, [*groups, "range"], "risk"), groups))
 
 
 def scorecard(scored: DataFrame, group: str) -> DataFrame:
@@ -127,10 +127,25 @@ def _merge_levels(levels: DataFrame, groups: Sequence[str], order: str) -> DataF
     return (
         levels.withColumn("wins", F.col("wins") + F.col("spikes") * beaten)
         .groupBy(*groups)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("spikes", "non_spikes", "wins")))
+        .agg(*(F.sum(name).alias(name) for name in ("spikes", "non_spikes", "wins")))
     )
 
 
+def _merge_ranges(ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The same merge as a fold over each group's ranges, of which there is at most one per partition."""
+
+    def add(lower: Column, higher: Column) -> Column:
+        return F.struct(
+            (lower.spikes + higher.spikes).alias("spikes"),
+            (lower.non_spikes + higher.non_spikes).alias("non_spikes"),
+            (lower.wins + higher.wins + higher.spikes.cast("double") * lower.non_spikes).alias("wins"),
+        )
+
+    nothing = F.struct(F.lit(0), F.lit(0), F.lit(0)).cast("struct<spikes: bigint, non_spikes: bigint, wins: double>")
+    in_order = F.sort_array(F.collect_list(F.struct("range", "spikes", "non_spikes", "wins")))
+    return ranges.groupBy(*groups).agg(F.aggregate(in_order, nothing, add).alias("all")).select(*groups, "all.*")
+
+
 def _auc(totals: DataFrame) -> DataFrame:
     pairs = F.col("spikes").cast("double") * F.col("non_spikes")
     return totals.withColumn("auc", quotient("wins", pairs)).drop("wins")

@@ -5,33 +5,27 @@ Each range is accumulated on its own and then offset by a summary of the ranges
 are sampled anew at every evaluation, so the rows are checkpointed before they are summarised.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotrisk.functions import ColumnOrName
 from spotrisk.session import checkpoint
 
 
-def running_sums(
-    rows: DataFrame, order: ColumnOrName, columns: Sequence[str], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``<column>_so_far`` (this row included) and ``<column>_total`` within each group."""
+def running_sums(rows: DataFrame, order: ColumnOrName, counts: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """For each of the ``counts`` columns, add ``<name>_so_far`` (this row included) and ``<name>_total`` per group."""
     ranged = _in_ranges(rows, groups, order)
-    sums = ranged.groupBy(*groups, "_range").agg(*(F.sum(name).alias(name) for name in columns))
-    offsets = sums.select(
-        *groups,
-        "_range",
-        *(F.zeroifnull(F.sum(name).over(_earlier_ranges(groups))).alias(f"{name}_so_far") for name in columns),
-        *(F.sum(name).over(Window.partitionBy(*groups)).alias(f"{name}_total") for name in columns),
-    )
+    offset = _with_group_offsets(ranged, counts, groups) if groups else _with_offsets(ranged, counts)
     within = _within_range(groups, order)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in columns}
-    return ranged.join(offsets, [*groups, "_range"]).withColumns(so_far).drop("_range")
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in counts}
+    return offset.withColumns(so_far).drop("_range")
 
 
-def running_max(rows: DataFrame, order: ColumnOrName, column: str, groups: Sequence[str] = ()) -> DataFrame:
+def running_max(rows: DataFrame, order: ColumnOrName, column: str, groups: Sequence[str]) -> DataFrame:
     """Add ``<column>_so_far``: the group's highest value up to and including this row."""
     name = f"{column}_so_far"
     ranged = _in_ranges(rows, groups, order)
@@ -45,12 +39,10 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     """Sort the rows and put their place, from 0 and without holes, in a first column ``name``."""
     marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranged = checkpoint(rows.orderBy(*order).withColumns(marks))
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_row").alias("first_row"))
-    rows_before = F.zeroifnull(F.sum("size").over(_earlier_ranges(())))
-    shifts = sizes.select("_range", (rows_before - F.col("first_row")).alias("_shift"))
-    # One row per partition is broadcast, which also leaves the sorted rows where they are.
-    place = F.col("_row") + F.col("_shift")
-    return ranged.join(F.broadcast(shifts), "_range").select(place.alias(name), *rows.columns)
+    ranges = _summaries(ranged, F.count("*").alias("size"), F.min("_row").alias("first_row"))
+    rows_before = accumulate((each.size for each in ranges), initial=0)
+    shift = _per_range(ranges, (before - each.first_row for each, before in zip(ranges, rows_before)))
+    return ranged.select((F.col("_row") + shift).alias(name), *rows.columns)
 
 
 def chronological(intervals: DataFrame) -> DataFrame:
@@ -62,6 +54,40 @@ def _in_ranges(rows: DataFrame, groups: Sequence[str], order: ColumnOrName) -> D
     return checkpoint(rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()))
 
 
+def _with_offsets(ranged: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Add each count's sum over the earlier ranges as ``<name>_so_far``, and over all as ``<name>_total``."""
+    ranges = _summaries(ranged, *(F.sum(name).alias(name) for name in counts))
+    columns = {}
+    for name in counts:
+        *before, total = accumulate((each[name] for each in ranges), initial=0)
+        columns |= {f"{name}_so_far": _per_range(ranges, before), f"{name}_total": F.lit(total).cast("bigint")}
+    return ranged.withColumns(columns)
+
+
+def _with_group_offsets(ranged: DataFrame, counts: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Like :func:`_with_offsets`, for any number of groups."""
+    sums = ranged.groupBy(*groups, "_range").agg(*(F.sum(name).alias(name) for name in counts))
+    offsets = sums.select(
+        *groups,
+        "_range",
+        *(F.zeroifnull(F.sum(name).over(_earlier_ranges(groups))).alias(f"{name}_so_far") for name in counts),
+        *(F.sum(name).over(Window.partitionBy(*groups)).alias(f"{name}_total") for name in counts),
+    )
+    return ranged.join(offsets, [*groups, "_range"])
+
+
+def _summaries(ranged: DataFrame, *aggregates: Column) -> list[Row]:
+    """One row per partition, in order."""
+    return sorted(ranged.groupBy("_range").agg(*aggregates).collect())
+
+
+def _per_range(ranges: list[Row], values: Iterable[int]) -> Column:
+    """Each row's own among the ``values`` of the ``ranges``, looked up in one literal however many they are."""
+    by_number = {each["_range"]: value for each, value in zip(ranges, values)}
+    listed = [by_number.get(number) for number in range(max(by_number, default=0) + 1)]
+    return F.from_json(F.lit(json.dumps(listed)), "array<bigint>")[F.col("_range")]
+
+
 def _earlier_ranges(groups: Sequence[str]) -> WindowSpec:
     """Over summaries only: a group has at most one per partition."""
     return Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

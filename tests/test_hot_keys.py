@@ -48,6 +48,12 @@ def test_running_sums_and_maxima_continue_across_ranges(rows):
     assert_rows(ordered.running_max(rows, "place", "value", ["key"]).select("place", "value_so_far"), maxima)
 
 
+def test_running_sums_over_all_rows(rows):
+    values = [value for _, _, value in ROWS]
+    expected = [(place, so_far, sum(values)) for place, so_far in enumerate(accumulate(values))]
+    assert_rows(ordered.running_sums(rows, "place", ["value"]).select("place", "value_so_far", "value_total"), expected)
+
+
 def test_rows_are_numbered_without_holes_over_many_partitions(rows):
     numbered = ordered.number_rows(rows, ["key", "place"], "position")
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
