@@ -21,6 +21,8 @@ from spotrisk.session import checkpoint, side_by_side
 BINS = 32
 # Candidate edges per doubling of a value: they lie less than 1% apart at any magnitude.
 EDGES_PER_OCTAVE = 128
+# One more task delays a pass of the learner about as much as this many more cells in a task do.
+TASK_OVERHEAD_IN_CELLS = 5000
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ class TrainingCells:
         Task overhead grows with the partitions and task work shrinks; a square root balances the two.
         """
         keys = [*self.binning.bin_columns, "is_spike"]
-        placed = self.counts.repartition(math.ceil(math.sqrt(self.cells) / 50), *keys).sortWithinPartitions(keys)
+        partitions = math.ceil(math.sqrt(self.cells / TASK_OVERHEAD_IN_CELLS))
+        placed = self.counts.repartition(partitions, *keys).sortWithinPartitions(keys)
         class_weight = F.when(F.col("is_spike") == 1, (self.rows - self.spikes) / self.spikes).otherwise(1.0)
         weighted = placed.withColumn("weight", class_weight * F.col("count")).drop("count")
         return checkpoint(self.binning.with_vector(weighted))

@@ -38,7 +38,6 @@ class Boosting:
             stepSize=self.learning_rate,
             seed=self.seed,
             maxBins=BINS,
-            checkpointInterval=5,
             **_COLUMNS,
         )
 

@@ -31,20 +31,21 @@ def cluster_curves(curves: DataFrame, clusters: int = 4, seed: int = 42) -> tupl
     """
     curves = checkpoint(curves)
     examples = sorted(curve for (curve,) in curves.select("curve").distinct().take(clusters + 1))
+    mean_curve = F.array(*(F.avg(F.col("curve")[hour]) for hour in range(HOURS))).alias("mean_curve")
     while True:
         if len(examples) > clusters:
             assigned = _k_means(curves, clusters, seed)
         else:
             known = F.lit(examples).cast("array<array<double>>")
             assigned = curves.withColumn("cluster", (F.array_position(known, F.col("curve")) - 1).cast("int"))
-        mean_curve = F.array(*(F.avg(F.col("curve")[hour]) for hour in range(HOURS)))
-        summary = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("days"), mean_curve.alias("mean_curve")))
+        summary = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("days"), mean_curve))
         if summary.count() == min(clusters, len(examples)):
             break
         # K-means can, rarely, empty a cluster on its way; another start avoids that.
         seed += 1
     squares = F.zip_with("curve", "mean_curve", lambda price, centre: (price - centre) * (price - centre))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    # The summary has one row per cluster.
     placed = assigned.join(F.broadcast(summary), "cluster").select(*assigned.columns, distance.alias("distance"))
     return placed, summary
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotrisk.functions import ColumnOrName, as_column
-from spotrisk.functions.clock import day_of, moment, month_of, year_month
+from spotrisk.functions.clock import day_of, moment, month_of
 from spotrisk.sources import folders
 from spotrisk.sources.exports import monthly_writer
 
