@@ -28,7 +28,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.dtypes == columns
-    assert_rows(result, rows, ordered)
+    try:
+        assert_rows(result, rows, ordered)
+    except AssertionError as difference:
+        difference.add_note(f"with the tables in {data_dir}")
+        raise
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, ordered: bool = False) -> None:

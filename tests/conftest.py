@@ -11,6 +11,7 @@ from spotrisk.models.training import Trainer
 from spotrisk.plans.features import feature_view
 from spotrisk.session import build_session, staged
 from tests import awkward_tables
+from tests.plans import AS_IF_LARGE
 from tests.scores import FEW_TREES
 from tests.tables import write_tables
 
@@ -36,15 +37,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Plan small rows as if they were large: no merged shuffle partitions and no automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
+    for key, value in AS_IF_LARGE.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in AS_IF_LARGE:
         spark.conf.unset(key)
 
 

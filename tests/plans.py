@@ -1,10 +1,13 @@
-"""Reading what Spark plans to do."""
+"""Steering and reading what Spark plans to do."""
 
 from contextlib import redirect_stdout
 from io import StringIO
 
 from pyspark.sql import DataFrame
 
+# Plan small rows as if they were large: no merged shuffle partitions and no automatic broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:

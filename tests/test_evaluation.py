@@ -74,8 +74,9 @@ def test_missed_spikes_come_in_time_order(spark):
 
 
 def test_roc_auc_equals_a_count_of_all_pairs(scored):
-    assert scored.transform(ranking.roc_auc).first().auc == pytest.approx(pairwise_auc(row[:2] for row in ROWS))
-    expected = [(region, pairwise_auc(row[:2] for row in ROWS if row[2] == region)) for region in ("hot", "Hot", "calm")]
+    assert ranking.roc_auc(scored).first().auc == pytest.approx(pairwise_auc(row[:2] for row in ROWS))
+    regions = {row[2] for row in ROWS}
+    expected = [(region, pairwise_auc(row[:2] for row in ROWS if row[2] == region)) for region in regions]
     assert_rows(ranking.scorecard(scored, "region").select("region", "auc"), expected)
 
 

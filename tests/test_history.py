@@ -56,7 +56,8 @@ def test_rows_before_since_serve_as_history_only(spark):
 
 
 def test_interval_at_takes_a_match_without_history_and_else_the_latest(spark):
-    rows = series([5, 6], "match") + series([1, 2, None, None], "other", "2025-08-01") + series([7], "lone", "2025-08-01")
+    later = "2025-08-01"
+    rows = series([5, 6], "match") + series([1, 2, None, None], "other", later) + series([7], "lone", later)
     found = lookups.interval_at(frame(spark, rows), at("2025-07-01"))
     expected = [("match", 5, None, True), ("other", None, 2, False)]
     assert_rows(found.select("region", "rrp", "rrp_prev_interval", "is_match"), expected)

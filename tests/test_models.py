@@ -1,6 +1,6 @@
 """What a fitted model may depend on, and how well each one ranks rows it has not seen.
 
-Most tests boost only a few trees. The one marked ``slow`` checks the models at their full size.
+Most tests boost only a few trees. Those marked ``slow`` check the models at their full size.
 """
 
 from collections import defaultdict
@@ -91,7 +91,9 @@ def test_a_fit_is_skipped_only_for_the_model_in_service_with_the_same_rows(spark
     [(models.train_live_model, LIVE, 0.9), (models.train_forecast_model, FORECAST, 0.7)],
     ids=["live", "forecast"],
 )
-def test_a_boosted_model_ranks_its_test_rows(spark, medium_dir, trainer, tmp_path, job, feature_set, least_auc, learner):
+def test_boosted_trees_rank_their_test_rows(
+    spark, medium_dir, trainer, tmp_path, job, feature_set, least_auc, learner
+):
     scored = job(spark, medium_dir, str(tmp_path), learner)
     assert_scores_exactly(scored, trainer.test_rows(feature_set))
     assert auc_of(scored) >= least_auc
@@ -145,7 +147,8 @@ def test_gauges_show_the_batch_risk_of_the_chosen_intervals(spark, medium_dir, t
 def test_model_health_covers_every_scored_row(spark, medium_dir, trainer, live_model, tmp_path):
     live_model.save(spark, str(tmp_path / "models" / LIVE.name / "000001-given"))
     health = models.live_model_health(spark, medium_dir, str(tmp_path))
-    assert sum(row.spikes + row.non_spikes for row in health.collect()) == LIVE.drop_incomplete(trainer.features).count()
+    counted = sum(row.spikes + row.non_spikes for row in health.collect())
+    assert counted == LIVE.drop_incomplete(trainer.features).count()
     curve = spark.read.parquet(str(tmp_path / "reports" / LIVE.name / "precision_recall_curve"))
     assert curve.agg(F.max("alerts")).first()[0] == trainer.test_rows(LIVE).count()
 
@@ -234,7 +237,8 @@ def test_other_regions_do_not_influence_a_regional_model(trainer):
 
 def test_logistic_coefficients_are_where_newtons_method_ends(spark, medium_dir, empty_dir, trainer):
     inputs = ["total_demand / 1000", "temperature_2m / 10", "is_peak_hour", "is_temp_extreme", "is_known_outage_period"]
-    table = np.array(trainer.features.where(is_training()).selectExpr("is_spike", "1", *inputs).dropna().collect(), float)
+    training = trainer.features.where(is_training()).selectExpr("is_spike", "1", *inputs).dropna()
+    table = np.array(training.collect(), float)
     labels, terms = table[:, 0], table[:, 1:]
     weights = np.where(labels, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     penalty, expected = np.diag([0, *[0.01] * 5]), np.zeros(6)
