@@ -53,7 +53,8 @@ def over_earlier_rows(
     With ``since``, only rows from then on are returned; older ones serve as history without being shuffled.
     """
     series = with_week(series)
-    borrowed = _rows_before_each_week(series.select(*REGION_WEEK, "settlement_date", *reads), depth)
+    history = series.select(*REGION_WEEK, "settlement_date", *reads)
+    borrowed = _row_before_each_week(history) if depth == 1 else _rows_before_each_week(history, depth)
     is_returned = F.lit(True)
     if since is not None:
         series = series.where(F.col("settlement_date") >= moment(since - timedelta(weeks=1)))
@@ -68,6 +69,13 @@ def over_earlier_rows(
     )
 
 
+def _row_before_each_week(series: DataFrame) -> DataFrame:
+    """The row before each region-week, labelled with that week. One row can be found without sorting."""
+    names = [name for name in series.columns if name not in REGION_WEEK]
+    last = series.groupBy(REGION_WEEK).agg(*(F.max_by(name, "settlement_date").alias(name) for name in names))
+    return last.withColumns({name: F.lag(name).over(_by_week()) for name in names}).dropna(subset="settlement_date")
+
+
 def _rows_before_each_week(series: DataFrame, depth: int) -> DataFrame:
     """The ``depth`` rows before each region-week, labelled with that week.
 

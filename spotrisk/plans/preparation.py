@@ -8,7 +8,7 @@ from spotrisk.functions.labels import is_training
 from spotrisk.models import preparation
 from spotrisk.models.encoding import Layout, encode_by_region
 from spotrisk.models.feature_sets import FORECAST, LIVE
-from spotrisk.operators.features import feature_view, with_labels
+from spotrisk.operators.features import with_labels, with_weather
 from spotrisk.operators.history import previous_price, price_history
 from spotrisk.operators.weather import join_hourly_weather
 from spotrisk.schemas import PRICE_KEY
@@ -22,14 +22,12 @@ _DRIFT_FEATURES = ("total_demand", "rrp", "temperature_2m")
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the training and test rows of the live and the forecast model."""
-    inputs = Inputs(spark, data_dir)
-    return preparation.split_summary(feature_view(inputs.prices, inputs.weather))
+    return preparation.split_summary(_without_rolling_mean(spark, data_dir))
 
 
 def model_row_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where missing previous prices and missing weather cost the models their rows."""
-    inputs = Inputs(spark, data_dir)
-    return preparation.model_row_coverage(feature_view(inputs.prices, inputs.weather))
+    return preparation.model_row_coverage(_without_rolling_mean(spark, data_dir))
 
 
 def one_hot_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,8 +42,7 @@ def one_hot_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each region's test rows like its own training rows, whichever categories come or go."""
-    inputs = Inputs(spark, data_dir)
-    rows = staged(FORECAST.drop_incomplete(feature_view(inputs.prices, inputs.weather).drop("rrp_rolling_1hr")))
+    rows = staged(FORECAST.drop_incomplete(_without_rolling_mean(spark, data_dir)))
     aligned = encode_by_region(rows.where(~is_training()), rows.where(is_training()), FORECAST)
     return aligned.select(*PRICE_KEY, "indicators", "features")
 
@@ -74,3 +71,9 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the rule that a spike just goes on, to tell real warning from noticing one under way."""
     return alerts.persistence_baseline(previous_price(Inputs(spark, data_dir).prices, since=market.TEST_START))
+
+
+def _without_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All other feature columns, for which one row of history is enough."""
+    inputs = Inputs(spark, data_dir)
+    return with_labels(with_weather(previous_price(inputs.prices), inputs.weather))

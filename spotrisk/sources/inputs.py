@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotrisk.schemas import INPUTS, INTERVAL_COLUMNS
 from spotrisk.sources import folders
 from spotrisk.sources.deliveries import Numbering, number_by_name, read_csv_lines, read_saved_responses
+from spotrisk.sources.parsing import on_every_core
 
 # A stream that starts behind catches up in steps of this many files.
 FILES_PER_BATCH = 1000
@@ -36,13 +37,13 @@ class Inputs:
         """Delivered CSV lines: from the files in ``price_csv/`` if there is one, else from their table."""
         if folders.exists(self.spark, f"{self.folder}/price_csv"):
             return read_csv_lines(self.spark, self._pattern("price_csv"), numbering)
-        return self.table("price_csv_lines")
+        return on_every_core(self.table("price_csv_lines"), "file_id", "line_no")
 
     def weather_responses(self, numbering: Numbering = number_by_name) -> DataFrame:
         """Saved responses: from the files in ``weather_json/`` if there is one, else from their table."""
         if folders.exists(self.spark, f"{self.folder}/weather_json"):
             return read_saved_responses(self.spark, self._pattern("weather_json"), numbering)
-        return self.table("weather_responses")
+        return on_every_core(self.table("weather_responses"), "response_id")
 
     def streams(self, *names: str, files_per_batch: int = FILES_PER_BATCH) -> dict[str, DataFrame]:
         """The named feed tables as streams of their files, present and future."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk.operators.keyed import join_lookup
+from spotrisk.sources.parsing import with_columns_once
 
 # The five fields, by position. They are split as text, so that a failed cast can name its reason.
 FIELDS = ("region", "settlement_date", "total_demand", "rrp", "period_type")
@@ -42,11 +43,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(refused["total_demand"] | refused["rrp"], "bad_number")
     )
     record = F.when(F.col("line_text").rlike(RECORD_FORM), F.from_csv("line_text", RECORD_SCHEMA, RECORD_OPTIONS))
-    # Exploding a one-element array stops later filters from being rewritten into one parse per field.
     return (
-        lines.withColumn("record", F.explode(F.array(record)))
+        lines.transform(with_columns_once, {"record": record})
         .withColumns(typed)
-        .withColumn("reason", reason)
+        .transform(with_columns_once, {"reason": reason})
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
         .drop("record")
     )

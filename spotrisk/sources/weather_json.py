@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk.functions.clock import to_market_time
+from spotrisk.sources.parsing import with_columns_once
 
 PAYLOAD_SCHEMA = "hourly struct<time: array<string>, temperature_2m: array<decimal(5,2)>>, fault string"
 PAYLOAD_OPTIONS = {
@@ -20,7 +21,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
 
     ``pairs`` is null unless the arrays can be paired. Only a response with a fault keeps its payload.
     """
-    parsed = F.from_json("payload", PAYLOAD_SCHEMA, PAYLOAD_OPTIONS)
+    parses = {"parsed": F.from_json("payload", PAYLOAD_SCHEMA, PAYLOAD_OPTIONS), "is_strict": _is_strict("payload")}
     written_times = F.col("parsed.hourly.time")
     arrays = {
         "time_utc": F.transform(written_times, _timestamp),
@@ -39,14 +40,12 @@ def check_responses(responses: DataFrame) -> DataFrame:
         .when(F.size("time_utc") != F.size("temperature_2m"), "unequal_lengths")
     )
     repeats_an_hour = F.size(F.array_distinct(_measured_times())) < F.size(_measured_times())
-    # Inlining a one-element array stops later filters from being rewritten into one parse per field.
-    once = F.inline(F.array(F.struct(parsed.alias("parsed"), _is_strict("payload").alias("is_strict"))))
     return (
-        responses.select("*", once)
-        .withColumns(arrays)
-        .withColumn("reason", pairing_fault)
-        .withColumn("pairs", F.when(F.col("reason").isNull(), F.arrays_zip(*arrays)))
-        .withColumn("reason", F.coalesce("reason", F.when(repeats_an_hour, "repeated_hour")))
+        responses.transform(with_columns_once, parses)
+        .transform(with_columns_once, arrays)
+        .withColumn("fault", pairing_fault)
+        .withColumn("pairs", F.when(F.col("fault").isNull(), F.arrays_zip(*arrays)))
+        .transform(with_columns_once, {"reason": F.coalesce("fault", F.when(repeats_an_hour, "repeated_hour"))})
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         .select(*responses.columns, "reason", "pairs")
     )
