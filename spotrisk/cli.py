@@ -28,7 +28,7 @@ from spotrisk.session import build_session
 from spotrisk.sources.inputs import Inputs
 from spotrisk.streaming import live_tables
 from spotrisk.streaming.feeds import MERGES, follow_feeds
-from spotrisk.warehouse.derived import DerivedTable, FeatureTable
+from spotrisk.warehouse.derived import DailyCounts, DerivedTable, FeatureTable
 from spotrisk.warehouse.layout import Warehouse
 
 JOB_MODULES = (loads, quality, features, exports, reports, dashboard, preparation, models, streams, end_to_end)
@@ -37,6 +37,7 @@ JOB_OPTIONS = ("at", "loaded_at", "months", "weekday")
 LIVE_TABLES = {
     table.name: table
     for table in (
+        DailyCounts,
         FeatureTable,
         live_tables.HourlyPrices,
         live_tables.PriceHistory,

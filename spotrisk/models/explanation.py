@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ def explain_spike_risk(features: DataFrame, model_folder: str) -> DataFrame:
     ``base_risk``. ``position`` ranks an interval's inputs from the strongest effect, up or down.
     """
     model = SpikeModel.load(features.sparkSession, model_folder)
+    if not isinstance(model.ensemble, GBTClassificationModel):
+        raise TypeError(f"Only boosted trees add up to log-odds, and {model_folder} holds another kind of model.")
     trees = _read_trees(features.sparkSession, model, model_folder)
     base_risk = float(1 / (1 + np.exp(-trees.log_odds[:, 0].sum())))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk import market
-from spotrisk.functions.clock import year_month
+from spotrisk.functions.clock import month_of, year_month
 from spotrisk.functions.labels import is_training
 from spotrisk.functions.measures import quotient
 from spotrisk.models.feature_sets import FORECAST, LIVE, FeatureSet
@@ -48,10 +48,11 @@ def class_weights(training: DataFrame) -> DataFrame:
 
 def model_row_coverage(features: DataFrame) -> DataFrame:
     """Per region and month, the rows without a previous price or weather, and those left to each model."""
-    return features.groupBy("region", year_month().alias("month")).agg(
+    monthly = features.groupBy("region", month_of().alias("month")).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("rrp_prev_interval").isNull()).alias("no_previous_price"),
         F.count_if(F.col("temperature_2m").isNull()).alias("no_temperature"),
         F.count_if(LIVE.is_complete()).alias("live_rows"),
         F.count_if(FORECAST.is_complete()).alias("forecast_rows"),
     )
+    return monthly.withColumn("month", year_month("month"))

@@ -66,8 +66,9 @@ class Trainer:
         }
         if "rrp_prev_interval" in scored.columns:
             reports["missed_spikes"] = alerts.missed_spikes(scored)
-        write_reports(self.store.spark, reports, f"{folder}/{feature_set.name}")
-        log.info("Wrote the evaluation of the %s model to %s/%s", feature_set.name, folder, feature_set.name)
+        written = write_reports(self.store.spark, reports, f"{folder}/{feature_set.name}")
+        headline = {"auc": written["roc_auc"].first().auc, **written["confusion_matrix"].first().asDict()}
+        log.info("Tested the %s model: %s. Its reports are under %s", feature_set.name, headline, folder)
         return scored
 
     def compare(self, feature_sets: Sequence[FeatureSet]) -> DataFrame:

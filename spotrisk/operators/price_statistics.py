@@ -51,13 +51,13 @@ def approx_price_percentiles(
     estimates = F.percentile_approx("rrp", [q / 100 for q in percentiles], accuracy)
     return (
         prices.dropna(subset="rrp")
-        .withColumn("period", year_month())
+        .withColumn("period", month_of())
         .rollup("period")
         .agg(F.count("*").alias("price_count"), estimates.alias("price"))
         .withColumn("percentile", F.lit(list(percentiles)))
         .select("period", "price_count", F.inline(F.arrays_zip("percentile", "price")))
         .select("period", "percentile", "price_count", "price")
-        .fillna("all", ["period"])
+        .withColumn("period", F.coalesce(year_month("period"), F.lit("all")))
     )
 
 

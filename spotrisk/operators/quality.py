@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.functions import ColumnOrName
-from spotrisk.functions.clock import day_of, epoch_micros, hour_floor, micros_between, whole_units, year_month
+from spotrisk.functions.clock import day_of, epoch_micros, hour_floor, micros_between, month_of, whole_units, year_month
 from spotrisk.functions.labels import is_spike
 from spotrisk.operators.ordered import running_max
 from spotrisk.operators.series import by_row, over_earlier_rows
@@ -120,7 +120,7 @@ def approx_feed_intervals(feed: DataFrame) -> DataFrame:
     """Estimated distinct intervals and regions per month; 'all' merges the months' HyperLogLog sketches."""
     monthly = (
         feed.dropna(subset=PRICE_KEY)
-        .groupBy(year_month().alias("period"))
+        .groupBy(month_of().alias("period"))
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg(F.xxhash64(*PRICE_KEY), SKETCH_BITS).alias("intervals"),
@@ -134,5 +134,5 @@ def approx_feed_intervals(feed: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("intervals")).alias("distinct_intervals"),
             F.hll_sketch_estimate(F.hll_union_agg("regions")).alias("distinct_regions"),
         )
-        .fillna("all", ["period"])
+        .withColumn("period", F.coalesce(year_month("period"), F.lit("all")))
     )

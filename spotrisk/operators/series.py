@@ -1,7 +1,8 @@
 """Windows over each region's time series that never put a whole region in one task.
 
-A series is cut into region-weeks. What a window needs from before its week is copied in or carried
-over as a per-week summary, so results equal those of one window over the region, across any gap.
+A series is cut into region-weeks, which at five-minute steps hold 2,016 rows each. What a window needs from
+before its week is copied in or carried over as a per-week summary, so results equal those of one window
+over the region, across any gap.
 Results keep the ``week`` column and stay partitioned by it, which later steps reuse without a shuffle.
 """
 

@@ -20,9 +20,10 @@ def write_result(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folders.literal(folder))
 
 
-def write_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> None:
-    """Write each report to the subfolder of its name."""
-    side_by_side(spark, (partial(write_result, rows, f"{folder}/{name}") for name, rows in reports.items()))
+def write_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each report to the subfolder of its name, and return them as read back."""
+    writes = (partial(write_result, rows, f"{folder}/{name}") for name, rows in reports.items())
+    return dict(zip(reports, side_by_side(spark, writes)))
 
 
 def write_chronological(rows: DataFrame, folder: str) -> DataFrame:

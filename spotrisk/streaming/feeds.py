@@ -30,6 +30,8 @@ def follow_feeds(
     caught up. Both feeds share one query, so the tables have a single writer. Merges and refreshes can
     be repeated freely, which makes a micro-batch that is replayed after a failure count once.
     """
+    if not feeds or not feeds.keys() <= MERGES.keys():
+        raise ValueError(f"Expected one or both of the feeds {sorted(MERGES)}, but got {sorted(feeds)}.")
 
     def refresh_tables() -> None:
         side_by_side(warehouse.spark, (table.refresh for table in tables))

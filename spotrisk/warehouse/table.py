@@ -136,8 +136,9 @@ class Table:
         rows = self._scan(self._paths(live, [ADD, REPLACE], month_folders)).where(condition)
         # Only replaced and removed keys are joined, so a table that has only grown is a plain scan.
         if revisions := self._paths(live[1:], [REPLACE, REMOVE], month_folders):
-            revised = self._scan(revisions).where(condition).groupBy(self.keys).agg(F.max("batch").alias("_last"))
-            rows = rows.join(revised, self.keys, "left").where("_last IS NULL OR batch >= _last").select(rows.columns)
+            number = F.substring_index("batch", "-", 1).cast("int")
+            revised = self._scan(revisions).where(condition).groupBy(self.keys).agg(F.max(number).alias("_last"))
+            rows = rows.join(revised, self.keys, "left").where(number >= F.zeroifnull("_last")).select(rows.columns)
         return rows.drop("batch", "change", "year_month")
 
     def _paths(self, batches: list[Batch], changes: list[str], month_folders: list[str] | None = None) -> list[str]:

@@ -55,10 +55,11 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def add_file(folder: Path | str, name: str, rows: Iterable[Sequence]) -> None:
-    """Deliver one more file of a table."""
+    """Deliver one more file of a table. It is hidden until it is complete, as a running stream requires."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, INPUTS[name]), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    pq.write_table(arrow_table(rows, INPUTS[name]), table / "_incoming")
+    (table / "_incoming").rename(table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
 def _typed(value: object, kind: pa.DataType) -> object:

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spotrisk.functions.labels import is_training, spike_label
 from spotrisk.models.classifier import Boosting
 from spotrisk.models.feature_sets import LIVE
 from spotrisk.operators.features import feature_view
@@ -22,6 +23,7 @@ from spotrisk.warehouse.table import FULL, PART
 from tests import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.failures import stopped_before_publishing
+from tests.scores import FEW_TREES, pairwise_auc
 from tests.tables import add_file, at, frame, series, write_tables
 
 FEEDS = ("price_feed", "weather_feed")
@@ -98,6 +100,25 @@ def test_a_resumed_stream_keeps_stored_rows_and_ignores_a_replay(spark, tmp_path
     assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), statement(job.__name__), data_dir)
 
 
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
+    data_dir, warehouse = write_tables(tmp_path), Warehouse(spark)
+    query = follow_feeds(warehouse, Inputs(spark, data_dir).streams("weather_feed"), every="100 milliseconds")
+    try:
+        for reading_id, temperature, kept in [(5, 10, 10), (7, 12, 12), (6, 11, 12)]:
+            add_file(data_dir, "weather_feed", [(reading_id, "A", "2025-07-01", temperature)])
+            # The first wait can end with a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(warehouse.weather.read().select("temperature_2m"), [(kept,)])
+    finally:
+        query.stop()
+
+
+def test_streamed_risks_rank_the_spikes_of_the_test_period(spark, medium_dir):
+    scored = streams.stream_spike_risk(spark, medium_dir, learner=FEW_TREES).where(~is_training())
+    assert pairwise_auc(scored.select(spike_label(), "risk").collect()) >= 0.85
+
+
 def test_a_late_spike_joins_two_alerts_and_its_correction_parts_them(spark):
     warehouse = Warehouse(spark)
     alerts = live_tables.SpikeAlerts(warehouse)
