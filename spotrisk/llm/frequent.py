@@ -21,6 +21,8 @@ def frequent_values(rows: DataFrame, value: Column, limit: int) -> DataFrame:
         rows.select(value.alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters})").alias("summary"))
+        # Without a grouping key, a task with no rows would send an empty summary, which Spark cannot serialise.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(summary, {limit})")))
         .select(F.col("item").alias("candidate"))
