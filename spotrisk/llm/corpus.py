@@ -64,6 +64,11 @@ def pack(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key, F.struct("*").alias("row"))
 
 
+def with_decisions(packed: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join at most one narrow row per ``document``. Those are hashed in each partition, so no text is sorted."""
+    return packed.join(decisions.hint("shuffle_hash"), "document", how)
+
+
 def unpack(packed: DataFrame, **changes: Column) -> DataFrame:
     """The columns in ``row``, with ``changes`` added or put in the place of their namesakes."""
     row = F.col("row")

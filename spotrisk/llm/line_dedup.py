@@ -60,7 +60,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = False
 
     ``with_counts`` adds ``n_lines`` and ``n_dropped``, in the place of any columns of these names.
     """
-    rows = corpus.pack(docs, corpus.document_key()).join(bitmaps, "document", "left")
+    rows = corpus.with_decisions(corpus.pack(docs, corpus.document_key()), bitmaps, "left")
     counts = {name: F.col(name) for name in ("n_lines", "n_dropped") if with_counts}
     return corpus.unpack(rows, text=kept_lines(F.col("row.text").cast("string"), F.col("keep_runs")), **counts)
 

@@ -67,7 +67,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 def mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
     """Every row of ``docs`` with all its columns, as many times as :func:`plan_mix` takes it."""
     taken = staged(_copies(_sized(docs, size), recipe).where("copies > 0").select("document", "copies"))
-    rows = corpus.pack(docs, corpus.document_key(_source())).join(taken, "document")
+    rows = corpus.with_decisions(corpus.pack(docs, corpus.document_key(_source())), taken, "inner")
     return corpus.unpack(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 

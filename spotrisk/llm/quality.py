@@ -81,7 +81,7 @@ def clean(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .select("document", "kept", runs_without(F.col("removed_lines")).alias("keep_runs"))
         .distinct()
     )
-    rows = corpus.pack(docs, corpus.document_key(_host(rules))).join(staged(changes), "document", "left")
+    rows = corpus.with_decisions(corpus.pack(docs, corpus.document_key(_host(rules))), staged(changes), "left")
     text = F.when(F.col("kept"), kept_lines(corpus.text("row.text"), F.col("keep_runs"))).otherwise(F.col("row.text"))
     return corpus.unpack(rows.where(F.coalesce("kept", F.lit(True))), text=text)
 
