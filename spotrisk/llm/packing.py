@@ -9,6 +9,7 @@ texts of any length are packed whole. Other columns are not read, and an empty t
 """
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -27,7 +28,9 @@ from spotrisk.llm.batches import Ragged, map_words, small_batches
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 BATCH_BYTES = 4 << 20
 REMEMBERED_BYTES = 64 << 20
-WORDS_PER_CALL = 4096
+TEXTS_PER_CALL = 4096
+# A call of the tokenizer costs as much per text as per word, so plain words are encoded in lines of this many.
+WORDS_PER_LINE = 128
 # Each bucket is numbered in this many separate lanes, so that its size does not matter to any task.
 LANES = 1 << 16
 # A sequence id holds the bucket above this many bits.
@@ -38,13 +41,13 @@ PLACE_BITS = 48
 class Vocabulary:
     """A file of the ``tokenizers`` library, which only the submitting machine needs, and the id that ends a text.
 
-    Set ``ignores_blanks`` if a text's ids are those of its words one after another. Each task then encodes a
-    distinct word only once, which is several times faster.
+    Set ``by_words`` for a BPE with word ends that ignores blanks and case and ends a word before punctuation.
+    Each task then encodes a distinct word only once, which gives the same ids several times faster.
     """
 
     path: str
     end_id: int
-    ignores_blanks: bool = False
+    by_words: bool = False
 
 
 def pack(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 4096, seed: int = 0) -> DataFrame:
@@ -61,10 +64,8 @@ def decompose(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 4096) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in small_batches(batches, BATCH_BYTES):
-            encoder = encoder or _Encoder(definition.value)
-            texts = batch["text"]
-            ids = map_words(texts, encoder.recall) if vocabulary.ignores_blanks else encoder.encode(texts)
-            yield _pieces(batch["doc_id"], ids.padded(1, vocabulary.end_id), max_length)
+            encoder = encoder or (_WordEncoder if vocabulary.by_words else _Encoder)(definition.value)
+            yield _pieces(batch["doc_id"], encoder.encode(batch["text"]).padded(1, vocabulary.end_id), max_length)
 
     return docs.select(corpus.doc_id(), corpus.text().alias("text")).mapInArrow(cut, PIECES)
 
@@ -88,42 +89,73 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
 
 
 class _Encoder:
-    """A tokenizer with a bounded memory of the words that it has encoded."""
-
     def __init__(self, definition: str):
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.empty(0, np.uint32)], []
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            some = texts.slice(start, WORDS_PER_CALL).to_pylist()
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            some = texts.slice(start, TEXTS_PER_CALL).to_pylist()
             ids = [each.ids for each in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             values.append(np.fromiter(chain.from_iterable(ids), np.uint32))
             lengths += map(len, ids)
         return Ragged.of(np.concatenate(values), np.array(lengths, np.int64))
 
-    def recall(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct ``words``, of which only the new ones are encoded."""
+
+class _WordEncoder:
+    """Encodes texts word by word, with a bounded memory of the words that it has seen."""
+
+    def __init__(self, definition: str):
+        self.encoder = _Encoder(definition)
+        tokens, word_end = self.encoder.tokenizer.get_vocab(), self.encoder.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[number for token, number in tokens.items() if token.endswith(word_end)]] = True
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        return map_words(texts, self._ids_of)
+
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        parts = _stems_and_tails(words).dictionary_encode()
+        ids = self._recall(parts.dictionary).take(parts.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+    def _recall(self, words: pa.Array) -> pa.LargeListArray:
         if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        words = words.cast(pa.large_string())
         places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = pa.concat_arrays([self.ids, self.encode(new).to_arrow()])
+        is_new, is_plain = places < 0, pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_new & is_plain, self._encode_plain), (is_new & ~is_plain, self.encoder.encode)):
+            new = words.filter(chosen)
+            places[chosen] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = pa.concat_arrays([self.ids, encode(new).to_arrow()])
         return self.ids.take(places)
 
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        """Every word of letters has a word end. Unless some have several, those tell their ids apart."""
+        lines = pa.LargeListArray.from_arrays([*range(0, len(words), WORDS_PER_LINE), len(words)], words)
+        ids = self.encoder.encode(pc.binary_join(lines, pa.scalar(" ", words.type))).values
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return Ragged(ids, np.concatenate([[0], ends])) if len(ends) == len(words) else self.encoder.encode(words)
+
     def _forget(self) -> None:
         self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
 
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two strings per word: its letters in lower case and the punctuation after them, or else itself and ``""``."""
+    stems, sizes = pc.ascii_rtrim(words, string.punctuation), pc.binary_length(words).to_numpy()
+    cuts = np.where(pc.utf8_is_alpha(stems), pc.binary_length(stems), sizes)
+    bounds = np.concatenate([[0], np.column_stack([cuts, sizes - cuts]).cumsum(dtype=np.int64)])
+    parts = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), words.buffers()[2])
+    return pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)
+
+
 def _pieces(doc_ids: pa.Array, ids: Ragged, max_length: int) -> pa.RecordBatch:
     """The pieces lie one after another in ``ids``, so cutting only computes their bounds."""
     sizes = max_length >> np.arange(max_length.bit_length())

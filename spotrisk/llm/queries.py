@@ -27,7 +27,7 @@ TRAINING_MIX = mixing.Recipe(mixing.repeating_weights(5, 2, 1), volume=1.5, max_
 def training_vocabulary(tokenizer_dir: str | None = None) -> packing.Vocabulary:
     """The word-level BPE vocabulary in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.Vocabulary(path, end_id=2, ignores_blanks=True)
+    return packing.Vocabulary(path, end_id=2, by_words=True)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
