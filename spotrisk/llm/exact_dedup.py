@@ -51,7 +51,7 @@ def drop_copies(docs: DataFrame, heavy_digests: int = HEAVY_DIGESTS) -> DataFram
 
 
 def heavy_winners(digests: DataFrame, limit: int) -> DataFrame:
-    """For at most ``limit`` frequent digests, the lowest ``claim`` as ``winner``, and the exact ``group_size``."""
+    """For digests verified to fill over 1/``limit`` of the rows: the lowest ``claim`` as ``winner``, ``group_size``."""
     short_digest = F.xxhash64("digest")
     candidates = F.broadcast(frequent_values(digests, short_digest, limit))
     verified = (
@@ -59,7 +59,7 @@ def heavy_winners(digests: DataFrame, limit: int) -> DataFrame:
         .groupBy("digest")
         .agg(F.min("claim").alias("winner"), F.count("*").alias("group_size"))
     )
-    return staged(verified.where("group_size > 1"))
+    return staged(verified.where(F.col("group_size") > max(digests.count() / limit, 1)))
 
 
 def _digest() -> Column:

@@ -10,7 +10,7 @@ COUNTERS_PER_VALUE = 8
 
 
 def frequent_values(rows: DataFrame, value: Column, limit: int) -> DataFrame:
-    """At most ``limit`` rows with a ``candidate``: the long ``value``s that may fill over 1/``limit`` of the rows.
+    """At most ``limit`` long ``value``s that may fill over 1/``limit`` of the rows, as ``candidate`` and ``estimate``.
 
     Each task keeps a Misra-Gries summary: a fixed number of counters that are all lowered whenever a new value
     finds none free. Spark has it as ``approx_top_k``, in the mergeable form of Anderson et al. (2017). A value in
@@ -25,5 +25,5 @@ def frequent_values(rows: DataFrame, value: Column, limit: int) -> DataFrame:
         .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(summary, {limit})")))
-        .select(F.col("item").alias("candidate"))
+        .toDF("candidate", "estimate")
     )

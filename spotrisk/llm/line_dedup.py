@@ -22,23 +22,25 @@ from spotrisk.llm.bitmaps import kept_lines, runs_without
 from spotrisk.llm.frequent import frequent_values
 from spotrisk.session import staged
 
-HASH = ("high", "low")
+HASH = ["high", "low"]
+# Bounds the verdicts that are broadcast.
+MAX_HOT_LINES = 16_384
 
 
-def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3, hot_lines: int = 4096) -> DataFrame:
+def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3, hot_from: int = 1000) -> DataFrame:
     """One row per document: ``document``, ``doc_id``, ``n_lines``, ``n_dropped`` and the bitmap ``keep_runs``.
 
-    A hash cannot be split between ranges, so up to ``hot_lines`` very frequent lines get their owner beforehand
-    and only its occurrences are sorted. That number changes no result.
+    A hash cannot be split between ranges, so the most frequent lines, from ``hot_from`` occurrences on, get their
+    owner by aggregation instead. That number changes no result.
     """
     hashed = docs.select(corpus.document_key(), _hashed_lines(corpus.text(), min_chars).alias("hashed"))
     documents = staged(hashed.select("document", "hashed.*"))
     occurrences = documents.select("document", F.inline("lines")).select("hash.*", "document", "position")
 
-    marked = occurrences.join(F.broadcast(_hot_owners(occurrences, min_documents, hot_lines)), list(HASH), "left")
-    is_beaten = F.coalesce(F.col("owner") != F.col("document"), F.lit(False))
-    later = _later_occurrences(marked.where(~is_beaten).drop("owner"), min_documents)
-    dropped = later.unionByName(marked.where(is_beaten).select(later.columns))
+    hot = F.broadcast(_hot_owners(occurrences, hot_from))
+    later = _later_occurrences(occurrences.join(hot, HASH, "left_anti"), min_documents)
+    is_beaten = (F.col("holders") >= min_documents) & (F.col("owner") != F.col("document"))
+    dropped = later.unionByName(occurrences.join(hot, HASH).where(is_beaten).select(later.columns))
 
     return (
         documents.select("document", "n_lines")
@@ -82,15 +84,14 @@ def _hashed_lines(text: Column, min_chars: int) -> Column:
     return let(corpus.lines(F.translate(text, ascii_uppercase, ascii_lowercase)), summary)
 
 
-def _hot_owners(occurrences: DataFrame, min_documents: int, limit: int) -> DataFrame:
-    """The ``owner`` of at most ``limit`` frequent hashes."""
-    candidates = F.broadcast(frequent_values(occurrences, F.col("high"), limit))
-    counted = (
-        occurrences.join(candidates, F.col("high") == F.col("candidate"), "left_semi")
-        .groupBy(*HASH)
-        .agg(F.max("document").alias("owner"), F.count_distinct("document").alias("documents"))
+def _hot_owners(occurrences: DataFrame, hot_from: int) -> DataFrame:
+    """The ``owner`` and the number of ``holders`` of each hot hash."""
+    candidates = frequent_values(occurrences, F.col("high"), MAX_HOT_LINES).where(F.col("estimate") >= hot_from)
+    return staged(
+        occurrences.join(F.broadcast(candidates), F.col("high") == F.col("candidate"), "left_semi")
+        .groupBy(HASH)
+        .agg(F.max("document").alias("owner"), F.count_distinct("document").alias("holders"))
     )
-    return staged(counted.where(F.col("documents") >= min_documents).drop("documents"))
 
 
 def _later_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
