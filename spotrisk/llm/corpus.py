@@ -54,6 +54,13 @@ def document_key(*also: Column) -> Column:
     return F.struct(doc_id(), F.xxhash64(text(), *also).alias("content")).alias("document")
 
 
+def row_key() -> Column:
+    """A :func:`document_key` over all columns, so that rows which share it can stand in for each other."""
+    others = F.struct("*").withField("text", F.isnull("text"))
+    # JSON tells null from "null" but rounds times; the plain text does the reverse.
+    return document_key(F.to_json(others), others.cast("string"))
+
+
 def smallest_id_first(document: Column) -> Column:
     """A sort key for documents that puts those without an id last."""
     return F.struct(document["doc_id"].isNull().alias("nameless"), document.alias("document"))
@@ -69,6 +76,11 @@ def with_decisions(packed: DataFrame, decisions: DataFrame, how: str) -> DataFra
     return packed.join(decisions.hint("shuffle_hash"), "document", how)
 
 
+def row_per_decision(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add the ``row`` to ``decisions`` whose ``document`` is a :func:`row_key`. Repeats collapse before the shuffle."""
+    return pack(docs, row_key()).dropDuplicates(["document"]).join(decisions, "document")
+
+
 def unpack(packed: DataFrame, **changes: Column) -> DataFrame:
     """The columns in ``row``, with ``changes`` added or put in the place of their namesakes."""
     row = F.col("row")

@@ -5,8 +5,8 @@ It is solved on the counts of documents by exact length, which stay few however
 length, the documents that come first in a seeded order are then taken once more.
 
 A null text is empty, and empty documents are taken only with their whole source. Documents without a source
-are one source. Rows that agree in id (null too), source and text all count, and are taken equally often. Texts of
-any length are counted whole. Other columns play no part, and an empty table gives an empty result.
+are one source. Every row counts as a document, also a repeated one or one without an id. Texts of any length are
+counted whole. Other columns only break ties, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable, Mapping
@@ -59,15 +59,26 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 
     ``size`` is a document's length in tokens, by default its words; null counts as 0.
     """
-    sized = _sized(docs, size)
-    planned = sized.join(_copies(sized, recipe), "document")
-    return planned.select("document", "document.doc_id", "origin.source", "size", "source_size", "target", "copies")
+    size = corpus.word_count(corpus.text()) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
+    # One range-partitioned queue, in which even a crowded length spans many tasks. A struct joins also on a null.
+    order = {
+        "origin": F.struct(F.col("source").cast("string").alias("source")),
+        "size": size,
+        "draw": F.xxhash64(F.lit(recipe.seed), corpus.document_key()),
+        "document": corpus.row_key(),
+        "serial": F.monotonically_increasing_id(),
+    }
+    queue = number_rows(staged(docs.select(*(key.alias(name) for name, key in order.items()))), list(order), "place")
+    by_size = staged(queue.groupBy("origin", "size").agg(F.count("*").alias("n"), F.min("place").alias("front")))
+    copies = F.col("passes") + (F.col("place") < F.col("cut")).cast("int")
+    return queue.join(_cuts(by_size, recipe), ["origin", "size"]).select(
+        "document", "document.doc_id", "origin.source", "size", "source_size", "target", copies.alias("copies")
+    )
 
 
 def mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
     """Every row of ``docs`` with all its columns, as many times as :func:`plan_mix` takes it."""
-    taken = staged(_copies(_sized(docs, size), recipe).where("copies > 0").select("document", "copies"))
-    rows = corpus.with_decisions(corpus.pack(docs, corpus.document_key(_source())), taken, "inner")
+    rows = corpus.row_per_decision(docs, plan_mix(docs, recipe, size).where("copies > 0"))
     return corpus.unpack(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
@@ -92,7 +103,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, fitted_toke
     """How many documents of each length to take, so that their tokens come nearest to ``budget``.
 
     All but ``fitted_tokens`` of it is taken as the same share of every length, each passing its rounding error on
-    to the next shorter one. The knapsack's table is thus bounded by ``fitted_tokens`` and the longest document.
+    to the next shorter one. Much more is left only if every remaining document is longer still; the knapsack then
+    counts in coarser units, so that its table never exceeds four times ``fitted_tokens``.
     """
     chosen = np.zeros_like(counts)
     even_part, available = max(budget - fitted_tokens, 0), int(lengths @ counts)
@@ -102,7 +114,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, fitted_toke
             seen += length * int(counts[at])
             chosen[at] = min(counts[at], (seen * even_part // available - taken) // length)
             taken += length * int(chosen[at])
-    return chosen + _bounded_knapsack(lengths, counts - chosen, budget - taken, seed)
+    unit = (budget - taken) // (2 * fitted_tokens) + 1
+    return chosen + _bounded_knapsack(lengths // unit, counts - chosen, (budget - taken) // unit, seed)
 
 
 def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
@@ -138,36 +151,18 @@ def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed
     return chosen
 
 
-def _source() -> Column:
-    return F.col("source").cast("string")
-
-
-def _sized(docs: DataFrame, size: Column | None) -> DataFrame:
-    """The source is wrapped in the struct ``origin``, which joins even if it holds a null."""
-    size = corpus.word_count(corpus.text()) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    origin = F.struct(_source().alias("source"))
-    return staged(docs.select(corpus.document_key(_source()), origin.alias("origin"), size.alias("size")))
-
-
-def _copies(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per document. They queue in one range-partitioned order, so a crowded length spans many tasks."""
-    documents = sized.groupBy("origin", "document").agg(F.sum("size").alias("length"))
-    draw = F.xxhash64(F.lit(recipe.seed), "document")
-    queue = number_rows(documents, ["origin", "length", draw, "document"], "place")
-    by_length = staged(queue.groupBy("origin", "length").agg(F.count("*").alias("n"), F.min("place").alias("front")))
-
-    sources = by_length.groupBy("origin").agg(F.sum(F.col("length") * F.col("n")).alias("source_size"))
+def _cuts(by_size: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source and size: the whole ``passes``, and the ``cut`` in the queue before which one more copy is taken."""
+    sources = by_size.groupBy("origin").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     weighed = recipe.weights(sources.withColumn("source", F.col("origin.source")))
     targets = source_targets(weighed, recipe.volume, recipe.max_copies).select("origin", "source_size", "target")
     fitted_tokens, seed = recipe.fitted_tokens, recipe.seed
 
     def fit_source(counts: pd.DataFrame) -> pd.DataFrame:
-        counts = counts.sort_values("length")
+        counts = counts.sort_values("size")
         passes, budget = divmod(round(counts["target"].iloc[0]), max(int(counts["source_size"].iloc[0]), 1))
-        extra = fit_budget(counts["length"].to_numpy(), counts["n"].to_numpy(), budget, fitted_tokens, seed)
+        extra = fit_budget(counts["size"].to_numpy(), counts["n"].to_numpy(), budget, fitted_tokens, seed)
         return counts.assign(passes=passes, cut=counts["front"] + extra).drop(columns=["n", "front"])
 
-    columns = "origin struct<source: string>, length long, source_size long, target double, passes int, cut long"
-    cuts = by_length.join(targets, "origin").groupBy("origin").applyInPandas(fit_source, columns)
-    copies = F.col("passes") + (F.col("place") < F.col("cut")).cast("int")
-    return queue.join(cuts, ["origin", "length"]).select("document", "source_size", "target", copies.alias("copies"))
+    columns = "origin struct<source: string>, size long, source_size long, target double, passes int, cut long"
+    return by_size.join(targets, "origin").groupBy("origin").applyInPandas(fit_source, columns)
