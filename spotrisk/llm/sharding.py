@@ -1,16 +1,16 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013): linked documents together, sizes even.
 
 All documents start in a shard given by a hash. In each sweep, a linked document asks for the shard that most of
-its neighbours are in, and the best requests are granted within a quota for every pair of shards. At the end,
-overfull shards pass their smallest unlinked documents to the others, and linked ones only if that is not enough.
-A group too large for one shard is therefore split, and the shards differ by no more than a few documents' sizes.
+its neighbours are in, and the best requests are granted within quotas that respect each shard's capacity. A group
+too large for one shard is therefore split. Documents without a neighbour in their shard are *loose* and make way:
+at the end, overfull shards pass their smallest loose ones to the others, and further ones only if that is not enough.
+No shard is then further from an even share than the size of one document.
 
 A document's size is the UTF-8 bytes of its whole text (null: none) plus 1. Every row gets a slot of its own, also
 a repeated one. A row without an id has no links, and links that are repeated, to an unknown id or from an id to
 itself add nothing. Columns named ``shard`` or ``slot`` are replaced, and an empty table gives an empty result.
 """
 
-from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,8 @@ from spotrisk.session import staged
 
 # Requests of equal merit are granted in this many lots, so that they are summed and never sorted.
 LOTS = 64
+# Up to about this many requests to join the same neighbour share a lot, so that a small group moves whole.
+PARTY = 8
 
 
 def size_of(text: Column) -> Column:
@@ -43,9 +45,7 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int = 16, sweeps:
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
-    others = F.to_json(F.struct("*").withField("text", F.lit("")))
-    rows = corpus.pack(docs, corpus.document_key(others))
-    sized = staged(rows.select("document", "document.doc_id", size_of(corpus.text("row.text")).alias("size")))
+    sized = staged(docs.select(corpus.row_key(), corpus.doc_id(), size_of(corpus.text()).alias("size")))
     (capacity,) = sized.agg(F.zeroifnull(F.sum("size")) / shards).first()
 
     labels = propagate_labels(sized, links, shards, capacity, sweeps, seed)
@@ -53,12 +53,12 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int = 16, sweeps:
     placed = sized.join(labels, "doc_id", "left").select(
         "document",
         "size",
-        F.isnotnull("shard").alias("is_linked"),
+        F.coalesce("is_attached", F.lit(False)).alias("is_attached"),
         F.coalesce("shard", F.pmod(draw, F.lit(shards)).cast("int")).alias("shard"),
     )
     ordered = number_rows(staged(_level(staged(placed), shards)), ["shard", draw, "document"], "place")
     fronts = F.broadcast(ordered.groupBy("shard").agg(F.min("place").alias("front")))
-    slotted = rows.dropDuplicates(["document"]).join(ordered.join(fronts, "shard"), "document")
+    slotted = corpus.row_per_decision(docs, ordered.join(fronts, "shard"))
     return corpus.unpack(slotted, shard=F.col("shard"), slot=F.col("place") - F.col("front"))
 
 
@@ -70,7 +70,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def propagate_labels(
     sized: DataFrame, links: DataFrame, shards: int, capacity: float, sweeps: int, seed: int = 0
 ) -> DataFrame:
-    """The ``shard`` of every linked ``doc_id``. Only they count towards ``capacity``, as the others can make way."""
+    """Every linked ``doc_id`` with its ``shard`` and whether it ``is_attached``, and so counts towards ``capacity``."""
     ends = F.stack(F.lit(2), *(F.col(name).cast("bigint") for name in ("doc_id", "other_id", "other_id", "doc_id")))
     edges = staged(links.where("doc_id != other_id").select(ends).toDF("doc_id", "other_id").distinct())
     draw = F.xxhash64(F.lit(seed), "doc_id")
@@ -85,65 +85,73 @@ def propagate_labels(
             F.pmod(draw, F.lit(shards)).cast("int").alias("shard"),
         )
     )
+    requests = staged(_requests(nodes, edges))
     for sweep in range(sweeps):
-        requests = staged(_requests(nodes, edges))
         if requests.isEmpty():
             break
         # Two neighbours that both move would only trade places, so in every other sweep the better linked one waits.
         all_move = sweep % 2 == 1
-        room = [capacity - load for load in _loads(nodes, shards)]
+        room = [capacity - load for load in _loads(_with_attachment(nodes, requests).where("is_attached"), shards)]
         moves = _granted(requests if all_move else requests.where("pull > standing"), room, seed + sweep)
         if not moves.isEmpty():
             moved = nodes.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
             nodes = staged(moved.drop("target"))
+            requests = staged(_requests(nodes, edges))
         elif all_move:
             break
-    return nodes.select("doc_id", "shard")
+    return _with_attachment(nodes, requests).select("doc_id", "shard", "is_attached")
 
 
-def quotas(demand: dict[tuple[int, int], int], room: list[float]) -> dict[tuple[int, int], float]:
-    """The bytes that may go from one shard to another: as many as want to come back, and a share of the free room."""
-    traded = {(origin, target): min(size, demand.get((target, origin), 0)) for (origin, target), size in demand.items()}
-    unmet = Counter()
-    for (origin, target), size in demand.items():
-        unmet[target] += size - traded[origin, target]
-    served = {target: min(1.0, max(room[target], 0) / size) if size else 0 for target, size in unmet.items()}
-    return {pair: traded[pair] + (size - traded[pair]) * served[pair[1]] for pair, size in demand.items()}
+def _with_attachment(nodes: DataFrame, requests: DataFrame) -> DataFrame:
+    return nodes.join(requests.select("doc_id", "is_attached"), "doc_id", "left").fillna(True, ["is_attached"])
 
 
 def _requests(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Nodes with a ``target`` that has ``gain`` more neighbours than their shard; ``pull`` is the best standing there."""
+    """Nodes with ``gain`` more neighbours in a ``target`` than in their shard; ``pull`` is the top standing there."""
     neighbours = nodes.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target"), "standing")
     votes = edges.join(neighbours, "other_id").groupBy("doc_id", "target")
     tallies = votes.agg(F.count("*").alias("votes"), F.max("standing").alias("pull")).join(nodes, "doc_id")
     at_home = F.max(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
+    # A node that its neighbours will come to holds its place, even while it is alone.
+    is_attached = (F.col("gain") < F.col("best.votes")) | (F.col("best.pull") < F.col("standing"))
     return (
         tallies.groupBy(nodes.columns)
         .agg(F.max(F.struct("votes", "pull", "target")).alias("best"), (F.max("votes") - at_home).alias("gain"))
         .where("gain > 0")
-        .select(*nodes.columns, "gain", "best.pull", "best.target")
+        .select(*nodes.columns, "gain", "best.pull", "best.target", is_attached.alias("is_attached"))
     )
 
 
 def _granted(requests: DataFrame, room: list[float], seed: int) -> DataFrame:
-    """The ``doc_id`` and ``target`` of the requests that fit: high gains first, then those that join small groups."""
-    pairs = requests.groupBy("shard", "target").sum("size").collect()
-    demand = {(origin, target): size for origin, target, size in pairs}
-    allowed = quotas(demand, room)
-    if allowed == demand:
+    """The ``doc_id`` and ``target`` of the requests that fit: high gains first, then those that join small groups.
+
+    From one shard to another may go as many bytes as attached nodes vacate in the other direction. The rest compete
+    for their target's room.
+    """
+    growth, vacated = [0] * len(room), [[0] * len(room) for _ in room]
+    for origin, target, is_attached, size in requests.groupBy("shard", "target", "is_attached").sum("size").collect():
+        growth[target] += size
+        if is_attached:
+            growth[origin] -= size
+            vacated[origin][target] = size
+    if all(grows <= max(free, 0) for grows, free in zip(growth, room)):
         return requests.select("doc_id", "target")
 
-    shards = range(len(room))
-    quota = constant([[allowed.get((origin, target), 0) for target in shards] for origin in shards], "array<double>")
+    party = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("pull") / PARTY))
     lot = F.struct(
         (-F.floor(F.log2("gain"))).alias("merit"),
         F.floor(F.log2("pull")).alias("crowd"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(LOTS)).alias("draw"),
+        F.pmod(F.xxhash64("pull", party, F.lit(seed)), F.lit(LOTS)).alias("draw"),
     )
     requests = requests.withColumn("lot", lot)
     lots = requests.groupBy("shard", "target", "lot").agg(F.sum("size").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("shard", "target").orderBy("lot"))
-    fitting = lots.withColumn("fits", so_far <= quota[F.col("shard")][F.col("target")]).where("fits")
+    of_pair = F.sum("size").over(Window.partitionBy("target", "shard").orderBy("lot"))
+    untraded = F.sum(F.when(~F.col("traded"), F.col("size"))).over(Window.partitionBy("target").orderBy("lot", "shard"))
+    fitting = (
+        lots.withColumn("traded", of_pair <= constant(vacated, "array<bigint>")[F.col("target")][F.col("shard")])
+        .withColumn("fits", F.col("traded") | (untraded <= constant(room, "double")[F.col("target")]))
+        .where("fits")
+    )
     return staged(requests.join(fitting, ["shard", "target", "lot"], "left_semi").select("doc_id", "target"))
 
 
@@ -160,7 +168,7 @@ def _level(placed: DataFrame, shards: int) -> DataFrame:
     def own(values: list[float]) -> Column:
         return constant(values, "double")[F.col("shard")]
 
-    queued = running_sums(placed, F.struct("shard", "is_linked", "size", "document"), ["size"])
+    queued = running_sums(placed, F.struct("shard", "is_attached", "size", "document"), ["size"])
     middle = F.col("size_so_far") - F.col("size") / 2 - own(list(accumulate(loads, initial=0)))
     in_line = middle + own(list(accumulate((max(each, 0) for each in excess), initial=0)))
     filled_at = constant(list(accumulate(max(-each, 0) for each in excess))[:-1], "double")
