@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spotrisk.llm import corpus
 from spotrisk.llm.arrays import constant, let, running
+from spotrisk.llm.sieve import sieve
 from spotrisk.operators.keyed import stack
 from spotrisk.session import staged
 
@@ -39,7 +40,8 @@ def link_replies(messages: DataFrame, min_chars: int = 8) -> DataFrame:
     claims = _quoted_parents(parsed).unionByName(_previous_turns(known))
     best = F.min(F.when(F.isnotnull("parent"), F.struct("weakness", "parent")))
     chosen = known.unionByName(claims, allowMissingColumns=True).groupBy("message").agg(best.alias("best"))
-    return chosen.select("message", "best.parent", constant(EVIDENCE, "string")[F.col("best.weakness")].alias("evidence"))
+    evidence = constant(EVIDENCE, "string")[F.col("best.weakness")]
+    return chosen.select("message", "best.parent", evidence.alias("evidence"))
 
 
 def build_conversations(messages: DataFrame, min_chars: int = 8, part_messages: int = 64) -> DataFrame:
@@ -141,7 +143,7 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
     """Claims that a ``message`` answers a ``parent``: each quote level answers the next deeper one that was found."""
     passages = parsed.select("message", F.inline("passages")).withColumn("passage", F.struct("message.conv_id", "hash"))
     quotes = passages.where("level > 0").drop("hash")
-    written = passages.where("level = 0").groupBy("passage")
+    written = sieve(passages.where("level = 0"), quotes, "passage").groupBy("passage")
     origins = written.agg(F.min("message").alias("origin"), F.count("*").alias("writers"))
     ancestors = (
         quotes.join(staged(origins), "passage")
