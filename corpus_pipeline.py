@@ -5,12 +5,14 @@ return the columns they were given, whatever these are named, with ``n_chars`` f
 Nulls, repeated rows, long texts and empty tables are treated as each operator's module describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.llm import corpus, jaccard_join, line_dedup, mixing, packing, quality
 from spotrisk.llm.queries import TRAINING_MIX, training_vocabulary
-from spotrisk.session import staged
+from spotrisk.session import build_session, staged
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--save", required=True, help="a new folder for the sequences, with a subfolder per length")
+    options = parser.parse_args()
+    packing.write_buckets(run(build_session(), options.data), options.save)
