@@ -76,8 +76,8 @@ def build_conversations(messages: DataFrame, min_chars: int = 8, part_messages:
 
 
 def _message_key() -> Column:
-    ids = (F.col(name).cast("bigint").alias(name) for name in ("conv_id", "turn"))
-    return F.struct(*ids, F.xxhash64(corpus.text(), F.col("role").cast("string")).alias("content")).alias("message")
+    key = F.struct("conv_id", "turn", F.xxhash64(corpus.text(), F.col("role").cast("string")))
+    return key.cast("struct<conv_id: bigint, turn: bigint, content: bigint>").alias("message")
 
 
 def _lines(text: Column) -> Column:
