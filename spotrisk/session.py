@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from spotrisk.sources import folders
+
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
@@ -72,10 +74,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder as Parquet, so that later scans read only what they need."""
-    folder = f"{application_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
+    """Compute ``rows`` into the shared folder as Parquet, so that later scans read only what they need.
+
+    The files last as long as the application.
+    """
+    return _write_and_read(rows, _new_scratch(rows.sparkSession))
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`staged`, but only for the length of a block."""
+    scratch = _new_scratch(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, scratch)
+    finally:
+        scratch.release()
+
+
+def _new_scratch(spark: SparkSession) -> folders.Scratch:
+    return folders.Scratch(spark, application_folder(spark))
+
+
+def _write_and_read(rows: DataFrame, scratch: folders.Scratch) -> DataFrame:
+    folder = f"{scratch.path}/rows"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folders.literal(folder))
 
 
 @contextmanager

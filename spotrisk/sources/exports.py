@@ -20,6 +20,12 @@ def write_result(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folders.literal(folder))
 
 
+def read_result(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`write_result` last completed, also if a later one was cut off while it replaced that."""
+    folders.recover(spark, folder)
+    return spark.read.parquet(folders.literal(folder))
+
+
 def write_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each report to the subfolder of its name, and return them as read back."""
     writes = (partial(write_result, rows, f"{folder}/{name}") for name, rows in reports.items())
@@ -47,11 +53,18 @@ def write_months(rows: DataFrame, folder: str, time_column: str = "settlement_da
     spark, staging = rows.sparkSession, folders.staging_folder(folder)
     monthly_writer(rows, time_column).parquet(staging)
     folders.create(spark, folder)
+    _recover_months(spark, folder)
     for month in folders.list_names(spark, staging, "year_month="):
-        folders.publish(spark, staging, folder, replace=True, part=month)
+        folders.publish(spark, f"{staging}/{month}", f"{folder}/{month}", replace=True)
 
 
 def read_months(spark: SparkSession, folder: str, schema: str, months: Sequence[str] = ()) -> DataFrame:
     """Read the given ``months``, or all, of a table written by :func:`write_months`."""
+    _recover_months(spark, folder)
     rows = spark.read.schema(f"{schema}, year_month string").parquet(folders.literal(folder))
     return rows.where(F.col("year_month").isin(*months)) if months else rows
+
+
+def _recover_months(spark: SparkSession, folder: str) -> None:
+    for month in folders.list_names(spark, f"{folder}/{folders.OUTGOING}"):
+        folders.recover(spark, f"{folder}/{month}")

@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach.
 
 Outputs are filled under a hidden name and then renamed, so a job that fails leaves nothing half-written.
-Nothing is ever deleted: an output that is replaced moves to ``_superseded`` beside it, which readers skip.
+No output is ever deleted: one that is replaced moves to ``_superseded`` beside it, which readers skip.
 """
 
 import json
@@ -14,6 +14,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Beside an output: where it waits while its successor is renamed into place.
+OUTGOING = "_outgoing"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _resolve(spark, path)
@@ -29,8 +32,8 @@ def create(spark: SparkSession, folder: str) -> None:
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names directly inside ``folder`` that start with ``prefix``; none if it is missing."""
     files, location = _resolve(spark, folder)
-    entries = files.listStatus(location) if files.exists(location) else []
-    names = (entry.getPath().getName() for entry in entries)
+    entries = _paths_of(spark, files.listStatus(location)) if files.exists(location) else []
+    names = (_split(entry)[1] for entry in entries)
     return sorted(name for name in names if name.startswith(prefix))
 
 
@@ -38,7 +41,7 @@ def subfolders(spark: SparkSession, root: str, *levels: Iterable[str]) -> list[s
     """The paths under ``root`` that exist and have, at each depth, one of that level's names."""
     choices = (f"{{{','.join(map(literal, names))}}}" for names in levels)
     files, pattern = _resolve(spark, "/".join([literal(root), *choices]))
-    return [entry.getPath().toString() for entry in files.globStatus(pattern) or []]
+    return _paths_of(spark, files.globStatus(pattern))
 
 
 def literal(path: str) -> str:
@@ -51,13 +54,48 @@ def staging_folder(folder: str) -> str:
     return f"{_split(folder)[0]}/_staging-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, staging: str, folder: str, replace: bool = False, part: str = "") -> None:
-    """Rename ``staging``, or its subfolder ``part``, into ``folder``. Only with ``replace`` may that exist."""
-    target = f"{folder}/{part}"
-    if replace and exists(spark, target):
-        parent, name = _split(folder)
-        _rename(spark, target, f"{parent}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S%f}/{name}/{part}")
-    _rename(spark, f"{staging}/{part}", target)
+def publish(spark: SparkSession, staging: str, folder: str, replace: bool = False) -> None:
+    """Rename ``staging`` to ``folder``. Only with ``replace`` may that exist."""
+    if not replace:
+        rename(spark, staging, folder)
+        return
+    parent, name = _split(folder)
+    recover(spark, folder)
+    try:
+        if exists(spark, folder):
+            rename(spark, folder, f"{parent}/{OUTGOING}/{name}")
+        rename(spark, staging, folder)
+    finally:
+        recover(spark, folder)
+
+
+def recover(spark: SparkSession, folder: str) -> None:
+    """End a replacement of ``folder``: retire the old output if the new one arrived, and put it back if not."""
+    parent, name = _split(folder)
+    if exists(spark, old := f"{parent}/{OUTGOING}/{name}"):
+        retired = f"{parent}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S%f}/{name}"
+        rename(spark, old, retired if exists(spark, folder) else folder)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    create(spark, _split(target)[0])
+    files, location = _resolve(spark, target)
+    if files.exists(location) or not files.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}. Is another job writing there?")
+
+
+class Scratch:
+    """A new folder of a random name inside ``parent``. It is removed when released, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._files, self._location = _resolve(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
 
 @contextmanager
@@ -92,11 +130,11 @@ def _split(folder: str) -> tuple[str, str]:
     return parent if slash else ".", name
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    create(spark, _split(target)[0])
-    files, location = _resolve(spark, target)
-    if files.exists(location) or not files.rename(_resolve(spark, source)[1], location):
-        raise OSError(f"Could not rename {source} to {target}. Is another job writing there?")
+def _paths_of(spark: SparkSession, statuses: Any) -> list[str]:
+    """A listing crosses from the JVM as one string, since a call per entry would take a millisecond each."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+    return joined.split("\0") if joined else []
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

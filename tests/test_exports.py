@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from spotrisk.operators.features import FEATURE_TYPES
 from spotrisk.plans import dashboard, exports
 from spotrisk.schemas import PRICE_KEY
+from spotrisk.sources import folders
 from spotrisk.sources.database import Database
-from spotrisk.sources.exports import read_months, write_months
+from spotrisk.sources.exports import read_months, read_result, write_months, write_result
 from spotrisk.sources.inputs import Inputs
 from tests.comparison import assert_rows
 from tests.failures import stopped_before_publishing
@@ -47,6 +48,24 @@ def test_a_failed_refresh_leaves_the_previous_panels(spark, small_dir, awkward_d
     assert_rows(spark.read.parquet(folder), previous)
 
 
+def test_an_output_is_put_back_after_a_crash_between_its_two_renames(spark, tmp_path):
+    rows, months, result = frame(spark, series([1, 2], start="2025-06-30 23:55")), tmp_path / "months", tmp_path / "one"
+    write_months(rows, str(months))
+    write_result(rows, str(result))
+    for output in (months / "year_month=2025-06", result):
+        folders.rename(spark, str(output), f"{output.parent}/{folders.OUTGOING}/{output.name}")
+
+    assert_rows(read_months(spark, str(months), PRICES).drop("year_month"), rows)
+    assert_rows(read_result(spark, str(result)), rows)
+
+
+def test_a_failed_second_rename_puts_the_output_back_at_once(spark, tmp_path):
+    write_result(spark.range(3), f"{tmp_path}/result")
+    with pytest.raises(Exception, match="missing"):
+        folders.publish(spark, f"{tmp_path}/missing", f"{tmp_path}/result", replace=True)
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3
+
+
 @pytest.mark.parametrize("connections", [1, 3])
 def test_a_table_written_twice_comes_back_from_the_database_unchanged(spark, awkward_dir, connections):
     database = Database(spark, {"url": "jdbc:derby:memory:exports;create=true"}, connections)
