@@ -1,8 +1,8 @@
 """Reducing training rows to weighted cells before a tree learner sees them.
 
 Trees only compare an input with bin edges, so rows that share every bin and their label cannot be told
-apart. Counting them once loses nothing, and the learner's many passes then run over a number of cells
-that the bins limit, however long the history is.
+apart. To a learner that uses all its rows, and draws no samples, they are the same as one cell that weighs as
+much as they do. Its many passes then run over a number of cells that the bins limit, however long the history is.
 """
 
 import math
@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotrisk.models.encoding import Layout
-from spotrisk.models.feature_sets import FeatureSet
-from spotrisk.session import checkpoint, side_by_side
+from spotrisk.models.feature_sets import CATEGORICAL, FeatureSet
+from spotrisk.session import checkpoint
 
-# Bins per input, as in MLlib's default. Each doubling multiplies the live model's possible cells by eight.
-BINS = 32
 # Candidate edges per doubling of a value: they lie less than 1% apart at any magnitude.
 EDGES_PER_OCTAVE = 128
-# One more task delays a pass of the learner about as much as this many more cells in a task do.
-TASK_OVERHEAD_IN_CELLS = 5000
+# A task of the learner gets at most about this many cells, so the tasks grow with the data.
+CELLS_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)
@@ -68,10 +66,9 @@ class TrainingCells:
     checksum: int
 
     @classmethod
-    def count(cls, training: DataFrame, feature_set: FeatureSet) -> "TrainingCells":
-        """Scan ``training`` for its categories, its bin edges and its cells. It needs both classes."""
-        steps = [lambda: Layout.fit(training, feature_set), lambda: _bin_edges(training, feature_set)]
-        binning = Binning(*side_by_side(training.sparkSession, steps))
+    def count(cls, training: DataFrame, feature_set: FeatureSet, bins: int) -> "TrainingCells":
+        """Scan ``training`` once for its categories and bin edges and once for its cells. It needs both classes."""
+        binning = _fit_binning(training, feature_set, bins)
         counts = checkpoint(binning.with_bins(training).groupBy(*binning.bin_columns, "is_spike").count())
         cells, rows, spikes, checksum = counts.agg(
             F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("is_spike")), F.bit_xor(F.xxhash64("*"))
@@ -84,36 +81,42 @@ class TrainingCells:
         """The cells as (features, is_spike, weight), both classes weighing the same in total.
 
         Their placement depends on nothing but their content, so equal rows always give the same model.
-        Task overhead grows with the partitions and task work shrinks; a square root balances the two.
         """
         keys = [*self.binning.bin_columns, "is_spike"]
-        partitions = math.ceil(math.sqrt(self.cells / TASK_OVERHEAD_IN_CELLS))
+        partitions = math.ceil(self.cells / CELLS_PER_TASK)
         placed = self.counts.repartition(partitions, *keys).sortWithinPartitions(keys)
         class_weight = F.when(F.col("is_spike") == 1, (self.rows - self.spikes) / self.spikes).otherwise(1.0)
         weighted = placed.withColumn("weight", class_weight * F.col("count")).drop("count")
         return checkpoint(self.binning.with_vector(weighted))
 
 
-def _bin_edges(training: DataFrame, feature_set: FeatureSet) -> dict[str, list[float]]:
-    """Quantiles of each numeric input with both classes weighing the same, so rare spikes get half the bins.
+def _fit_binning(training: DataFrame, feature_set: FeatureSet, bins: int) -> Binning:
+    """Edges are quantiles of each numeric input with both classes weighing the same, so rare spikes get half the bins.
 
     Values are counted exactly on a logarithmic grid of a few thousand steps. Unlike a sketch, that gives
     the same edges for any partitioning. An input with few different values gets a bin for each.
     """
-    numeric = [F.col(name).cast("double") for name in feature_set.numeric]
+    entries = [F.struct(F.lit(name), F.col(name), F.lit(None)) for name in feature_set.numeric]
+    entries += [F.struct(F.lit(name), F.lit(0), F.col(name)) for name in CATEGORICAL]
+    inputs = F.array(*(entry.cast("struct<input: string, value: double, category: string>") for entry in entries))
     step = F.pow(2, F.floor(F.log2(F.abs("value")))) / EDGES_PER_OCTAVE
     on_grid = F.coalesce(F.floor(F.col("value") / step) * step, F.lit(0.0))
     grid = (
-        training.unpivot("is_spike", numeric, "input", "value")
+        training.select("is_spike", F.inline(inputs))
         .dropna(subset="value")
-        .groupBy("input", on_grid.alias("edge"))
+        .groupBy("input", "category", on_grid.alias("edge"))
         .agg(F.sum("is_spike").alias("spikes"), F.sum(1 - F.col("is_spike")).alias("others"))
     )
-    whole = Window.partitionBy("input")
+    whole = Window.partitionBy("input", "category")
     below = whole.orderBy("edge").rowsBetween(Window.unboundedPreceding, -1)
     shares = (F.try_divide(F.sum(name).over(below), F.sum(name).over(whole)) for name in ("spikes", "others"))
-    quantile = F.floor(F.zeroifnull(sum(shares) / 2) * (BINS - 1))
-    bin_number = F.when(F.count("*").over(whole) < BINS, F.count("*").over(below)).otherwise(quantile)
-    starts = grid.withColumn("bin", bin_number).where("bin > 0").groupBy("input", "bin").agg(F.min("edge"))
-    found = starts.collect()
-    return {name: sorted(edge for of, _, edge in found if of == name) for name in feature_set.numeric}
+    quantile = F.floor(F.zeroifnull(sum(shares) / 2) * (bins - 1))
+    bin_number = F.when(F.count("*").over(whole) < bins, F.count("*").over(below)).otherwise(quantile)
+    binned = grid.withColumn("bin", bin_number).where("bin > 0 OR category IS NOT NULL")
+    found = binned.groupBy("input", "category", "bin").agg(F.min("edge").alias("edge")).collect()
+
+    def listed(field: str, names: tuple[str, ...]) -> dict[str, list]:
+        return {name: sorted(row[field] for row in found if row.input == name) for name in names}
+
+    layout = Layout(list(feature_set.numeric), listed("category", CATEGORICAL))
+    return Binning(layout, listed("edge", feature_set.numeric))

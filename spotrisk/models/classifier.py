@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.functions.labels import flag, is_alert
-from spotrisk.models.binning import BINS, Binning, TrainingCells
+from spotrisk.models.binning import Binning, TrainingCells
 from spotrisk.models.encoding import Layout
 from spotrisk.session import small_table
 from spotrisk.sources import folders
@@ -24,12 +24,16 @@ _ENSEMBLES = {kind.__name__: kind for kind in (GBTClassificationModel, RandomFor
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees. Every level of every tree is one pass over the cells."""
+    """Gradient-boosted trees. Every level of every tree is one pass over the cells.
+
+    ``bins`` is how many ranges of each input the trees can tell apart. Fewer make fewer cells and coarser splits.
+    """
 
     trees: int = 300
     max_depth: int = 5
     learning_rate: float = 0.05
     seed: int = 42
+    bins: int = 256
 
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
@@ -37,22 +41,27 @@ class Boosting:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             seed=self.seed,
-            maxBins=BINS,
+            maxBins=self.bins,
             **_COLUMNS,
         )
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. All trees grow together, so it needs only about one pass per level."""
+    """A random forest. All trees grow together, so it needs only about one pass per level.
+
+    Every tree sees all cells, and they differ in the inputs that each split may use: a bootstrap would leave out
+    whole cells, however many rows they stand for. ``bins`` is as in :class:`Boosting`.
+    """
 
     trees: int = 100
     max_depth: int = 6
     seed: int = 42
+    bins: int = 256
 
     def estimator(self) -> RandomForestClassifier:
         return RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, maxBins=BINS, **_COLUMNS
+            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, maxBins=self.bins, bootstrap=False, **_COLUMNS
         )
 
 

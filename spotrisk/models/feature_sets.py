@@ -16,6 +16,11 @@ class FeatureSet:
     numeric: tuple[str, ...]
     required: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> set[str]:
+        """The feature columns that training and scoring read."""
+        return {*self.numeric, *self.required, *CATEGORICAL}
+
     def is_complete(self) -> Column:
         """Whether a row has all ``required`` values. Other inputs may be null."""
         complete = F.lit(True)

@@ -43,7 +43,7 @@ class Trainer:
     def save_model(self, feature_set: FeatureSet, name: str | None = None) -> str:
         """Train on the usable rows before the cutoff, and return the folder of the saved model."""
         training = feature_set.drop_incomplete(self.features).where(is_training(cutoff=self.cutoff))
-        cells = TrainingCells.count(training, feature_set)
+        cells = TrainingCells.count(training, feature_set, self.learner.bins)
         return self.store.train(name or feature_set.name, cells, self.learner, self.reuse)
 
     def model(self, feature_set: FeatureSet, name: str | None = None) -> SpikeModel:
@@ -110,7 +110,7 @@ class Trainer:
         spark = self.store.spark
         rows = feature_set.drop_incomplete(self.features).where(is_training(cutoff=self.cutoff))
         is_fitted = is_training(cutoff=validation_start)
-        cells = TrainingCells.count(rows.where(is_fitted), feature_set)
+        cells = TrainingCells.count(rows.where(is_fitted), feature_set, self.learner.bins)
         learners = (replace(self.learner, trees=max(trees), max_depth=depth) for depth in depths)
         longest = dict(zip(depths, side_by_side(spark, (partial(SpikeModel.fit, cells, each) for each in learners))))
 
