@@ -11,6 +11,8 @@ from spotrisk.functions.measures import mean
 from spotrisk.session import checkpoint
 
 HOURS = 24
+# K-means can, rarely, empty a cluster on its way; another start avoids that.
+STARTS = 5
 
 
 def daily_curves(prices: DataFrame, ceiling: int = market.SPIKE_PRICE) -> DataFrame:
@@ -32,17 +34,17 @@ def cluster_curves(curves: DataFrame, clusters: int = 4, seed: int = 42) -> tupl
     curves = checkpoint(curves)
     examples = sorted(curve for (curve,) in curves.select("curve").distinct().take(clusters + 1))
     mean_curve = F.array(*(F.avg(F.col("curve")[hour]) for hour in range(HOURS))).alias("mean_curve")
-    while True:
+    for start in range(STARTS):
         if len(examples) > clusters:
-            assigned = _k_means(curves, clusters, seed)
+            assigned = _k_means(curves, clusters, seed + start)
         else:
             known = F.lit(examples).cast("array<array<double>>")
             assigned = curves.withColumn("cluster", (F.array_position(known, F.col("curve")) - 1).cast("int"))
         summary = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("days"), mean_curve))
         if summary.count() == min(clusters, len(examples)):
             break
-        # K-means can, rarely, empty a cluster on its way; another start avoids that.
-        seed += 1
+    else:
+        raise RuntimeError(f"K-means left one of {clusters} clusters empty from {STARTS} starts. Ask for fewer.")
     squares = F.zip_with("curve", "mean_curve", lambda price, centre: (price - centre) * (price - centre))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # The summary has one row per cluster.

@@ -97,3 +97,16 @@ def test_equal_curves_share_a_cluster_and_none_is_empty(spark, levels):
     assert sorted(level for level, _ in placed) == capped
     assert len(set(placed)) == len(set(capped))
     assert {cluster for _, cluster in placed} == set(range(min(4, len(set(capped)))))
+
+
+def test_a_curve_runs_from_midnight_to_midnight(spark):
+    prices = frame(spark, series([7 * step % 48 for step in range(48)], step=timedelta(minutes=30))[::-1])
+    expected = [fmean([14 * hour % 48, (14 * hour + 7) % 48]) for hour in range(24)]
+    assert_rows(day_shapes.daily_curves(prices).select("curve"), [(expected,)])
+
+
+def test_clustering_gives_up_if_every_start_leaves_a_cluster_empty(spark, monkeypatch):
+    monkeypatch.setattr(day_shapes, "_k_means", lambda curves, *_: curves.selectExpr("*", "0 AS cluster"))
+    prices = frame(spark, series(range(5 * 24), step=timedelta(hours=1)))
+    with pytest.raises(RuntimeError, match="empty"):
+        day_shapes.cluster_curves(day_shapes.daily_curves(prices))
