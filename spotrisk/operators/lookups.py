@@ -2,20 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotrisk import market
-from spotrisk.functions.clock import moment
+from spotrisk.functions.clock import day_of, moment
 from spotrisk.operators.history import price_history
-from spotrisk.operators.keyed import last_per_key
-from spotrisk.operators.series import newest_rows
+from spotrisk.operators.keyed import join_lookup, last_per_key
 from spotrisk.session import checkpoint
 
 
 def latest_interval(prices: DataFrame) -> DataFrame:
     """Each region's newest row that has a previous price, with its price-history features."""
-    candidates = price_history(checkpoint(_rows_near_the_end(prices)))
+    candidates = price_history(checkpoint(rows_in_reach(prices)))
     return last_per_key(candidates.dropna(subset="rrp_prev_interval"), ["region"], ["settlement_date"])
 
 
@@ -26,9 +25,7 @@ def interval_at(prices: DataFrame, at: datetime = market.KNOWN_SPIKE) -> DataFra
 
 def gauge_intervals(prices: DataFrame, at: datetime = market.KNOWN_SPIKE) -> DataFrame:
     """Both choices at once: ``mode`` is 'latest', or 'preview' for the row of :func:`interval_at`."""
-    until_then = prices.where(F.col("settlement_date") <= moment(at))
-    near_at = newest_rows(until_then.dropna(subset="rrp"), ["region"], market.INTERVALS_PER_HOUR)
-    candidates = price_history(checkpoint(_rows_near_the_end(prices).unionByName(near_at).distinct()))
+    candidates = price_history(checkpoint(rows_in_reach(prices, at)))
     offers = (
         candidates.withColumn("mode", F.explode(F.lit(["latest", "preview"])))
         .withColumn("is_match", (F.col("mode") == "preview") & (F.col("settlement_date") == moment(at)))
@@ -37,11 +34,25 @@ def gauge_intervals(prices: DataFrame, at: datetime = market.KNOWN_SPIKE) -> Dat
     return last_per_key(offers, ["region", "mode"], ["is_match", "settlement_date"])
 
 
-def _rows_near_the_end(prices: DataFrame) -> DataFrame:
-    """Each region's last twelve priced rows, and every row without a price.
+def rows_in_reach(prices: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Each region's rows from the day of its twelfth-last price on, and likewise those that lead up to ``at``.
 
-    The newest row with a previous price directly follows the last or second-last priced row, so it and
-    the eleven rows before it are all among these.
+    The newest row with a previous price directly follows the last or second-last priced row, so it and the
+    eleven rows before it are all among these. The cut-offs come from counts per day, so no price is sorted.
     """
-    priced = newest_rows(prices.dropna(subset="rrp"), ["region"], market.INTERVALS_PER_HOUR)
-    return priced.unionByName(prices.where(F.col("rrp").isNull()))
+    stamp, then = F.col("settlement_date"), moment(at) if at else F.lit(None).cast("timestamp_ntz")
+    days = (
+        prices.dropna(subset="rrp")
+        .groupBy("region", day_of(), (stamp <= then).alias("by_then"))
+        .agg(F.count("*").alias("prices"), F.min(stamp).alias("start"))
+    )
+    later_days = Window.partitionBy("region").orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def start_if_needed(counts: Column) -> Column:
+        later_prices = F.zeroifnull(F.sum(F.when(counts, F.col("prices"))).over(later_days))
+        return F.when(counts & (later_prices < market.INTERVALS_PER_HOUR), F.col("start"))
+
+    starts = {"latest_from": start_if_needed(F.lit(True)), "preview_from": start_if_needed(F.col("by_then"))}
+    cut_offs = days.withColumns(starts).groupBy("region").agg(*(F.min(name).alias(name) for name in starts))
+    in_reach = (stamp >= F.col("latest_from")) | stamp.between(F.coalesce("preview_from", then), then)
+    return join_lookup(prices, cut_offs, "region", "settlement_date", "left").where(in_reach).select(prices.columns)

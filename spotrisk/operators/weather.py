@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotrisk.functions.clock import hour_floor, micros_between, whole_units
+from spotrisk.functions.clock import day_of, hour_floor, micros_between, whole_units
 from spotrisk.operators.keyed import join_lookup
 from spotrisk.operators.series import REGION_WEEK, carry_forward, with_week
 
@@ -13,17 +13,31 @@ from spotrisk.operators.series import REGION_WEEK, carry_forward, with_week
 def join_hourly_weather(prices: DataFrame, weather: DataFrame, name: str = "temperature_2m") -> DataFrame:
     """Add the temperature of each interval's own hour, null where that hour is missing.
 
-    Weather is packed into one map of at most 168 hours per region-week. Prices that come out of a series
-    window are already partitioned that way, so they are not shuffled a second time.
+    Prices that come out of a series window are partitioned by region-week. For them the weather is packed into
+    one array per region-week, so that they are not shuffled a second time.
     Weather without a ``region`` column is a single station that serves every region.
     """
+    has_regions = "region" in weather.columns
+    if has_regions and "week" not in prices.columns:
+        hourly = weather.select("region", F.col("nem_hour").alias("_hour"), F.col("temperature_2m").alias(name))
+        joined = prices.withColumn("_hour", hour_floor()).join(hourly, ["region", "_hour"], "left")
+        return joined.select(*prices.columns, name)
+
     on_the_hour = with_week(weather.where(F.col("nem_hour") == hour_floor("nem_hour")), "nem_hour")
-    hours = F.map_from_entries(F.collect_list(F.struct("nem_hour", "temperature_2m"))).alias("_hours")
-    if "region" in weather.columns:
-        joined = with_week(prices).join(on_the_hour.groupBy(REGION_WEEK).agg(hours), REGION_WEEK, "left")
+    known = F.map_from_entries(F.collect_list(F.struct(_hour_of_week("nem_hour"), "temperature_2m")))
+    every_hour = F.sequence(F.lit(0), F.lit(7 * 24 - 1))
+    # The outer transform builds the map once, and not for each hour.
+    hours = F.transform(F.array(known), lambda by_hour: F.transform(every_hour, lambda hour: by_hour[hour]))[0]
+    weeks = on_the_hour.groupBy(REGION_WEEK if has_regions else "week").agg(hours.alias("_hours"))
+    if has_regions:
+        joined = prices.join(weeks, REGION_WEEK, "left")
     else:
-        joined = join_lookup(with_week(prices), on_the_hour.groupBy("week").agg(hours), "week", "region", "left")
-    return joined.select(*prices.columns, F.try_element_at("_hours", hour_floor()).alias(name))
+        joined = join_lookup(with_week(prices), weeks, "week", "region", "left")
+    return joined.select(*prices.columns, F.col("_hours")[_hour_of_week("settlement_date")].alias(name))
+
+
+def _hour_of_week(ts: str) -> Column:
+    return F.pmod(F.unix_date(day_of(ts)), F.lit(7)) * 24 + F.hour(ts)
 
 
 def last_known_weather(prices: DataFrame, weather: DataFrame) -> DataFrame:

@@ -75,3 +75,9 @@ def test_the_published_view_replaces_an_earlier_one(spark, small_dir, empty_dir)
     assert not spark.sql("SELECT * FROM energy_features WHERE is_spike = 1").isEmpty()
     features.feature_view(spark, empty_dir)
     assert spark.sql("SELECT * FROM energy_features").isEmpty()
+
+
+def test_old_rows_without_a_price_stay_out_of_a_lookup(spark):
+    rows = series([None, 1] * 100, step=timedelta(days=1))
+    assert_rows(lookups.rows_in_reach(frame(spark, rows)), rows[177:])
+    assert_rows(lookups.rows_in_reach(frame(spark, rows), rows[100][1]), rows[77:101] + rows[177:])
