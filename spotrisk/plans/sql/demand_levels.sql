@@ -1,4 +1,5 @@
--- Feature rows with their demand bucket: one step up for each edge reached, the top one without demand.
-SELECT *, ['Low demand', 'Medium demand', 'High demand'][
-              coalesce(1 + (total_demand >= 4500)::INT + (total_demand >= 6000)::INT, 3)] AS demand_bucket
+-- Feature rows with their demand bucket. A row without demand falls in the top one.
+SELECT *, CASE WHEN total_demand < 4500 THEN 'Low demand'
+               WHEN total_demand < 6000 THEN 'Medium demand'
+               ELSE 'High demand' END AS demand_bucket
 FROM ({feature_view})
