@@ -36,7 +36,7 @@ def price_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Load the price files, each whole or not at all, and return the price table with its new rows marked."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.seed_prices(inputs)
-    load_price_files(warehouse, inputs.price_lines(warehouse.number_price_files))
+    load_price_files(warehouse, inputs.price_lines(warehouse.unfinished_price_files))
     return warehouse.prices.read().select(*price_csv.FIELDS, F.col("file_id").isNotNull().alias("is_new"))
 
 
@@ -44,7 +44,7 @@ def price_load_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load the price files in several runs, each resuming from the written log, and return that log."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.seed_prices(inputs)
-    for lines in _up_to_each_stop(inputs.price_lines(warehouse.number_price_files), "file_id", runs):
+    for lines in _up_to_each_stop(inputs.price_lines(warehouse.unfinished_price_files), "file_id", runs):
         load_price_files(warehouse, lines)
     return price_load_history(warehouse)
 
@@ -77,7 +77,7 @@ def weather_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Load the weather responses, later ones revising earlier ones, and return the weather table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.seed_weather(inputs)
-    load_weather_responses(warehouse, inputs.weather_responses(warehouse.number_responses))
+    load_weather_responses(warehouse, inputs.weather_responses(warehouse.unfinished_responses))
     return warehouse.weather.read().select(*WEATHER_KEY, "temperature_2m", "response_id")
 
 
@@ -85,7 +85,7 @@ def weather_load_restart(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load the weather responses in several runs, each resuming from the written log, and return that log."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     warehouse.seed_weather(inputs)
-    for responses in _up_to_each_stop(inputs.weather_responses(warehouse.number_responses), "response_id", runs):
+    for responses in _up_to_each_stop(inputs.weather_responses(warehouse.unfinished_responses), "response_id", runs):
         load_weather_responses(warehouse, responses)
     return weather_load_history(warehouse)
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotrisk.functions.clock import from_instant
 from spotrisk.operators.ordered import number_rows
 
-# Takes distinct file ``path`` values and gives each a ``delivery`` number; lower is earlier.
+# Takes distinct file ``path`` values and gives those to be read a ``delivery`` number; lower is earlier.
 Numbering = Callable[[DataFrame], DataFrame]
 
 
@@ -18,12 +18,13 @@ def number_by_name(paths: DataFrame, first: int = 1) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, folder: str, numbering: Numbering = number_by_name) -> DataFrame:
-    """Every line of every file under ``folder`` as (file_id, line_no, line_text).
+    """Every line of the numbered files under ``folder`` as (file_id, line_no, line_text).
 
     A large file is read in blocks by many tasks. Lines are counted within each block and then shifted
     by the sizes of the file's earlier blocks.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    numbered = numbering(_paths(spark, folder))
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(_is_among(numbered)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -31,9 +32,7 @@ def read_csv_lines(spark: SparkSession, folder: str, numbering: Numbering = numb
     )
     blocks = lines.groupBy("path", "block").agg(F.count("*").alias("lines"))
     earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier_blocks))).join(
-        numbering(_paths(spark, folder)), "path"
-    )
+    starts = blocks.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(earlier_blocks))).join(numbered, "path")
     line_in_block = F.row_number().over(Window.partitionBy("path", "block").orderBy("read_order"))
     return lines.join(starts, ["path", "block"]).select(
         F.col("delivery").alias("file_id"), (F.col("lines_before") + line_in_block).alias("line_no"), "line_text"
@@ -41,8 +40,9 @@ def read_csv_lines(spark: SparkSession, folder: str, numbering: Numbering = numb
 
 
 def read_saved_responses(spark: SparkSession, folder: str, numbering: Numbering = number_by_name) -> DataFrame:
-    """The files ``region=<code>/<name>`` under ``folder``, each the body of one successful response."""
-    bodies = spark.read.schema("value string, region string").text(folder, wholetext=True)
+    """The numbered files ``region=<code>/<name>`` under ``folder``, each the body of one successful response."""
+    numbered = numbering(_paths(spark, folder))
+    bodies = spark.read.schema("value string, region string").text(folder, wholetext=True).where(_is_among(numbered))
     return (
         bodies.select(
             F.col("_metadata.file_path").alias("path"),
@@ -51,7 +51,7 @@ def read_saved_responses(spark: SparkSession, folder: str, numbering: Numbering
             F.lit(200).alias("http_status"),
             F.col("value").alias("payload"),
         )
-        .join(numbering(_paths(spark, folder)), "path")
+        .join(numbered, "path")
         .select(F.col("delivery").alias("response_id"), "region", "fetched_at", "http_status", "payload")
     )
 
@@ -60,3 +60,12 @@ def _paths(spark: SparkSession, folder: str) -> DataFrame:
     """The listing alone: no file is opened."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("path"))
+
+
+def _is_among(numbered: DataFrame) -> Column:
+    """A filter that Spark applies to its listing, so that other files are not opened.
+
+    It holds one number per file to read, which is less than that listing does.
+    """
+    hashes = ", ".join(str(path_hash) for (path_hash,) in numbered.select(F.xxhash64("path")).collect())
+    return F.expr(f"xxhash64(_metadata.file_path) IN ({hashes})") if hashes else F.lit(False)

@@ -15,9 +15,13 @@ from spotrisk.operators.spikes import spike_alerts
 from spotrisk.session import checkpoint
 from spotrisk.warehouse.derived import REGION_DAY, DerivedTable, region_days
 from spotrisk.warehouse.layout import Warehouse
-from spotrisk.warehouse.table import ADD, REMOVE, REPLACE
+from spotrisk.warehouse.table import ADD, REMOVE, REPLACE, during
 
 _INTERVAL = "region string, settlement_date timestamp_ntz, rrp decimal(10,2)"
+_TOTALS = (
+    "total_intervals bigint, spike_count bigint, avg_price double, max_price decimal(10,2), "
+    "latest_ts timestamp_ntz, latest_rrp decimal(10,2), price_sum decimal(38,2), price_count bigint"
+)
 
 
 class HourlyPrices(DerivedTable):
@@ -101,7 +105,9 @@ class SpikeAlerts(DerivedTable):
         """Regroup the spikes of the changed days together with those of every alert that borders on them."""
         changed = region_days(new_prices.where(is_spike() | (F.col("change") == REPLACE)))
         opened, closed = F.col("opened_at"), F.col("last_spike_at")
-        bordering = _each_day(self.read(), opened - market.ALERT_GAP, closed + market.ALERT_GAP)
+        (days,) = changed.agg(F.collect_set("day")).first()
+        nearby = self.read().where(during(days, opened, closed, market.ALERT_GAP))
+        bordering = _each_day(nearby, opened - market.ALERT_GAP, closed + market.ALERT_GAP)
         reopened = checkpoint(bordering.join(changed, REGION_DAY, "left_semi").drop("day").distinct())
 
         spans = _each_day(reopened, opened, closed).unionByName(changed, allowMissingColumns=True).alias("span")
@@ -120,29 +126,40 @@ def _each_day(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     return rows.withColumn("day", F.explode(F.sequence(day_of(start), day_of(end))))
 
 
+class DailyTotals(DerivedTable):
+    """The totals of :class:`RegionKpis` per day, from which a region can be recounted without reading its prices."""
+
+    name = "daily_totals"
+    schema = f"region string, day date, {_TOTALS}"
+    keys = REGION_DAY
+    time_column = "day"
+
+    def derive(self, prices: DataFrame, weather: DataFrame) -> DataFrame:
+        return _combine_totals(_as_totals(prices).withColumn("day", day_of("latest_ts")), REGION_DAY)
+
+
 class RegionKpis(DerivedTable):
     """Each region's headline numbers and newest price, with the totals that let new rows be added on."""
 
     name = "region_kpis"
-    schema = (
-        "region string, total_intervals bigint, spike_count bigint, avg_price double, max_price decimal(10,2), "
-        "latest_ts timestamp_ntz, latest_rrp decimal(10,2), price_sum decimal(38,2), price_count bigint"
-    )
+    schema = f"region string, {_TOTALS}"
     keys = ["region"]
     time_column = None
 
     def derive(self, prices: DataFrame, weather: DataFrame) -> DataFrame:
-        return _combine_totals(_as_totals(prices))
+        return _combine_totals(_as_totals(prices), self.keys)
 
     def changes(self, new_prices: DataFrame, new_weather: DataFrame) -> DataFrame:
         """Add new rows to the totals. A replaced row may have held the maximum, so its region is recounted."""
         stored = self.table.read()
         added = _as_totals(new_prices.where(F.col("change") == ADD))
-        fresh = _combine_totals(stored.drop("avg_price").unionByName(added))
+        fresh = _combine_totals(stored.drop("avg_price").unionByName(added), self.keys)
         revised = new_prices.where(F.col("change") == REPLACE).select("region").distinct()
         if not revised.isEmpty():
-            history = join_lookup(self.warehouse.prices.read(), revised, "region", "settlement_date", "left_semi")
-            fresh = fresh.join(revised, "region", "left_anti").unionByName(self.derive(history, new_weather))
+            daily = DailyTotals(self.warehouse)
+            daily.refresh()
+            days = join_lookup(daily.read(), revised, "region", "day", "left_semi")
+            fresh = fresh.join(revised, "region", "left_anti").unionByName(_combine_totals(days, self.keys))
         return self.differences(fresh, stored)
 
     def read(self) -> DataFrame:
@@ -162,10 +179,10 @@ def _as_totals(prices: DataFrame) -> DataFrame:
     )
 
 
-def _combine_totals(totals: DataFrame) -> DataFrame:
+def _combine_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
     summed = ("total_intervals", "spike_count", "price_sum", "price_count")
     return (
-        totals.groupBy("region")
+        totals.groupBy(keys)
         .agg(
             *(F.sum(name).alias(name) for name in summed),
             F.max("max_price").alias("max_price"),

@@ -62,11 +62,14 @@ class DerivedTable(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @property
+    def is_current(self) -> bool:
+        return self.table.note == self._state()
+
     def refresh(self) -> None:
         """Bring the table up to date; build it whole if it is new or its sources' changes cannot be told."""
         prices, weather = self.warehouse.prices, self.warehouse.weather
-        state = f"{prices.version}.{weather.version if self.reads_weather else 0}.{self.definition}"
-        applied = next((batch.note for batch in reversed(self.table.batches())), None)
+        state, applied = self._state(), self.table.note
         if applied == state or not prices.version:
             return
         changes = self._changes_after(applied) if applied else None
@@ -93,6 +96,10 @@ class DerivedTable(ABC):
             .select(*stored.columns, add_or_replace(F.col("_stored").isNotNull()).alias("change"))
         )
 
+    def _state(self) -> str:
+        weather_version = self.warehouse.weather.version if self.reads_weather else 0
+        return f"{self.warehouse.prices.version}.{weather_version}.{self.definition}"
+
     def _changes_after(self, applied: str) -> DataFrame | None:
         prices, weather = self.warehouse.prices, self.warehouse.weather
         price_version, weather_version, definition = applied.split(".", 2)
@@ -108,7 +115,7 @@ class DerivedTable(ABC):
         counts = DailyCounts(self.warehouse)
         with _counting:
             counts.refresh()
-        return days_in_reach(counts.read(), changed, self.depth)
+        return days_in_reach(counts.read().join(changed, "region", "left_semi"), changed, self.depth)
 
 
 def days_in_reach(daily_counts: DataFrame, changed: DataFrame, depth: int) -> DataFrame:

@@ -14,6 +14,8 @@ WEATHER = f"{INPUTS['hourly_weather']}, response_id bigint, reading_id bigint, f
 
 # What a load log records about each finished delivery.
 LOG_ENTRY = "status string, rows bigint, inserted bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
+# The note of a price or weather table that began as a copy of the stored history.
+SEEDED = "seeded"
 
 
 class Warehouse:
@@ -43,6 +45,10 @@ class Warehouse:
         logs = [self.price_log, self.weather_log, self.price_paths, self.response_paths]
         return [self.prices, self.weather, *logs, self.bad_lines, self.bad_responses, self.bad_messages]
 
+    def feed_only(self) -> "Warehouse":
+        """A warehouse inside this one for tables of nothing but the feeds, which must not mix with stored history."""
+        return Warehouse(self.spark, f"{self.root}/feed_only")
+
     def seed_prices(self, inputs: Inputs) -> None:
         """Create the price table if it is missing, as a copy of the stored prices among the inputs, if any."""
         _seed(self.prices, inputs, "spot_prices")
@@ -57,6 +63,14 @@ class Warehouse:
     def number_responses(self, paths: DataFrame) -> DataFrame:
         return _number(self.response_paths, paths)
 
+    def unfinished_price_files(self, paths: DataFrame) -> DataFrame:
+        """Like :meth:`number_price_files`, without the files that a load has finished."""
+        return _unlogged(self.number_price_files(paths), self.price_log)
+
+    def unfinished_responses(self, paths: DataFrame) -> DataFrame:
+        """Like :meth:`number_responses`, without the files that a load has finished."""
+        return _unlogged(self.number_responses(paths), self.weather_log)
+
     def _quarantine(self, source: str, keys: list[str]) -> Table:
         return self.table(f"quarantine/{source}", f"{INPUTS[source]}, reason string", keys)
 
@@ -69,6 +83,17 @@ def _number(known: Table, paths: DataFrame) -> DataFrame:
     return known.read()
 
 
+def _unlogged(numbered: DataFrame, load_log: Table) -> DataFrame:
+    return numbered.join(load_log.read().select(load_log.keys).toDF("delivery"), "delivery", "left_anti")
+
+
 def _seed(table: Table, inputs: Inputs, name: str) -> None:
-    if not table.version:
-        table.replace_all(inputs.table(name) if inputs.has(name) else table.read())
+    if not is_seeded(table):
+        table.replace_all(inputs.table(name) if inputs.has(name) else table.read(), SEEDED)
+
+
+def is_seeded(table: Table) -> bool:
+    """Whether the table exists. One that began without the stored history is refused, as it would hide that."""
+    if table.version and table.note != SEEDED:
+        raise ValueError(f"{table.path} was begun without the stored history. Use another output folder.")
+    return table.version > 0

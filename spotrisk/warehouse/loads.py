@@ -1,7 +1,8 @@
 """Loading delivered price files and weather responses, any number of them in one set-based pass.
 
-A load commits its rows first and its log second. Rows record the delivery they came from and the log
-is counted from the table, so a load that stops between the two is completed exactly by the next one.
+A load commits its rows first and its log second. The log notes the table's version and size, and is counted from
+the rows written since its last note, which record the delivery they came from. A load that stops between the two
+commits is therefore completed exactly by the next one, and no load counts the rows of earlier ones again.
 """
 
 import logging
@@ -19,7 +20,7 @@ from spotrisk.session import cached, checkpoint, side_by_side
 from spotrisk.sources import price_csv, weather_json
 from spotrisk.warehouse.layout import Warehouse
 from spotrisk.warehouse.messages import stamped
-from spotrisk.warehouse.table import Table
+from spotrisk.warehouse.table import ADD, Table
 
 log = logging.getLogger(__name__)
 
@@ -111,27 +112,41 @@ def _load(
 ) -> LoadReport:
     """Make the ``writes``, then log each of the ``verdicts`` with the table rows that name it as ``origin``."""
     (key,), is_ok = load_log.keys, F.col("is_ok")
-    first_id, last_id, *totals = verdicts.agg(
-        F.min(key),
-        F.max(key),
+    deliveries, *totals = verdicts.agg(
         F.count("*"),
         F.count_if(~is_ok),
         F.zeroifnull(F.sum(F.when(is_ok, F.col("rows")))),
         F.min(F.when(is_ok, F.col("first_ts"))),
         F.max(F.when(is_ok, F.col("last_ts"))),
     ).first()
-    if first_id is not None:
+    if deliveries:
         side_by_side(table.spark, writes)
-        added = table.read().where(F.col(origin).between(first_id, last_id))
+    added, table_rows = _added_since_logged(table, load_log)
+    if deliveries:
         inserted = added.groupBy(F.col(origin).alias(key)).agg(F.count("*").alias("inserted"))
+        entries = verdicts.join(inserted, key, "left").fillna(0, ["inserted"])
         status = F.when(is_ok, "loaded").otherwise("rejected")
-        load_log.append(verdicts.join(inserted, key, "left").fillna(0, ["inserted"]).withColumn("status", status))
-    report = LoadReport(*totals, table.read().count())
+        load_log.append(entries.withColumn("status", status), f"{table.version}.{table_rows}")
+    report = LoadReport(deliveries, *totals, table_rows)
     log.log(logging.WARNING if report.rejected else logging.INFO, "Loaded %s: %s", table.path, report)
     return report
 
 
+def _added_since_logged(table: Table, load_log: Table) -> tuple[DataFrame, int]:
+    """At least the rows added after the log's last note, and the table's size with them.
+
+    The whole table is read only if someone has deleted batches written since.
+    """
+    version, rows = map(int, (load_log.note or "0.0").split("."))
+    changes = table.changes_since(version)
+    if changes is None:
+        return table.read(), table.read().count()
+    added = changes.where(F.col("change") == ADD)
+    return added, rows + added.count()
+
+
 def _with_table_rows(load_log: Table, table: Table) -> DataFrame:
     """The log with ``table_rows``: the table's size without what later deliveries inserted."""
     sums = running_sums(load_log.read(), load_log.keys[0], ["inserted"])
-    return sums.withColumn("table_rows", table.read().count() - F.col("inserted_total") + F.col("inserted_so_far"))
+    _, table_rows = _added_since_logged(table, load_log)
+    return sums.withColumn("table_rows", table_rows - F.col("inserted_total") + F.col("inserted_so_far"))

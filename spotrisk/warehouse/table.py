@@ -1,13 +1,20 @@
 """A Parquet table that grows by whole batches.
 
 Each write is one new folder, ``batch=<number>-<kind>-<note>/change=<change>/year_month=<month>``, that a
-single rename makes visible. A job that stops halfway has therefore changed nothing, a write costs only
-as much as its own rows, and a DataFrame keeps showing the table as it was when it was read.
-A table has one writer at a time.
+single rename makes visible. A job that stops halfway has therefore changed nothing, and a write costs only
+as much as its own rows. A table has one writer at a time.
+
+Runs of recent batches are merged as they pile up, so that a stream's table keeps a few dozen folders however long
+it runs. The merged ones stay in place until the next merge, and only then move to ``archive``. Until that happens,
+a DataFrame keeps showing the table as it was when it was read.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from functools import cached_property, reduce
+from itertools import pairwise, takewhile
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotrisk.functions import ColumnOrName, as_column
-from spotrisk.functions.clock import day_of, moment, month_of
+from spotrisk.functions.clock import DAY, day_of, moment
+from spotrisk.operators.keyed import BROADCAST_LIMIT_BYTES
 from spotrisk.sources import folders
 from spotrisk.sources.exports import monthly_writer
 
@@ -23,6 +31,12 @@ from spotrisk.sources.exports import monthly_writer
 ADD, REPLACE, REMOVE = "add", "replace", "remove"
 # What a batch holds: some changes, a whole new table, or the whole table as it already was.
 PART, FULL, COPY = "part", "full", "copy"
+# Followed by a number: the net effect of all batches from that one on, which it stands in for.
+SINCE = "since"
+# About this many batches of one size are merged into one of the next size.
+MERGE_FACTOR = 8
+# A filter on days is pushed to the files as at most this many ranges.
+DAY_RANGES = 16
 
 
 class Batch(NamedTuple):
@@ -39,13 +53,18 @@ class Batch(NamedTuple):
     def name(self) -> str:
         return f"batch={self.number:09d}-{self.kind}-{self.note}"
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest batch whose rows this one holds or overrides."""
+        return {PART: self.number, FULL: 1, COPY: 1}.get(self.kind) or int(self.kind.removeprefix(SINCE))
+
 
 def add_or_replace(is_stored: ColumnOrName = "is_stored") -> Column:
     """The ``change`` of an upserted row."""
     return F.when(as_column(is_stored), REPLACE).otherwise(ADD)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """``time_column``, if any, is one of the ``keys`` and divides each batch into monthly folders."""
 
@@ -63,9 +82,14 @@ class Table:
         """The number of the newest batch; 0 while the table does not exist."""
         return max((batch.number for batch in self.batches()), default=0)
 
-    def append(self, rows: DataFrame) -> None:
+    @property
+    def note(self) -> str:
+        """What the newest batch notes about the table. A batch that is given no note passes on the last one."""
+        return next((batch.note for batch in reversed(self.batches())), "")
+
+    def append(self, rows: DataFrame, note: str = "") -> None:
         """Add rows whose keys are not in the table. Columns they lack are null."""
-        self.commit(rows.withColumn("change", F.lit(ADD)))
+        self.commit(rows.withColumn("change", F.lit(ADD)), note)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add those of ``rows`` whose keys are not in the table, so that a repeat adds nothing."""
@@ -81,37 +105,42 @@ class Table:
 
     def compact(self) -> list[str]:
         """Rewrite the table as one batch, and return the older folders, which may then be deleted."""
-        batches = self.batches()
-        if batches and batches[-1].kind == PART:
-            self.commit(self.read().withColumn("change", F.lit(ADD)), batches[-1].note, COPY)
-        return [f"{self.path}/{batch.name}" for batch in self.batches()[:-1]]
+        live = _live(self.batches())
+        if live and live[-1].kind not in (FULL, COPY):
+            self._write(self.read().withColumn("change", F.lit(ADD)), COPY)
+        archive = [self._archive.path] if self._archive.version else []
+        return archive + [f"{self.path}/{batch.name}" for batch in self.batches()[:-1]]
 
     def commit(self, changes: DataFrame, note: str = "", kind: str = PART) -> None:
         """Write one batch of rows with distinct keys, each marked by a ``change`` column."""
-        template = self._empty.drop("batch", "year_month")
-        rows = template.unionByName(changes, allowMissingColumns=True).to(template.schema)
-        if self.time_column:
-            writer = monthly_writer(rows, self.time_column, "change")
-        else:
-            writer = rows.hint("rebalance", *self.keys).write.partitionBy("change")
-        with folders.published(self.spark, f"{self.path}/{Batch(self.version + 1, kind, note).name}") as staging:
-            writer.parquet(staging)
+        self._write(changes, kind, note)
+        self._merge_recent()
 
     def read(self) -> DataFrame:
         """The current rows; none while the table does not exist."""
-        return self._current(F.lit(True))
+        return self._current(lambda rows: rows)
 
     def read_near(self, rows: DataFrame, time: str | None = None) -> DataFrame:
-        """At least the current rows of the days that ``rows`` have in ``time``. Other months are not even listed."""
+        """The current rows that agree with one of ``rows`` in the day of its ``time`` and in all other keys.
+
+        Other months are not even listed. If those combinations are too many to broadcast, more rows may come too.
+        """
         if not self.version:
             return self.read()
-        day = day_of(time or self.time_column)
-        months, first_day, last_day = rows.agg(F.collect_set(month_of(day)), F.min(day), F.max(day)).first()
-        if not months:
+        others = [key for key in self.keys if key != self.time_column]
+        touched = rows.select(*others, day_of(time or self.time_column).alias("_day")).distinct()
+        days, size = touched.agg(F.collect_set("_day"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        if not days:
             return self.read().limit(0)
-        stamp, end = F.col(self.time_column), F.date_add(F.lit(last_day), 1).cast("timestamp_ntz")
-        month_folders = [f"year_month={month.year:04d}-{month.month:02d}" for month in months]
-        return self._current((stamp >= moment(first_day)) & (stamp < end), month_folders)
+
+        def near(stored: DataFrame) -> DataFrame:
+            stored = stored.where(during(days, F.col(self.time_column), F.col(self.time_column)))
+            if size > BROADCAST_LIMIT_BYTES:
+                return stored
+            dated = stored.withColumn("_day", day_of(self.time_column))
+            return dated.join(F.broadcast(touched), touched.columns, "left_semi").select(stored.columns)
+
+        return self._current(near, sorted({f"year_month={day.year:04d}-{day.month:02d}" for day in days}))
 
     def read_newest_batch(self) -> DataFrame:
         """The rows of the last batch that has any."""
@@ -123,24 +152,56 @@ class Table:
 
         None if they cannot be told, because the table was replaced or some of those batches were deleted.
         """
-        later = [batch for batch in self.batches() if batch.number > version]
-        if any(batch.kind == FULL or batch.number != number for number, batch in enumerate(later, version + 1)):
+        later = {self: [batch for batch in self.batches() if batch.number > version]}
+        count = max((batch.number - version for batch in later[self]), default=0)
+        if len(later[self]) < count:
+            later[self._archive] = [batch for batch in self._archive.batches() if batch.number > version]
+        found = [batch for batches in later.values() for batch in batches]
+        if len(found) < count or any(batch.kind == FULL and batch.number > 1 for batch in found):
             return None
-        parts = [batch for batch in later if batch.kind == PART]
-        return self._scan(self._paths(parts, [ADD, REPLACE, REMOVE])).drop("batch", "year_month")
+        written = (
+            table._changes([batch for batch in batches if batch.kind in (PART, FULL)]) for table, batches in later.items()
+        )
+        return reduce(DataFrame.unionByName, written).drop("batch")
+
+    def _write(self, changes: DataFrame, kind: str, note: str = "") -> None:
+        template = self._empty.drop("batch", "year_month")
+        rows = template.unionByName(changes, allowMissingColumns=True).to(template.schema)
+        if self.time_column:
+            writer = monthly_writer(rows, self.time_column, "change")
+        else:
+            writer = rows.hint("rebalance", *self.keys).write.partitionBy("change")
+        batch = Batch(self.version + 1, kind, note or self.note)
+        with folders.published(self.spark, f"{self.path}/{batch.name}") as staging:
+            writer.parquet(staging)
 
-    def _current(self, condition: Column, month_folders: list[str] | None = None) -> DataFrame:
+    def _merge_recent(self) -> None:
         batches = self.batches()
-        base = max((batch.number for batch in batches if batch.kind != PART), default=0)
-        live = [batch for batch in batches if batch.number >= base]
-        rows = self._scan(self._paths(live, [ADD, REPLACE], month_folders)).where(condition)
+        live = _live(batches)
+        if not (run := run_to_merge(live)):
+            return
+        for batch in sorted(set(batches) - set(live)):
+            folders.rename(self.spark, f"{self.path}/{batch.name}", f"{self._archive.path}/{batch.name}")
+        net = self._changes(run).groupBy(self.keys).agg(
+            F.max_by(F.struct("*"), "batch").alias("last"), F.min_by("change", "batch").alias("first_change")
+        )
+        change = F.when(F.col("last.change") == REMOVE, REMOVE).otherwise(add_or_replace(F.col("first_change") != ADD))
+        rows = net.select(F.col("last").withField("change", change).alias("last")).select("last.*").drop("batch")
+        self._write(rows, f"{SINCE}{run[0].first}")
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame], month_folders: list[str] | None = None) -> DataFrame:
+        live = _live(self.batches())
+        rows = narrow(self._scan(self._paths(live, [ADD, REPLACE], month_folders)))
         # Only replaced and removed keys are joined, so a table that has only grown is a plain scan.
         if revisions := self._paths(live[1:], [REPLACE, REMOVE], month_folders):
             number = F.substring_index("batch", "-", 1).cast("int")
-            revised = self._scan(revisions).where(condition).groupBy(self.keys).agg(F.max(number).alias("_last"))
+            revised = narrow(self._scan(revisions)).groupBy(self.keys).agg(F.max(number).alias("_last"))
             rows = rows.join(revised, self.keys, "left").where(number >= F.zeroifnull("_last")).select(rows.columns)
         return rows.drop("batch", "change", "year_month")
 
+    def _changes(self, batches: list[Batch]) -> DataFrame:
+        return self._scan(self._paths(batches, [ADD, REPLACE, REMOVE])).drop("year_month")
+
     def _paths(self, batches: list[Batch], changes: list[str], month_folders: list[str] | None = None) -> list[str]:
         levels = [[batch.name for batch in batches], [f"change={change}" for change in changes], month_folders]
         return folders.subfolders(self.spark, self.path, *filter(None, levels)) if batches else []
@@ -151,9 +212,46 @@ class Table:
         reader = self.spark.read.schema(self._empty.schema).option("basePath", self.path)
         return reader.parquet(*map(folders.literal, paths))
 
+    @cached_property
+    def _archive(self) -> "Table":
+        return replace(self, path=f"{self.path}/archive")
+
     @cached_property
     def _empty(self) -> DataFrame:
         """No rows, with the stored columns and those that the folder names add."""
         columns = StructType.fromDDL(f"{self.schema}, batch string, change string, year_month string")
         nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in columns)
         return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def during(days: list[date], start: Column, end: Column, margin: timedelta = timedelta(0)) -> Column:
+    """True at least where the time from ``start`` to ``end`` comes within ``margin`` of one of the ``days``."""
+    days = sorted(days)
+    widest_gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: DAY_RANGES - 1]
+    edges = sorted([*days[:1], *days[-1:], *(day for gap in widest_gaps if gap[1] - gap[0] > DAY for day in gap)])
+    ranges = zip(edges[::2], edges[1::2])
+    meets = ((end >= moment(first) - margin) & (start < moment(last) + (DAY + margin)) for first, last in ranges)
+    return reduce(or_, meets, F.lit(False))
+
+
+def run_to_merge(live: list[Batch]) -> list[Batch]:
+    """The longest run of newest batches that are each below a power of ``MERGE_FACTOR`` and together reach it.
+
+    A batch's size is the number of batches it stands for. The oldest, which may hold all history, is left alone.
+    """
+    size, chosen = MERGE_FACTOR, []
+    while live and size <= live[-1].number:
+        run = list(takewhile(lambda batch: batch.number - batch.first + 1 < size, reversed(live[1:])))[::-1]
+        if run and run[-1].number - run[0].first + 1 >= size:
+            chosen = run
+        size *= MERGE_FACTOR
+    return chosen
+
+
+def _live(batches: list[Batch]) -> list[Batch]:
+    """The batches that no later one stands in for, oldest first."""
+    live = []
+    for batch in reversed(batches):
+        if not live or batch.number < live[-1].first:
+            live.append(batch)
+    return live[::-1]

@@ -1,5 +1,6 @@
 """Checking price files and weather responses. All lines and payloads, corrupted or not, are made up for the tests."""
 
+import gzip
 from decimal import Decimal
 
 import pytest
@@ -145,3 +146,23 @@ def test_a_later_response_file_wins_whatever_its_name(spark, tmp_path):
     (folder / "a.json").write_text(payload(f"{HOUR}, {NEXT_HOUR}", "3, null"))
     expected = [("007", at("2025-10-05 02:00"), 3, 2), ("007", at("2025-10-05 03:00"), 2, 1)]
     assert_rows(loads.weather_load(spark, str(tmp_path), out_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "folder", "content"),
+    [
+        (loads.price_load, "price_csv", f"header\nA,{STAMP},1,10,TRADE\n"),
+        (loads.weather_load, "weather_json/region=A", payload(HOUR, "1")),
+    ],
+    ids=["prices", "weather"],
+)
+def test_a_finished_file_is_not_opened_again(spark, tmp_path, job, folder, content):
+    (tmp_path / folder).mkdir(parents=True)
+    (tmp_path / folder / "first.gz").write_bytes(gzip.compress(content.encode()))
+    assert job(spark, str(tmp_path), str(tmp_path / "out")).count() == 1
+
+    # Corrupted for the test: any attempt to read it fails.
+    (tmp_path / folder / "first.gz").write_bytes(b"no longer gzip")
+    (tmp_path / folder / "second").write_text(content.replace("2025", "2026"))
+    for _ in range(2):
+        assert job(spark, str(tmp_path), str(tmp_path / "out")).count() == 2

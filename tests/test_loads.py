@@ -10,6 +10,7 @@ from spotrisk.sources import price_csv
 from spotrisk.sources.inputs import Inputs
 from spotrisk.warehouse.layout import Warehouse
 from spotrisk.warehouse.loads import LoadReport, load_price_files, price_load_history, weather_load_history
+from spotrisk.warehouse.table import Table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.failures import stopped_before_publishing
 from tests.tables import at, frame
@@ -93,3 +94,15 @@ def test_the_feed_adds_each_unseen_interval_once(spark, request, warehouse, data
     assert_matches_sql(stored, "FROM spot_prices", data_dir)
     keyless = "SELECT DISTINCT * FROM price_feed WHERE region IS NULL OR settlement_date IS NULL"
     assert_matches_sql(warehouse.bad_messages.read().drop("reason"), keyless, data_dir)
+
+
+def test_a_load_never_reads_the_whole_table(spark, awkward_dir, warehouse, monkeypatch):
+    read = Table.read
+
+    def read_unless_weather(table):
+        assert table.path != warehouse.weather.path
+        return read(table)
+
+    monkeypatch.setattr(Table, "read", read_unless_weather)
+    history = loads.weather_load_restart(spark, awkward_dir, warehouse.root)
+    assert_matches_sql(history, statement("weather_load_log"), awkward_dir)

@@ -1,13 +1,17 @@
 """Written tables: whole batches, snapshots, change feeds and compaction."""
 
+import random
 import shutil
+from datetime import timedelta
 
 import pytest
 
-from spotrisk.warehouse.table import ADD, REMOVE, REPLACE, Table
+from spotrisk.schemas import PRICE_KEY
+from spotrisk.warehouse import table as tables
+from spotrisk.warehouse.table import ADD, PART, REMOVE, REPLACE, SINCE, Batch, Table, run_to_merge
 from tests.comparison import assert_rows
 from tests.failures import stopped_before_publishing
-from tests.tables import at, frame
+from tests.tables import PRICES, at, frame, series
 
 SCHEMA = "stamp timestamp_ntz, value int"
 MAY, JUNE, JULY = at("2025-05-31 23:59:59"), at("2025-06-01"), at("2025-07-15")
@@ -64,3 +68,45 @@ def test_changes_cannot_be_told_across_a_replacement(spark, table):
     table.replace_all(frame(spark, [(JULY, 3)], SCHEMA))
     assert table.changes_since(1) is None
     assert_rows(table.read(), [(JULY, 3)])
+
+
+def test_reading_near_some_rows_gives_only_their_own_region_days(spark, tmp_path, monkeypatch):
+    prices = Table(spark, str(tmp_path / "prices"), PRICES, PRICE_KEY, "settlement_date")
+    daily = [row for region in "AB" for row in series(range(60), region, step=timedelta(days=1))]
+    prices.replace_all(frame(spark, daily))
+    prices.commit(frame(spark, [(*daily[14][:3], 99, REPLACE)], f"{PRICES}, change string"))
+    late = frame(spark, [daily[0], daily[14]])
+    assert_rows(prices.read_near(late).select("region", "rrp"), [("A", 0), ("A", 99)])
+    assert prices.read_near(frame(spark, daily[:60:2])).count() == 30
+
+    monkeypatch.setattr(tables, "BROADCAST_LIMIT_BYTES", 0)
+    assert_rows(prices.read_near(late).select("region", "rrp"), [("A", 0), ("A", 99), ("B", 0), ("B", 14)])
+
+
+def test_merging_recent_batches_changes_neither_rows_nor_their_history(table, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 3)
+    expected, history, choose = {MAY: 1, JUNE: 2}, [], random.Random(1).choice
+    for value in range(12):
+        stamp = choose([MAY, JUNE, JULY])
+        history.append((stamp, value, choose([REPLACE, REMOVE]) if stamp in expected else ADD))
+        expected[stamp] = value
+        if history[-1][2] == REMOVE:
+            del expected[stamp]
+        commit(table, history[-1])
+        assert_rows(table.read(), expected.items())
+    assert len(table.batches()) < 10 < table.version
+    assert_rows(table.changes_since(1), history)
+
+    for folder in table.compact():
+        shutil.rmtree(folder)
+    assert_rows(table.read(), expected.items())
+
+
+def test_a_month_of_commits_every_minute_leaves_few_batches():
+    live, most = [], 0
+    for _ in range(30 * 24 * 60):
+        live.append(Batch(live[-1].number + 1 if live else 1, PART, ""))
+        most = max(most, len(live))
+        if run := run_to_merge(live):
+            live[-len(run) :] = [Batch(run[-1].number + 1, f"{SINCE}{run[0].first}", "")]
+    assert most <= 40
