@@ -30,6 +30,7 @@ from spotrisk.streaming import live_tables
 from spotrisk.streaming.feeds import MERGES, follow_feeds
 from spotrisk.warehouse.derived import DailyCounts, DerivedTable, FeatureTable
 from spotrisk.warehouse.layout import Warehouse
+from spotrisk.warehouse.market_data import MarketData
 
 JOB_MODULES = (loads, quality, features, exports, reports, dashboard, preparation, models, streams, end_to_end)
 # Options of the 'job' command that go to the job's parameter of the same name.
@@ -39,6 +40,7 @@ LIVE_TABLES = {
     for table in (
         DailyCounts,
         FeatureTable,
+        live_tables.DailyTotals,
         live_tables.HourlyPrices,
         live_tables.PriceHistory,
         live_tables.PricesWithWeather,
@@ -79,14 +81,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("list", _list)
-    job, run, follow, compact = add("job", _job), add("run", _run), add("follow", _follow), add("compact", _compact)
-    for reader in (job, run, follow):
-        reader.add_argument("--data", required=True, help="the folder of input tables")
-        reader.add_argument("--trees", type=int, help="how many trees a model gets, if one is trained")
-    for writer in (job, run, follow, compact):
-        writer.add_argument("--out", required=writer is not job, help="the folder of written tables and models")
+    job, sql = add("job", _job), add("sql", _sql)
+    run, follow, compact = add("run", _run), add("follow", _follow), add("compact", _compact)
+    for each in (job, sql, run, follow):
+        each.add_argument("--data", required=True, help="the folder of input tables")
+    for each in (job, sql, run, follow, compact):
+        each.add_argument("--out", required=each not in (job, sql), help="the folder of loaded tables and models")
+    for each in (job, run, follow):
+        each.add_argument("--trees", type=int, help="how many trees a model gets, if one is trained")
+    for each in (job, sql):
+        each.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+    sql.add_argument("query", metavar="QUERY")
     job.add_argument("name", choices=jobs(), metavar="NAME", help="a job named by 'list'")
-    job.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     job.add_argument("--at", type=datetime.fromisoformat, help="the moment that a lookup or gauge previews")
     job.add_argument("--loaded-at", type=datetime.fromisoformat, help="the load time that a merge records")
     job.add_argument("--months", nargs="+", metavar="YYYY-MM", help="the months that a backtest scores")
@@ -110,11 +116,22 @@ def _job(options: argparse.Namespace) -> None:
     choices = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
     if unknown := sorted(set(choices) - set(parameters)):
         raise SystemExit(f"The job {options.name} does not take: {', '.join(unknown)}")
-    if "out_dir" in parameters:
-        choices["out_dir"] = options.out
     if "learner" in parameters:
         choices["learner"] = _learner(options, parameters["learner"].default)
-    result = job(build_session(), options.data, **choices)
+    _show_or_save(job(build_session(), options.data, options.out, **choices), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the views spot_prices, hourly_weather and energy_features."""
+    spark = build_session()
+    data = MarketData(spark, options.data, options.out)
+    for name in ("spot_prices", "hourly_weather"):
+        data.table(name).createOrReplaceTempView(name)
+    features.feature_view(spark, options.data, options.out)
+    _show_or_save(spark.sql(options.query), options)
+
+
+def _show_or_save(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:

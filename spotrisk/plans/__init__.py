@@ -1,5 +1,6 @@
-"""The jobs. Each takes a session and an input folder, and returns its result as a DataFrame.
+"""The jobs. Each takes a session, an input folder and ``out_dir``, and returns its result as a DataFrame.
 
-A job that writes also takes ``out_dir``. Jobs given the same one build on each other's tables and models;
-without it, a job writes to a new folder under ``spark.checkpoint.dir``. Inputs are never changed.
+Jobs given the same ``out_dir`` build on each other: they read the prices and weather loaded there, and use its
+models. Without it, a job reads the inputs alone and writes to a new folder under ``spark.checkpoint.dir``.
+Inputs are never changed.
 """

@@ -9,37 +9,39 @@ from spotrisk.operators import dashboard, lookups
 from spotrisk.schemas import INTERVAL_COLUMNS
 from spotrisk.session import output_folder
 from spotrisk.sources.exports import write_result
-from spotrisk.sources.inputs import Inputs
+from spotrisk.warehouse.market_data import MarketData
 
 _INTERVAL = [*INTERVAL_COLUMNS, "rrp_prev_interval", "rrp_rolling_1hr"]
 
 
-def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sum up the whole market in its mean and highest price, its spikes and its intervals."""
-    return dashboard.market_kpis(Inputs(spark, data_dir).prices)
+    return dashboard.market_kpis(MarketData(spark, data_dir, out_dir).prices)
 
 
-def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_price_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trace the market's mean price over the complete months."""
-    return dashboard.monthly_price_trend(Inputs(spark, data_dir).prices)
+    return dashboard.monthly_price_trend(MarketData(spark, data_dir, out_dir).prices)
 
 
-def duck_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def duck_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trace the market's mean price through the day, from the midday dip to the evening peak."""
-    return dashboard.duck_curve(Inputs(spark, data_dir).prices)
+    return dashboard.duck_curve(MarketData(spark, data_dir, out_dir).prices)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every region's headline, monthly and hourly panels in place of the last refresh."""
-    panels = dashboard.regional_panels(Inputs(spark, data_dir).prices)
+    panels = dashboard.regional_panels(MarketData(spark, data_dir, out_dir).prices)
     return write_result(panels, f"{output_folder(spark, out_dir)}/dashboard/panels")
 
 
-def latest_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_interval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find each region's newest interval that the live model has a previous price for."""
-    return lookups.latest_interval(Inputs(spark, data_dir).prices).select(_INTERVAL)
+    return lookups.latest_interval(MarketData(spark, data_dir, out_dir).prices).select(_INTERVAL)
 
 
-def interval_at(spark: SparkSession, data_dir: str, at: datetime = market.KNOWN_SPIKE) -> DataFrame:
+def interval_at(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, at: datetime = market.KNOWN_SPIKE
+) -> DataFrame:
     """Look up one moment in every region; a region without it shows its latest usable interval."""
-    return lookups.interval_at(Inputs(spark, data_dir).prices, at).select(*_INTERVAL, "is_match")
+    return lookups.interval_at(MarketData(spark, data_dir, out_dir).prices, at).select(*_INTERVAL, "is_match")

@@ -15,6 +15,7 @@ from spotrisk.models.store import ModelStore
 from spotrisk.models.training import Trainer
 from spotrisk.operators.dashboard import regional_panels
 from spotrisk.operators.keyed import last_per_key
+from spotrisk.plans.features import FEATURE_VIEW
 from spotrisk.session import side_by_side
 from spotrisk.sources.exports import write_result
 from spotrisk.sources.inputs import Inputs
@@ -59,7 +60,7 @@ class Run:
         steps = {
             "prices": self._load_prices,
             "weather": self._load_weather,
-            "features": self.features.refresh,
+            "features": self._refresh_features,
             "live_model": partial(self._train, LIVE),
             "forecast_model": partial(self._train, FORECAST),
             "panels": self._refresh_panels,
@@ -91,11 +92,15 @@ class Run:
 
     def _load_prices(self) -> None:
         self.warehouse.seed_prices(self.inputs)
-        load_price_files(self.warehouse, self.inputs.price_lines(self.warehouse.number_price_files))
+        load_price_files(self.warehouse, self.inputs.price_lines(self.warehouse.unfinished_price_files))
 
     def _load_weather(self) -> None:
         self.warehouse.seed_weather(self.inputs)
-        load_weather_responses(self.warehouse, self.inputs.weather_responses(self.warehouse.number_responses))
+        load_weather_responses(self.warehouse, self.inputs.weather_responses(self.warehouse.unfinished_responses))
+
+    def _refresh_features(self) -> None:
+        self.features.refresh()
+        self.features.read().createOrReplaceTempView(FEATURE_VIEW)
 
     def _train(self, feature_set: FeatureSet) -> None:
         trainer = Trainer(self.features.read(), self.models, self.learner)

@@ -3,49 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotrisk.operators import features, history, weather
+from spotrisk.operators import history, weather
 from spotrisk.schemas import PRICE_KEY
 from spotrisk.session import side_by_side
 from spotrisk.sources.inputs import Inputs
 from spotrisk.warehouse.derived import FeatureTable
 from spotrisk.warehouse.layout import Warehouse
+from spotrisk.warehouse.market_data import MarketData
 from spotrisk.warehouse.messages import merge_price_messages, merge_weather_readings
 from spotrisk.warehouse.table import ADD
 
+FEATURE_VIEW = "energy_features"
 
-def feature_view(spark: SparkSession, data_dir: str, name: str = "energy_features") -> DataFrame:
+
+def feature_view(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = FEATURE_VIEW
+) -> DataFrame:
     """Publish the fifteen feature columns as a named view, so that SQL and the models read the same rows."""
-    inputs = Inputs(spark, data_dir)
-    features.feature_view(inputs.prices, inputs.weather).createOrReplaceTempView(name)
+    MarketData(spark, data_dir, out_dir).features.createOrReplaceTempView(name)
     return spark.table(name)
 
 
-def leak_free_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe the twelve prices before each interval, leaving out its own, which sets its label."""
-    return history.leak_free_history(Inputs(spark, data_dir).prices).select(
+    return history.leak_free_history(MarketData(spark, data_dir, out_dir).prices).select(
         *PRICE_KEY, "rrp_lag_1", "rrp_lag_12", "prior_mean", "prior_max", "prior_spikes"
     )
 
 
-def rolling_hour_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_hour_by_clock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average prices over a real hour, and flag where a gap stretches the twelve-row mean beyond one."""
-    return history.clock_hour_history(Inputs(spark, data_dir).prices).select(
+    return history.clock_hour_history(MarketData(spark, data_dir, out_dir).prices).select(
         *PRICE_KEY, "prices_in_hour", "rrp_clock_1hr", "reaches_further"
     )
 
 
-def day_ahead_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_ahead_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each interval the prices, demand and temperature that were known a full day before it."""
-    inputs = Inputs(spark, data_dir)
-    return history.day_ahead_history(inputs.prices, inputs.weather).select(
+    data = MarketData(spark, data_dir, out_dir)
+    return history.day_ahead_history(data.prices, data.weather).select(
         *PRICE_KEY, "rrp_day_ago", "demand_day_ago", "rrp_week_ago", "temperature_day_ago", "prior_day_mean"
     )
 
 
-def last_known_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_known_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing weather hours with the last known temperature and its age, instead of losing the rows."""
-    inputs = Inputs(spark, data_dir)
-    return weather.last_known_weather(inputs.prices, inputs.weather)
+    data = MarketData(spark, data_dir, out_dir)
+    return weather.last_known_weather(data.prices, data.weather)
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ the one in service there, and trains it only if there is none. Experiments never
 All but the ``train_`` jobs skip a fit that was already made on exactly the same rows with the same settings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -29,13 +30,13 @@ from spotrisk.models.feature_sets import (
 from spotrisk.models.gauge import risk_gauges
 from spotrisk.models.store import ModelStore
 from spotrisk.models.training import Trainer
-from spotrisk.operators.features import feature_view, with_labels, with_weather
+from spotrisk.operators.features import with_labels, with_weather
 from spotrisk.operators.history import day_ahead_history, leak_free_history, price_history
 from spotrisk.operators.keyed import stack
-from spotrisk.schemas import PRICE_KEY
-from spotrisk.session import output_folder, side_by_side, staged
+from spotrisk.schemas import INTERVAL_COLUMNS, PRICE_KEY
+from spotrisk.session import checkpoint, output_folder, side_by_side, staged, staged_briefly
 from spotrisk.sources.exports import write_reports, write_result
-from spotrisk.sources.inputs import Inputs
+from spotrisk.warehouse.market_data import MarketData
 
 _SCORES = ["is_spike", "risk", "predicted"]
 
@@ -44,66 +45,73 @@ def train_live_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Train, evaluate and save the model that reads recent prices, and return its scored test rows."""
-    return _train(_features(spark, data_dir), LIVE, out_dir, learner)
+    return _train(MarketData(spark, data_dir, out_dir), LIVE, learner)
 
 
 def train_forecast_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Train, evaluate and save the model that reads only calendar, demand and weather."""
-    return _train(_features(spark, data_dir), FORECAST, out_dir, learner)
+    return _train(MarketData(spark, data_dir, out_dir), FORECAST, learner)
 
 
 def train_next_interval_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Forest()
 ) -> DataFrame:
     """Train, evaluate and save a live model that never sees the interval it is asked about."""
-    history = leak_free_history(Inputs(spark, data_dir).prices)
-    return _train(with_labels(history), NEXT_INTERVAL, out_dir, learner)
+    return _train(MarketData(spark, data_dir, out_dir), NEXT_INTERVAL, learner)
 
 
 def train_day_ahead_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Forest()
 ) -> DataFrame:
     """Train, evaluate and save a model whose inputs are all known 24 hours in advance."""
-    inputs = Inputs(spark, data_dir)
-    return _train(with_labels(day_ahead_history(inputs.prices, inputs.weather)), DAY_AHEAD, out_dir, learner)
+    return _train(MarketData(spark, data_dir, out_dir), DAY_AHEAD, learner)
 
 
 def regional_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a live model per region, report the regions without one, and score the test rows."""
-    folder = output_folder(spark, out_dir)
-    rows = with_labels(staged(LIVE.drop_incomplete(price_history(Inputs(spark, data_dir).prices))))
+    folder, prices = output_folder(spark, out_dir), MarketData(spark, data_dir, out_dir).prices
+    rows = with_labels(staged(LIVE.drop_incomplete(price_history(prices))))
     models = write_result(regional.fit_regional_models(rows.where(is_training())), f"{folder}/models/regional")
-    regions = Inputs(spark, data_dir).prices.select("region").distinct()
+    regions = prices.select("region").distinct()
     write_result(regional.regions_without_model(regions, models), f"{folder}/reports/regions_without_model")
     return regional.score_by_region(rows.where(~is_training()), models).select(*PRICE_KEY, "train_rows", *_SCORES)
 
 
-def logistic_spike_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_spike_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit spikes to demand, weather and calendar flags with six coefficients that a person can read."""
-    inputs = Inputs(spark, data_dir)
-    training = with_labels(with_weather(inputs.prices.where(is_training()), inputs.weather))
+    data = MarketData(spark, data_dir, out_dir)
+    training = with_labels(with_weather(data.prices.where(is_training()), data.weather))
     return logistic.logistic_coefficients(training)
 
 
-def forecast_threshold_tuning(spark: SparkSession, data_dir: str, learner: Learner = Boosting()) -> DataFrame:
+def forecast_threshold_tuning(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
+) -> DataFrame:
     """Show what the forecast model gains in precision and loses in recall as its alert threshold rises."""
-    trainer = _trainer(_features(spark, data_dir), learner)
-    return alerts.threshold_sweep(trainer.model(FORECAST).score(trainer.test_rows(FORECAST)))
+    with _trainer(MarketData(spark, data_dir, out_dir), [FORECAST], learner) as trainer:
+        scored = trainer.model(FORECAST).score(trainer.test_rows(FORECAST))
+        return alerts.threshold_sweep(staged(scored.select(_SCORES)))
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str, learner: Learner = Boosting()) -> DataFrame:
+def compare_feature_sets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
+) -> DataFrame:
     """Train with and without price history and temperature, to see what each is worth in ROC AUC."""
-    return _trainer(_features(spark, data_dir), learner).compare([LIVE, FORECAST, FORECAST_NO_TEMPERATURE])
+    feature_sets = [LIVE, FORECAST, FORECAST_NO_TEMPERATURE]
+    with _trainer(MarketData(spark, data_dir, out_dir), feature_sets, learner) as trainer:
+        return checkpoint(trainer.compare(feature_sets))
 
 
-def onset_warning_quality(spark: SparkSession, data_dir: str, learner: Learner = Forest()) -> DataFrame:
+def onset_warning_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Forest()
+) -> DataFrame:
     """Test the next-interval model apart after quiet intervals, where an alert is a real warning, and after spikes."""
-    trainer = _trainer(with_labels(leak_free_history(Inputs(spark, data_dir).prices)), learner)
-    scored = trainer.model(NEXT_INTERVAL).score(trainer.test_rows(NEXT_INTERVAL))
     situation = F.when(is_spike("rrp_lag_1"), "after_spike").otherwise("after_quiet").alias("situation")
-    return ranking.scorecard(staged(scored.select(situation, *_SCORES)), "situation")
+    with _trainer(MarketData(spark, data_dir, out_dir), [NEXT_INTERVAL], learner) as trainer:
+        scored = trainer.model(NEXT_INTERVAL).score(trainer.test_rows(NEXT_INTERVAL))
+        return ranking.scorecard(staged(scored.select(situation, *_SCORES)), "situation")
 
 
 def walk_forward_backtest(
@@ -114,8 +122,8 @@ def walk_forward_backtest(
     months: Sequence[str] = ("2026-04", "2026-05", "2026-06"),
 ) -> DataFrame:
     """Replay service: retrain the forecast model before each month, score that month, and report on it."""
-    trainer = _trainer(_features(spark, data_dir), learner)
-    scored = staged(trainer.walk_forward(FORECAST, months).select(*PRICE_KEY, "test_month", "train_rows", *_SCORES))
+    with _trainer(MarketData(spark, data_dir, out_dir), [FORECAST], learner) as trainer:
+        scored = staged(trainer.walk_forward(FORECAST, months).select(*PRICE_KEY, "test_month", "train_rows", *_SCORES))
     write_result(ranking.scorecard(scored, "test_month"), f"{output_folder(spark, out_dir)}/reports/backtest")
     return scored
 
@@ -123,33 +131,34 @@ def walk_forward_backtest(
 def tune_spike_model(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     validation_start: datetime = datetime(2026, 3, 1),
     depths: Sequence[int] = (3, 5),
     trees: Sequence[int] = (100, 300),
 ) -> DataFrame:
     """Choose the forecast model's depth and tree count on the months before the test period."""
-    return _trainer(_features(spark, data_dir), Boosting()).tune(FORECAST, validation_start, depths, trees)
+    with _trainer(MarketData(spark, data_dir, out_dir), [FORECAST], Boosting()) as trainer:
+        return trainer.tune(FORECAST, validation_start, depths, trees)
 
 
 def score_intervals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Train and save the live model, then write the risk that a loaded copy gives to every interval."""
-    trainer = _trainer(_features(spark, data_dir), learner, out_dir)
-    scored = trainer.model(LIVE).score(trainer.features).withColumn("is_test", LIVE.is_complete() & ~is_training())
-    return write_result(scored, f"{output_folder(spark, out_dir)}/scores").select(*PRICE_KEY, *_SCORES, "is_test")
+    with _trainer(MarketData(spark, data_dir, out_dir), [LIVE], learner, for_service=True) as trainer:
+        scored = trainer.model(LIVE).score(trainer.features).withColumn("is_test", LIVE.is_complete() & ~is_training())
+        return write_result(scored, f"{output_folder(spark, out_dir)}/scores").select(*PRICE_KEY, *_SCORES, "is_test")
 
 
 def feature_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Rank the inputs of the live and the forecast model by how much each relies on them."""
-
-    def ranked(feature_set: FeatureSet) -> DataFrame:
-        model = SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, feature_set, learner))
-        return model.importances(spark).select(F.lit(feature_set.name).alias("feature_set"), "*")
-
-    return stack(side_by_side(spark, [partial(ranked, LIVE), partial(ranked, FORECAST)]))
+    saved = _saved_models(MarketData(spark, data_dir, out_dir), [LIVE, FORECAST], learner)
+    return stack(
+        SpikeModel.load(spark, folder).importances(spark).select(F.lit(feature_set.name).alias("feature_set"), "*")
+        for feature_set, folder in saved.items()
+    )
 
 
 def live_spike_risk(
@@ -161,7 +170,7 @@ def live_spike_risk(
 ) -> DataFrame:
     """Read each region's risk gauge from the saved live model, now and at a past moment to preview."""
     model = SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, LIVE, learner))
-    return risk_gauges(Inputs(spark, data_dir).prices, model, at)
+    return risk_gauges(MarketData(spark, data_dir, out_dir).prices, model, at)
 
 
 def live_model_health(
@@ -169,7 +178,7 @@ def live_model_health(
 ) -> DataFrame:
     """Track the saved live model's ROC AUC by region and month, and write what is needed to set its alerts."""
     model = SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, LIVE, learner))
-    rows = with_labels(LIVE.drop_incomplete(price_history(Inputs(spark, data_dir).prices)))
+    rows = with_labels(LIVE.drop_incomplete(price_history(MarketData(spark, data_dir, out_dir).prices)))
     scored = staged(model.score(rows).select(*PRICE_KEY, *_SCORES))
     reports = {
         "best_thresholds": ranking.best_threshold(scored),
@@ -185,27 +194,44 @@ def explain_spike_risk(
 ) -> DataFrame:
     """Break down the live model's risk for every alert and missed spike into what each input added or took."""
     folder = saved_model(spark, data_dir, out_dir, LIVE, learner)
-    return explanation.explain_spike_risk(with_labels(price_history(Inputs(spark, data_dir).prices)), folder)
+    history = price_history(MarketData(spark, data_dir, out_dir).prices)
+    return explanation.explain_spike_risk(with_labels(history), folder)
 
 
 def saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None, feature_set: FeatureSet, learner: Learner
 ) -> str:
-    """The folder of the newest such model in ``out_dir``, or else of one trained on the stored inputs."""
-    newest = ModelStore.under(spark, out_dir).newest(feature_set.name) if out_dir else None
-    return newest or _trainer(_features(spark, data_dir), learner, out_dir).save_model(feature_set)
-
-
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return feature_view(inputs.prices, inputs.weather)
-
-
-def _trainer(features: DataFrame, learner: Learner, out_dir: str | None = None) -> Trainer:
-    return Trainer(staged(features), ModelStore.under(features.sparkSession, out_dir), learner)
-
-
-def _train(features: DataFrame, feature_set: FeatureSet, out_dir: str | None, learner: Learner) -> DataFrame:
-    trainer = replace(_trainer(features, learner, out_dir), reuse=False)
-    reports = f"{output_folder(features.sparkSession, out_dir)}/reports"
-    return trainer.train_and_report(feature_set, reports).select(*PRICE_KEY, *_SCORES)
+    """The folder of the newest such model in ``out_dir``, or else of one trained now."""
+    return _saved_models(MarketData(spark, data_dir, out_dir), [feature_set], learner)[feature_set]
+
+
+def _saved_models(data: MarketData, feature_sets: list[FeatureSet], learner: Learner) -> dict[FeatureSet, str]:
+    store = ModelStore.under(data.spark, data.out_dir)
+    saved = {each: store.newest(each.name) if store.in_service else None for each in feature_sets}
+    if missing := [each for each, folder in saved.items() if folder is None]:
+        with _trainer(data, missing, learner, for_service=True) as trainer:
+            saved.update(zip(missing, side_by_side(data.spark, (partial(trainer.save_model, each) for each in missing))))
+    return saved
+
+
+@contextmanager
+def _trainer(
+    data: MarketData, feature_sets: list[FeatureSet], learner: Learner, for_service: bool = False
+) -> Iterator[Trainer]:
+    """A trainer over the stored feature table if that serves, or else over a passing copy of the needed columns."""
+    if feature_sets == [NEXT_INTERVAL]:
+        rows, is_stored = with_labels(leak_free_history(data.prices)), False
+    elif feature_sets == [DAY_AHEAD]:
+        rows, is_stored = with_labels(day_ahead_history(data.prices, data.weather)), False
+    else:
+        rows, is_stored = data.features, data.has_stored_features
+    needed = {*INTERVAL_COLUMNS, "is_spike"}.union(*(each.columns for each in feature_sets))
+    rows = rows.select([name for name in rows.columns if name in needed])
+    with nullcontext(rows) if is_stored else staged_briefly(rows) as features:
+        yield Trainer(features, ModelStore.under(data.spark, data.out_dir if for_service else None), learner)
+
+
+def _train(data: MarketData, feature_set: FeatureSet, learner: Learner) -> DataFrame:
+    reports = f"{output_folder(data.spark, data.out_dir)}/reports"
+    with _trainer(data, [feature_set], learner, for_service=True) as trainer:
+        return replace(trainer, reuse=False).train_and_report(feature_set, reports).select(*PRICE_KEY, *_SCORES)

@@ -14,66 +14,66 @@ from spotrisk.operators.weather import join_hourly_weather
 from spotrisk.schemas import PRICE_KEY
 from spotrisk.session import output_folder, staged
 from spotrisk.sources import folders
-from spotrisk.sources.inputs import Inputs
+from spotrisk.warehouse.market_data import MarketData
 
 _SINGLE_FEATURES = ("total_demand", "is_peak_hour", "rrp_prev_interval", "rrp_rolling_1hr", "temperature_2m")
 _DRIFT_FEATURES = ("total_demand", "rrp", "temperature_2m")
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe the training and test rows of the live and the forecast model."""
-    return preparation.split_summary(_without_rolling_mean(spark, data_dir))
+    return preparation.split_summary(_without_rolling_mean(spark, data_dir, out_dir))
 
 
-def model_row_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_row_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show where missing previous prices and missing weather cost the models their rows."""
-    return preparation.model_row_coverage(_without_rolling_mean(spark, data_dir))
+    return preparation.model_row_coverage(_without_rolling_mean(spark, data_dir, out_dir))
 
 
 def one_hot_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the live model's training matrix, and save the names of its columns for later scoring."""
-    prices = Inputs(spark, data_dir).prices.where(is_training())
+    prices = MarketData(spark, data_dir, out_dir).prices.where(is_training())
     training = with_labels(staged(LIVE.drop_incomplete(price_history(prices))))
     layout = Layout.fit(training, LIVE)
     with folders.published(spark, f"{output_folder(spark, out_dir)}/layouts/{LIVE.name}", replace=True) as staging:
-        folders.write_json(spark, f"{staging}/inputs.json", layout.names)
+        folders.write_json(spark, f"{staging}/data.json", layout.names)
     return layout.encode(training).select(*PRICE_KEY, "is_spike", "features")
 
 
-def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay out each region's test rows like its own training rows, whichever categories come or go."""
-    rows = staged(FORECAST.drop_incomplete(_without_rolling_mean(spark, data_dir)))
+    rows = staged(FORECAST.drop_incomplete(_without_rolling_mean(spark, data_dir, out_dir)))
     aligned = encode_by_region(rows.where(~is_training()), rows.where(is_training()), FORECAST)
     return aligned.select(*PRICE_KEY, "indicators", "features")
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weight the live model's training rows so that the rare spikes count as much as all other rows."""
-    prices = Inputs(spark, data_dir).prices.where(is_training())
+    prices = MarketData(spark, data_dir, out_dir).prices.where(is_training())
     training = with_labels(LIVE.drop_incomplete(previous_price(prices))).select(*PRICE_KEY, "is_spike")
-    return preparation.class_weights(training)
+    return preparation.class_weights(staged(training))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure how far the test period's demand, price and temperature are from those seen in training."""
-    inputs = Inputs(spark, data_dir)
-    return ranking.feature_drift(join_hourly_weather(inputs.prices, inputs.weather), _DRIFT_FEATURES)
+    data = MarketData(spark, data_dir, out_dir)
+    return ranking.feature_drift(join_hourly_weather(data.prices, data.weather), _DRIFT_FEATURES)
 
 
-def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_feature_auc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the test rows by one input at a time; a model is only worth having if it does better."""
-    inputs = Inputs(spark, data_dir)
-    history = price_history(inputs.prices, since=market.TEST_START)
-    rows = with_labels(join_hourly_weather(history, inputs.weather.where(~is_training("nem_hour"))))
+    data = MarketData(spark, data_dir, out_dir)
+    history = price_history(data.prices, since=market.TEST_START)
+    rows = with_labels(join_hourly_weather(history, data.weather.where(~is_training("nem_hour"))))
     return ranking.single_feature_auc(LIVE.drop_incomplete(rows), _SINGLE_FEATURES)
 
 
-def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistence_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test the rule that a spike just goes on, to tell real warning from noticing one under way."""
-    return alerts.persistence_baseline(previous_price(Inputs(spark, data_dir).prices, since=market.TEST_START))
+    return alerts.persistence_baseline(previous_price(MarketData(spark, data_dir, out_dir).prices, since=market.TEST_START))
 
 
-def _without_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def _without_rolling_mean(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """All other feature columns, for which one row of history is enough."""
-    inputs = Inputs(spark, data_dir)
-    return with_labels(with_weather(previous_price(inputs.prices), inputs.weather))
+    data = MarketData(spark, data_dir, out_dir)
+    return with_labels(with_weather(previous_price(data.prices), data.weather))

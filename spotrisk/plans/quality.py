@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotrisk.functions.clock import to_market_time
 from spotrisk.operators import quality
 from spotrisk.operators.keyed import stack
-from spotrisk.sources.inputs import Inputs
+from spotrisk.warehouse.market_data import MarketData
 
 _TIME_COLUMNS = {
     "spot_prices": "settlement_date",
@@ -16,47 +16,47 @@ _TIME_COLUMNS = {
 }
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_constraints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count missing and repeated keys in the stored and incoming tables, as Parquet enforces neither."""
-    inputs = Inputs(spark, data_dir)
+    data = MarketData(spark, data_dir, out_dir)
     return stack(
-        _of_table(name, quality.check_constraints(inputs.table(name), time))
+        _of_table(name, quality.check_constraints(data.table(name), time))
         for name, time in _TIME_COLUMNS.items()
     )
 
 
-def table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each table's row count and its span in market time, to confirm that a load is complete."""
-    inputs = Inputs(spark, data_dir)
+    data = MarketData(spark, data_dir, out_dir)
     times = _TIME_COLUMNS | {"weather_feed": to_market_time()}
-    return stack(_of_table(name, quality.table_coverage(inputs.table(name), ts)) for name, ts in times.items())
+    return stack(_of_table(name, quality.table_coverage(data.table(name), ts)) for name, ts in times.items())
 
 
-def interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def interval_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the holes in each region's series, after which its lag and rolling features are stale."""
-    return quality.interval_gaps(Inputs(spark, data_dir).prices)
+    return quality.interval_gaps(MarketData(spark, data_dir, out_dir).prices)
 
 
-def weather_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_backfill_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the date ranges to ask the weather archive for, and how many intervals each would give a temperature."""
-    inputs = Inputs(spark, data_dir)
-    return quality.weather_backfill_requests(inputs.prices, inputs.weather)
+    data = MarketData(spark, data_dir, out_dir)
+    return quality.weather_backfill_requests(data.prices, data.weather)
 
 
-def ignored_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def ignored_price_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the resent prices that first-wins loading ignores, and whether they would change a label."""
-    inputs = Inputs(spark, data_dir)
-    return quality.ignored_price_corrections(inputs.table("price_feed"), inputs.prices)
+    data = MarketData(spark, data_dir, out_dir)
+    return quality.ignored_price_corrections(data.table("price_feed"), data.prices)
 
 
-def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_lateness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure how late and how disordered each region's messages are, and so how far a reload must reach."""
-    return quality.feed_lateness(Inputs(spark, data_dir).table("price_feed"))
+    return quality.feed_lateness(MarketData(spark, data_dir, out_dir).table("price_feed"))
 
 
-def approx_feed_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the feed's distinct intervals per month; far fewer than its rows means heavy resending."""
-    return quality.approx_feed_intervals(Inputs(spark, data_dir).table("price_feed"))
+    return quality.approx_feed_intervals(MarketData(spark, data_dir, out_dir).table("price_feed"))
 
 
 def _of_table(name: str, findings: DataFrame) -> DataFrame:

@@ -7,106 +7,108 @@ from spotrisk.operators import clipping, market_reports, price_statistics, spike
 from spotrisk.operators.weather import join_hourly_weather
 from spotrisk.session import output_folder
 from spotrisk.sources.exports import write_result
-from spotrisk.sources.inputs import Inputs
+from spotrisk.warehouse.market_data import MarketData
 
 
-def hourly_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_price_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the hours of the day by mean price, to see when the market is tight."""
-    return market_reports.hourly_price_profile(Inputs(spark, data_dir).prices)
+    return market_reports.hourly_price_profile(MarketData(spark, data_dir, out_dir).prices)
 
 
-def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show the seasonal pattern: each month's mean price and demand, spikes and negative prices."""
-    return market_reports.monthly_summary(Inputs(spark, data_dir).prices)
+    return market_reports.monthly_summary(MarketData(spark, data_dir, out_dir).prices)
 
 
-def price_by_demand_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_by_demand_bucket(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare mean prices at low, medium and high demand."""
-    return market_reports.price_by_demand_bucket(Inputs(spark, data_dir).prices)
+    return market_reports.price_by_demand_bucket(MarketData(spark, data_dir, out_dir).prices)
 
 
-def top_days_for_weekday(spark: SparkSession, data_dir: str, weekday: str = "Thursday") -> DataFrame:
+def top_days_for_weekday(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weekday: str = "Thursday"
+) -> DataFrame:
     """List one weekday's ten dearest dates, which can be all that makes that weekday look expensive."""
-    return market_reports.top_days_for_weekday(Inputs(spark, data_dir).prices, weekday)
+    return market_reports.top_days_for_weekday(MarketData(spark, data_dir, out_dir).prices, weekday)
 
 
-def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_market_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Condense each region's day into its counts, price range and demand-weighted price."""
-    return market_reports.daily_market_summary(Inputs(spark, data_dir).prices)
+    return market_reports.daily_market_summary(MarketData(spark, data_dir, out_dir).prices)
 
 
-def month_on_month_surge(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_on_month_surge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Spot market events by how each region's mean price moved since the month before."""
-    return market_reports.month_on_month_surge(Inputs(spark, data_dir).prices)
+    return market_reports.month_on_month_surge(MarketData(spark, data_dir, out_dir).prices)
 
 
-def outage_period_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_period_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put a price on the known outage: what each region paid above its usual level for those hours."""
-    return market_reports.outage_period_impact(Inputs(spark, data_dir).prices)
+    return market_reports.outage_period_impact(MarketData(spark, data_dir, out_dir).prices)
 
 
-def spike_cost_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def spike_cost_by_quarter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how much spikes added to each region's quarterly price, and so what a cap on it would have been worth."""
-    return market_reports.spike_cost_by_quarter(Inputs(spark, data_dir).prices)
+    return market_reports.spike_cost_by_quarter(MarketData(spark, data_dir, out_dir).prices)
 
 
-def weekday_outlier_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_outlier_effect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how much of each weekday's mean price comes from a few extreme days."""
-    return market_reports.weekday_outlier_effect(Inputs(spark, data_dir).prices)
+    return market_reports.weekday_outlier_effect(MarketData(spark, data_dir, out_dir).prices)
 
 
-def spike_rate_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def spike_rate_by_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show in which seasons, day types and hours prices spike or turn negative, with all subtotals."""
-    return market_reports.spike_rate_by_calendar(Inputs(spark, data_dir).prices)
+    return market_reports.spike_rate_by_calendar(MarketData(spark, data_dir, out_dir).prices)
 
 
-def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def spike_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn runs of spike intervals into events, with their length, peak and the price they rose from."""
-    return spikes.spike_episodes(Inputs(spark, data_dir).prices)
+    return spikes.spike_episodes(MarketData(spark, data_dir, out_dir).prices)
 
 
-def price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_percentiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give exact monthly percentiles and the tail mean per region, since a plain mean hides the spikes."""
-    return price_statistics.price_percentiles(Inputs(spark, data_dir).prices)
+    return price_statistics.price_percentiles(MarketData(spark, data_dir, out_dir).prices)
 
 
-def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_percentiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the whole market's price percentiles, by month and overall, without sorting the prices."""
-    return price_statistics.approx_price_percentiles(Inputs(spark, data_dir).prices)
+    return price_statistics.approx_price_percentiles(MarketData(spark, data_dir, out_dir).prices)
 
 
-def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_autocorrelation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure how much a price still says about the price five minutes to a day later."""
-    return price_statistics.price_autocorrelation(Inputs(spark, data_dir).prices)
+    return price_statistics.price_autocorrelation(MarketData(spark, data_dir, out_dir).prices)
 
 
-def clipped_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_price_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find each region's everyday price level by clipping outliers until none remains."""
-    return clipping.clipped_price_baseline(Inputs(spark, data_dir).prices)
+    return clipping.clipped_price_baseline(MarketData(spark, data_dir, out_dir).prices)
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort region-days into four kinds of price curve, and write each kind's size and mean curve."""
-    days, summary = day_shapes.cluster_curves(day_shapes.daily_curves(Inputs(spark, data_dir).prices))
+    days, summary = day_shapes.cluster_curves(day_shapes.daily_curves(MarketData(spark, data_dir, out_dir).prices))
     write_result(summary, f"{output_folder(spark, out_dir)}/reports/day_shapes")
     return days
 
 
-def price_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_weather_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlate price, demand and temperature per region, to see what temperature adds to demand."""
-    return weather_effects.correlations(_with_temperature(spark, data_dir))
+    return weather_effects.correlations(_with_temperature(spark, data_dir, out_dir))
 
 
-def temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_response(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check whether temperature still moves prices among intervals of similar demand."""
-    return weather_effects.temperature_response(_with_temperature(spark, data_dir))
+    return weather_effects.temperature_response(_with_temperature(spark, data_dir, out_dir))
 
 
-def demand_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_temperature_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how each region's demand rises with cold and with heat."""
-    return weather_effects.demand_temperature_fit(_with_temperature(spark, data_dir))
+    return weather_effects.demand_temperature_fit(_with_temperature(spark, data_dir, out_dir))
 
 
-def _with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return join_hourly_weather(inputs.prices, inputs.weather)
+def _with_temperature(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    data = MarketData(spark, data_dir, out_dir)
+    return join_hourly_weather(data.prices, data.weather)

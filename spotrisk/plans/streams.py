@@ -1,5 +1,8 @@
 """Jobs that follow the feeds until they have caught up, and return the table they keep.
 
+The jobs that describe the feeds alone keep their tables in ``feed_only`` under ``out_dir``, apart from those that
+add the feeds to the stored history.
+
 Run again with the same ``out_dir``, a job resumes with the files it has not seen. To keep several tables
 from one never-ending query, use :func:`spotrisk.streaming.feeds.follow_feeds`.
 """
@@ -35,22 +38,22 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def stream_hourly_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each region's hourly figures current, correcting the hours that get late messages."""
-    return _catch_up(live_tables.HourlyPrices(Warehouse(spark, out_dir)), Inputs(spark, data_dir))
+    return _catch_up(live_tables.HourlyPrices(Warehouse(spark, out_dir).feed_only()), Inputs(spark, data_dir))
 
 
 def stream_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the previous-price and rolling-mean features current, also behind a late interval."""
-    return _catch_up(live_tables.PriceHistory(Warehouse(spark, out_dir)), Inputs(spark, data_dir))
+    return _catch_up(live_tables.PriceHistory(Warehouse(spark, out_dir).feed_only()), Inputs(spark, data_dir))
 
 
 def stream_weather_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair streamed prices with streamed temperatures, whichever comes first or is revised."""
-    return _catch_up(live_tables.PricesWithWeather(Warehouse(spark, out_dir)), Inputs(spark, data_dir))
+    return _catch_up(live_tables.PricesWithWeather(Warehouse(spark, out_dir).feed_only()), Inputs(spark, data_dir))
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise one alert for a burst of spikes rather than one for each, and extend it while they go on."""
-    return _catch_up(live_tables.SpikeAlerts(Warehouse(spark, out_dir)), Inputs(spark, data_dir))
+    return _catch_up(live_tables.SpikeAlerts(Warehouse(spark, out_dir).feed_only()), Inputs(spark, data_dir))
 
 
 def stream_region_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,7 +68,7 @@ def stream_spike_risk(
 ) -> DataFrame:
     """Score streamed intervals with the saved live model, and again when a late one changes their history."""
     model = SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, LIVE, learner))
-    return _catch_up(live_tables.SpikeRisk(Warehouse(spark, out_dir), model), Inputs(spark, data_dir))
+    return _catch_up(live_tables.SpikeRisk(Warehouse(spark, out_dir).feed_only(), model), Inputs(spark, data_dir))
 
 
 def _catch_up(table: DerivedTable, inputs: Inputs) -> DataFrame:

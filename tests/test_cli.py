@@ -3,10 +3,14 @@
 import pytest
 
 from spotrisk import cli
+from spotrisk.operators.dashboard import regional_panels
+from spotrisk.operators.history import previous_price
+from spotrisk.operators.market_reports import monthly_summary
 from spotrisk.plans.sql import statement
+from spotrisk.sources.inputs import Inputs
 from spotrisk.streaming.live_tables import RegionKpis
 from spotrisk.warehouse.layout import Warehouse
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -40,6 +44,26 @@ def test_one_stage_runs_alone(spark, awkward_dir, tmp_path):
     assert warehouse.weather_log.version and not warehouse.prices.version
 
 
+def test_reports_models_and_sql_see_what_a_run_loaded(spark, awkward_dir, tmp_path):
+    out = tmp_path / "out"
+    common = ["--data", awkward_dir, "--out", str(out)]
+
+    def saved(name, *command):
+        cli.main([*command, *common, "--save", str(tmp_path / name)])
+        return spark.read.parquet(str(tmp_path / name))
+
+    cli.main(["run", *common, "--stages", "prices", "weather", "features"])
+    loaded = Warehouse(spark, str(out)).prices.read()
+    assert spark.table("energy_features").count() == loaded.count() > Inputs(spark, awkward_dir).prices.count()
+
+    assert_rows(saved("months", "job", "monthly_summary"), monthly_summary(loaded))
+    assert_rows(saved("panels", "job", "dashboard_refresh"), regional_panels(loaded))
+    usable = saved("usable", "sql", "SELECT * FROM energy_features WHERE rrp_prev_interval IS NOT NULL").count()
+    assert usable == previous_price(loaded).dropna(subset="rrp_prev_interval").count()
+    saved("scores", "job", "train_live_model", "--trees", "1")
+    assert sum(split.row_count for split in spark.read.parquet(f"{out}/reports/live/splits").collect()) == usable
+
+
 def test_followed_tables_survive_compaction(spark, awkward_dir, tmp_path, capsys):
     follow = ["follow", "--data", awkward_dir, "--out", str(tmp_path), "--tables", RegionKpis.name]
     cli.main(follow)

@@ -29,6 +29,8 @@ def test_a_rerun_completes_a_failed_run_and_a_third_changes_nothing(spark, awkwa
     for output in ("dashboard/panels", "dashboard/gauges", "reports/live/roc_auc", "reports/forecast/classification"):
         assert not spark.read.parquet(str(tmp_path / output)).isEmpty()
 
+    assert spark.table("energy_features").count() == sum(row.price_rows for row in summary.collect())
+
     written = tables_and_models()
     assert_rows(run(), summary)
     assert tables_and_models() == written

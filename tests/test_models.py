@@ -4,8 +4,10 @@ Most tests boost only a few trees. Those marked ``slow`` check the models at the
 """
 
 from collections import defaultdict
+from contextlib import contextmanager
 from dataclasses import replace
-from math import log
+from math import ceil, log
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,17 +15,23 @@ from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.functions.labels import is_training
-from spotrisk.models import explanation, regional
-from spotrisk.models.binning import BINS, TrainingCells
-from spotrisk.models.classifier import Boosting, SpikeModel
+from spotrisk.models import binning, explanation, regional
+from spotrisk.models.binning import TrainingCells
+from spotrisk.models.classifier import Boosting, Forest, SpikeModel
 from spotrisk.models.encoding import Layout
 from spotrisk.models.feature_sets import FORECAST, LIVE
 from spotrisk.models.store import ModelStore
+from spotrisk.operators.features import with_labels
 from spotrisk.plans import dashboard, models
 from spotrisk.schemas import PRICE_KEY
+from spotrisk.session import staged_briefly
 from tests.comparison import assert_rows
 from tests.scores import FEW_TREES, pairwise_auc
-from tests.tables import at, frame
+from tests.tables import at, frame, series
+
+few_and_all_trees = pytest.mark.parametrize(
+    "learner", [FEW_TREES, pytest.param(Boosting(), marks=pytest.mark.slow)], ids=["few", "all"]
+)
 
 
 def auc_of(scored):
@@ -50,15 +58,56 @@ def test_an_unseen_category_sets_no_indicator(spark):
 
 def test_cells_keep_every_row_and_weigh_both_classes_the_same(trainer):
     rows = LIVE.drop_incomplete(trainer.features)
-    once, twice = TrainingCells.count(rows, LIVE), TrainingCells.count(rows.union(rows).repartition(5), LIVE)
+    once, twice = (TrainingCells.count(each, LIVE, 32) for each in (rows, rows.union(rows).repartition(5)))
     assert (once.rows, once.spikes) == (rows.count(), rows.where("is_spike = 1").count())
     assert (twice.binning, twice.cells, twice.rows) == (once.binning, once.cells, 2 * once.rows)
     assert once.binning.edges["hour_of_day"] == list(range(1, 24))
-    assert all(len(edges) + 2 <= BINS for edges in once.binning.edges.values())
+    assert all(len(edges) + 2 <= 32 for edges in once.binning.edges.values())
     others = float(once.rows - once.spikes)
     assert_rows(once.weighted_vectors().groupBy("is_spike").sum("weight"), [(0, others), (1, others)])
 
 
+def test_the_default_bins_tell_a_high_price_from_a_spike(live_model):
+    edges = live_model.binning.edges["rrp_prev_interval"]
+    assert Boosting().bins == Forest().bins == 256
+    assert len(edges) > 128
+    assert np.digitize(250, edges) < np.digitize(305, edges)
+
+
+def test_the_learners_tasks_grow_with_the_cells(trainer, monkeypatch):
+    monkeypatch.setattr(binning, "CELLS_PER_TASK", 2000)
+    cells = TrainingCells.count(trainer.features, LIVE, 256)
+    sizes = [row["count"] for row in cells.weighted_vectors().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == ceil(cells.cells / 2000) > 8
+    assert max(sizes) < 2200
+
+
+def test_a_forest_is_sure_of_two_separable_cells(spark):
+    # Every input tells the two apart, so it does not matter which of them a split may use.
+    rows = with_labels(frame(spark, series([50], start="2025-07-01") * 900 + series([500], start="2026-01-03") * 100))
+    model = SpikeModel.fit(TrainingCells.count(rows, replace(LIVE, numeric=("rrp",)), 256), Forest())
+    quiet, spike = model.score(rows.distinct()).orderBy("rrp").collect()
+    assert quiet.risk < 0.01 and spike.risk > 0.99
+
+
+def test_a_job_copies_only_the_needed_features_once_and_releases_them(spark, medium_dir, monkeypatch):
+    copies = []
+
+    @contextmanager
+    def watched(rows):
+        with staged_briefly(rows) as copy:
+            copies.append((copy.columns, Path(copy.inputFiles()[0].removeprefix("file://"))))
+            assert copies[-1][1].exists()
+            yield copy
+
+    monkeypatch.setattr(models, "staged_briefly", watched)
+    models.feature_importance(spark, medium_dir, learner=FEW_TREES).collect()
+    models.live_spike_risk(spark, medium_dir, learner=FEW_TREES)
+    (both, _), (live, _) = copies
+    assert set(both) - set(live) == {"temperature_2m", "is_temp_extreme"}
+    assert not any(file.exists() for _, file in copies)
+
+
 @pytest.mark.parametrize("kept", ["is_spike = 0", "is_spike = 1", "false"])
 def test_training_needs_both_classes(trainer, kept):
     with pytest.raises(ValueError, match="both spikes and non-spikes"):
@@ -67,7 +116,7 @@ def test_training_needs_both_classes(trainer, kept):
 
 def test_neither_test_rows_nor_partitioning_nor_saving_change_a_model(trainer, live_model):
     training = LIVE.drop_incomplete(trainer.features).where(is_training()).repartition(7)
-    unsaved = SpikeModel.fit(TrainingCells.count(training, LIVE), FEW_TREES)
+    unsaved = SpikeModel.fit(TrainingCells.count(training, LIVE, FEW_TREES.bins), FEW_TREES)
     assert_rows(risks(unsaved.score(trainer.features)), risks(live_model.score(trainer.features)))
 
 
@@ -85,7 +134,7 @@ def test_a_fit_is_skipped_only_for_the_model_in_service_with_the_same_rows(spark
     assert stump.save_model(LIVE) == store.newest(LIVE.name) != first
 
 
-@pytest.mark.parametrize("learner", [FEW_TREES, pytest.param(Boosting(), marks=pytest.mark.slow)], ids=["few", "all"])
+@few_and_all_trees
 @pytest.mark.parametrize(
     ("job", "feature_set", "least_auc"),
     [(models.train_live_model, LIVE, 0.9), (models.train_forecast_model, FORECAST, 0.7)],
@@ -165,23 +214,27 @@ def test_importances_are_ranked_shares_and_only_the_live_model_reads_prices(spar
 
 
 def test_price_history_beats_the_other_feature_sets(spark, medium_dir, trainer, live_model):
-    live, forecast, no_temperature = models.compare_feature_sets(spark, medium_dir, FEW_TREES).collect()
+    live, forecast, no_temperature = models.compare_feature_sets(spark, medium_dir, learner=FEW_TREES).collect()
     assert live.auc == pytest.approx(auc_of(live_model.score(trainer.test_rows(LIVE))))
     assert 0.7 <= min(forecast.auc, no_temperature.auc) <= max(forecast.auc, no_temperature.auc) < live.auc
     assert forecast[1:4] == no_temperature[1:4]
     assert forecast.train_rows + forecast.test_rows == FORECAST.drop_incomplete(trainer.features).count()
 
 
-def test_threshold_tuning_counts_the_forecast_models_alerts(spark, medium_dir, trainer):
-    scored = trainer.model(FORECAST).score(trainer.test_rows(FORECAST)).collect()
+@few_and_all_trees
+def test_threshold_tuning_counts_the_forecast_models_alerts(spark, medium_dir, trainer, learner):
+    scored = replace(trainer, learner=learner).model(FORECAST).score(trainer.test_rows(FORECAST)).collect()
     raised = {level: [row.is_spike for row in scored if row.risk >= level] for level in market.ALERT_THRESHOLDS}
-    sweep = models.forecast_threshold_tuning(spark, medium_dir, FEW_TREES)
+    sweep = models.forecast_threshold_tuning(spark, medium_dir, learner=learner)
     expected = [(level, len(scored), len(labels), sum(labels)) for level, labels in raised.items()]
     assert_rows(sweep.select("threshold", "test_rows", "alerts", "caught"), expected)
+    lowest = sweep.orderBy("threshold").first()
+    assert lowest.precision >= 2 * lowest.test_spikes / lowest.test_rows
 
 
-def test_each_backtest_month_is_scored_by_a_model_of_the_months_before(spark, medium_dir, trainer, tmp_path):
-    scored = models.walk_forward_backtest(spark, medium_dir, str(tmp_path), FEW_TREES)
+@few_and_all_trees
+def test_each_backtest_month_is_scored_by_a_model_of_the_months_before(spark, medium_dir, trainer, tmp_path, learner):
+    scored = models.walk_forward_backtest(spark, medium_dir, str(tmp_path), learner)
     rows = FORECAST.drop_incomplete(trainer.features)
     assert_scores_exactly(scored, rows.where("settlement_date >= '2026-04-01' AND settlement_date < '2026-07-01'"))
     report = spark.read.parquet(str(tmp_path / "reports" / "backtest")).collect()
@@ -190,6 +243,17 @@ def test_each_backtest_month_is_scored_by_a_model_of_the_months_before(spark, me
         of_month = scored.where(F.col("test_month") == month.test_month)
         assert of_month.first().train_rows == rows.where(f"settlement_date < '{month.test_month}-01'").count()
         assert month.auc == pytest.approx(auc_of(of_month))
+        assert month.auc >= 0.65
+
+
+@pytest.mark.parametrize("sizes", [{"trees": (2, 6)}, pytest.param({}, marks=pytest.mark.slow)], ids=["few", "all"])
+def test_the_tuning_job_finds_a_useful_model_among_its_four(spark, medium_dir, trainer, sizes):
+    trials = models.tune_spike_model(spark, medium_dir, **sizes).collect()
+    assert {trial[:2] for trial in trials} == {(depth, n) for depth in (3, 5) for n in sizes.get("trees", (100, 300))}
+    fitted = FORECAST.drop_incomplete(trainer.features).where("settlement_date < '2026-03-01'").count()
+    (best,) = (trial for trial in trials if trial.is_best)
+    assert best.fit_rows == fitted
+    assert best.auc == max(trial.auc for trial in trials) >= 0.7
 
 
 def test_tuning_leaves_out_the_test_period_and_marks_one_best(trainer):
@@ -218,6 +282,14 @@ def test_explanations_add_up_to_the_risk_of_every_alert_and_missed_spike(trainer
         assert parts == sorted(parts, key=lambda part: -abs(part.log_odds))
 
 
+def test_the_input_that_decides_gets_all_the_credit(spark, trainer, tmp_path):
+    # Made-up labels that only the hour explains.
+    rows = trainer.features.withColumn("is_spike", (F.col("hour_of_day") == 7).cast("int"))
+    SpikeModel.fit(TrainingCells.count(rows, LIVE, 256), Boosting(trees=2, max_depth=2)).save(spark, f"{tmp_path}/model")
+    credits = explanation.explain_spike_risk(rows, f"{tmp_path}/model")
+    assert_rows(credits.where("abs(log_odds) > 1e-9").select("feature", "position").distinct(), [("hour_of_day", 1)])
+
+
 def test_every_region_gets_a_model_or_a_reason(spark, medium_dir, trainer, tmp_path):
     scored = models.regional_models(spark, medium_dir, str(tmp_path))
     training = LIVE.drop_incomplete(trainer.features).where(is_training())

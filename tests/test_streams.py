@@ -10,7 +10,7 @@ from spotrisk.functions.labels import is_training, spike_label
 from spotrisk.models.classifier import Boosting
 from spotrisk.models.feature_sets import LIVE
 from spotrisk.operators.features import feature_view
-from spotrisk.plans import streams
+from spotrisk.plans import reports, streams
 from spotrisk.plans.sql import statement
 from spotrisk.schemas import INPUTS, PRICE_KEY
 from spotrisk.sources.inputs import Inputs
@@ -100,6 +100,37 @@ def test_a_resumed_stream_keeps_stored_rows_and_ignores_a_replay(spark, tmp_path
     assert_matches_sql(job(spark, data_dir, str(tmp_path / "out")), statement(job.__name__), data_dir)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+@pytest.mark.parametrize(
+    "jobs",
+    [
+        (streams.stream_hourly_prices, streams.stream_price_ingest),
+        (streams.stream_weather_join, streams.stream_weather_upsert),
+    ],
+    ids=["prices", "weather"],
+)
+def test_jobs_with_and_without_stored_history_can_share_a_folder(spark, awkward_dir, tmp_path, jobs, order):
+    for job in jobs[::order]:
+        assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement(job.__name__), awkward_dir)
+
+
+def test_a_table_that_lacks_the_stored_history_is_refused(spark, awkward_dir, tmp_path):
+    merge(Warehouse(spark, str(tmp_path)), series([1]), 1)
+    for job in (streams.stream_price_ingest, reports.monthly_summary):
+        with pytest.raises(ValueError, match="without the stored history"):
+            job(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_running_stream_keeps_its_folders_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spotrisk.warehouse.table.MERGE_FACTOR", 3)
+    for reading_id in range(11):
+        add_file(tmp_path, "weather_feed", [(reading_id, "A", f"2025-07-0{reading_id % 2 + 1}", reading_id)])
+    warehouse = Warehouse(spark)
+    follow_feeds(warehouse, Inputs(spark, str(tmp_path)).streams("weather_feed", files_per_batch=1)).awaitTermination()
+    assert len(warehouse.weather.batches()) < 9 < warehouse.weather.version
+    assert_rows(warehouse.weather.read().select("temperature_2m"), [(9,), (10,)])
+
+
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path):
     data_dir, warehouse = write_tables(tmp_path), Warehouse(spark)
     query = follow_feeds(warehouse, Inputs(spark, data_dir).streams("weather_feed"), every="100 milliseconds")
@@ -159,7 +190,7 @@ def test_scores_are_rebuilt_when_another_model_goes_into_service(spark, small_di
     live_model.save(spark, str(tmp_path / "models" / LIVE.name / "000002-other"))
     after = streams.stream_spike_risk(spark, small_dir, str(tmp_path))
 
-    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path)).feed_only()
     features = LIVE.drop_incomplete(feature_view(warehouse.prices.read(), warehouse.weather.read()))
     assert_rows(after.select(*PRICE_KEY, "risk"), live_model.score(features).select(*PRICE_KEY, "risk"))
     assert not after.exceptAll(before).isEmpty()
