@@ -4,8 +4,8 @@ This is BayesLSH-Lite (Satuluri and Parthasarathy, 2012), arranged so that no st
 
 1. Every text gets a MinHash signature, and texts with the same words collapse into one *node*.
 2. Nodes that share a band of their signatures are candidates. Each lives in the fullest of its buckets, which is
-   cut into *blocks* of bounded size. Two blocks with a bucket in common form a *tile*, so every candidate pair lies
-   in exactly one tile, and a huge group of near copies is many tiles for many tasks.
+   cut into *blocks* of bounded size. The nodes by which two blocks share buckets form a *tile*, so every candidate
+   pair lies in exactly one tile, and a huge group of near copies is many tiles for many tasks.
 3. Within a tile, signatures are compared a few values at a time. A pair is dropped as soon as the posterior
    probability that it reaches the threshold is below the tolerance.
 4. Only the nodes with pairs left have their texts fetched, and those pairs are verified exactly. A tile returns
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from spotrisk.llm import corpus, minhash
 from spotrisk.llm.batches import Ragged, map_words, small_batches
 from spotrisk.llm.components import connected_components
+from spotrisk.llm.sieve import sieved_join
 from spotrisk.session import staged
 
 BATCH_BYTES = 1 << 20
@@ -163,10 +164,11 @@ def _sign(texts: DataFrame, settings: Settings) -> DataFrame:
 def _tiles(nodes: DataFrame, settings: Settings) -> DataFrame:
     """The nodes of every tile, each with its ``block`` and ``signature``."""
     width = settings.band_rows * VALUE.itemsize
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    starts = range(1, settings.bands * width, width)
+    keys = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
     entries = nodes.select("node", "shingles", F.explode(F.array(*keys)).alias("bucket"))
     shared = staged(entries.groupBy("bucket").count().where("count > 1"))
-    entries = staged(entries.join(shared, "bucket"))
+    entries = staged(sieved_join(entries, shared, "bucket"))
 
     fullest = F.max(F.struct("count", "bucket"))["bucket"]
     homes = entries.groupBy("node", "shingles").agg(fullest.alias("home"))
@@ -175,11 +177,13 @@ def _tiles(nodes: DataFrame, settings: Settings) -> DataFrame:
     cuts = staged(homes.groupBy("home").agg(F.ceil(needed).alias("blocks")).where("blocks > 1"))
     blocks = staged(homes.join(cuts, "home", "left").select("node", block.alias("block")))
 
-    present = entries.join(blocks, "node").select("bucket", "block").distinct()
-    tiles = present.toDF("bucket", "left_block").join(present.toDF("bucket", "right_block"), "bucket")
-    sides = tiles.where("left_block <= right_block").select(TILE).distinct()
-    sides = sides.withColumn("block", F.explode(F.array_distinct(F.array(*TILE))))
-    return sides.join(blocks.join(nodes.select("node", "signature"), "node"), "block")
+    located = entries.join(blocks, "node")
+    present = staged(located.groupBy("bucket").agg(F.collect_set("block").alias("others")))
+    met = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
+    reach = staged(located.join(present, "bucket").groupBy("node", "block").agg(met))
+    members = sieved_join(nodes.select("node", "signature"), reach, "node").withColumn("other", F.explode("others"))
+    tile = F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")
+    return members.select(*tile, "node", "block", "signature")
 
 
 def _prune(tiles: DataFrame, settings: Settings) -> DataFrame:
@@ -205,11 +209,11 @@ def _prune(tiles: DataFrame, settings: Settings) -> DataFrame:
 
 def _texts_of(survivors: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = staged(nodes.join(survivors, "node", "left_semi").select("first.document", "node", "copies"))
-    return texts.join(wanted, "document").drop("document").dropDuplicates(["node"])
+    return sieved_join(texts, wanted, "document").drop("document").dropDuplicates(["node"])
 
 
 def _verify(tiles: DataFrame, settings: Settings) -> DataFrame:
-    """Per tile and linked ``node``: the rows it ``links`` to, its ``best`` similarity and a ``neighbour`` in its class."""
+    """Per tile and linked ``node``: its number of ``links``, its ``best`` similarity, a ``neighbour`` in its class."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("place")
