@@ -12,6 +12,8 @@ from spotrisk.sources import folders
 
 # The characters that separate words. In Spark's regular expressions, \s stands for exactly these.
 BLANKS = " \t\n\x0b\x0c\r"
+# The type that a key has when it comes back from Parquet. A join would cast any other, and so shuffle once more.
+DOCUMENT = "struct<doc_id: bigint, content: bigint>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -51,7 +53,7 @@ def wide_hash(*values: Column) -> Column:
 
 def document_key(*also: Column) -> Column:
     """The column ``document``: the id and a hash of the text and of ``also``. It is never null."""
-    return F.struct(doc_id(), F.xxhash64(text(), *also).alias("content")).alias("document")
+    return F.struct(doc_id(), F.xxhash64(text(), *also)).cast(DOCUMENT).alias("document")
 
 
 def row_key() -> Column:
