@@ -116,7 +116,8 @@ class TemplateIndex:
             banding = settings.banding(settings.least_similarity(template))
             size = min(settings.piece_shingles, len(template))
             starts = np.minimum(np.arange(0, len(template), size), len(template) - size)
-            keys = minhash.band_keys(self._sign(template[starts[:, None] + np.arange(size)]), self.multipliers, *banding)
+            pieces = template[starts[:, None] + np.arange(size)]
+            keys = minhash.band_keys(self._sign(pieces), self.multipliers, *banding)
             entries[banding].append(np.stack([keys.ravel(), np.full(keys.size, number, np.uint64)]))
         self.tables = {banding: np.unique(np.hstack(parts), axis=1) for banding, parts in entries.items()}
 

@@ -116,9 +116,10 @@ def _words_in_repeated_phrases(words: Column) -> Column:
 
     def repeated_starts(phrases: Column) -> Column:
         def beside_its_twin(hashes: Column) -> Column:
-            return F.filter(
-                phrases, lambda each, at: (each["hash"] == F.get(hashes, at - 1)) | (each["hash"] == F.get(hashes, at + 1))
-            )
+            def has_twin(each: Column, at: Column) -> Column:
+                return (each["hash"] == F.get(hashes, at - 1)) | (each["hash"] == F.get(hashes, at + 1))
+
+            return F.filter(phrases, has_twin)
 
         return F.sort_array(let(phrases["hash"], beside_its_twin)["start"])
 

@@ -2,7 +2,8 @@
 
 QUALITY_VERDICTS = r"""
 WITH texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+    SELECT doc_id, source, coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            count(*) OVER (PARTITION BY source) AS host_documents
     FROM documents
 ), words AS (

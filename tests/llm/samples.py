@@ -15,7 +15,7 @@ from tests.comparison import assert_rows
 
 DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for columns of their own.
-CLASHING = "document row key digest kept size copies place node host lines keep_runs n_lines count origin length".split()
+CLASHING = "document row key digest kept size copies place host lines keep_runs n_lines count origin length".split()
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMENTS) -> DataFrame:

@@ -18,8 +18,8 @@ def test_copies_match_their_sql(spark, sample_rows, folder_of):
 
 
 def test_the_number_of_broadcast_winners_changes_nothing(spark, monkeypatch):
-    winners, heavy_winners = [], exact_dedup.heavy_winners
-    monkeypatch.setattr(exact_dedup, "heavy_winners", lambda *given: winners.append(heavy_winners(*given)) or winners[-1])
+    winners, verify = [], exact_dedup.heavy_winners
+    monkeypatch.setattr(exact_dedup, "heavy_winners", lambda *given: winners.append(verify(*given)) or winners[-1])
     docs = table(spark, CROWDED)
     few = exact_dedup.find_copies(docs, heavy_digests=8)
     assert_rows(few, exact_dedup.find_copies(docs))

@@ -39,10 +39,12 @@ def test_frequent_values_are_found_among_far_more_values_than_counters(spark):
 
 def test_components_of_a_chain_a_star_and_loose_pairs(spark):
     groups = [list(range(30)), list(range(100, 140)), [200, 201], [300, 301]]
-    edges = [(n, n + 1) for n in range(29)] + [(139, n) for n in groups[1]] + [(201, 200), (300, 301)] * 2 + [(9999, 9999)]
+    edges = [(n, n + 1) for n in range(29)] + [(139, n) for n in groups[1]]
+    edges += [(201, 200), (300, 301)] * 2 + [(9999, 9999)]
     random.Random(0).shuffle(edges)
     components = connected_components(table(spark, edges, "node long, neighbour long"))
-    assert sorted(sorted(row[1]) for row in components.groupBy("component").agg(F.collect_list("node")).collect()) == groups
+    members = components.groupBy("component").agg(F.collect_list("node")).collect()
+    assert sorted(sorted(nodes) for _, nodes in members) == groups
 
 
 @pytest.mark.parametrize("words", [1, 1 << 20])

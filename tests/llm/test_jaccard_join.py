@@ -15,7 +15,8 @@ from tests.llm.samples import odd_rows, prose, table, words_of
 
 def brute_force(rows):
     """(doc_id, class_id, n_links, best_similarity) of each row."""
-    sets = [{tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} for words in (words_of(r[1]) for r in rows)]
+    texts = [words_of(row[1]) for row in rows]
+    sets = [{tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} for words in texts]
     similar, classes = [[] for _ in rows], [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])

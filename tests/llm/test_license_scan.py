@@ -15,7 +15,8 @@ from tests.llm.samples import odd_rows, prose, table, with_clashing_columns
 
 def best_containment(text, template):
     """Of the template's shingles, the largest share in any stretch of one and a half times its length."""
-    found, wanted = ([*zip(w, w[1:], w[2:])] for w in (re.findall(r"[^\W_]+", each.lower()) for each in (text, template)))
+    terms = (re.findall(r"[^\W_]+", each.lower()) for each in (text, template))
+    found, wanted = ([*zip(each, each[1:], each[2:])] for each in terms)
     reach = -(-3 * len(wanted) // 2)
     return max(len(set(found[start : start + reach]) & set(wanted)) for start in range(len(found))) / len(set(wanted))
 

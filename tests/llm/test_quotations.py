@@ -8,12 +8,13 @@ from tests.llm.samples import prose, table
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 QUESTION = "Which kettle should I buy? It has to be quiet and it must not be made of plastic."
+REWRAPPED = "> it has to be QUIET and it must\n> not be made of plastic"
 ADVICE = "Take the steel one from the corner shop."
 CODE = f"Compare prices:\n```\n>>> {QUESTION}\n```"
 THREAD = [
     (1, 0, "user", QUESTION),
-    (1, 1, "assistant", f"On Monday, someone wrote:\n\n> it has to be QUIET and it must\n> not be made of plastic\n\n{ADVICE}"),
-    (1, 2, "user", f"> > Which kettle should I buy?\r\n> {ADVICE}\r\nThank you.\r\n> Nobody here wrote this.\r\nI will."),
+    (1, 1, "assistant", f"On Monday, someone wrote:\n\n{REWRAPPED}\n\n{ADVICE}"),
+    (1, 2, "user", f"> > Which kettle should I buy?\r\n> {ADVICE}\r\nThank you.\r\n> Nobody wrote this.\r\nI will."),
     (1, 3, "assistant", "Glass is nicer.\n\n>Which kettle should I buy?"),
     (1, 4, "user", CODE),
     (2, 7, "user", f"> {ADVICE}\nThat was said in another thread."),
@@ -41,7 +42,8 @@ def test_nested_levels_link_a_trimmed_message_and_bridge_a_deleted_one(spark):
         (1, 30, "c", f">> {QUESTION}\n> {ADVICE}\nAgreed."),
         (1, 40, "d", f">> {QUESTION}\n> This message was deleted.\nNo."),
     ]
-    assert_rows(links_of(spark, rows), [(10, None, None), (20, 10, "nested quote"), (30, 20, "quote"), (40, 10, "quote")])
+    expected = [(10, None, None), (20, 10, "nested quote"), (30, 20, "quote"), (40, 10, "quote")]
+    assert_rows(links_of(spark, rows), expected)
 
 
 def test_a_passage_that_many_wrote_counts_less_and_later_messages_are_no_origin(spark):
