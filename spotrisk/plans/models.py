@@ -210,7 +210,8 @@ def _saved_models(data: MarketData, feature_sets: list[FeatureSet], learner: Lea
     saved = {each: store.newest(each.name) if store.in_service else None for each in feature_sets}
     if missing := [each for each, folder in saved.items() if folder is None]:
         with _trainer(data, missing, learner, for_service=True) as trainer:
-            saved.update(zip(missing, side_by_side(data.spark, (partial(trainer.save_model, each) for each in missing))))
+            fits = (partial(trainer.save_model, each) for each in missing)
+            saved.update(zip(missing, side_by_side(data.spark, fits)))
     return saved
 
 

@@ -70,7 +70,8 @@ def single_feature_auc(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def persistence_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test the rule that a spike just goes on, to tell real warning from noticing one under way."""
-    return alerts.persistence_baseline(previous_price(MarketData(spark, data_dir, out_dir).prices, since=market.TEST_START))
+    prices = MarketData(spark, data_dir, out_dir).prices
+    return alerts.persistence_baseline(previous_price(prices, since=market.TEST_START))
 
 
 def _without_rolling_mean(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:

@@ -152,17 +152,16 @@ class Table:
 
         None if they cannot be told, because the table was replaced or some of those batches were deleted.
         """
-        later = {self: [batch for batch in self.batches() if batch.number > version]}
-        count = max((batch.number - version for batch in later[self]), default=0)
-        if len(later[self]) < count:
-            later[self._archive] = [batch for batch in self._archive.batches() if batch.number > version]
-        found = [batch for batches in later.values() for batch in batches]
-        if len(found) < count or any(batch.kind == FULL and batch.number > 1 for batch in found):
+        later = [batch for batch in self.batches() if batch.number > version]
+        missing = later[-1].number - version - len(later) if later else 0
+        archived = [batch for batch in self._archive.batches() if batch.number > version] if missing else []
+        if len(archived) < missing or any(batch.kind == FULL and batch.number > 1 for batch in later + archived):
             return None
-        written = (
-            table._changes([batch for batch in batches if batch.kind in (PART, FULL)]) for table, batches in later.items()
-        )
-        return reduce(DataFrame.unionByName, written).drop("batch")
+
+        def written(table: Table, batches: list[Batch]) -> DataFrame:
+            return table._changes([batch for batch in batches if batch.kind in (PART, FULL)]).drop("batch")
+
+        return written(self, later).unionByName(written(self._archive, archived)) if archived else written(self, later)
 
     def _write(self, changes: DataFrame, kind: str, note: str = "") -> None:
         template = self._empty.drop("batch", "year_month")

@@ -285,7 +285,8 @@ def test_explanations_add_up_to_the_risk_of_every_alert_and_missed_spike(trainer
 def test_the_input_that_decides_gets_all_the_credit(spark, trainer, tmp_path):
     # Made-up labels that only the hour explains.
     rows = trainer.features.withColumn("is_spike", (F.col("hour_of_day") == 7).cast("int"))
-    SpikeModel.fit(TrainingCells.count(rows, LIVE, 256), Boosting(trees=2, max_depth=2)).save(spark, f"{tmp_path}/model")
+    model = SpikeModel.fit(TrainingCells.count(rows, LIVE, 256), Boosting(trees=2, max_depth=2))
+    model.save(spark, f"{tmp_path}/model")
     credits = explanation.explain_spike_risk(rows, f"{tmp_path}/model")
     assert_rows(credits.where("abs(log_odds) > 1e-9").select("feature", "position").distinct(), [("hour_of_day", 1)])
 
