@@ -99,7 +99,8 @@ def similarity_classes(docs: DataFrame, settings: Settings = Settings()) -> Data
     links = verified.groupBy("node").agg(F.sum("links").alias("links"), F.max("best").alias("best"))
     components = connected_components(verified.select("node", "neighbour"))
     linked = staged(links.join(components, "node").join(nodes.select("node", "first"), "node"))
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    # Spark splits a huge class in the join only if the other side is a table, and not an aggregate.
+    leaders = staged(linked.groupBy("component").agg(F.min("first").alias("leader")))
     classes = nodes.join(linked.drop("first").join(leaders, "component"), "node", "left").select(
         "digest",
         F.coalesce("leader", "first")["document"].alias("leader"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spotrisk.llm import corpus
 from spotrisk.llm.arrays import let, total
 from spotrisk.llm.bitmaps import kept_lines, runs_without
+from spotrisk.operators.keyed import join_lookup
 from spotrisk.session import staged
 
 
@@ -154,10 +155,7 @@ def _frequent_lines(documents: DataFrame, rules: Rules) -> DataFrame:
     counts = documents.select("host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("host", "line")
     found_in = F.col("count")
     above_count = found_in > rules.max_line_documents
-    return (
-        counts.count()
-        .where(above_count | (found_in >= rules.min_line_documents))
-        .join(host_sizes, "host")
-        .where(above_count | (found_in > rules.max_line_share * F.col("host_documents")))
-        .select("host", "line")
-    )
+    above_share = found_in > rules.max_line_share * F.col("host_documents")
+    repeated = counts.count().where(above_count | (found_in >= rules.min_line_documents))
+    sized = join_lookup(repeated, host_sizes, "host", spread_by="line")
+    return sized.where(above_count | above_share).select("host", "line")
