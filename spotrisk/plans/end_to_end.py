@@ -15,13 +15,13 @@ from spotrisk.models.store import ModelStore
 from spotrisk.models.training import Trainer
 from spotrisk.operators.dashboard import regional_panels
 from spotrisk.operators.keyed import last_per_key
-from spotrisk.plans.features import FEATURE_VIEW
 from spotrisk.session import side_by_side
 from spotrisk.sources.exports import write_result
 from spotrisk.sources.inputs import Inputs
 from spotrisk.warehouse.derived import FeatureTable
 from spotrisk.warehouse.layout import Warehouse
 from spotrisk.warehouse.loads import load_price_files, load_weather_responses
+from spotrisk.warehouse.market_data import publish_features
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ class Run:
 
     def _refresh_features(self) -> None:
         self.features.refresh()
-        self.features.read().createOrReplaceTempView(FEATURE_VIEW)
+        publish_features(self.spark, self.inputs.folder, self.warehouse.root)
 
     def _train(self, feature_set: FeatureSet) -> None:
         trainer = Trainer(self.features.read(), self.models, self.learner)

@@ -3,24 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotrisk.operators import history, weather
+from spotrisk.operators import history, replay, weather
 from spotrisk.schemas import PRICE_KEY
 from spotrisk.session import side_by_side
 from spotrisk.sources.inputs import Inputs
 from spotrisk.warehouse.derived import FeatureTable
 from spotrisk.warehouse.layout import Warehouse
-from spotrisk.warehouse.market_data import MarketData
+from spotrisk.warehouse.market_data import FEATURE_VIEW, MarketData, publish_features
 from spotrisk.warehouse.messages import merge_price_messages, merge_weather_readings
 from spotrisk.warehouse.table import ADD
 
-FEATURE_VIEW = "energy_features"
-
 
 def feature_view(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = FEATURE_VIEW
 ) -> DataFrame:
     """Publish the fifteen feature columns as a named view, so that SQL and the models read the same rows."""
-    MarketData(spark, data_dir, out_dir).features.createOrReplaceTempView(name)
+    publish_features(spark, data_dir, out_dir, name)
     return spark.table(name)
 
 
@@ -52,6 +50,12 @@ def last_known_weather(spark: SparkSession, data_dir: str, out_dir: str | None =
     return weather.last_known_weather(data.prices, data.weather)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feeds to give each interval only the inputs that were known when its message arrived."""
+    inputs = Inputs(spark, data_dir)
+    return replay.point_in_time_features(inputs.table("price_feed"), inputs.table("weather_feed"))
+
+
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge both feeds, update only the stored feature rows they reach, and return the rows that changed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)

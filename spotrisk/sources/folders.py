@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, which is the same however the path was spelled."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def create(spark: SparkSession, folder: str) -> None:
     """Make ``folder`` and its parents, unless they exist."""
     files, location = _resolve(spark, folder)

@@ -6,9 +6,12 @@ from pyspark.sql.types import StructType
 from spotrisk.operators.features import feature_view
 from spotrisk.schemas import INPUTS, INTERVAL_COLUMNS
 from spotrisk.sources.inputs import Inputs
+from spotrisk.warehouse import views
 from spotrisk.warehouse.derived import FeatureTable
 from spotrisk.warehouse.layout import Warehouse, is_seeded
 
+FEATURE_VIEW = "energy_features"
+
 
 class MarketData:
     """The tables that loads and streams have filled in ``out_dir``, and the inputs for those it does not have."""
@@ -47,3 +50,11 @@ class MarketData:
         if self.has_stored_features:
             return FeatureTable(self.warehouse).read()
         return feature_view(self.prices, self.weather)
+
+
+def publish_features(spark: SparkSession, data_dir: str, out_dir: str | None, name: str = FEATURE_VIEW) -> None:
+    """Publish the feature rows as a view that follows every later load into ``out_dir``."""
+    warehouse = MarketData(spark, data_dir, out_dir).warehouse
+    tables = [warehouse.prices, warehouse.weather, FeatureTable.stored_in(warehouse)] if warehouse else []
+    paths = [table.path for table in tables]
+    views.publish(spark, name, lambda session: MarketData(session, data_dir, out_dir).features, paths)

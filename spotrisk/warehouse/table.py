@@ -26,6 +26,7 @@ from spotrisk.functions.clock import DAY, day_of, moment
 from spotrisk.operators.keyed import BROADCAST_LIMIT_BYTES
 from spotrisk.sources import folders
 from spotrisk.sources.exports import monthly_writer
+from spotrisk.warehouse import views
 
 # What a written row does to its key.
 ADD, REPLACE, REMOVE = "add", "replace", "remove"
@@ -173,6 +174,7 @@ class Table:
         batch = Batch(self.version + 1, kind, note or self.note)
         with folders.published(self.spark, f"{self.path}/{batch.name}") as staging:
             writer.parquet(staging)
+        views.table_written(self.spark, self.path)
 
     def _merge_recent(self) -> None:
         batches = self.batches()
