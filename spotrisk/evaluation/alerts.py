@@ -100,6 +100,15 @@ def risk_calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
+def calibration_error(bands: DataFrame) -> DataFrame:
+    """The bands of :func:`risk_calibration` as one row, with the mean gap between stated risk and spike rate."""
+    figures = {name: F.col(name) for name in ("mean_risk", "spike_rate", "brier_score")}
+    figures["calibration_error"] = F.abs(F.col("mean_risk") - F.col("spike_rate"))
+    rows = F.zeroifnull(F.sum("row_count"))
+    means = (F.try_divide(F.sum(value * F.col("row_count")), rows).alias(name) for name, value in figures.items())
+    return bands.agg(rows.alias("row_count"), *means)
+
+
 def persistence_baseline(intervals: DataFrame) -> DataFrame:
     """Per region, how the rule "a spike continues" fares on the rows that have ``rrp_prev_interval``."""
     scored = intervals.dropna(subset="rrp_prev_interval").withColumns(

@@ -26,9 +26,11 @@ SEASON_MONTHS = {"summer": (12, 1, 2), "autumn": (3, 4, 5), "winter": (6, 7, 8),
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # Known dates: the generator outage (end excluded), a spike to preview on the gauge,
-# the start of the models' test period, and the month that has only just begun.
+# the start of the months held out for tuning and calibration and of the test period after them,
+# and the month that has only just begun.
 OUTAGE_PERIOD = (datetime(2025, 6, 1), datetime(2025, 7, 1))
 KNOWN_SPIKE = datetime(2025, 6, 26, 20)
+VALIDATION_START = datetime(2026, 3, 1)
 TEST_START = datetime(2026, 5, 1)
 INCOMPLETE_MONTHS = ("2026-07",)
 

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.functions.labels import gauge_band, is_alert
+from spotrisk.models.calibration import CalibratedModel
 from spotrisk.models.classifier import SpikeModel
 from spotrisk.operators.features import with_labels
 from spotrisk.operators.lookups import gauge_intervals
 from spotrisk.schemas import INTERVAL_COLUMNS
 
 
-def risk_gauges(prices: DataFrame, live_model: SpikeModel, at: datetime = market.KNOWN_SPIKE) -> DataFrame:
+def risk_gauges(
+    prices: DataFrame, live_model: SpikeModel | CalibratedModel, at: datetime = market.KNOWN_SPIKE
+) -> DataFrame:
     """Each region's risk in percent, with its alert and band, for its 'latest' interval and a 'preview' of ``at``."""
     scored = live_model.score(with_labels(gauge_intervals(prices.select(INTERVAL_COLUMNS), at)))
     percent = F.col("risk") * 100

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spotrisk import market
 from spotrisk.functions.clock import month_of, year_month
 from spotrisk.functions.labels import is_training
-from spotrisk.functions.measures import quotient
+from spotrisk.functions.measures import mean, quotient
 from spotrisk.models.feature_sets import FORECAST, LIVE, FeatureSet
 
 
@@ -56,3 +56,17 @@ def model_row_coverage(features: DataFrame) -> DataFrame:
         F.count_if(FORECAST.is_complete()).alias("forecast_rows"),
     )
     return monthly.withColumn("month", year_month("month"))
+
+
+def regional_feature_summary(features: DataFrame) -> DataFrame:
+    """Per region, how many feature rows each model can use, how recent they are, and their mean inputs."""
+    return features.groupBy("region").agg(
+        F.count("*").alias("row_count"),
+        F.sum("is_spike").alias("spike_count"),
+        F.count_if(LIVE.is_complete()).alias("live_rows"),
+        F.count_if(FORECAST.is_complete()).alias("forecast_rows"),
+        F.max("settlement_date").alias("latest_ts"),
+        mean("rrp_prev_interval").alias("avg_previous_price"),
+        F.avg("rrp_rolling_1hr").alias("avg_rolling_price"),
+        mean("temperature_2m").alias("avg_temperature"),
+    )

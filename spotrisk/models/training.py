@@ -1,7 +1,7 @@
 """Training on the past, testing on what follows, and the experiments built from that."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -86,6 +86,21 @@ class Trainer:
 
         return stack(side_by_side(self.store.spark, (partial(measure, each) for each in feature_sets)))
 
+    def compare_versions(self, feature_set: FeatureSet, versions: Mapping[str, SpikeModel]) -> DataFrame:
+        """Each model's alerts by threshold and its ROC AUC on the same test rows, which it reads in its own layout."""
+
+        def measure(version: str, model: SpikeModel) -> DataFrame:
+            scored = staged(model.score(self.test_rows(feature_set)).select("is_spike", "risk"))
+            return alerts.threshold_sweep(scored).select(
+                F.lit(version).alias("model_version"),
+                "threshold",
+                F.lit(model.train_rows).cast("bigint").alias("train_rows"),
+                *("test_rows", "test_spikes", "alerts", "caught"),
+                roc_auc(scored).select("auc").scalar().alias("auc"),
+            )
+
+        return stack(side_by_side(self.store.spark, (partial(measure, *each) for each in versions.items())))
+
     def walk_forward(self, feature_set: FeatureSet, months: Sequence[str]) -> DataFrame:
         """Score each of ``months`` (yyyy-MM) with a model trained on everything before it."""
 

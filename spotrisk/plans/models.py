@@ -18,6 +18,7 @@ from spotrisk import market
 from spotrisk.evaluation import alerts, ranking
 from spotrisk.functions.labels import is_spike, is_training
 from spotrisk.models import explanation, logistic, regional
+from spotrisk.models.calibration import CalibratedModel
 from spotrisk.models.classifier import Boosting, Forest, Learner, SpikeModel
 from spotrisk.models.feature_sets import (
     DAY_AHEAD,
@@ -132,7 +133,7 @@ def tune_spike_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    validation_start: datetime = datetime(2026, 3, 1),
+    validation_start: datetime = market.VALIDATION_START,
     depths: Sequence[int] = (3, 5),
     trees: Sequence[int] = (100, 300),
 ) -> DataFrame:
@@ -173,6 +174,35 @@ def live_spike_risk(
     return risk_gauges(MarketData(spark, data_dir, out_dir).prices, model, at)
 
 
+def calibrated_live_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    learner: Learner = Boosting(),
+    calibration_start: datetime = market.VALIDATION_START,
+) -> DataFrame:
+    """Save a live model whose risk is a real chance of a spike, and score the rows it was not trained on.
+
+    The trees are fitted before ``calibration_start``, and the calibration from then until the test period.
+    How well the raw and the calibrated risk match that period's spike rates is written as reports.
+    """
+    folder = output_folder(spark, out_dir)
+    saved = f"{folder}/models/calibrated_live"
+    split = F.when(is_training(), "calibration").otherwise("test").alias("split")
+    with _trainer(MarketData(spark, data_dir, out_dir), [LIVE], learner) as trainer:
+        early = replace(trainer, cutoff=calibration_start)
+        model, held_out = early.model(LIVE, f"{LIVE.name}_before_{calibration_start:%Y-%m}"), early.test_rows(LIVE)
+        CalibratedModel.fit(model, held_out.where(is_training())).save(spark, saved)
+        scored = CalibratedModel.load(spark, saved).score(held_out)
+        scored = staged(scored.select(*PRICE_KEY, split, "is_spike", "raw_risk", "risk"))
+    reports = {}
+    for risk in ("raw_risk", "risk"):
+        bands = alerts.risk_calibration(scored.where(~is_training()).withColumn("risk", F.col(risk)))
+        reports |= {f"{risk}_bands": bands, f"{risk}_error": alerts.calibration_error(bands)}
+    write_reports(spark, reports, f"{folder}/reports/calibrated_live")
+    return scored
+
+
 def live_model_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
@@ -205,6 +235,19 @@ def saved_model(
     return _saved_models(MarketData(spark, data_dir, out_dir), [feature_set], learner)[feature_set]
 
 
+def replace_model(spark: SparkSession, out_dir: str, previous: str, feature_set: FeatureSet, learner: Learner) -> str:
+    """Put a model of the tables loaded in ``out_dir`` in service, and test it beside the one saved in ``previous``.
+
+    Returns the folder of that comparison.
+    """
+    versions = {"previous": SpikeModel.load(spark, previous)}
+    report = f"{out_dir}/reports/{feature_set.name}/against_previous"
+    with _trainer(MarketData(spark, out_dir, out_dir), [feature_set], learner, for_service=True) as trainer:
+        versions["retrained"] = trainer.model(feature_set)
+        write_result(trainer.compare_versions(feature_set, versions), report)
+    return report
+
+
 def _saved_models(data: MarketData, feature_sets: list[FeatureSet], learner: Learner) -> dict[FeatureSet, str]:
     store = ModelStore.under(data.spark, data.out_dir)
     saved = {each: store.newest(each.name) if store.in_service else None for each in feature_sets}
