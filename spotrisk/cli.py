@@ -13,6 +13,7 @@ from spotrisk import market
 from spotrisk.models.classifier import Boosting, Learner, SpikeModel
 from spotrisk.models.feature_sets import LIVE
 from spotrisk.plans import (
+    after_load,
     dashboard,
     end_to_end,
     exports,
@@ -32,7 +33,19 @@ from spotrisk.warehouse.derived import DailyCounts, DerivedTable, FeatureTable
 from spotrisk.warehouse.layout import Warehouse
 from spotrisk.warehouse.market_data import MarketData
 
-JOB_MODULES = (loads, quality, features, exports, reports, dashboard, preparation, models, streams, end_to_end)
+JOB_MODULES = (
+    loads,
+    quality,
+    features,
+    exports,
+    reports,
+    dashboard,
+    preparation,
+    models,
+    streams,
+    after_load,
+    end_to_end,
+)
 # Options of the 'job' command that go to the job's parameter of the same name.
 JOB_OPTIONS = ("at", "loaded_at", "months", "weekday")
 LIVE_TABLES = {
@@ -84,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     job, sql = add("job", _job), add("sql", _sql)
     run, follow, compact = add("run", _run), add("follow", _follow), add("compact", _compact)
     for each in (job, sql, run, follow):
-        each.add_argument("--data", required=True, help="the folder of input tables")
+        each.add_argument("--data", required=each not in (job, sql), help="the folder of input tables")
     for each in (job, sql, run, follow, compact):
         each.add_argument("--out", required=each not in (job, sql), help="the folder of loaded tables and models")
     for each in (job, run, follow):
@@ -118,19 +131,29 @@ def _job(options: argparse.Namespace) -> None:
         raise SystemExit(f"The job {options.name} does not take: {', '.join(unknown)}")
     if "learner" in parameters:
         choices["learner"] = _learner(options, parameters["learner"].default)
-    _show_or_save(job(build_session(), options.data, options.out, **choices), options)
+    if "out_dir" in parameters:
+        choices["out_dir"] = options.out
+    data_dir = _data_folder(options)
+    _show_or_save(job(build_session(), data_dir, **choices), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL query over the views spot_prices, hourly_weather and energy_features."""
-    spark = build_session()
-    data = MarketData(spark, options.data, options.out)
+    data_dir, spark = _data_folder(options), build_session()
+    data = MarketData(spark, data_dir, options.out)
     for name in ("spot_prices", "hourly_weather"):
         data.table(name).createOrReplaceTempView(name)
-    features.feature_view(spark, options.data, options.out)
+    features.feature_view(spark, data_dir, options.out)
     _show_or_save(spark.sql(options.query), options)
 
 
+def _data_folder(options: argparse.Namespace) -> str:
+    """Work that reads only loaded tables needs no inputs, so the output folder may stand in for theirs."""
+    if not (options.data or options.out):
+        raise SystemExit("Name the input tables with --data, the loaded ones with --out, or both.")
+    return options.data or options.out
+
+
 def _show_or_save(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)

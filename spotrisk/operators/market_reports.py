@@ -62,6 +62,23 @@ def top_days_for_weekday(
     )
 
 
+def analysis_digest(prices: DataFrame) -> DataFrame:
+    """The four reports above as one table of ``report`` and ``item``. A figure that a report lacks is null."""
+    items = {
+        hourly_price_profile: F.format_string("%02d", "hour_of_day"),
+        monthly_summary: F.col("month"),
+        price_by_demand_bucket: F.col("demand_bucket"),
+        top_days_for_weekday: F.col("day").cast("string"),
+    }
+    digest, *others = (
+        report(prices).withColumns({"report": F.lit(report.__name__), "item": item}) for report, item in items.items()
+    )
+    for other in others:
+        digest = digest.unionByName(other, allowMissingColumns=True)
+    figures = ("avg_price", "avg_demand", "spike_count", "negative_count", "interval_count", "extreme_spikes")
+    return digest.select("report", "item", *figures)
+
+
 def daily_market_summary(prices: DataFrame) -> DataFrame:
     """One row per region and day: counts, price range, time of the peak and the demand-weighted price."""
     rrp, demand = F.col("rrp"), F.col("total_demand")

@@ -21,6 +21,10 @@ class Inputs:
     def has(self, name: str) -> bool:
         return folders.exists(self.spark, f"{self.folder}/{name}.parquet")
 
+    def has_any(self) -> bool:
+        names = {"price_csv", "weather_json", *(f"{name}.parquet" for name in INPUTS)}
+        return not names.isdisjoint(folders.list_names(self.spark, self.folder))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUTS[name]).parquet(self._pattern(f"{name}.parquet"))
 

@@ -88,8 +88,12 @@ def _unlogged(numbered: DataFrame, load_log: Table) -> DataFrame:
 
 
 def _seed(table: Table, inputs: Inputs, name: str) -> None:
-    if not is_seeded(table):
-        table.replace_all(inputs.table(name) if inputs.has(name) else table.read(), SEEDED)
+    if is_seeded(table):
+        return
+    # A table is seeded only once, so a mistaken folder must not pass for an empty history.
+    if not inputs.has_any():
+        raise FileNotFoundError(f"{inputs.folder} holds no inputs to begin {table.path} from.")
+    table.replace_all(inputs.table(name) if inputs.has(name) else table.read(), SEEDED)
 
 
 def is_seeded(table: Table) -> bool:

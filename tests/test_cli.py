@@ -38,6 +38,22 @@ def test_a_job_is_shown_or_saved(spark, small_dir, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "kpis")), statement("market_kpis"), small_dir)
 
 
+def test_a_job_that_takes_no_output_folder_runs(spark, awkward_dir, capsys):
+    cli.main(["job", "flatten_weather_json", "--data", awkward_dir])
+    assert "temperature_2m" in capsys.readouterr().out
+
+
+def test_a_load_needs_the_inputs_but_a_report_only_the_loaded_tables(spark, awkward_dir, tmp_path):
+    out = str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError):
+        cli.main(["job", "price_load", "--out", out])
+    cli.main(["job", "price_load", "--data", awkward_dir, "--out", out, "--save", f"{tmp_path}/loaded"])
+    loaded = spark.read.parquet(f"{tmp_path}/loaded")
+    assert_matches_sql(loaded, statement("price_load"), awkward_dir)
+    cli.main(["job", "monthly_summary", "--out", out, "--save", f"{tmp_path}/months"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/months"), monthly_summary(loaded))
+
+
 def test_one_stage_runs_alone(spark, awkward_dir, tmp_path):
     cli.main(["run", "--data", awkward_dir, "--out", str(tmp_path), "--stages", "weather"])
     warehouse = Warehouse(spark, str(tmp_path))
