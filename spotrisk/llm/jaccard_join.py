@@ -11,6 +11,10 @@ This is BayesLSH-Lite (Satuluri and Parthasarathy, 2012), arranged so that no st
 4. Only the nodes with pairs left have their texts fetched, and those pairs are verified exactly. A tile returns
    each node's number of links and a spanning forest, whose connected components are the classes.
 
+Counting links takes every pair of a group, but finding classes does not. :func:`drop_near_copies` first compares
+each block of a crowded bucket with itself and a few *anchors* of that bucket. A large group that this connects is a
+*family*, whose blocks then meet only outsiders. The classes are the same, and the tiles grow in step with the group.
+
 Words are compared as they are. A text with fewer words than a shingle is linked only to texts with the same words;
 null counts as empty. Texts of any length are compared whole. Repeated rows are linked like any copies, and a row
 without an id leads its class only if no row in it has one. Other columns play no part, and an empty table gives
@@ -31,7 +35,8 @@ from pyspark.sql import functions as F
 from spotrisk.llm import corpus, minhash
 from spotrisk.llm.batches import Ragged, map_words, small_batches
 from spotrisk.llm.components import connected_components
-from spotrisk.llm.sieve import sieved_join
+from spotrisk.llm.sieve import sieve, sieved_join
+from spotrisk.operators.keyed import stack
 from spotrisk.session import staged
 
 BATCH_BYTES = 1 << 20
@@ -40,6 +45,9 @@ VALUE = np.dtype("<u2")
 # Shared shingles are counted as a product of 0/1 matrices, built this many cells at a time.
 MATRIX_CELLS = 1 << 22
 TILE = ["left_block", "right_block"]
+# A crowded bucket has this many anchors, since one alone might resemble none of the others.
+ANCHORS = 4
+NO_FAMILY = -1
 
 
 @dataclass(frozen=True)
@@ -84,6 +92,18 @@ def similarity_classes(docs: DataFrame, settings: Settings = Settings()) -> Data
     ``n_links`` counts the other rows that reach the threshold with it, and ``best_similarity`` is the highest of
     them. ``class_id`` is the smallest id that links lead to, and ``leads`` marks that ``document``.
     """
+    return _classes(docs, settings, every_link=True)
+
+
+def drop_near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Exactly one row of each class, with all its columns."""
+    leaders = staged(_classes(docs, settings, every_link=False).where("leads").select("document").distinct())
+    rows = corpus.pack(docs, corpus.document_key()).dropDuplicates(["document"])
+    return corpus.unpack(rows.join(leaders, "document"))
+
+
+def _classes(docs: DataFrame, settings: Settings, every_link: bool) -> DataFrame:
+    """The rows of :func:`similarity_classes`; without ``every_link``, less the columns that describe links."""
     texts = docs.select(corpus.document_key(), corpus.text().alias("text"))
     signed = staged(_sign(texts, settings).withColumn("serial", F.monotonically_increasing_id()))
     nodes = staged(
@@ -93,9 +113,7 @@ def similarity_classes(docs: DataFrame, settings: Settings = Settings()) -> Data
             F.count("*").alias("copies"),
         )
     )
-    survivors = staged(_prune(_tiles(nodes, settings), settings))
-    verified = staged(_verify(survivors.join(_texts_of(survivors, nodes, texts), "node"), settings))
-
+    verified = _verified_links(nodes, texts, settings, every_link)
     links = verified.groupBy("node").agg(F.sum("links").alias("links"), F.max("best").alias("best"))
     components = connected_components(verified.select("node", "neighbour"))
     linked = staged(links.join(components, "node").join(nodes.select("node", "first"), "node"))
@@ -107,7 +125,7 @@ def similarity_classes(docs: DataFrame, settings: Settings = Settings()) -> Data
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
         F.when(F.col("copies") > 1, 1.0).otherwise(F.col("best")).alias("best_similarity"),
     )
-    return signed.join(classes, "digest").select(
+    rows = signed.join(classes, "digest").select(
         "document",
         "document.doc_id",
         F.col("leader.doc_id").alias("class_id"),
@@ -115,13 +133,22 @@ def similarity_classes(docs: DataFrame, settings: Settings = Settings()) -> Data
         "best_similarity",
         (F.col("document") == F.col("leader")).alias("leads"),
     )
+    return rows if every_link else rows.drop("n_links", "best_similarity")
 
 
-def drop_near_copies(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Exactly one row of each class, with all its columns."""
-    leaders = staged(similarity_classes(docs, settings).where("leads").select("document").distinct())
-    rows = corpus.pack(docs, corpus.document_key()).dropDuplicates(["document"])
-    return corpus.unpack(rows.join(leaders, "document"))
+def _verified_links(nodes: DataFrame, texts: DataFrame, settings: Settings, every_link: bool) -> DataFrame:
+    def compare(reach: DataFrame) -> DataFrame:
+        survivors = staged(_prune(_tiles(nodes, staged(reach)), settings))
+        return staged(_verify(survivors.join(_texts_of(survivors, nodes, texts), "node"), settings))
+
+    entries = _shared_buckets(nodes, settings)
+    fullest = F.max(F.struct("count", "bucket"))["bucket"]
+    homes = entries.groupBy("node", "shingles").agg(fullest.alias("home"))
+    blocks, found = _blocks(homes.withColumn("family", F.lit(NO_FAMILY)), settings), []
+    if not every_link and not (crowded := blocks.where("blocks > 1")).isEmpty():
+        found.append(compare(_with_anchors(crowded, entries)))
+        blocks = _blocks(_at_home_in_families(blocks, found[0], settings), settings)
+    return stack([*found, compare(_reach(entries, blocks))])
 
 
 def surviving_pairs(signed: np.ndarray, candidates: np.ndarray, least_matches: dict[int, int]) -> np.ndarray:
@@ -162,26 +189,64 @@ def _sign(texts: DataFrame, settings: Settings) -> DataFrame:
     return texts.mapInArrow(sign, columns)
 
 
-def _tiles(nodes: DataFrame, settings: Settings) -> DataFrame:
-    """The nodes of every tile, each with its ``block`` and ``signature``."""
+def _shared_buckets(nodes: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``node`` with every ``bucket`` that it shares, and the ``count`` of nodes in that."""
     width = settings.band_rows * VALUE.itemsize
     starts = range(1, settings.bands * width, width)
     keys = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
     entries = nodes.select("node", "shingles", F.explode(F.array(*keys)).alias("bucket"))
     shared = staged(entries.groupBy("bucket").count().where("count > 1"))
-    entries = staged(sieved_join(entries, shared, "bucket"))
+    return staged(sieved_join(entries, shared, "bucket"))
 
-    fullest = F.max(F.struct("count", "bucket"))["bucket"]
-    homes = entries.groupBy("node", "shingles").agg(fullest.alias("home"))
+
+def _oversized(homes: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``home`` whose nodes need several ``blocks``."""
     needed = F.greatest(F.count("*") / settings.block_nodes, F.sum("shingles") / settings.block_shingles)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
-    cuts = staged(homes.groupBy("home").agg(F.ceil(needed).alias("blocks")).where("blocks > 1"))
-    blocks = staged(homes.join(cuts, "home", "left").select("node", block.alias("block")))
+    return staged(homes.groupBy("home").agg(F.ceil(needed).alias("blocks")).where("blocks > 1"))
+
 
-    located = entries.join(blocks, "node")
-    present = staged(located.groupBy("bucket").agg(F.collect_set("block").alias("others")))
+def _blocks(homes: DataFrame, settings: Settings) -> DataFrame:
+    """Add each node's ``block``, and the number of ``blocks`` of its home if there are several."""
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
+    return staged(homes.join(_oversized(homes, settings), "home", "left").withColumn("block", block))
+
+
+def _with_anchors(crowded: DataFrame, entries: DataFrame) -> DataFrame:
+    """A :func:`_reach` in which each ``crowded`` block takes in the anchors of its bucket and meets only itself."""
+    places = staged(crowded.select(F.col("home").alias("bucket"), "block").distinct())
+    lots = sieve(entries, places, "bucket").groupBy("bucket", F.pmod(F.hash("node"), F.lit(ANCHORS)))
+    anchors = lots.agg(F.min_by("node", F.xxhash64("node")).alias("node")).join(places, "bucket")
+    members = stack(part.select("node", "block") for part in (crowded, anchors))
+    return members.distinct().withColumn("others", F.array("block"))
+
+
+def _at_home_in_families(homes: DataFrame, links: DataFrame, settings: Settings) -> DataFrame:
+    """Make each group that ``links`` connect, if it fills several blocks, its nodes' ``family`` and ``home``."""
+    groups = connected_components(links.select("node", "neighbour")).toDF("node", "home")
+    members = staged(groups.join(homes.select("node", "shingles"), "node"))
+    families = members.join(_oversized(members, settings), "home", "left_semi").selectExpr("node", "home AS kin")
+    home, family = F.coalesce("kin", "home").alias("home"), F.coalesce("kin", "family").alias("family")
+    return staged(homes.join(families, "node", "left").select("node", "shingles", home, family))
+
+
+def _reach(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``block`` and the ``others`` that it shares a bucket with, less those of its family."""
+    located = entries.join(blocks.select("node", "block", "family"), "node")
+    family = F.col("family")
+    outsiders = F.filter("present", lambda other: (family == NO_FAMILY) | (family != other["family"]))
+    meetings = staged(
+        located.groupBy("bucket")
+        .agg(F.collect_set(F.struct("block", "family")).alias("present"))
+        .withColumn("family", F.explode(F.array_distinct("present.family")))
+        .select("bucket", "family", outsiders["block"].alias("others"))
+        .where(F.size("others") > 0)
+    )
     met = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
-    reach = staged(located.join(present, "bucket").groupBy("node", "block").agg(met))
+    return located.join(meetings, ["bucket", "family"]).groupBy("node", "block").agg(met)
+
+
+def _tiles(nodes: DataFrame, reach: DataFrame) -> DataFrame:
+    """The nodes of every tile, each with its ``block`` and ``signature``."""
     members = sieved_join(nodes.select("node", "signature"), reach, "node").withColumn("other", F.explode("others"))
     tile = F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")
     return members.select(*tile, "node", "block", "signature")
