@@ -6,6 +6,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4_000_000
 
 
 class Ragged(NamedTuple):
@@ -33,12 +37,27 @@ class Ragged(NamedTuple):
         return pa.LargeListArray.from_arrays(self.bounds, self.values)
 
 
+def map_texts(
+    texts: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow``, after limiting the session's Arrow batches to ``TRANSFER_BYTES`` unless it sets its own limit.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default lets one of texts grow very large.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(TRANSFER_SETTING, None) is None:
+        settings.set(TRANSFER_SETTING, TRANSFER_BYTES)
+    return texts.mapInArrow(function, schema)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``text_bytes`` of ``text`` beside that of their first row."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(ends // text_bytes)) + 1), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+        # Workers outlive their tasks, and Arrow's allocator would keep all that it once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_words(texts: pa.Array, numbers_of: Callable[[pa.Array], pa.LargeListArray]) -> Ragged:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk.llm import corpus, minhash
-from spotrisk.llm.batches import Ragged, map_words, small_batches
+from spotrisk.llm.batches import Ragged, map_texts, map_words, small_batches
 from spotrisk.llm.components import connected_components
 from spotrisk.llm.sieve import sieve, sieved_join
 from spotrisk.operators.keyed import stack
@@ -186,7 +186,7 @@ def _sign(texts: DataFrame, settings: Settings) -> DataFrame:
             )
 
     columns = "document struct<doc_id: long, content: long>, digest binary, signature binary, shingles long"
-    return texts.mapInArrow(sign, columns)
+    return map_texts(texts, sign, columns)
 
 
 def _shared_buckets(nodes: DataFrame, settings: Settings) -> DataFrame:

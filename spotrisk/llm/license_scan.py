@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spotrisk.llm import corpus, minhash
-from spotrisk.llm.batches import Ragged, map_words, small_batches
+from spotrisk.llm.batches import Ragged, map_texts, map_words, small_batches
 from spotrisk.llm.license_templates import TEMPLATES
 
 FINDINGS = "doc_id long, licenses array<struct<license: string, start: long, end: long, containment: double>>"
@@ -81,7 +81,7 @@ def find_licenses(
         for batch in small_batches(batches, BATCH_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "licenses": index.scan(batch["text"])}, schema)
 
-    return docs.select(corpus.doc_id(), corpus.text().alias("text")).mapInArrow(scan, FINDINGS)
+    return map_texts(docs.select(corpus.doc_id(), corpus.text().alias("text")), scan, FINDINGS)
 
 
 class _Match(NamedTuple):

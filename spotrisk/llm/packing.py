@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spotrisk.llm import corpus
-from spotrisk.llm.batches import Ragged, map_words, small_batches
+from spotrisk.llm.batches import Ragged, map_texts, map_words, small_batches
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 BATCH_BYTES = 4 << 20
@@ -67,7 +67,7 @@ def decompose(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 4096) -
             encoder = encoder or (_WordEncoder if vocabulary.by_words else _Encoder)(definition.value)
             yield _pieces(batch["doc_id"], encoder.encode(batch["text"]).padded(1, vocabulary.end_id), max_length)
 
-    return docs.select(corpus.doc_id(), corpus.text().alias("text")).mapInArrow(cut, PIECES)
+    return map_texts(docs.select(corpus.doc_id(), corpus.text().alias("text")), cut, PIECES)
 
 
 def into_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:
