@@ -1,29 +1,59 @@
 """Chat formatting: turning threads whose messages quote each other into conversations without quotes.
 
-Messages have a ``conv_id`` (the thread), a ``turn`` (the order of posting), a ``role`` and a ``text``. A line's
-leading ``>`` marks give its quote level, except inside a code fence. Sentences are hashed without case, blanks or
-punctuation, so a quote is recognised when it is partial or wrapped anew, and joined to the message of the thread
-that first wrote them. Nothing is grouped or ordered by thread, so a thread may be of any size.
+Messages have a ``conv_id`` (the thread), a ``turn`` (the order of posting), a ``role`` and a ``text``. The hashed
+passages of each quote level (see :mod:`quote_levels`) are joined to the message of the thread that first wrote them.
+
+Threads are measured first. A short one is brought together by a single shuffle, and joined within its row. A long
+one is never grouped: its passages meet in distributed joins, so it may be of any size. Both give the same result.
 
 Repeated rows are one message, and different messages with the same turn are ordered by a hash. Messages without a
 ``conv_id`` are one thread, and those without a turn come first in theirs. A null text is empty and a null role is
 ``unknown``. Texts of any length are read whole. Other columns are not read, and an empty table gives an empty result.
 """
 
-import operator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk.llm import corpus
-from spotrisk.llm.arrays import constant, let, running
+from spotrisk.llm.arrays import constant, let, record, total
+from spotrisk.llm.quote_levels import hashed_passages, own_text, parse_lines
 from spotrisk.llm.sieve import sieve
-from spotrisk.operators.keyed import stack
+from spotrisk.operators.keyed import join_lookup, stack
 from spotrisk.session import staged
 
 # What shows that one message answers another, the strongest first.
 EVIDENCE = ("quote", "nested quote", "order")
-ATTRIBUTION = r"\b(?:wrote|writes|said):\s*$"
+BY_ORDER = EVIDENCE.index("order")
+
+
+def build_conversations(
+    messages: DataFrame, min_chars: int = 8, part_messages: int = 64, short_thread_bytes: int = 1 << 16
+) -> DataFrame:
+    """Conversations in which each message answers the one before it, by the rules of :func:`link_replies`.
+
+    The first reply to a message continues its conversation. Every further reply opens a new one, which repeats
+    that message as its context. A row has ``conv_id``, the ``first_turn`` that is the conversation's own, the
+    ``messages`` (``turn``, ``role``, ``content``, ``evidence``) and their ``text`` in chat markup. A long conversation
+    goes on in further rows, each ``part`` with ``part_messages`` of its own.
+
+    A thread is short if it fits in one part and in ``short_thread_bytes``. That number changes no result.
+    """
+    # A struct joins also on a null.
+    thread = F.struct("conv_id").cast("struct<conv_id: bigint>").alias("thread")
+    rows = messages.select(thread, _message_key(), "conv_id", "turn", "role", "text")
+    is_long = (F.count("*") > part_messages) | (F.sum(F.octet_length(corpus.text()) + 1) > short_thread_bytes)
+    long_threads = rows.groupBy("thread").agg(is_long.alias("is_long")).where("is_long")
+    rows = join_lookup(rows, long_threads, "thread", spread_by="message", how="left")
+
+    parts = _short_conversations(rows.where("is_long IS NULL"), min_chars)
+    if not (long_rows := staged(rows.where("is_long").select("conv_id", "turn", "role", "text"))).isEmpty():
+        parts = parts.unionByName(_long_conversations(long_rows, min_chars, part_messages))
+
+    def marked_up(message: Column) -> Column:
+        return F.concat(F.lit("<|im_start|>"), message["role"], F.lit("\n"), message["content"], F.lit("<|im_end|>\n"))
+
+    text = F.array_join(F.transform("messages", marked_up), "").alias("text")
+    return parts.select("opening.conv_id", F.col("opening.turn").alias("first_turn"), "part", "messages", text)
 
 
 def link_replies(messages: DataFrame, min_chars: int = 8) -> DataFrame:
@@ -33,137 +63,172 @@ def link_replies(messages: DataFrame, min_chars: int = 8) -> DataFrame:
     quotes one level below this one, and failing that the turn just before. Of several origins at a level, the one
     with most quoted characters wins; a passage that many wrote counts less, and one under ``min_chars`` not at all.
     """
-    parsed = messages.select(_message_key(), _passages(_lines(corpus.text()), min_chars).alias("passages"))
+    parsed = messages.select(_message_key(), hashed_passages(parse_lines(corpus.text()), min_chars).alias("passages"))
     parsed = staged(parsed.dropDuplicates(["message"]))
     known = parsed.select("message")
 
     claims = _quoted_parents(parsed).unionByName(_previous_turns(known))
     best = F.min(F.when(F.isnotnull("parent"), F.struct("weakness", "parent")))
     chosen = known.unionByName(claims, allowMissingColumns=True).groupBy("message").agg(best.alias("best"))
-    evidence = constant(EVIDENCE, "string")[F.col("best.weakness")]
-    return chosen.select("message", "best.parent", evidence.alias("evidence"))
+    return chosen.select("message", "best.parent", _evidence(F.col("best.weakness")).alias("evidence"))
 
 
-def build_conversations(messages: DataFrame, min_chars: int = 8, part_messages: int = 64) -> DataFrame:
-    """Conversations in which each message answers the one before it.
+def _message_key() -> Column:
+    key = F.struct("conv_id", "turn", F.xxhash64(corpus.text(), F.col("role").cast("string")))
+    return key.cast("struct<conv_id: bigint, turn: bigint, content: bigint>").alias("message")
 
-    The first reply to a message continues its conversation. Every further reply opens a new one, which repeats
-    that message as its context. A row has ``conv_id``, the ``first_turn`` that is the conversation's own, the
-    ``messages`` (``turn``, ``role``, ``content``, ``evidence``) and their ``text`` in chat markup. A long conversation
-    goes on in further rows, each ``part`` with ``part_messages`` of its own.
+
+def _role() -> Column:
+    return F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
+
+
+def _evidence(weakness: Column) -> Column:
+    return constant(EVIDENCE, "string")[weakness]
+
+
+def _weight(chars: Column, writers: Column) -> Column:
+    return F.ceil(1000 * chars.cast("bigint") / writers)
+
+
+def _claims(message: Column, found: Column) -> Column:
+    """Who answers whom, by the ``level``, ``weight`` and ``origin`` of what was ``found`` in the quotes of ``message``.
+
+    The heaviest origin of each level answers that of the next deeper one, if that came before it.
     """
-    links = staged(link_replies(messages, min_chars))
-    chains = _chains(links).join(links, "message")
-    own = chains.select("message", "opening", "distance", "evidence")
-    context = chains.where("distance = 0 AND parent IS NOT NULL").select(
-        F.col("parent").alias("message"), "opening", F.lit(-1).alias("distance")
-    )
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    contents = messages.select(_message_key(), role.alias("role"), _own_text(_lines(corpus.text())).alias("content"))
 
-    def marked_up(message: Column) -> Column:
-        return F.concat(F.lit("<|im_start|>"), message["role"], F.lit("\n"), message["content"], F.lit("<|im_end|>\n"))
+    def heaviest(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, at: ~each["level"].eqNullSafe(F.get(ordered, at + 1)["level"]))["origin"]
 
-    entry = F.struct("message.turn", "role", "content", "evidence").alias("entry")
-    return (
-        own.unionByName(context, allowMissingColumns=True)
-        .join(contents, "message")
-        .groupBy("opening", F.floor(F.greatest("distance", F.lit(0)) / part_messages).alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("distance", entry)))["entry"].alias("messages"))
-        .select("opening.conv_id", F.col("opening.turn").alias("first_turn"), "part", "messages")
-        .withColumn("text", F.array_join(F.transform("messages", marked_up), ""))
-    )
+    def along(line: Column) -> Column:
+        def claim(parent: Column, at: Column) -> Column:
+            child = F.coalesce(F.get(line, at - 1), message)
+            return record(message=child, weakness=F.least(at, F.lit(1)), parent=parent)
 
+        return F.filter(F.transform(line, claim), lambda each: each["parent"] < each["message"])
 
-def _message_key() -> Column:
-    key = F.struct("conv_id", "turn", F.xxhash64(corpus.text(), F.col("role").cast("string")))
-    return key.cast("struct<conv_id: bigint, turn: bigint, content: bigint>").alias("message")
+    return let(let(F.sort_array(found), heaviest), along)
+
+
+def _short_conversations(rows: DataFrame, min_chars: int) -> DataFrame:
+    """The ``opening``, ``part`` and ``messages`` of each conversation. Here a message is its index in ``posts``."""
+
+    def parse(post: Column) -> Column:
+        def read(lines: Column) -> Column:
+            entry = record(turn=post["message"]["turn"], role=post["role"], content=own_text(lines))
+            return record(message=post["message"], entry=entry, passages=hashed_passages(lines, min_chars))
+
+        return let(parse_lines(post["text"]), read)
 
+    def conversations(posts: Column, links: Column) -> Column:
+        def entry(at: Column, weakness: Column) -> Column:
+            return posts[at]["entry"].withField("evidence", _evidence(weakness))
 
-def _lines(text: Column) -> Column:
-    """Each line's quote ``level`` and its ``body``, which is without the marks."""
+        def conversation(chain: Column) -> Column:
+            context = F.array_compact(F.array(entry(links[chain[0]]["parent"], F.lit(None).cast("int"))))
+            own = F.transform(chain, lambda at: entry(at, links[at]["weakness"]))
+            part = F.lit(0).cast("bigint")
+            return record(opening=posts[chain[0]]["message"], part=part, messages=F.concat(context, own))
 
-    def parse(line: Column, fences_so_far: Column) -> Column:
-        is_quote = (fences_so_far % 2 == 0) & line.rlike(r"^[ \t]*>")
-        level = F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
-        quote = F.struct(level.alias("level"), F.ltrim(line, F.lit(" \t>")).alias("body"))
-        return F.when(is_quote, quote).otherwise(F.struct(F.lit(0).alias("level"), line.alias("body")))
+        return F.transform(let(links["parent"], _chains_in_thread), conversation)
 
-    def parse_all(lines: Column) -> Column:
-        fences = F.transform(lines, lambda line: line.rlike(r"^\s*```+[^`]*$").cast("int"))
-        return F.zip_with(lines, running(fences, operator.add), parse)
+    def link(posts: Column) -> Column:
+        return let(_links_in_thread(posts), lambda links: conversations(posts, links))
 
-    def without_attributions(lines: Column) -> Column:
-        def is_content(line: Column, at: Column) -> Column:
-            following = F.get(lines, F.when(F.get(lines, at + 1)["body"] == "", at + 2).otherwise(at + 1))
-            return ~(F.coalesce(following["level"] > line["level"], F.lit(False)) & line["body"].rlike(ATTRIBUTION))
+    posts = F.sort_array(F.collect_set(F.struct(_message_key(), _role(), corpus.text().alias("text"))))
+    threads = rows.repartition("conv_id").groupBy("conv_id").agg(posts.alias("posts"))
+    return threads.select(F.inline(let(F.transform("posts", parse), link)))
 
-        return F.filter(lines, is_content)
 
-    return let(let(F.split(text, r"\r?\n"), parse_all), without_attributions)
+def _links_in_thread(posts: Column) -> Column:
+    """For each post, the strongest of the :func:`_claims` about its ``parent``, or null."""
 
+    def origins(quotes: Column, at: Column, written: Column) -> Column:
+        def trace(quote: Column) -> Column:
+            def credit(writers: Column) -> Column:
+                source = record(level=quote["level"], origin=writers[0])
+                credited = record(source=source, weight=_weight(quote["chars"], F.size(writers)))
+                return F.when(F.get(writers, 0) < at, credited)
 
-def _own_text(lines: Column) -> Column:
-    return F.btrim(F.array_join(F.filter(lines, lambda line: line["level"] == 0)["body"], "\n"), F.lit("\n"))
+            return let(F.filter(written, lambda post: F.array_contains(post["hashes"], quote["hash"]))["at"], credit)
 
+        def summed(traces: Column) -> Column:
+            def found(source: Column) -> Column:
+                weight = total(F.filter(traces, lambda each: each["source"] == source)["weight"])
+                return record(level=source["level"], weight=weight, origin=source["origin"])
 
-def _passages(parsed_lines: Column, min_chars: int) -> Column:
-    """The distinct sentences of every line and every paragraph, each as ``level``, ``hash`` and ``chars``."""
+            return F.transform(F.array_distinct(traces["source"]), found)
 
-    def tagged(line: Column) -> Column:
-        return F.concat_ws(":", line["level"], line["body"])
+        return let(F.array_compact(F.transform(quotes, trace)), summed)
 
-    def lines_and_paragraphs(lines: Column) -> Column:
-        def continued(line: Column, at: Column) -> Column:
-            goes_on = (F.get(lines, at - 1)["level"] == line["level"]) & line["body"].rlike(r"\S")
-            return F.when(goes_on, F.concat(F.lit(" "), line["body"])).otherwise(F.concat(F.lit("\n"), tagged(line)))
+    def all_claims(written: Column) -> Column:
+        def made_by(post: Column, at: Column) -> Column:
+            quotes = F.filter(post["passages"], lambda passage: passage["level"] > 0)
+            turn_before = F.try_subtract(post["message"]["turn"], F.lit(1))
+            before = F.array_max(F.filter(written, lambda other: other["turn"] == turn_before)["at"])
+            by_order = F.when(before.isNotNull(), record(message=at, weakness=F.lit(BY_ORDER), parent=before))
+            return F.array_append(_claims(at, origins(quotes, at, written)), by_order)
 
-        paragraphs = F.array_remove(corpus.lines(F.array_join(F.transform(lines, continued), "")), "")
-        return F.array_union(F.transform(lines, tagged), paragraphs)
+        return F.flatten(F.transform(posts, made_by))
 
-    def sentences(stretch: Column) -> Column:
-        def hashed(parts: Column) -> Column:
-            def passage(letters: Column) -> Column:
-                fields = {"level": parts[0].cast("int"), "hash": F.xxhash64(letters), "chars": F.length(letters)}
-                return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def best_of(claims: Column) -> Column:
+        def best(_: Column, at: Column) -> Column:
+            return F.array_min(F.filter(claims, lambda claim: claim["message"] == at))
 
-            one_per_line = F.regexp_replace(F.lower(parts[1]), r"[.!?]\s|[。！？]", "\n")
-            return F.transform(corpus.lines(F.regexp_replace(one_per_line, r"[^\p{L}\p{N}\n]+", "")), passage)
+        return F.transform(posts, best)
 
-        return F.filter(let(F.split(stretch, ":", 2), hashed), lambda each: each["chars"] >= min_chars)
+    def own_passages(post: Column, at: Column) -> Column:
+        hashes = F.filter(post["passages"], lambda passage: passage["level"] == 0)["hash"]
+        return record(at=at, turn=post["message"]["turn"], hashes=hashes)
 
-    def without_repeats(ordered: Column) -> Column:
-        return F.filter(ordered, lambda each, at: ~each.eqNullSafe(F.get(ordered, at - 1)))
+    return let(let(F.transform(posts, own_passages), all_claims), best_of)
 
-    stretches = let(parsed_lines, lines_and_paragraphs)
-    return let(F.sort_array(F.flatten(F.transform(stretches, sentences))), without_repeats)
+
+def _chains_in_thread(parents: Column) -> Column:
+    """The posts of each conversation, in order. A post follows its parent as long as that ends a chain."""
+
+    def place(chains: Column, at: Column) -> Column:
+        def awaits(chain: Column) -> Column:
+            return F.element_at(chain, -1).eqNullSafe(parents[at])
+
+        continued = F.transform(chains, lambda chain: F.when(awaits(chain), F.array_append(chain, at)).otherwise(chain))
+        return F.when(F.exists(chains, awaits), continued).otherwise(F.array_append(chains, F.array(at)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(parents) - 1), constant([], "array<int>"), place)
+
+
+def _long_conversations(messages: DataFrame, min_chars: int, part_messages: int) -> DataFrame:
+    """The rows of :func:`_short_conversations`, without ever grouping or ordering a thread."""
+    links = staged(link_replies(messages, min_chars))
+    chains = _chains(links).join(links, "message")
+    own = chains.select("message", "opening", "distance", "evidence")
+    context = chains.where("distance = 0 AND parent IS NOT NULL").select(
+        F.col("parent").alias("message"), "opening", F.lit(-1).alias("distance")
+    )
+    contents = messages.select(_message_key(), _role(), own_text(parse_lines(corpus.text())).alias("content"))
+    entry = F.struct("message.turn", "role", "content", "evidence").alias("entry")
+    return (
+        own.unionByName(context, allowMissingColumns=True)
+        .join(contents, "message")
+        .groupBy("opening", F.floor(F.greatest("distance", F.lit(0)) / part_messages).alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct("distance", entry)))["entry"].alias("messages"))
+    )
 
 
 def _quoted_parents(parsed: DataFrame) -> DataFrame:
-    """Claims that a ``message`` answers a ``parent``: each quote level answers the next deeper one that was found."""
+    """The :func:`_claims` of all messages, one per row."""
     passages = parsed.select("message", F.inline("passages")).withColumn("passage", F.struct("message.conv_id", "hash"))
     quotes = passages.where("level > 0").drop("hash")
     written = sieve(passages.where("level = 0"), quotes, "passage").groupBy("passage")
     origins = written.agg(F.min("message").alias("origin"), F.count("*").alias("writers"))
-    ancestors = (
+    return (
         quotes.join(staged(origins), "passage")
         .where(F.col("origin") < F.col("message"))
         .groupBy("message", "level", "origin")
-        .agg(F.sum(F.ceil(1000 * F.col("chars").cast("bigint") / F.col("writers"))).alias("weight"))
+        .agg(F.sum(_weight(F.col("chars"), F.col("writers"))).alias("weight"))
         .groupBy("message")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "weight", "origin"))).alias("found"))
+        .agg(F.collect_list(F.struct("level", "weight", "origin")).alias("found"))
+        .select(F.inline(_claims(F.col("message"), F.col("found"))))
     )
-    found = F.col("found")
-    heaviest = F.filter(found, lambda each, at: ~each["level"].eqNullSafe(F.get(found, at + 1)["level"]))
-
-    def claims(line: Column) -> Column:
-        def claim(parent: Column, at: Column) -> Column:
-            child = F.coalesce(F.get(line, at - 1), F.col("message"))
-            return F.struct(child.alias("message"), parent.alias("parent"), F.least(at, F.lit(1)).alias("weakness"))
-
-        return F.transform(line, claim)
-
-    return ancestors.select(F.inline(let(heaviest["origin"], claims))).where(F.col("parent") < F.col("message"))
 
 
 def _previous_turns(known: DataFrame) -> DataFrame:
@@ -174,7 +239,7 @@ def _previous_turns(known: DataFrame) -> DataFrame:
     numbered = known.where(turn.isNotNull())
     parents = staged(numbered.groupBy(slot(turn)).agg(F.max("message").alias("parent")))
     answers = numbered.select("message", slot(F.try_subtract(turn, F.lit(1)))).join(parents, "slot")
-    return answers.select("message", "parent", F.lit(EVIDENCE.index("order")).alias("weakness"))
+    return answers.select("message", "parent", F.lit(BY_ORDER).alias("weakness"))
 
 
 def _chains(links: DataFrame) -> DataFrame:

@@ -1,5 +1,10 @@
 """Quotation linking. All messages are made up for the test."""
 
+import math
+import random
+from collections import Counter, defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from spotrisk.llm import quotations
@@ -19,6 +24,7 @@ THREAD = [
     (1, 4, "user", CODE),
     (2, 7, "user", f"> {ADVICE}\nThat was said in another thread."),
 ]
+AS_SHORT_AND_AS_LONG = pytest.mark.parametrize("short_thread_bytes", [1 << 16, 0])
 
 
 def links_of(spark, rows):
@@ -60,15 +66,67 @@ def test_a_long_chain_is_followed_and_cut_into_parts(spark):
     assert_rows(found.select("first_turn", "part", "messages.content"), expected)
 
 
-def test_odd_messages_each_appear_once(spark):
+@AS_SHORT_AND_AS_LONG
+def test_odd_messages_each_appear_once(spark, short_thread_bytes):
     long = prose(1, 60_000)
     rows = [(None, None, None, None), (None, 0, "a", ""), (1, None, "a", long), (2, 0, "a", "one"), (2, 0, "a", "two")]
     rows += [(1, 5, None, f"{'>' * 5000} {long[-200:].partition(chr(10))[2].splitlines()[0]}\nyes")] * 3
-    messages = table(spark, rows, MESSAGES).withColumns({name: F.lit(0) for name in ("message", "content", "passages")})
-    found = quotations.build_conversations(messages).select("conv_id", "messages.role", "messages.content")
+    clashing = {name: F.lit(0) for name in ("message", "content", "passages", "thread", "posts")}
+    messages = table(spark, rows, MESSAGES).withColumns(clashing)
+    built = quotations.build_conversations(messages, short_thread_bytes=short_thread_bytes)
+    found = built.select("conv_id", "messages.role", "messages.content")
     singles = [(None, ["unknown"], [""]), (None, ["a"], [""]), (2, ["a"], ["one"]), (2, ["a"], ["two"])]
     assert_rows(found, [*singles, (1, ["a", "unknown"], [long, "yes"])])
 
 
 def test_no_messages_make_no_conversations(spark):
     assert quotations.build_conversations(table(spark, [], MESSAGES)).isEmpty()
+
+
+def random_thread(seed: int) -> dict[int, list[tuple[int, str]]]:
+    """The quote level and sentence of each turn's lines. Turns have gaps, and sentences have several writers."""
+    chance = random.Random(seed)
+    sentences = [f"{prose(number, 3 + number % 4)}." for number in range(14)]
+    turns = sorted(chance.sample(range(16), chance.randint(1, 12)))
+    return {turn: [(chance.choice([0, 0, 1, 1, 2, 3]), each) for each in chance.sample(sentences, 4)] for turn in turns}
+
+
+def conversations_by_hand(thread: dict[int, list[tuple[int, str]]]) -> list[list[tuple]]:
+    claims = defaultdict(list)
+    for turn, lines in thread.items():
+        weights = defaultdict(Counter)
+        for level, sentence in lines:
+            writers = [other for other in thread if (0, sentence) in thread[other]]
+            if level and writers and writers[0] < turn:
+                weights[level][writers[0]] += math.ceil(1000 * sum(map(str.isalpha, sentence)) / len(writers))
+        line = [max((weight, origin) for origin, weight in weights[level].items())[1] for level in sorted(weights)]
+        for depth, (child, parent) in enumerate(zip([turn, *line], line)):
+            claims[child] += [(min(depth, 1), parent)] if parent < child else []
+        claims[turn] += [(2, turn - 1)] if turn - 1 in thread else []
+
+    def entry(turn: int, evidence: str | None) -> tuple:
+        return turn, "user", "\n".join(sentence for level, sentence in thread[turn] if not level), evidence
+
+    conversations = []
+    for turn in thread:
+        if not claims[turn]:
+            conversations.append([entry(turn, None)])
+            continue
+        weakness, parent = min(claims[turn])
+        if not any(each[-1][0] == parent for each in conversations):
+            conversations.append([entry(parent, None)])
+        next(each for each in conversations if each[-1][0] == parent).append(entry(turn, quotations.EVIDENCE[weakness]))
+    return conversations
+
+
+@AS_SHORT_AND_AS_LONG
+def test_random_threads_match_linking_by_hand(spark, short_thread_bytes):
+    threads = {seed: random_thread(seed) for seed in range(80)}
+    rows = [
+        (conv_id, turn, "user", "\n".join("> " * level + sentence for level, sentence in lines))
+        for conv_id, thread in threads.items()
+        for turn, lines in thread.items()
+    ]
+    found = quotations.build_conversations(table(spark, rows * 2, MESSAGES), short_thread_bytes=short_thread_bytes)
+    listed = [(row.conv_id, list(map(tuple, row.messages))) for row in sorted(found.collect())]
+    assert listed == [(conv_id, each) for conv_id, thread in threads.items() for each in conversations_by_hand(thread)]
