@@ -6,13 +6,14 @@ Nulls, repeated rows, long texts and empty tables are treated as each operator's
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.llm import corpus, jaccard_join, line_dedup, mixing, packing, quality
 from spotrisk.llm.queries import TRAINING_MIX, training_vocabulary
-from spotrisk.session import build_session, staged
+from spotrisk.session import build_session, staged, staged_briefly
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +52,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``. Each result is written as Parquet and read by the next."""
+    """Apply all stages to the ``documents`` in ``sf_dir``. Each result is written as Parquet and read by the next.
+
+    A stage's table is released once the next is written, so at most two exist at a time, and none after a failure.
+    """
     docs = corpus.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in earlier:
+            with held.pop_all():
+                docs = held.enter_context(staged_briefly(stage(spark, docs, sf_dir)))
+        return staged(last(spark, docs, sf_dir))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
