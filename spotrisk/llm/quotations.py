@@ -26,9 +26,7 @@ EVIDENCE = ("quote", "nested quote", "order")
 BY_ORDER = EVIDENCE.index("order")
 
 
-def build_conversations(
-    messages: DataFrame, min_chars: int = 8, part_messages: int = 64, short_thread_bytes: int = 1 << 16
-) -> DataFrame:
+def build_conversations(messages: DataFrame, part_messages: int = 64, short_thread_bytes: int = 1 << 16) -> DataFrame:
     """Conversations in which each message answers the one before it, by the rules of :func:`link_replies`.
 
     The first reply to a message continues its conversation. Every further reply opens a new one, which repeats
@@ -45,9 +43,9 @@ def build_conversations(
     long_threads = rows.groupBy("thread").agg(is_long.alias("is_long")).where("is_long")
     rows = join_lookup(rows, long_threads, "thread", spread_by="message", how="left")
 
-    parts = _short_conversations(rows.where("is_long IS NULL"), min_chars)
+    parts = _short_conversations(rows.where("is_long IS NULL"))
     if not (long_rows := staged(rows.where("is_long").select("conv_id", "turn", "role", "text"))).isEmpty():
-        parts = parts.unionByName(_long_conversations(long_rows, min_chars, part_messages))
+        parts = parts.unionByName(_long_conversations(long_rows, part_messages))
 
     def marked_up(message: Column) -> Column:
         return F.concat(F.lit("<|im_start|>"), message["role"], F.lit("\n"), message["content"], F.lit("<|im_end|>\n"))
@@ -56,14 +54,14 @@ def build_conversations(
     return parts.select("opening.conv_id", F.col("opening.turn").alias("first_turn"), "part", "messages", text)
 
 
-def link_replies(messages: DataFrame, min_chars: int = 8) -> DataFrame:
+def link_replies(messages: DataFrame) -> DataFrame:
     """One row per ``message``, with the ``parent`` that it answers and the ``evidence``, or nulls if there is none.
 
     The parent is the origin of its shallowest quote level that has one. Failing that, it is what a later message
     quotes one level below this one, and failing that the turn just before. Of several origins at a level, the one
-    with most quoted characters wins; a passage that many wrote counts less, and one under ``min_chars`` not at all.
+    with most quoted characters wins; a passage counts however short it is, but less if many wrote it.
     """
-    parsed = messages.select(_message_key(), hashed_passages(parse_lines(corpus.text()), min_chars).alias("passages"))
+    parsed = messages.select(_message_key(), hashed_passages(parse_lines(corpus.text())).alias("passages"))
     parsed = staged(parsed.dropDuplicates(["message"]))
     known = parsed.select("message")
 
@@ -109,13 +107,13 @@ def _claims(message: Column, found: Column) -> Column:
     return let(let(F.sort_array(found), heaviest), along)
 
 
-def _short_conversations(rows: DataFrame, min_chars: int) -> DataFrame:
+def _short_conversations(rows: DataFrame) -> DataFrame:
     """The ``opening``, ``part`` and ``messages`` of each conversation. Here a message is its index in ``posts``."""
 
     def parse(post: Column) -> Column:
         def read(lines: Column) -> Column:
             entry = record(turn=post["message"]["turn"], role=post["role"], content=own_text(lines))
-            return record(message=post["message"], entry=entry, passages=hashed_passages(lines, min_chars))
+            return record(message=post["message"], entry=entry, passages=hashed_passages(lines))
 
         return let(parse_lines(post["text"]), read)
 
@@ -196,9 +194,9 @@ def _chains_in_thread(parents: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(parents) - 1), constant([], "array<int>"), place)
 
 
-def _long_conversations(messages: DataFrame, min_chars: int, part_messages: int) -> DataFrame:
+def _long_conversations(messages: DataFrame, part_messages: int) -> DataFrame:
     """The rows of :func:`_short_conversations`, without ever grouping or ordering a thread."""
-    links = staged(link_replies(messages, min_chars))
+    links = staged(link_replies(messages))
     chains = _chains(links).join(links, "message")
     own = chains.select("message", "opening", "distance", "evidence")
     context = chains.where("distance = 0 AND parent IS NOT NULL").select(

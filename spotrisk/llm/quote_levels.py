@@ -1,10 +1,13 @@
 """Reading one message: its quote levels, its own text and the hashes of its passages.
 
 A line's leading ``>`` marks give its quote level, except inside a code fence. Sentences are hashed without case,
-blanks or punctuation, so a quote is recognised when it is partial or wrapped anew.
+blanks or punctuation, so a quote is recognised when it is partial or wrapped anew. Lines and paragraphs are also hashed
+whole, as written but for their spacing. That tells their writer from others who used the same sentences, and finds
+quotes without any letter. No passage is too short to be hashed.
 """
 
 import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from spotrisk.llm.arrays import let, record, running
 ATTRIBUTION = r"\b(?:wrote|writes|said):\s*$"
 # A narrow mark ends a sentence only before a blank or at the end of the line; a full-width one always does.
 SENTENCE_END = r"[.!?。！？](?:(?<![.!?])|(?!\S))"
+# A line with none of these is single-spaced already, and looking for them is cheaper than a pattern.
+UNEVEN_SPACING = ("  ", *corpus.BLANKS.replace(" ", ""))
 
 
 def parse_lines(text: Column) -> Column:
@@ -48,36 +53,59 @@ def own_text(lines: Column) -> Column:
     return F.btrim(F.array_join(F.filter(lines, lambda line: line["level"] == 0)["body"], "\n"), F.lit("\n"))
 
 
-def hashed_passages(parsed_lines: Column, min_chars: int) -> Column:
-    """The distinct sentences of every line and every paragraph, each as ``level``, ``hash`` and ``chars``."""
+def hashed_passages(parsed_lines: Column) -> Column:
+    """The distinct lines, paragraphs and sentences of both, each as ``level``, ``hash`` and ``chars``.
+
+    ``chars`` counts letters and digits. It is 1 where there are none, so that a row of dashes outweighs no words.
+    """
+
+    def tidied(line: Column) -> Column:
+        is_uneven = reduce(operator.or_, map(line["body"].contains, UNEVEN_SPACING))
+        body = F.when(is_uneven, corpus.single_spaced(line["body"])).otherwise(line["body"])
+        return record(level=line["level"], body=F.trim(body))
 
     def paragraphs(lines: Column) -> Column:
-        """Each as ``level:letters``, with a slash where a line ends. Such marks are free, as only letters remain."""
+        """Each as its level, a tab and its lines between carriage returns. Those are free, as only spaces remain."""
 
         def continued(line: Column, at: Column) -> Column:
-            is_blank = F.ltrim(line["body"], F.lit(corpus.BLANKS)) == ""
-            goes_on = (F.get(lines, at - 1)["level"] == line["level"]) & ~is_blank
-            start = F.concat(F.lit(";"), line["level"].cast("string"), F.lit(":"))
-            return F.concat(F.when(goes_on, "/").otherwise(start), _letters(line["body"]))
+            before = F.get(lines, at - 1)
+            goes_on = (before["level"] == line["level"]) & (before["body"] != "")
+            start = F.concat(F.lit("\n"), line["level"].cast("string"), F.lit("\t"))
+            return F.when(line["body"] != "", F.concat(F.when(goes_on, "\r").otherwise(start), line["body"]))
+
+        return F.array_remove(corpus.lines(F.array_join(F.transform(lines, continued), "")), "")
 
-        return F.array_remove(F.split(F.array_join(F.transform(lines, continued), ""), ";"), "")
+    def passages_of(level_and_text: Column) -> Column:
+        level, text = level_and_text[0].cast("int"), level_and_text[1]
 
-    def sentences(level_and_letters: Column) -> Column:
-        level, letters = level_and_letters[0].cast("int"), level_and_letters[1]
-        unwrapped, as_written = (F.replace(letters, F.lit("/"), F.lit(line_end)) for line_end in ("", "\n"))
-        both = F.when(letters.contains("/"), F.concat_ws("\n", unwrapped, as_written)).otherwise(letters)
-        return F.transform(
-            corpus.lines(both), lambda each: record(level=level, hash=F.xxhash64(each), chars=F.length(each))
-        )
+        def whole_and_sentences(whole: Column, letters: Column) -> Column:
+            sentences = F.transform(
+                F.array_remove(corpus.lines(letters), ""),
+                lambda each: record(level=level, hash=F.xxhash64(each), chars=F.length(each)),
+            )
+            chars = F.greatest(F.length(F.replace(letters, F.lit("\n"))), F.lit(1))
+            # The salt keeps a line of one bare word apart from the sentence with the same letters.
+            return F.array_append(sentences, record(level=level, hash=F.xxhash64(F.lit(1), whole), chars=chars))
+
+        letters = let(_letters(text), lambda paragraph: _as_written_and_unwrapped(paragraph, ""))
+        return F.flatten(F.zip_with(_as_written_and_unwrapped(text, " "), letters, whole_and_sentences))
 
     def without_repeats(ordered: Column) -> Column:
         return F.filter(ordered, lambda each, at: ~each.eqNullSafe(F.get(ordered, at - 1)))
 
-    passages = F.flatten(F.transform(let(parsed_lines, paragraphs), lambda each: let(F.split(each, ":"), sentences)))
-    return let(F.sort_array(F.filter(passages, lambda each: each["chars"] >= min_chars)), without_repeats)
+    marked = let(F.transform(parsed_lines, tidied), paragraphs)
+    passages = F.flatten(F.transform(marked, lambda each: let(F.split(each, "\t"), passages_of)))
+    return let(F.sort_array(passages), without_repeats)
+
+
+def _as_written_and_unwrapped(paragraph: Column, joint: str) -> Column:
+    """The lines of the ``paragraph`` and, if there are several, all of them as one."""
+    unwrapped = F.replace(paragraph, F.lit("\r"), F.lit(joint))
+    both = F.array_append(F.split(paragraph, "\r"), unwrapped)
+    return F.when(paragraph.contains("\r"), both).otherwise(F.array(paragraph))
 
 
-def _letters(body: Column) -> Column:
+def _letters(paragraph: Column) -> Column:
     """The letters and digits in lower case, a line per sentence. Spaces go first, which spares most of the matches."""
-    one_per_line = F.regexp_replace(F.lower(body), SENTENCE_END, "\n")
-    return F.regexp_replace(F.replace(one_per_line, F.lit(" ")), r"[^\p{L}\p{N}\n]", "")
+    one_per_line = F.regexp_replace(F.lower(paragraph), SENTENCE_END, "\n")
+    return F.regexp_replace(F.replace(one_per_line, F.lit(" ")), r"[^\p{L}\p{N}\n\r]", "")

@@ -59,6 +59,46 @@ def test_a_passage_that_many_wrote_counts_less_and_later_messages_are_no_origin(
     assert_rows(links_of(spark, rows).where("evidence IS NOT NULL"), [(25, 20, "quote")])
 
 
+def last_links(spark, threads: list[list[str]], short_thread_bytes: int) -> list[tuple]:
+    """For each thread of texts, the turn that its last message answers, and the evidence."""
+    rows = [(conv_id, turn, "user", text) for conv_id, texts in enumerate(threads) for turn, text in enumerate(texts)]
+    found = quotations.build_conversations(table(spark, rows, MESSAGES), short_thread_bytes=short_thread_bytes)
+    ends = [row.messages for row in sorted(found.collect()) if row.messages[-1].turn == len(threads[row.conv_id]) - 1]
+    return [(messages[-2].turn, messages[-1].evidence) for messages in ends]
+
+
+@AS_SHORT_AND_AS_LONG
+def test_a_quote_finds_its_writer_however_short_it_is(spark, short_thread_bytes):
+    # Chat turns made up for the test: what was written, and what is quoted of it.
+    cases = [(line, line) for line in ("Steel.", "No. Buy it.", "k", "好。", "???", ":-/", "👍")]
+    cases += [(f"Steel. {ADVICE}", "steel")]
+    threads = [
+        [QUESTION, written, "Glass is nicer.", f"{nested}> {quoted}\n\nThank you."]
+        for written, quoted in cases
+        for nested in ("", f"> > {QUESTION}\n>\n")
+    ]
+    assert last_links(spark, threads, short_thread_bytes) == [(1, "quote")] * len(threads)
+
+
+@AS_SHORT_AND_AS_LONG
+def test_the_writer_of_a_whole_quote_beats_an_earlier_writer_of_its_sentences(spark, short_thread_bytes):
+    # Chat turns made up for the test.
+    threads = [
+        [f"Steel. {ADVICE}", "Steel.", QUESTION, "> Steel.\nWhy?"],
+        [f"Steel. {ADVICE}", "steel", QUESTION, "> steel\nWhy?"],
+        [ADVICE, f"{ADVICE} Now.", QUESTION, "> Take the steel one from\n>  the corner shop.\tNow.\nWhy?"],
+        [ADVICE, "Take the steel one\nfrom the corner shop. Now.", QUESTION, f"> {ADVICE} Now.\nWhy?"],
+    ]
+    assert last_links(spark, threads, short_thread_bytes) == [(1, "quote")] * len(threads)
+
+
+@AS_SHORT_AND_AS_LONG
+def test_blank_quote_lines_link_nothing(spark, short_thread_bytes):
+    # Chat turns made up for the test.
+    thread = [f"{QUESTION}\n\n \t\nHelp!", ADVICE, ">\n> \t\nThank you."]
+    assert last_links(spark, [thread], short_thread_bytes) == [(1, "order")]
+
+
 def test_a_long_chain_is_followed_and_cut_into_parts(spark):
     rows = [(1, 2 * n, "user", f"> {prose(n, 8)}\n{prose(n + 1, 8)}") for n in range(40)]
     found = quotations.build_conversations(table(spark, rows, MESSAGES), part_messages=16)
