@@ -77,6 +77,11 @@ class TrainingCells:
             raise ValueError(f"The {feature_set.name} model needs both spikes and non-spikes to train on.")
         return cls(binning, counts, cells, rows, spikes, checksum)
 
+    @property
+    def spike_weight(self) -> float:
+        """What a spike must weigh, against 1 for another row, for both classes to weigh the same."""
+        return (self.rows - self.spikes) / self.spikes
+
     def weighted_vectors(self) -> DataFrame:
         """The cells as (features, is_spike, weight), both classes weighing the same in total.
 
@@ -85,7 +90,7 @@ class TrainingCells:
         keys = [*self.binning.bin_columns, "is_spike"]
         partitions = math.ceil(self.cells / CELLS_PER_TASK)
         placed = self.counts.repartition(partitions, *keys).sortWithinPartitions(keys)
-        class_weight = F.when(F.col("is_spike") == 1, (self.rows - self.spikes) / self.spikes).otherwise(1.0)
+        class_weight = F.when(F.col("is_spike") == 1, self.spike_weight).otherwise(1.0)
         weighted = placed.withColumn("weight", class_weight * F.col("count")).drop("count")
         return checkpoint(self.binning.with_vector(weighted))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.functions.labels import flag, is_alert
+from spotrisk.models import boosting
 from spotrisk.models.binning import Binning, TrainingCells
 from spotrisk.models.encoding import Layout
 from spotrisk.session import small_table
@@ -20,6 +21,8 @@ from spotrisk.sources import folders
 
 _COLUMNS = {"featuresCol": "features", "labelCol": "is_spike", "weightCol": "weight"}
 _ENSEMBLES = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestClassificationModel)}
+# With fewer cells than this, a pass costs little more than starting its job, so packing them would save little.
+CELLS_WORTH_PACKING = 200_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,11 @@ class Boosting:
             **_COLUMNS,
         )
 
+    def fit(self, cells: TrainingCells) -> GBTClassificationModel:
+        if cells.cells < CELLS_WORTH_PACKING:
+            return self.estimator().fit(cells.weighted_vectors())
+        return boosting.fit_packed(cells, self.estimator())
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -64,6 +72,9 @@ class Forest:
             numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, maxBins=self.bins, bootstrap=False, **_COLUMNS
         )
 
+    def fit(self, cells: TrainingCells) -> RandomForestClassificationModel:
+        return self.estimator().fit(cells.weighted_vectors())
+
 
 Learner = Boosting | Forest
 
@@ -76,7 +87,7 @@ class SpikeModel:
 
     @classmethod
     def fit(cls, cells: TrainingCells, learner: Learner) -> "SpikeModel":
-        return cls(cells.binning, learner.estimator().fit(cells.weighted_vectors()), cells.rows)
+        return cls(cells.binning, learner.fit(cells), cells.rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SpikeModel":
