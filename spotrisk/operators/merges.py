@@ -66,7 +66,8 @@ def upsert_weather(stored: DataFrame, incoming: DataFrame, id_column: str) -> Da
         F.max(id_column).alias(id_column),
         F.min(id_column).alias("first_id"),
     )
-    known = stored.drop("temperature_2m").withColumnRenamed(id_column, "stored_id")
+    # Weather compresses so well that Spark, going by the size of its files, would broadcast millions of rows.
+    known = stored.drop("temperature_2m").withColumnRenamed(id_column, "stored_id").hint("merge")
     return (
         newest.join(known.withColumn("is_stored", F.lit(True)), WEATHER_KEY, "left")
         .where(F.col("stored_id").isNull() | (F.col("stored_id") < F.col(id_column)))

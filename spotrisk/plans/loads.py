@@ -104,7 +104,7 @@ def upsert_weather(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     return (
         warehouse.weather.read()
-        .join(before, WEATHER_KEY, "left")
+        .join(before.hint("merge"), WEATHER_KEY, "left")
         .select(*WEATHER_KEY, "temperature_2m", previous.alias("previous_temperature"), outcome.alias("outcome"))
     )
 

@@ -50,6 +50,12 @@ def subfolders(spark: SparkSession, root: str, *levels: Iterable[str]) -> list[s
     return _paths_of(spark, files.globStatus(pattern))
 
 
+def size(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The bytes of all files under ``paths``."""
+    resolved = (_resolve(spark, path) for path in paths)
+    return sum(files.getContentSummary(location).getLength() for files, location in resolved)
+
+
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

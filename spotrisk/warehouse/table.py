@@ -38,6 +38,8 @@ SINCE = "since"
 MERGE_FACTOR = 8
 # A filter on days is pushed to the files as at most this many ranges.
 DAY_RANGES = 16
+# Keys take up far more in a hash table than in Parquet, so revisions in larger files than this are never broadcast.
+BROADCAST_FILE_BYTES = 1024 * 1024
 
 
 class Batch(NamedTuple):
@@ -197,6 +199,8 @@ class Table:
         if revisions := self._paths(live[1:], [REPLACE, REMOVE], month_folders):
             number = F.substring_index("batch", "-", 1).cast("int")
             revised = narrow(self._scan(revisions)).groupBy(self.keys).agg(F.max(number).alias("_last"))
+            if folders.size(self.spark, revisions) > BROADCAST_FILE_BYTES:
+                revised = revised.hint("merge")
             rows = rows.join(revised, self.keys, "left").where(number >= F.zeroifnull("_last")).select(rows.columns)
         return rows.drop("batch", "change", "year_month")
 

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from spotrisk.plans import dashboard, features, preparation, quality, reports
+from spotrisk.operators import merges
+from spotrisk.plans import dashboard, features, loads, preparation, quality, reports
+from spotrisk.sources.inputs import Inputs
+from spotrisk.warehouse import table
+from spotrisk.warehouse.layout import Warehouse
 from tests.plans import physical_plan
 
 ONE_SCAN_JOBS = (
@@ -69,3 +73,12 @@ def test_a_region_filter_on_the_view_reaches_every_scan(spark, small_dir):
 
 def test_the_view_reads_no_weather_unless_asked_for_it(spark, small_dir):
     assert "nem_hour" not in physical_plan(features.feature_view(spark, small_dir).select("rrp_rolling_1hr"))
+
+
+def test_an_upsert_broadcasts_neither_the_weather_nor_many_revised_keys(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "BROADCAST_FILE_BYTES", 0)
+    plan = physical_plan(loads.upsert_weather(spark, small_dir, str(tmp_path)))
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+    stored = Warehouse(spark, str(tmp_path)).weather.read()
+    readings = merges.usable_readings(Inputs(spark, small_dir).table("weather_feed"))
+    assert "Broadcast" not in physical_plan(merges.upsert_weather(stored, readings, "reading_id"))
