@@ -73,6 +73,27 @@ def histograms(
     return np.concatenate(by_input, -1).swapaxes(0, 1)
 
 
+def rows_by_bin(block: dict, sizes: np.ndarray, wanted: Iterable[tuple[Splits, dict]]) -> Iterator[np.ndarray]:
+    """For each tree, given as its splits and the inputs wanted by node, the block's rows in each of those bins."""
+    bins, run_bounds = _bins(block), np.r_[0, block["runs"].cumsum()]
+    patterns, rows_before = bins.take(run_bounds[:-1], 1), np.zeros(bins.shape[1] + 1, np.int64)
+    for splits, inputs_by_node in wanted:
+        reached, sums = _reached(bins, splits), []
+        order = reached.argsort(kind="stable")
+        reached, counts = reached.take(order), block["counts"].take(order)
+        bounds = [0, *reached.searchsorted(np.arange(2 * len(splits) + 1, dtype=reached.dtype), "right")]
+        counts.astype(np.int64).cumsum(out=rows_before[1:])
+        for node, inputs in inputs_by_node.items():
+            own = slice(bounds[node], bounds[node + 1])
+            by_run = np.diff(rows_before.take(own.start + order[own].searchsorted(run_bounds)))
+            for each in inputs:
+                if block["coarse"][each]:
+                    sums.append(np.bincount(patterns[each], by_run, sizes[each]))
+                else:
+                    sums.append(np.bincount(bins[each].take(order[own]), counts[own], sizes[each]))
+        yield np.concatenate(sums)
+
+
 def _blocks_by_class(batches: list[tuple], sizes: np.ndarray) -> Iterator[dict]:
     bins, labels, counts = (np.concatenate(parts, -1) for parts in zip(*batches))
     coarse = sizes <= COARSE_BINS

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.functions.labels import flag, is_alert
-from spotrisk.models import boosting
+from spotrisk.models import boosting, forest
 from spotrisk.models.binning import Binning, TrainingCells
 from spotrisk.models.encoding import Layout
 from spotrisk.session import small_table
@@ -73,7 +73,9 @@ class Forest:
         )
 
     def fit(self, cells: TrainingCells) -> RandomForestClassificationModel:
-        return self.estimator().fit(cells.weighted_vectors())
+        if cells.cells < CELLS_WORTH_PACKING:
+            return self.estimator().fit(cells.weighted_vectors())
+        return forest.fit_packed(cells, self.estimator())
 
 
 Learner = Boosting | Forest
