@@ -10,12 +10,13 @@ import sys
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spotrisk.models.encoding import Layout
 from spotrisk.models.feature_sets import CATEGORICAL, FeatureSet
-from spotrisk.session import checkpoint
+from spotrisk.session import checkpoint, staged
 
 # Candidate edges per doubling of a value: they lie less than 1% apart at any magnitude.
 EDGES_PER_OCTAVE = 128
@@ -34,6 +35,11 @@ class Binning:
     def bin_columns(self) -> list[str]:
         return [f"_bin_{name}" for name in self.layout.names]
 
+    @property
+    def sizes(self) -> list[int]:
+        """How many bins each input has."""
+        return [len(self.edges.get(name, ())) + 2 for name in self.layout.names]
+
     def with_bins(self, rows: DataFrame) -> DataFrame:
         """Add ``bin_columns``. An indicator is its own bin."""
         inputs, numeric = self.layout.columns(), self.layout.numeric
@@ -53,13 +59,42 @@ class Binning:
         assembler = VectorAssembler(inputCols=self.bin_columns, outputCol="features")
         return assembler.transform(ordered).drop(*self.bin_columns)
 
+    def cell_key(self) -> list[Column]:
+        """``bin_columns`` and ``is_spike`` as the bits of as few longs as hold them, which is usually one."""
+        words = {}
+        for name, (word, shift, _) in self._key_fields().items():
+            words[word] = words.get(word, 0) + F.shiftleft(F.col(name).cast("bigint"), shift)
+        return [bits.alias(word) for word, bits in words.items()]
+
+    def from_cell_key(self) -> list[Column]:
+        """``bin_columns`` and ``is_spike`` as integers, from the columns of :meth:`cell_key`."""
+        values = {
+            name: F.shiftright(word, shift).bitwiseAND(2**width - 1).cast("int")
+            for name, (word, shift, width) in self._key_fields().items()
+        }
+        return [values[name].alias(name) for name in (*self.bin_columns, "is_spike")]
+
+    def _key_fields(self) -> dict[str, tuple[str, int, int]]:
+        """Each column's word, shift and width in the key. Keys sort by label, then by the inputs with fewest bins."""
+        fields, word, free = {}, 0, 63
+        for size, name in [(2, "is_spike"), *sorted(zip(self.sizes, self.bin_columns))]:
+            width = (size - 1).bit_length()
+            if width > free:
+                word, free = word + 1, 63
+            free -= width
+            fields[name] = f"_key_{word}", free, width
+        return fields
+
 
 @dataclass(frozen=True)
 class TrainingCells:
-    """Training rows counted by bins and label. ``checksum`` changes whenever the counts do."""
+    """Training rows counted by bins and label. ``checksum`` changes whenever the counts do.
+
+    ``keyed`` has each cell's :meth:`Binning.cell_key` and ``count``, a fraction of the bytes of a column per input.
+    """
 
     binning: Binning
-    counts: DataFrame
+    keyed: DataFrame
     cells: int
     rows: int
     spikes: int
@@ -69,19 +104,25 @@ class TrainingCells:
     def count(cls, training: DataFrame, feature_set: FeatureSet, bins: int) -> "TrainingCells":
         """Scan ``training`` once for its categories and bin edges and once for its cells. It needs both classes."""
         binning = _fit_binning(training, feature_set, bins)
-        counts = checkpoint(binning.with_bins(training).groupBy(*binning.bin_columns, "is_spike").count())
-        cells, rows, spikes, checksum = counts.agg(
+        keyed = staged(binning.with_bins(training).groupBy(*binning.cell_key()).count())
+        cells, rows, spikes, checksum = _spelled_out(keyed, binning).agg(
             F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("is_spike")), F.bit_xor(F.xxhash64("*"))
         ).first()
         if not spikes or spikes == rows:
             raise ValueError(f"The {feature_set.name} model needs both spikes and non-spikes to train on.")
-        return cls(binning, counts, cells, rows, spikes, checksum)
+        return cls(binning, keyed, cells, rows, spikes, checksum)
 
     @property
     def spike_weight(self) -> float:
         """What a spike must weigh, against 1 for another row, for both classes to weigh the same."""
         return (self.rows - self.spikes) / self.spikes
 
+    def placed(self, partitions: int) -> DataFrame:
+        """The cells as (integer bins, is_spike, count), dealt evenly, with similar cells next to each other."""
+        key = self.keyed.columns[:-1]
+        dealt = self.keyed.repartition(partitions, *key).sortWithinPartitions(key)
+        return dealt.select(*self.binning.from_cell_key(), "count")
+
     def weighted_vectors(self) -> DataFrame:
         """The cells as (features, is_spike, weight), both classes weighing the same in total.
 
@@ -89,29 +130,26 @@ class TrainingCells:
         """
         keys = [*self.binning.bin_columns, "is_spike"]
         partitions = math.ceil(self.cells / CELLS_PER_TASK)
-        placed = self.counts.repartition(partitions, *keys).sortWithinPartitions(keys)
+        placed = _spelled_out(self.keyed, self.binning).repartition(partitions, *keys).sortWithinPartitions(keys)
         class_weight = F.when(F.col("is_spike") == 1, self.spike_weight).otherwise(1.0)
         weighted = placed.withColumn("weight", class_weight * F.col("count")).drop("count")
         return checkpoint(self.binning.with_vector(weighted))
 
 
+def _spelled_out(keyed: DataFrame, binning: Binning) -> DataFrame:
+    """The cells with their bins as :meth:`Binning.with_bins` gives them."""
+    cells = keyed.select(*binning.from_cell_key(), "count")
+    return cells.withColumns({name: F.col(name).cast("double") for name in binning.bin_columns})
+
+
 def _fit_binning(training: DataFrame, feature_set: FeatureSet, bins: int) -> Binning:
     """Edges are quantiles of each numeric input with both classes weighing the same, so rare spikes get half the bins.
 
     Values are counted exactly on a logarithmic grid of a few thousand steps. Unlike a sketch, that gives
     the same edges for any partitioning. An input with few different values gets a bin for each.
     """
-    entries = [F.struct(F.lit(name), F.col(name), F.lit(None)) for name in feature_set.numeric]
-    entries += [F.struct(F.lit(name), F.lit(0), F.col(name)) for name in CATEGORICAL]
-    inputs = F.array(*(entry.cast("struct<input: string, value: double, category: string>") for entry in entries))
-    step = F.pow(2, F.floor(F.log2(F.abs("value")))) / EDGES_PER_OCTAVE
-    on_grid = F.coalesce(F.floor(F.col("value") / step) * step, F.lit(0.0))
-    grid = (
-        training.select("is_spike", F.inline(inputs))
-        .dropna(subset="value")
-        .groupBy("input", "category", on_grid.alias("edge"))
-        .agg(F.sum("is_spike").alias("spikes"), F.sum(1 - F.col("is_spike")).alias("others"))
-    )
+    inputs = [*feature_set.numeric, *CATEGORICAL]
+    grid = _count_on_grid(training, inputs)
     whole = Window.partitionBy("input", "category")
     below = whole.orderBy("edge").rowsBetween(Window.unboundedPreceding, -1)
     shares = (F.try_divide(F.sum(name).over(below), F.sum(name).over(whole)) for name in ("spikes", "others"))
@@ -121,7 +159,37 @@ def _fit_binning(training: DataFrame, feature_set: FeatureSet, bins: int) -> Bin
     found = binned.groupBy("input", "category", "bin").agg(F.min("edge").alias("edge")).collect()
 
     def listed(field: str, names: tuple[str, ...]) -> dict[str, list]:
-        return {name: sorted(row[field] for row in found if row.input == name) for name in names}
+        return {name: sorted(row[field] for row in found if inputs[row.input] == name) for name in names}
 
     layout = Layout(list(feature_set.numeric), listed("category", CATEGORICAL))
     return Binning(layout, listed("edge", feature_set.numeric))
+
+
+def _count_on_grid(training: DataFrame, inputs: list[str]) -> DataFrame:
+    """The ``spikes`` and ``others`` by ``input``, which is a place in ``inputs``, ``category`` and lower ``edge``.
+
+    Categories and whole numbers repeat in few combinations, which are counted before they are taken apart by input.
+    """
+
+    def entry(name: str) -> Column:
+        value, category = (F.lit(0), F.col(name)) if name in CATEGORICAL else (F.col(name), F.lit(None))
+        fields = F.struct(F.lit(inputs.index(name)), value, category)
+        return fields.cast("struct<input: int, value: double, category: string>")
+
+    def by_input(rows: DataFrame, names: list[str]) -> DataFrame:
+        return rows.select("is_spike", "count", F.inline(F.array(*map(entry, names))))
+
+    whole_numbers = {field.name for field in training.schema if isinstance(field.dataType, IntegralType)}
+    discrete = [name for name in inputs if name in CATEGORICAL or name in whole_numbers]
+    values = by_input(training.groupBy(*{"is_spike", *discrete}).count(), discrete)
+    if measured := [name for name in inputs if name not in discrete]:
+        values = values.union(by_input(training.withColumn("count", F.lit(1)), measured))
+    step = F.pow(2, F.floor(F.log2(F.abs("value")))) / EDGES_PER_OCTAVE
+    on_grid = F.coalesce(F.floor(F.col("value") / F.col("step")) * F.col("step"), F.lit(0.0))
+    spikes = F.col("count") * F.col("is_spike")
+    return (
+        values.dropna(subset="value")
+        .withColumn("step", step)
+        .groupBy("input", "category", on_grid.alias("edge"))
+        .agg(F.sum(spikes).alias("spikes"), F.sum(F.col("count") - spikes).alias("others"))
+    )

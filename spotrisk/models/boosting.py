@@ -1,6 +1,7 @@
 """Boosted trees on packed cells, with the loss, splits and outputs of MLlib's ``GBTClassifier``."""
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
 from spotrisk.models import cell_blocks, packed
 from spotrisk.models.binning import TrainingCells
-from spotrisk.models.cell_blocks import Splits, Tree
+from spotrisk.models.cell_blocks import Path, Tree
 from spotrisk.models.packed import GrowingTree, Node
 
 # Starting a task costs about as much as summing this many cells.
@@ -26,6 +27,7 @@ def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificat
     units = 2.0 ** (53 - cells.rows.bit_length())
     weights = [1.0, *[estimator.getStepSize()] * (estimator.getMaxIter() - 1)]
     held = [packed.blocks(cells, FEWEST_CELLS).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    held[0].checkpoint()
     saved, recent = [], []
     try:
         for weight in weights:
@@ -49,32 +51,29 @@ def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificat
     return packed.as_model(GBTClassificationModel, estimator, cells, saved, weights)
 
 
-def _sum_level(
-    blocks: RDD, sizes: np.ndarray, recent: list[Tree], units: float, splits: Splits, nodes: list[int]
-) -> np.ndarray:
-    """Sums over all cells, indexed by node, class, measure (rows, error) and the bins of one input after another."""
+def _sum_level(blocks: RDD, sizes: np.ndarray, recent: list[Tree], units: float, paths: list[Path]) -> np.ndarray:
+    """Sums over all cells, indexed by path, class, measure (rows, error) and the bins of one input after another."""
 
-    def sum_partition(own: Iterator[dict]) -> Iterator[np.ndarray]:
-        sums = np.zeros((len(nodes), 2, 2, sizes.sum()))
-        for block in own:
-            sums[:, block["label"]] += cell_blocks.histograms(block, sizes, recent, splits, nodes, units)
-        yield sums
+    def sum_partition(own: Iterator[dict]) -> Iterator[bytes]:
+        # Most bins of a node are empty, and a short answer comes back sooner.
+        yield zlib.compress(cell_blocks.histograms(own, sizes, recent, paths, units).tobytes(), 1)
 
-    return blocks.mapPartitions(sum_partition).reduce(np.add)
+    answers = blocks.mapPartitions(sum_partition).collect()
+    return sum(np.frombuffer(zlib.decompress(answer)) for answer in answers).reshape(len(paths), 2, 2, -1)
 
 
 def _grow(
-    sum_level: Callable[[Splits, list[int]], np.ndarray], sizes: np.ndarray, scales: np.ndarray, depth: int
+    sum_level: Callable[[list[Path]], np.ndarray], sizes: np.ndarray, scales: np.ndarray, depth: int
 ) -> GrowingTree:
     """One tree. Of two siblings only the smaller is summed; the other has the rest of their parent's sums."""
-    level = {0: sum_level([], [0])[0]}
+    level = {0: sum_level([()])[0]}
     tree, inputs = GrowingTree(level[0], sizes, scales), list(range(len(sizes)))
     for levels_below in reversed(range(depth)):
         parents = {pair: sums for node, sums in level.items() if (pair := tree.split(node, inputs, sums))}
         if not (parents and levels_below):
             break
         summed = [smaller for smaller, _ in parents]
-        level = dict(zip(summed, sum_level(tree.splits, summed)))
+        level = dict(zip(summed, sum_level([tree.paths[node] for node in summed])))
         level |= {larger: both - level[smaller] for (smaller, larger), both in parents.items()}
     return tree
 

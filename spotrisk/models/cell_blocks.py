@@ -1,21 +1,27 @@
 """What a task does with its share of the training cells, which it holds as blocks of arrays.
 
 A block has cells of one class. Its ``coarse`` inputs, those with few bins, repeat in few combinations, so they are
-stored and summed once per run of equal cells. A cell then takes a dozen bytes.
+stored and summed once per run of equal cells. Cells that no tree has told apart have the same margin, so each
+holds only the number of its entry in ``margins``. A cell then takes six to ten bytes.
 
 A tree is its ``splits``, each (node, input, last bin on the left), and an output per node. Split number i makes the
-nodes 2i + 1 and 2i + 2.
+nodes 2i + 1 and 2i + 2. A node's path has the steps that lead to it, each (input, last bin on the left, goes right).
 """
 
+import gc
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 CELLS_PER_BLOCK = 200_000
 COARSE_BINS = 32
+# A Python worker that tracks more objects than this has just loaded its libraries.
+LIBRARY_OBJECTS = 20_000
 
 Splits = list[tuple[int, int, int]]
 Tree = tuple[Splits, np.ndarray]
+Path = tuple[tuple[int, int, bool], ...]
 
 
 def pack(batches: Iterable[Sequence[np.ndarray]], sizes: np.ndarray) -> Iterator[dict]:
@@ -33,49 +39,47 @@ def pack(batches: Iterable[Sequence[np.ndarray]], sizes: np.ndarray) -> Iterator
 
 def advance(block: dict, trees: Sequence[Tree]) -> dict:
     """The block with the outputs of ``trees`` added to its margins."""
-    return block | {"margins": _add_outputs(block["margins"], _bins(block), trees)}
+    _freeze_libraries()
+    entries, margins = pd.factorize(_margins(block, trees))
+    return block | {"entries": entries.astype(np.min_scalar_type(len(margins) - 1)), "margins": margins}
 
 
 def histograms(
-    block: dict, sizes: np.ndarray, trees: Sequence[Tree], splits: Splits, nodes: list[int], units: float
+    blocks: Iterable[dict], sizes: np.ndarray, trees: Sequence[Tree], paths: list[Path], units: float
 ) -> np.ndarray:
-    """Per node in ``nodes``, the block's rows and the sum of their errors in each bin of each input.
+    """By path and class, the rows of all ``blocks`` and the sum of their errors in each bin of each input.
 
     A row's error is the chance that its margin, with ``trees`` added, gives to the other class. It is counted in
     whole steps of 1 / ``units``, so that sums are exact in any order.
     """
-    bins = _bins(block)
-    slot_of = np.full(2 * len(splits) + 1, len(nodes), np.min_scalar_type(len(nodes)))
-    slot_of[nodes] = range(len(nodes))
-    slots = slot_of.take(_reached(bins, splits))
-    runs = np.arange(len(block["runs"]), dtype=np.int32).repeat(block["runs"])
-    columns = bins, slots, runs, block["counts"], block["margins"]
-    if splits:
-        wanted = np.flatnonzero(slots < len(nodes))
-        columns = [column.take(wanted, -1) for column in columns]
-    bins, slots, runs, counts, margins = columns
-    slots, counts = slots.astype(np.intp), counts.astype(float)
-    odds = np.exp(_add_outputs(margins, bins, trees) * (2 if block["label"] else -2))
-    measures = counts, np.rint(units / (1 + odds)) * counts
-
-    def summed(keys: np.ndarray, size: int, values: Iterable[np.ndarray]) -> np.ndarray:
-        sums = [np.bincount(keys.ravel(), each.ravel(), len(nodes) * size) for each in values]
-        return np.reshape(sums, (2, len(nodes), size))
-
-    by_run = summed(slots * len(block["runs"]) + runs, len(block["runs"]), measures)
-    patterns, each_slot = iter(block["patterns"]), np.arange(len(nodes))[:, None]
-    by_input = [
-        summed(each_slot * size + next(patterns), size, by_run)
-        if coarse
-        else summed(slots * size + own, size, measures)
-        for own, size, coarse in zip(bins, sizes, block["coarse"])
-    ]
-    return np.concatenate(by_input, -1).swapaxes(0, 1)
+    _freeze_libraries()
+    # With rows as the real and errors as the imaginary part, one addition sums both.
+    sums = np.zeros((2, len(paths), sizes.sum()), complex)
+    for block in blocks:
+        cells, slots, ends = _select(block, paths)
+        if not len(slots):
+            continue
+        errors = _margins(cells, trees)
+        errors *= 2 if block["label"] else -2
+        np.exp(errors, out=errors)
+        errors += 1
+        np.rint(np.divide(units, errors, out=errors), out=errors)
+        measures = cells["counts"].astype(complex)
+        np.multiply(errors, measures.real, out=measures.imag)
+
+        own, first_bins = sums[block["label"]], sizes.cumsum() - sizes
+        by_run = np.add.reduceat(measures, cells["runs"].cumsum() - cells["runs"])
+        places = slots * own.shape[1] + first_bins[block["coarse"], None] + cells["patterns"]
+        np.add.at(own.reshape(-1), places.ravel(), np.tile(by_run, len(places)))
+        for of_path, start, end in zip(own, [0, *ends], ends):
+            for first, bins in zip(first_bins[~block["coarse"]], cells["fine"]):
+                np.add.at(of_path[first:], bins[start:end], measures[start:end])
+    return np.stack([sums.real, sums.imag], 2).swapaxes(0, 1)
 
 
 def rows_by_bin(block: dict, sizes: np.ndarray, wanted: Iterable[tuple[Splits, dict]]) -> Iterator[np.ndarray]:
     """For each tree, given as its splits and the inputs wanted by node, the block's rows in each of those bins."""
-    bins, run_bounds = _bins(block), np.r_[0, block["runs"].cumsum()]
+    bins, run_bounds = np.array(_bins(block)), np.r_[0, block["runs"].cumsum()]
     patterns, rows_before = bins.take(run_bounds[:-1], 1), np.zeros(bins.shape[1] + 1, np.int64)
     for splits, inputs_by_node in wanted:
         reached, sums = _reached(bins, splits), []
@@ -94,6 +98,23 @@ def rows_by_bin(block: dict, sizes: np.ndarray, wanted: Iterable[tuple[Splits, d
         yield np.concatenate(sums)
 
 
+def _reached(bins: list[np.ndarray], splits: Splits) -> np.ndarray | int:
+    """The node at which each cell ends. From the bottom up, every split chooses between the ends of its two sides."""
+    ends, as_node = {}, np.min_scalar_type(2 * len(splits)).type
+    for number, (node, tested, last_left) in reversed(list(enumerate(splits))):
+        left, right = (ends.pop(child, as_node(child)) for child in (2 * number + 1, 2 * number + 2))
+        ends[node] = (bins[tested] > last_left).view(np.uint8) * (left ^ right)
+        ends[node] ^= left
+    return ends.get(0, 0)
+
+
+def _freeze_libraries() -> None:
+    """Spare the loaded libraries the garbage collection that follows every task, which takes longer than a pass."""
+    if len(gc.get_objects()) > LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _blocks_by_class(batches: list[tuple], sizes: np.ndarray) -> Iterator[dict]:
     bins, labels, counts = (np.concatenate(parts, -1) for parts in zip(*batches))
     coarse = sizes <= COARSE_BINS
@@ -109,28 +130,50 @@ def _blocks_by_class(batches: list[tuple], sizes: np.ndarray) -> Iterator[dict]:
             "runs": np.diff(starts, append=len(own)),
             "fine": bins[~coarse].take(own, 1),
             "counts": counts[own].astype(np.min_scalar_type(counts.max())),
-            "margins": np.zeros(len(own)),
+            "entries": np.zeros(len(own), np.uint8),
+            "margins": np.zeros(1),
         }
 
 
-def _bins(block: dict) -> np.ndarray:
+def _bins(block: dict) -> list[np.ndarray]:
     """The bins by input and cell."""
-    bins = np.empty((len(block["coarse"]), len(block["counts"])), block["fine"].dtype)
-    bins[block["coarse"]] = block["patterns"].repeat(block["runs"], 1)
-    bins[~block["coarse"]] = block["fine"]
-    return bins
-
-
-def _reached(bins: np.ndarray, splits: Splits) -> np.ndarray:
-    """The node at which each cell ends."""
-    reached = np.zeros(bins.shape[1], np.min_scalar_type(2 * len(splits)))
-    for number, (node, tested, last_left) in enumerate(splits):
-        step = (bins[tested] > last_left).view(np.uint8) + reached.dtype.type(2 * number + 1 - node)
-        reached += (reached == node).view(np.uint8) * step
-    return reached
-
-
-def _add_outputs(margins: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+    patterns, fine = iter(block["patterns"].repeat(block["runs"], 1)), iter(block["fine"])
+    return [next(patterns if coarse else fine) for coarse in block["coarse"]]
+
+
+def _members(bins: list[np.ndarray], paths: Iterable[Path]) -> Iterator[np.ndarray]:
+    """The places of the cells that follow each path. Steps shared with the path before are not tested again."""
+    walked, follow = (), [np.ones(len(bins[0]), bool)]
+    for path in paths:
+        while walked != path[: len(walked)]:
+            walked = walked[:-1]
+            follow.pop()
+        for tested, last_left, goes_right in path[len(walked) :]:
+            follow.append(follow[-1] & (bins[tested] > last_left if goes_right else bins[tested] <= last_left))
+        walked = path
+        yield np.flatnonzero(follow[-1])
+
+
+def _select(block: dict, paths: list[Path]) -> tuple[dict, np.ndarray, Sequence[int]]:
+    """The cells of one path after another as a block, the number of each run's path, and where each path ends."""
+    if paths == [()]:
+        return block, np.zeros(len(block["runs"]), np.intp), [len(block["counts"])]
+    members, run_bounds = list(_members(_bins(block), paths)), np.r_[0, block["runs"].cumsum()]
+    lengths = np.diff([own.searchsorted(run_bounds) for own in members])
+    (slots, runs), wanted = lengths.nonzero(), np.concatenate(members)
+    cells = {
+        "patterns": block["patterns"].take(runs, 1),
+        "runs": lengths[slots, runs],
+        "fine": [own.take(wanted) for own in block["fine"]],
+        "counts": block["counts"].take(wanted),
+        "entries": block["entries"].take(wanted),
+    }
+    return block | cells, slots, lengths.sum(1).cumsum()
+
+
+def _margins(block: dict, trees: Sequence[Tree]) -> np.ndarray:
+    """Each cell's margin with the outputs of ``trees`` added."""
+    margins, bins = block["margins"].take(block["entries"]), _bins(block)
     for splits, outputs in trees:
-        margins = margins + outputs.take(_reached(bins, splits))
+        margins += outputs.take(_reached(bins, splits))
     return margins

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spotrisk.functions.labels import flag, is_alert
 from spotrisk.models import boosting, forest
-from spotrisk.models.binning import Binning, TrainingCells
+from spotrisk.models.binning import CELLS_PER_TASK, Binning, TrainingCells
 from spotrisk.models.encoding import Layout
 from spotrisk.session import small_table
 from spotrisk.sources import folders
@@ -49,7 +49,8 @@ class Boosting:
         )
 
     def fit(self, cells: TrainingCells) -> GBTClassificationModel:
-        if cells.cells < CELLS_WORTH_PACKING:
+        # Once MLlib needs several tasks, it exchanges sums between them for every level of every tree.
+        if cells.cells < min(CELLS_WORTH_PACKING, CELLS_PER_TASK):
             return self.estimator().fit(cells.weighted_vectors())
         return boosting.fit_packed(cells, self.estimator())
 

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsWriter
-from pyspark.sql import functions as F
 
 from spotrisk.models import cell_blocks
 from spotrisk.models.binning import TrainingCells
@@ -71,6 +70,7 @@ class GrowingTree:
         self.sizes, self.scales = sizes, scales
         self.nodes = [Node(*(everything[..., : sizes[0]].sum(-1) * scales).sum(0).tolist())]
         self.splits: cell_blocks.Splits = []
+        self.paths: list[cell_blocks.Path] = [()]
         self._rows_by_input = np.split(everything[:, 0].sum(0), sizes.cumsum()[:-1])
 
     def split(self, number: int, inputs: list[int], sums: np.ndarray) -> tuple[int, ...]:
@@ -91,13 +91,14 @@ class GrowingTree:
         self.nodes[number] = Node(node.weight, node.total, float(gains[best]), children, tested, threshold)
         self.nodes += [Node(*side) for side in weighed[..., best].tolist()]
         self.splits.append((number, tested, last_left))
+        self.paths += [(*self.paths[number], (tested, last_left, goes_right)) for goes_right in (False, True)]
         left_rows, right_rows = sides[:, :, 0, best].sum(1)
         return children if left_rows <= right_rows else children[::-1]
 
 
 def bin_counts(cells: TrainingCells) -> np.ndarray:
     """How many bins each input has."""
-    return np.array([len(cells.binning.edges.get(name, ())) + 2 for name in cells.binning.layout.names])
+    return np.array(cells.binning.sizes)
 
 
 def blocks(cells: TrainingCells, fewest_cells: int) -> RDD:
@@ -109,18 +110,16 @@ def blocks(cells: TrainingCells, fewest_cells: int) -> RDD:
         for block in cell_blocks.pack(columns, sizes):
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    cores = cells.counts.sparkSession.sparkContext.defaultParallelism
+    cores = cells.keyed.sparkSession.sparkContext.defaultParallelism
     tasks = min(math.ceil(cells.cells / fewest_cells), cores * math.ceil(cells.cells / MOST_CELLS / cores))
-    keys = [*cells.binning.bin_columns, "is_spike"]
-    placed = cells.counts.select(*(F.col(key).cast("int") for key in keys), "count").repartition(tasks, *keys)
-    return placed.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    return cells.placed(tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
 def as_model(
     kind: type[Model], estimator: Estimator, cells: TrainingCells, trees: list[list[tuple]], weights: Sequence[float]
 ) -> Model:
     """An MLlib ensemble of ``trees``, each the :meth:`Node.as_saved` of its nodes, passed on in MLlib's saved form."""
-    spark = cells.counts.sparkSession
+    spark = cells.keyed.sparkSession
     details = {"numFeatures": len(cells.binning.layout.names), "numClasses": 2, "numTrees": len(trees)}
     details["class"] = f"org.apache.spark.ml.classification.{kind.__name__}"
     header = {"class": _TREE_CLASSES[kind.__name__], "uid": f"{estimator.uid}_tree", "timestamp": 0}

@@ -1,5 +1,6 @@
 """Boosting on packed cells gives MLlib's trees without MLlib's passes."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
@@ -63,3 +64,18 @@ def test_blocks_keep_every_row_and_their_tasks_grow_with_the_cells(cells, monkey
     assert (sum(count for _, count in rows), sum(label * count for label, count in rows)) == (cells.rows, cells.spikes)
     monkeypatch.setattr(packed, "MOST_CELLS", 500)
     assert packed.blocks(cells, 100).getNumPartitions() >= cells.cells / 500
+
+
+def test_cells_with_equal_margins_share_them(cells):
+    block = packed.blocks(cells, cells.cells).first()
+    stump = [(0, cells.binning.layout.names.index("total_demand"), 60)], np.array([0, -0.25, 0.5])
+    advanced = cell_blocks.advance(cell_blocks.advance(block, [stump]), [stump])
+    assert sorted(advanced["margins"]) == [-0.5, 1]
+    assert (advanced["margins"][advanced["entries"]] == np.where(block["fine"][0] > 60, 1, -0.5)).all()
+    assert advanced["entries"].itemsize == 1
+
+
+def test_cells_that_would_need_several_of_mllibs_tasks_are_packed(training, cells, live_model, monkeypatch):
+    monkeypatch.setattr(classifier, "CELLS_PER_TASK", cells.cells - 1)
+    monkeypatch.setattr(GBTClassifier, "fit", None)
+    assert risks(SpikeModel.fit(cells, FEW_TREES), training) == pytest.approx(risks(live_model, training), abs=1e-9)
