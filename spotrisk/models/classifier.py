@@ -1,6 +1,7 @@
 """The tree learners and a fitted spike model with everything it needs to score."""
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -8,15 +9,15 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.functions.labels import flag, is_alert
-from spotrisk.models import boosting, forest
+from spotrisk.models import boosting, fitted_trees, forest
 from spotrisk.models.binning import CELLS_PER_TASK, Binning, TrainingCells
+from spotrisk.models.cell_blocks import Tree
 from spotrisk.models.encoding import Layout
-from spotrisk.session import small_table
+from spotrisk.session import application_folder, small_table
 from spotrisk.sources import folders
 
 _COLUMNS = {"featuresCol": "features", "labelCol": "is_spike", "weightCol": "weight"}
@@ -85,8 +86,9 @@ Learner = Boosting | Forest
 @dataclass(frozen=True)
 class SpikeModel:
     binning: Binning
-    ensemble: GBTClassificationModel | RandomForestClassificationModel
+    ensemble: fitted_trees.Ensemble
     train_rows: int
+    saved_trees: list[Tree] | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def fit(cls, cells: TrainingCells, learner: Learner) -> "SpikeModel":
@@ -96,7 +98,8 @@ class SpikeModel:
     def load(cls, spark: SparkSession, folder: str) -> "SpikeModel":
         saved = folders.read_json(spark, f"{folder}/inputs.json")
         ensemble = _ENSEMBLES[saved["ensemble"]].load(f"{folder}/ensemble")
-        return cls(Binning(Layout(**saved["layout"]), saved["edges"]), ensemble, saved["train_rows"])
+        trees = fitted_trees.read_trees(spark, ensemble, f"{folder}/ensemble")
+        return cls(Binning(Layout(**saved["layout"]), saved["edges"]), ensemble, saved["train_rows"], trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the trees with their input layout in a new ``folder``, whole or not at all."""
@@ -109,6 +112,19 @@ class SpikeModel:
     def layout(self) -> Layout:
         return self.binning.layout
 
+    @cached_property
+    def trees(self) -> list[Tree]:
+        """The ensemble as arrays. MLlib hands over all its nodes at once only in their saved form."""
+        if self.saved_trees:
+            return self.saved_trees[: self.ensemble.getNumTrees]
+        spark = SparkSession.active()
+        scratch = folders.Scratch(spark, application_folder(spark))
+        try:
+            self.ensemble.write().save(f"{scratch.path}/ensemble")
+            return fitted_trees.read_trees(spark, self.ensemble, f"{scratch.path}/ensemble")
+        finally:
+            scratch.release()
+
     def first_trees(self, spark: SparkSession, count: int) -> "SpikeModel":
         """The boosted model as it was after ``count`` trees, which later trees never change."""
         fitted = self.ensemble._java_obj
@@ -119,10 +135,12 @@ class SpikeModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``risk``, the spike probability, and ``predicted``. Rows with missing inputs are scored too."""
-        vectors = self.binning.with_vector(self.binning.with_bins(features))
+        total = fitted_trees.summed_outputs(self.trees, self.binning.bin_columns)
+        boosted = isinstance(self.ensemble, GBTClassificationModel)
+        risk = 1 - 1 / (1 + F.exp(total)) if boosted else total / len(self.trees)
         return (
-            self.ensemble.transform(vectors)
-            .select(*features.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+            self.binning.with_bins(features)
+            .select(*features.columns, risk.alias("risk"))
             .withColumn("predicted", flag(is_alert()))
         )
 

@@ -2,7 +2,7 @@
 
 MLlib keeps several objects per cell and visits them one by one, for every level of every tree. Here the executors
 cache the cells as arrays. A level is one Spark job that sums all of them by node, input and bin, and only those
-sums come back. The finished trees go to MLlib, which scores with them and saves them.
+sums come back. The finished trees go to MLlib, which saves them and ranks their inputs.
 
 The sums are exact, so a model does not depend on the partitions. Of equally good splits, the first input's wins.
 """
