@@ -4,30 +4,17 @@ Every step down a tree moves the expected output, and the move is credited to th
 tested. Over all trees these credits add up exactly to the row's log-odds minus the model's base log-odds.
 """
 
-from typing import NamedTuple
-
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotrisk.functions.labels import is_alert
+from spotrisk.models import fitted_trees
 from spotrisk.models.classifier import SpikeModel
 from spotrisk.schemas import PRICE_KEY
 
 
-class _Trees(NamedTuple):
-    """Arrays indexed by tree and node. A leaf is its own child, so a walk may overshoot it."""
-
-    tested: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    log_odds: np.ndarray
-    depth: int
-
-
 def explain_spike_risk(features: DataFrame, model_folder: str) -> DataFrame:
     """One row per input of every alert and missed spike of the boosted model saved in ``model_folder``.
 
@@ -37,22 +24,18 @@ def explain_spike_risk(features: DataFrame, model_folder: str) -> DataFrame:
     model = SpikeModel.load(features.sparkSession, model_folder)
     if not isinstance(model.ensemble, GBTClassificationModel):
         raise TypeError(f"Only boosted trees add up to log-odds, and {model_folder} holds another kind of model.")
-    trees = _read_trees(features.sparkSession, model, model_folder)
-    base_risk = float(1 / (1 + np.exp(-trees.log_odds[:, 0].sum())))
-
-    @F.pandas_udf("array<double>")
-    def credits(bins: pd.Series) -> pd.Series:
-        return pd.Series(list(_credit_inputs(trees, np.stack(bins))))
+    base_risk = float(1 / (1 + np.exp(-np.sum([outputs[0] for _, outputs in model.trees]))))
 
     spike = F.col("is_spike") == 1
     outcome = F.when(~spike, "false_alarm").when(is_alert(), "caught_spike").otherwise("missed_spike")
     flagged = model.binning.with_bins(model.score(features).where(spike | is_alert()))
-    credited = flagged.withColumn("credits", credits(F.array(*model.binning.bin_columns)))
+    credited = flagged.withColumn("credits", fitted_trees.credits(model.trees, model.binning.bin_columns))
 
     total = F.aggregate("credits", F.lit(0.0), lambda so_far, credit: so_far + credit)
     risk_per_credit = F.coalesce(F.try_divide(F.col("risk") - base_risk, total), F.lit(base_risk * (1 - base_risk)))
     effects = F.sort_array(F.array(*_effects(model)))
-    return credited.select("*", F.posexplode(effects).alias("rank", "effect")).select(
+    scaled = credited.withColumn("risk_per_credit", risk_per_credit)
+    return scaled.select("*", F.posexplode(effects).alias("rank", "effect")).select(
         *PRICE_KEY,
         outcome.alias("outcome"),
         "risk",
@@ -60,7 +43,7 @@ def explain_spike_risk(features: DataFrame, model_folder: str) -> DataFrame:
         "effect.feature",
         "effect.value",
         "effect.log_odds",
-        (F.col("effect.log_odds") * risk_per_credit).alias("risk_change"),
+        (F.col("effect.log_odds") * F.col("risk_per_credit")).alias("risk_change"),
         (F.col("rank") + 1).alias("position"),
     )
 
@@ -76,40 +59,3 @@ def _effects(model: SpikeModel) -> list[Column]:
         )
         for index, (name, value) in enumerate(model.layout.columns().items())
     ]
-
-
-def _read_trees(spark: SparkSession, model: SpikeModel, model_folder: str) -> _Trees:
-    """The nodes as MLlib saved them; tree count and depth bound their number."""
-    node = F.col("nodeData")
-    nodes = (
-        spark.read.parquet(f"{model_folder}/ensemble/data")
-        .select(
-            "treeID",
-            node["id"],
-            F.greatest(node["split"]["featureIndex"], F.lit(0)),
-            F.zeroifnull(F.get(node["split"]["leftCategoriesOrThreshold"], 0)),
-            F.greatest(node["leftChild"], node["id"]),
-            F.greatest(node["rightChild"], node["id"]),
-            node["prediction"],
-        )
-        .collect()
-    )
-    tree, number, *fields = map(np.array, zip(*nodes))
-    tables = [np.zeros((tree.max() + 1, number.max() + 1), field.dtype) for field in fields]
-    for table, field in zip(tables, fields):
-        table[tree, number] = field
-    # MLlib's log-odds are twice the weighted sum of the trees' outputs.
-    tables[-1] *= 2 * np.array(model.ensemble.treeWeights)[:, None]
-    return _Trees(*tables, model.ensemble.getMaxDepth())
-
-
-def _credit_inputs(trees: _Trees, bins: np.ndarray) -> np.ndarray:
-    rows = np.arange(len(bins))
-    credits = np.zeros(bins.shape)
-    for tested, threshold, left, right, log_odds in zip(*trees[:-1]):
-        node = np.zeros(len(bins), int)
-        for _ in range(trees.depth):
-            child = np.where(bins[rows, tested[node]] <= threshold[node], left[node], right[node])
-            credits[rows, tested[node]] += log_odds[child] - log_odds[node]
-            node = child
-    return credits
