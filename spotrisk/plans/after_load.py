@@ -14,7 +14,7 @@ from spotrisk.models.preparation import regional_feature_summary
 from spotrisk.operators.keyed import stack
 from spotrisk.operators.market_reports import analysis_digest
 from spotrisk.plans import loads, models
-from spotrisk.session import output_folder, side_by_side, staged
+from spotrisk.session import meanwhile, output_folder, side_by_side, staged
 from spotrisk.sources.exports import read_result
 from spotrisk.sources.inputs import Inputs
 from spotrisk.warehouse.layout import Warehouse
@@ -48,7 +48,10 @@ def retrain_after_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Load prices and weather, retrain the forecast model on them, and compare it with the model it replaces."""
-    previous = models.saved_model(spark, data_dir, out_dir, FORECAST, learner)
     folder = output_folder(spark, out_dir)
-    side_by_side(spark, (partial(load, spark, data_dir, folder) for load in (loads.price_load, loads.weather_load)))
-    return read_result(spark, models.replace_model(spark, folder, previous, FORECAST, learner))
+    with meanwhile(spark, partial(models.saved_model, spark, data_dir, out_dir, FORECAST, learner)) as previous:
+        if out_dir:
+            # There the previous model reads the tables that the loads change, and must enter service first.
+            previous.result()
+        side_by_side(spark, (partial(load, spark, data_dir, folder) for load in (loads.price_load, loads.weather_load)))
+        return read_result(spark, models.replace_model(spark, folder, previous.result, FORECAST, learner))

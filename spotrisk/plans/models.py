@@ -5,7 +5,7 @@ the one in service there, and trains it only if there is none. Experiments never
 All but the ``train_`` jobs skip a fit that was already made on exactly the same rows with the same settings.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from datetime import datetime
@@ -235,15 +235,19 @@ def saved_model(
     return _saved_models(MarketData(spark, data_dir, out_dir), [feature_set], learner)[feature_set]
 
 
-def replace_model(spark: SparkSession, out_dir: str, previous: str, feature_set: FeatureSet, learner: Learner) -> str:
+def replace_model(
+    spark: SparkSession, out_dir: str, previous: str | Callable[[], str], feature_set: FeatureSet, learner: Learner
+) -> str:
     """Put a model of the tables loaded in ``out_dir`` in service, and test it beside the one saved in ``previous``.
 
-    Returns the folder of that comparison.
+    For a model that is still being fitted, ``previous`` is a function that waits for its folder.
+    Returns the folder of the comparison.
     """
-    versions = {"previous": SpikeModel.load(spark, previous)}
+    ready = None if callable(previous) else SpikeModel.load(spark, previous)
     report = f"{out_dir}/reports/{feature_set.name}/against_previous"
     with _trainer(MarketData(spark, out_dir, out_dir), [feature_set], learner, for_service=True) as trainer:
-        versions["retrained"] = trainer.model(feature_set)
+        retrained = trainer.model(feature_set)
+        versions = {"previous": ready or SpikeModel.load(spark, previous()), "retrained": retrained}
         write_result(trainer.compare_versions(feature_set, versions), report)
     return report
 

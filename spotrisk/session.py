@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 from typing import TypeVar
@@ -124,3 +124,10 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run ``step`` beside a block, which asks for its result when it needs it. The block ends only after the step."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(step))

@@ -1,6 +1,7 @@
 """What was loaded reaches the view, the reports and the models."""
 
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 
@@ -60,3 +61,16 @@ def test_both_models_meet_the_same_loaded_rows_and_the_new_one_serves(spark, med
             alerts = [spike for spike, risk in scored if Decimal(risk) >= threshold]
             expected.append((version, threshold, train_rows, len(scored), spikes, len(alerts), sum(alerts), auc))
     assert_rows(result, expected)
+
+
+def test_without_an_output_folder_both_models_are_fitted_at_once(spark, small_dir, tmp_path, monkeypatch):
+    learner = Boosting(trees=1, max_depth=2)
+    expected = after_load.retrain_after_load(spark, small_dir, str(tmp_path), learner).collect()
+    both, train = Barrier(2, timeout=300), ModelStore.train
+
+    def train_together(*arguments):
+        both.wait()
+        return train(*arguments)
+
+    monkeypatch.setattr(ModelStore, "train", train_together)
+    assert_rows(after_load.retrain_after_load(spark, small_dir, learner=learner), expected)
