@@ -77,28 +77,27 @@ def histograms(
     return np.stack([sums.real, sums.imag], 2).swapaxes(0, 1)
 
 
-def rows_by_bin(block: dict, sizes: np.ndarray, wanted: Iterable[tuple[Splits, dict]]) -> Iterator[np.ndarray]:
-    """For each tree, given as its splits and the inputs wanted by node, the block's rows in each of those bins."""
-    bins, run_bounds = np.array(_bins(block)), np.r_[0, block["runs"].cumsum()]
-    patterns, rows_before = bins.take(run_bounds[:-1], 1), np.zeros(bins.shape[1] + 1, np.int64)
-    for splits, inputs_by_node in wanted:
-        reached, sums = _reached(bins, splits), []
-        order = reached.argsort(kind="stable")
-        reached, counts = reached.take(order), block["counts"].take(order)
-        bounds = [0, *reached.searchsorted(np.arange(2 * len(splits) + 1, dtype=reached.dtype), "right")]
-        counts.astype(np.int64).cumsum(out=rows_before[1:])
-        for node, inputs in inputs_by_node.items():
-            own = slice(bounds[node], bounds[node + 1])
-            by_run = np.diff(rows_before.take(own.start + order[own].searchsorted(run_bounds)))
-            for each in inputs:
-                if block["coarse"][each]:
-                    sums.append(np.bincount(patterns[each], by_run, sizes[each]))
-                else:
-                    sums.append(np.bincount(bins[each].take(order[own]), counts[own], sizes[each]))
-        yield np.concatenate(sums)
-
-
-def _reached(bins: list[np.ndarray], splits: Splits) -> np.ndarray | int:
+def rows_by_bin(blocks: Iterable[dict], sizes: np.ndarray, paths: list[Path]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each path, by its place in ``paths``, each class's rows in each bin of each input."""
+    _freeze_libraries()
+    sums, first_bins = np.zeros((len(paths), 2, sizes.sum())), sizes.cumsum() - sizes
+    for block in blocks:
+        own, run_bounds = sums[:, block["label"]], np.r_[0, block["runs"].cumsum()]
+        fine = list(zip(first_bins[~block["coarse"]].tolist(), sizes[~block["coarse"]].tolist(), block["fine"]))
+        places = np.ascontiguousarray(first_bins[block["coarse"]] + block["patterns"].T)
+        for members, of_path in zip(_members(_bins(block), paths), own):
+            if not len(members):
+                continue
+            counts, bounds = block["counts"].take(members).astype(float), members.searchsorted(run_bounds)
+            (runs,) = (bounds[1:] > bounds[:-1]).nonzero()
+            by_run = np.add.reduceat(counts, bounds.take(runs))
+            of_path += np.bincount(places.take(runs, 0).ravel(), by_run.repeat(places.shape[1]), len(of_path))
+            for first, size, bins in fine:
+                of_path[first : first + size] += np.bincount(bins.take(members), counts, size)
+    return enumerate(sums)
+
+
+def reached(bins: list[np.ndarray], splits: Splits) -> np.ndarray | int:
     """The node at which each cell ends. From the bottom up, every split chooses between the ends of its two sides."""
     ends, as_node = {}, np.min_scalar_type(2 * len(splits)).type
     for number, (node, tested, last_left) in reversed(list(enumerate(splits))):
@@ -175,5 +174,5 @@ def _margins(block: dict, trees: Sequence[Tree]) -> np.ndarray:
     """Each cell's margin with the outputs of ``trees`` added."""
     margins, bins = block["margins"].take(block["entries"]), _bins(block)
     for splits, outputs in trees:
-        margins += outputs.take(_reached(bins, splits))
+        margins += outputs.take(reached(bins, splits))
     return margins

@@ -4,7 +4,7 @@ A split may use as many inputs as in MLlib, but NumPy draws them, so a seed does
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -12,7 +12,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 
 from spotrisk.models import cell_blocks, packed
 from spotrisk.models.binning import TrainingCells
-from spotrisk.models.cell_blocks import Splits
+from spotrisk.models.cell_blocks import Path
 from spotrisk.models.packed import GrowingTree, Node
 
 # Every pass serves all trees, so even this few cells are worth a task.
@@ -20,48 +20,45 @@ FEWEST_CELLS = 50_000
 
 
 def fit_packed(cells: TrainingCells, estimator: RandomForestClassifier) -> RandomForestClassificationModel:
-    """The model of the ``estimator``'s tree count, depth and seed. Every tree sees all ``cells``."""
+    """The model of the ``estimator``'s tree count, depth and seed. Every tree sees all ``cells``.
+
+    A node that several trees share is summed once. Of two siblings only the smaller is; the other has the rest.
+    """
     sizes, count = packed.bin_counts(cells), estimator.getNumTrees()
     draws = np.random.default_rng(estimator.getSeed() % 2**64)
     per_split = math.ceil(math.sqrt(len(sizes))) if count > 1 else len(sizes)
     # The variance of the targets 0 and 1 is half their Gini impurity, so both choose the same splits.
     scales = np.array([[1, 0], [cells.spike_weight, cells.spike_weight]])
+    bins_of = np.split(np.arange(sizes.sum()), sizes.cumsum()[:-1])
 
-    def with_inputs(nodes: list[int]) -> dict[int, list[int]]:
-        return {node: sorted(draws.choice(len(sizes), per_split, replace=False).tolist()) for node in nodes}
+    def split(tree: GrowingTree, node: int, sums: dict[Path, np.ndarray]) -> tuple[int, ...]:
+        inputs = sorted(draws.choice(len(sizes), per_split, replace=False).tolist())
+        bins = np.concatenate([bins_of[each] for each in inputs])
+        return tree.split(node, inputs, sums[tree.paths[node]].take(bins, -1))
 
     blocks = packed.blocks(cells, FEWEST_CELLS).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        everything = _sum_level(blocks, sizes, {0: ([], {0: range(len(sizes))})})[0]
-        trees = [GrowingTree(everything, sizes, scales) for _ in range(count)]
-        level = {number: [0] for number in range(count)}
-        for _ in range(estimator.getMaxDepth()):
-            wanted = {number: (trees[number].splits, with_inputs(nodes)) for number, nodes in level.items() if nodes}
-            sums = _sum_level(blocks, sizes, wanted)
-            level = {number: _split(trees[number], inputs, sums[number]) for number, (_, inputs) in wanted.items()}
+        sums = _sum_level(blocks, sizes, [()])
+        trees = [GrowingTree(sums[()], sizes, scales) for _ in range(count)]
+        level = [(tree, 0) for tree in trees]
+        for levels_below in reversed(range(estimator.getMaxDepth())):
+            pairs = [(tree, pair) for tree, node in level if (pair := split(tree, node, sums))]
+            if not (pairs and levels_below):
+                break
+            level = [(tree, child) for tree, pair in pairs for child in pair]
+            siblings = {tree.paths[smaller]: tree.paths[larger] for tree, (smaller, larger) in pairs}
+            summed = _sum_level(blocks, sizes, sorted(siblings))
+            sums = summed | {siblings[path]: sums[path[:-1]] - own for path, own in summed.items()}
     finally:
         blocks.unpersist()
     saved = [[_as_saved(node) for node in _pruned(tree.nodes)] for tree in trees]
     return packed.as_model(RandomForestClassificationModel, estimator, cells, saved, [1.0] * count)
 
 
-def _sum_level(blocks: RDD, sizes: np.ndarray, wanted: dict[int, tuple[Splits, dict]]) -> dict[int, np.ndarray]:
-    """For each tree, each class's rows in the bins of the inputs that its nodes want."""
-
-    def sum_block(block: dict) -> Iterator[tuple[int, np.ndarray]]:
-        for number, rows in zip(wanted, cell_blocks.rows_by_bin(block, sizes, wanted.values())):
-            sums = np.zeros((2, 1, len(rows)))
-            sums[block["label"]] = rows
-            yield number, sums
-
-    return blocks.flatMap(sum_block).reduceByKey(np.add).collectAsMap()
-
-
-def _split(tree: GrowingTree, inputs_by_node: dict[int, list[int]], sums: np.ndarray) -> list[int]:
-    """Split the nodes of one level, and return those of the next."""
-    ends = np.cumsum([tree.sizes[inputs].sum() for inputs in inputs_by_node.values()])
-    parts = zip(inputs_by_node.items(), np.split(sums, ends[:-1], -1))
-    return [child for (node, inputs), own in parts for child in tree.split(node, inputs, own)]
+def _sum_level(blocks: RDD, sizes: np.ndarray, paths: list[Path]) -> dict[Path, np.ndarray]:
+    """By path, the sums as :class:`GrowingTree` takes them, with rows as the only measure."""
+    by_partition = blocks.mapPartitions(partial(cell_blocks.rows_by_bin, sizes=sizes, paths=paths))
+    return {paths[place]: sums[:, None] for place, sums in by_partition.reduceByKey(np.add).collect()}
 
 
 def _pruned(nodes: list[Node]) -> list[Node]:

@@ -31,3 +31,17 @@ def test_a_packed_forest_ranks_spikes_a_day_ahead(spark, medium_dir, tmp_path, m
     always_pack(monkeypatch)
     scored = models.train_day_ahead_model(spark, medium_dir, str(tmp_path))
     assert pairwise_auc(scored.select("is_spike", "risk").collect()) >= 0.7
+
+
+def test_a_shared_node_is_summed_once_and_never_with_its_sibling(trainer, monkeypatch):
+    levels, sum_level = [], forest._sum_level
+
+    def watched(blocks, sizes, paths):
+        levels.append(paths)
+        return sum_level(blocks, sizes, paths)
+
+    monkeypatch.setattr(forest, "_sum_level", watched)
+    cells = TrainingCells.count(trainer.features, FORECAST, 256)
+    assert forest.fit_packed(cells, Forest(max_depth=3).estimator()).getNumTrees == 100
+    assert len(levels) == 3 and len(levels[1]) <= len(cells.binning.sizes)
+    assert all((*path[:-1], (*path[-1][:2], not path[-1][2])) not in paths for paths in levels[1:] for path in paths)
