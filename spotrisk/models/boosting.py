@@ -18,6 +18,8 @@ from spotrisk.models.packed import GrowingTree, Node
 FEWEST_CELLS = 400_000
 # The cached margins catch up after so many trees, and are checkpointed after so many, which ends their lineage.
 CACHE_EVERY, CHECKPOINT_EVERY = 5, 50
+# With more cells in a task, applying recent trees in every pass costs more than catching up after each tree.
+MANY_CELLS = 800_000
 
 
 def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificationModel:
@@ -28,10 +30,12 @@ def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificat
     weights = [1.0, *[estimator.getStepSize()] * (estimator.getMaxIter() - 1)]
     held = [packed.blocks(cells, FEWEST_CELLS).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     held[0].checkpoint()
+    cells_per_task = cells.cells / held[0].getNumPartitions()
+    cache_every = 1 if cells_per_task > MANY_CELLS else CACHE_EVERY
     saved, recent = [], []
     try:
         for weight in weights:
-            if len(recent) == CACHE_EVERY:
+            if len(recent) == cache_every:
                 advanced = held[-1].map(partial(cell_blocks.advance, trees=recent))
                 held.append(advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 recent = []

@@ -12,7 +12,6 @@ import gc
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 
 CELLS_PER_BLOCK = 200_000
 COARSE_BINS = 32
@@ -38,9 +37,21 @@ def pack(batches: Iterable[Sequence[np.ndarray]], sizes: np.ndarray) -> Iterator
 
 
 def advance(block: dict, trees: Sequence[Tree]) -> dict:
-    """The block with the outputs of ``trees`` added to its margins."""
+    """The block with the outputs of ``trees`` added to its margins.
+
+    An entry follows one of its cells to a leaf. Only the few cells that a tree parts from that one need new entries.
+    """
     _freeze_libraries()
-    entries, margins = pd.factorize(_margins(block, trees))
+    bins, entries, margins = _bins(block), block["entries"].astype(np.intp), block["margins"]
+    for splits, outputs in trees:
+        leaves = np.broadcast_to(reached(bins, splits), entries.shape)
+        followed = np.zeros(len(margins), leaves.dtype)
+        followed[entries] = leaves
+        parted = np.flatnonzero(followed.take(entries) != leaves)
+        pairs, numbers = np.unique(entries[parted] * len(outputs) + leaves[parted], return_inverse=True)
+        entries[parted] = len(margins) + numbers
+        origins, ends = np.divmod(pairs, len(outputs))
+        margins = np.r_[margins + outputs.take(followed), margins[origins] + outputs[ends]]
     return block | {"entries": entries.astype(np.min_scalar_type(len(margins) - 1)), "margins": margins}
 
 
@@ -59,13 +70,8 @@ def histograms(
         cells, slots, ends = _select(block, paths)
         if not len(slots):
             continue
-        errors = _margins(cells, trees)
-        errors *= 2 if block["label"] else -2
-        np.exp(errors, out=errors)
-        errors += 1
-        np.rint(np.divide(units, errors, out=errors), out=errors)
         measures = cells["counts"].astype(complex)
-        np.multiply(errors, measures.real, out=measures.imag)
+        np.multiply(_errors(cells, trees, units), measures.real, out=measures.imag)
 
         own, first_bins = sums[block["label"]], sizes.cumsum() - sizes
         by_run = np.add.reduceat(measures, cells["runs"].cumsum() - cells["runs"])
@@ -176,3 +182,14 @@ def _margins(block: dict, trees: Sequence[Tree]) -> np.ndarray:
     for splits, outputs in trees:
         margins += outputs.take(reached(bins, splits))
     return margins
+
+
+def _errors(cells: dict, trees: Sequence[Tree], units: float) -> np.ndarray:
+    """Each cell's error in steps of 1 / ``units``, worked out once per entry if no tree is left to apply."""
+    by_entry = not trees and len(cells["margins"]) < len(cells["entries"])
+    errors = cells["margins"].copy() if by_entry else _margins(cells, trees)
+    errors *= 2 if cells["label"] else -2
+    np.exp(errors, out=errors)
+    errors += 1
+    np.rint(np.divide(units, errors, out=errors), out=errors)
+    return errors.take(cells["entries"]) if by_entry else errors

@@ -28,6 +28,10 @@ def risks(model, rows):
     return [row.risk for row in model.score(rows).orderBy(PRICE_KEY).select("risk").collect()]
 
 
+def packed_nodes(cells, trees):
+    return boosting.fit_packed(cells, classifier.Boosting(trees).estimator()).toDebugString.splitlines()[1:]
+
+
 def test_many_cells_give_mllibs_risks_without_its_fit(spark, training, cells, live_model, monkeypatch, tmp_path):
     monkeypatch.setattr(classifier, "CELLS_WORTH_PACKING", cells.cells)
     monkeypatch.setattr(GBTClassifier, "fit", None)
@@ -79,3 +83,28 @@ def test_cells_that_would_need_several_of_mllibs_tasks_are_packed(training, cell
     monkeypatch.setattr(classifier, "CELLS_PER_TASK", cells.cells - 1)
     monkeypatch.setattr(GBTClassifier, "fit", None)
     assert risks(SpikeModel.fit(cells, FEW_TREES), training) == pytest.approx(risks(live_model, training), abs=1e-9)
+
+
+def test_large_tasks_apply_each_tree_once_and_give_the_same_trees(cells, monkeypatch):
+    expected, pending, sum_level = packed_nodes(cells, 3), [], boosting._sum_level
+
+    def watched(blocks, sizes, recent, units, paths):
+        pending.append(len(recent))
+        return sum_level(blocks, sizes, recent, units, paths)
+
+    monkeypatch.setattr(boosting, "_sum_level", watched)
+    monkeypatch.setattr(boosting, "MANY_CELLS", cells.cells - 1)
+    assert packed_nodes(cells, 3) == expected
+    assert set(pending) == {0}
+
+
+def test_an_error_is_worked_out_once_for_cells_that_share_their_margin(cells, monkeypatch):
+    block, sizes = packed.blocks(cells, cells.cells).first(), packed.bin_counts(cells)
+    block = cell_blocks.advance(block, [([(0, 0, 60)], np.array([0, -0.25, 0.5]))])
+    margins = np.where(block["fine"][0] > 60, 0.5, -0.25)
+    errors = np.rint(2**20 / (1 + np.exp(margins * (2 if block["label"] else -2))))
+    lengths, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda values, out: lengths.append(len(values)) or exp(values, out=out))
+    sums = cell_blocks.histograms([block], sizes, [], [()], 2**20)[0, block["label"], 1, : sizes[0]]
+    assert (sums == np.bincount(block["fine"][0], errors * block["counts"], sizes[0])).all()
+    assert lengths == [2]
