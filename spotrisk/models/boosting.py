@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from spotrisk.models import cell_blocks, packed
 from spotrisk.models.binning import TrainingCells
 from spotrisk.models.cell_blocks import Path, Tree
+from spotrisk.models.lookahead import Lookahead, sibling
 from spotrisk.models.packed import GrowingTree, Node
 
 # Starting a task costs about as much as summing this many cells.
@@ -20,6 +21,8 @@ FEWEST_CELLS = 400_000
 CACHE_EVERY, CHECKPOINT_EVERY = 5, 50
 # With more cells in a task, applying recent trees in every pass costs more than catching up after each tree.
 MANY_CELLS = 800_000
+# A pass that needs fewer nodes than this is filled up with likely ones.
+NODES_PER_PASS = 12
 
 
 def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificationModel:
@@ -32,7 +35,7 @@ def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificat
     held[0].checkpoint()
     cells_per_task = cells.cells / held[0].getNumPartitions()
     cache_every = 1 if cells_per_task > MANY_CELLS else CACHE_EVERY
-    saved, recent = [], []
+    saved, recent, lookahead = [], [], Lookahead(cells_per_task)
     try:
         for weight in weights:
             if len(recent) == cache_every:
@@ -44,7 +47,8 @@ def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificat
             # The first tree fits the labels -1 and 1, twice the error of an even chance; later ones the loss's slope.
             target = (4 if saved else 2) / units
             scales = np.array([[1, -target], [cells.spike_weight, cells.spike_weight * target]])
-            tree = _grow(partial(_sum_level, held[-1], sizes, recent, units), sizes, scales, estimator.getMaxDepth())
+            sum_level = partial(_sum_level, held[-1], sizes, recent, units)
+            tree = _grow(sum_level, sizes, scales, estimator.getMaxDepth(), lookahead)
             saved.append([_as_saved(node) for node in tree.nodes])
             recent.append((tree.splits, weight * np.array([node.mean for node in tree.nodes])))
             if len(held) > 1:
@@ -57,28 +61,41 @@ def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificat
 
 def _sum_level(blocks: RDD, sizes: np.ndarray, recent: list[Tree], units: float, paths: list[Path]) -> np.ndarray:
     """Sums over all cells, indexed by path, class, measure (rows, error) and the bins of one input after another."""
-
-    def sum_partition(own: Iterator[dict]) -> Iterator[bytes]:
-        # Most bins of a node are empty, and a short answer comes back sooner.
-        yield zlib.compress(cell_blocks.histograms(own, sizes, recent, paths, units).tobytes(), 1)
-
-    answers = blocks.mapPartitions(sum_partition).collect()
-    return sum(np.frombuffer(zlib.decompress(answer)) for answer in answers).reshape(len(paths), 2, 2, -1)
+    answers = blocks.mapPartitionsWithIndex(partial(cell_blocks.zipped_histograms, sizes, recent, paths, units))
+    return sum(np.frombuffer(zlib.decompress(answer)) for answer in answers.collect()).reshape(len(paths), 2, 2, -1)
 
 
 def _grow(
-    sum_level: Callable[[list[Path]], np.ndarray], sizes: np.ndarray, scales: np.ndarray, depth: int
+    sum_level: Callable[[list[Path]], np.ndarray],
+    sizes: np.ndarray,
+    scales: np.ndarray,
+    depth: int,
+    lookahead: Lookahead,
 ) -> GrowingTree:
     """One tree. Of two siblings only the smaller is summed; the other has the rest of their parent's sums."""
-    level = {0: sum_level([()])[0]}
-    tree, inputs = GrowingTree(level[0], sizes, scales), list(range(len(sizes)))
-    for levels_below in reversed(range(depth)):
-        parents = {pair: sums for node, sums in level.items() if (pair := tree.split(node, inputs, sums))}
-        if not (parents and levels_below):
-            break
-        summed = [smaller for smaller, _ in parents]
-        level = dict(zip(summed, sum_level([tree.paths[node] for node in summed])))
-        level |= {larger: both - level[smaller] for (smaller, larger), both in parents.items()}
+    sums = {}
+
+    def run_pass(needed: list[Path]) -> None:
+        both_sides = [*needed, *(sibling(path) for path in needed if path)]
+        paths = sorted(needed + lookahead.likely_below(both_sides, NODES_PER_PASS - len(needed)))
+        sums.update(zip(paths, sum_level(paths)))
+        for path in sorted(filter(None, paths), key=len):
+            sums[sibling(path)] = sums[path[:-1]] - sums[path]
+
+    run_pass([()])
+    tree, inputs = GrowingTree(sums[()], sizes, scales), list(range(len(sizes)))
+    ready, waiting, summed = [0] if depth else [], [], []
+    while ready:
+        node = ready.pop(0)
+        pair = tree.split(node, inputs, sums[tree.paths[node]])
+        if pair and len(smaller := tree.paths[pair[0]]) < depth:
+            summed.append(smaller)
+            (ready if smaller in sums else waiting).extend(pair)
+        if waiting and not ready:
+            run_pass([tree.paths[node] for node in waiting[::2]])
+            ready, waiting = waiting, []
+    for path in summed:
+        lookahead.record(path, sums[path][:, 0].sum() / sums[()][:, 0].sum())
     return tree
 
 

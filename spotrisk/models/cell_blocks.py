@@ -9,7 +9,10 @@ nodes 2i + 1 and 2i + 2. A node's path has the steps that lead to it, each (inpu
 """
 
 import gc
+import socket
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 
 import numpy as np
 
@@ -41,7 +44,7 @@ def advance(block: dict, trees: Sequence[Tree]) -> dict:
 
     An entry follows one of its cells to a leaf. Only the few cells that a tree parts from that one need new entries.
     """
-    _freeze_libraries()
+    _prepare_worker()
     bins, entries, margins = _bins(block), block["entries"].astype(np.intp), block["margins"]
     for splits, outputs in trees:
         leaves = np.broadcast_to(reached(bins, splits), entries.shape)
@@ -63,29 +66,26 @@ def histograms(
     A row's error is the chance that its margin, with ``trees`` added, gives to the other class. It is counted in
     whole steps of 1 / ``units``, so that sums are exact in any order.
     """
-    _freeze_libraries()
+    _prepare_worker()
     # With rows as the real and errors as the imaginary part, one addition sums both.
     sums = np.zeros((2, len(paths), sizes.sum()), complex)
     for block in blocks:
-        cells, slots, ends = _select(block, paths)
-        if not len(slots):
-            continue
-        measures = cells["counts"].astype(complex)
-        np.multiply(_errors(cells, trees, units), measures.real, out=measures.imag)
-
-        own, first_bins = sums[block["label"]], sizes.cumsum() - sizes
-        by_run = np.add.reduceat(measures, cells["runs"].cumsum() - cells["runs"])
-        places = slots * own.shape[1] + first_bins[block["coarse"], None] + cells["patterns"]
-        np.add.at(own.reshape(-1), places.ravel(), np.tile(by_run, len(places)))
-        for of_path, start, end in zip(own, [0, *ends], ends):
-            for first, bins in zip(first_bins[~block["coarse"]], cells["fine"]):
-                np.add.at(of_path[first:], bins[start:end], measures[start:end])
+        # The root has all cells, so apart from the other paths it needs no copy of them.
+        for part in (slice(1), slice(1, None)) if paths[0] == () and paths[1:] else (slice(None),):
+            _add_block(sums[block["label"], part], block, sizes, trees, paths[part], units)
     return np.stack([sums.real, sums.imag], 2).swapaxes(0, 1)
 
 
+def zipped_histograms(
+    sizes: np.ndarray, trees: Sequence[Tree], paths: list[Path], units: float, _partition: int, blocks: Iterable[dict]
+) -> Iterator[bytes]:
+    """A task's answer to a pass. Most bins of a node are empty, and a short answer comes back sooner."""
+    yield zlib.compress(histograms(blocks, sizes, trees, paths, units).tobytes(), 1)
+
+
 def rows_by_bin(blocks: Iterable[dict], sizes: np.ndarray, paths: list[Path]) -> Iterator[tuple[int, np.ndarray]]:
     """For each path, by its place in ``paths``, each class's rows in each bin of each input."""
-    _freeze_libraries()
+    _prepare_worker()
     sums, first_bins = np.zeros((len(paths), 2, sizes.sum())), sizes.cumsum() - sizes
     for block in blocks:
         own, run_bounds = sums[:, block["label"]], np.r_[0, block["runs"].cumsum()]
@@ -113,9 +113,19 @@ def reached(bins: list[np.ndarray], splits: Splits) -> np.ndarray | int:
     return ends.get(0, 0)
 
 
-def _freeze_libraries() -> None:
-    """Spare the loaded libraries the garbage collection that follows every task, which takes longer than a pass."""
-    if len(gc.get_objects()) > LIBRARY_OBJECTS:
+def _prepare_worker() -> None:
+    """Rid a new Python worker of two waits that follow every task and take longer than a pass.
+
+    Its loaded libraries are spared the garbage collection, and the end of a long answer is sent at once, without
+    waiting 40 ms for TCP to acknowledge the part before it.
+    """
+    tracked = gc.get_objects()
+    if len(tracked) > LIBRARY_OBJECTS:
+        for connection in [each for each in tracked if type(each) is socket.socket]:
+            # Closed and Unix sockets refuse the option, and have no need of it.
+            with suppress(OSError):
+                connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
+        tracked.clear()
         gc.collect()
         gc.freeze()
 
@@ -184,6 +194,25 @@ def _margins(block: dict, trees: Sequence[Tree]) -> np.ndarray:
     return margins
 
 
+def _add_block(
+    sums: np.ndarray, block: dict, sizes: np.ndarray, trees: Sequence[Tree], paths: list[Path], units: float
+) -> None:
+    """Add the block's rows and errors to ``sums``, which is indexed by path and the bins of input after input."""
+    cells, slots, ends = _select(block, paths)
+    if not len(slots):
+        return
+    measures = cells["counts"].astype(complex)
+    np.multiply(_errors(cells, trees, units), measures.real, out=measures.imag)
+
+    first_bins = sizes.cumsum() - sizes
+    by_run = np.add.reduceat(measures, cells["runs"].cumsum() - cells["runs"])
+    places = slots * sums.shape[1] + first_bins[block["coarse"], None] + cells["patterns"]
+    np.add.at(sums.reshape(-1), places.ravel(), np.tile(by_run, len(places)))
+    for of_path, start, end in zip(sums, [0, *ends], ends):
+        for first, bins in zip(first_bins[~block["coarse"]], cells["fine"]):
+            np.add.at(of_path[first:], bins[start:end], measures[start:end])
+
+
 def _errors(cells: dict, trees: Sequence[Tree], units: float) -> np.ndarray:
     """Each cell's error in steps of 1 / ``units``, worked out once per entry if no tree is left to apply."""
     by_entry = not trees and len(cells["margins"]) < len(cells["entries"])

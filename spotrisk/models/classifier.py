@@ -28,7 +28,7 @@ CELLS_WORTH_PACKING = 200_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees. Every level of every tree is one pass over the cells.
+    """Gradient-boosted trees. Every level of every tree takes at most one pass over the cells.
 
     ``bins`` is how many ranges of each input the trees can tell apart. Fewer make fewer cells and coarser splits.
     """

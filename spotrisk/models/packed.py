@@ -1,7 +1,7 @@
 """What the fits on very many cells share: the cells as blocks on the executors, and trees grown from their sums.
 
 MLlib keeps several objects per cell and visits them one by one, for every level of every tree. Here the executors
-cache the cells as arrays. A level is one Spark job that sums all of them by node, input and bin, and only those
+cache the cells as arrays. A pass is one Spark job that sums all of them by node, input and bin, and only those
 sums come back. The finished trees go to MLlib, which saves them and ranks their inputs.
 
 The sums are exact, so a model does not depend on the partitions. Of equally good splits, the first input's wins.
@@ -107,7 +107,8 @@ def blocks(cells: TrainingCells, fewest_cells: int) -> RDD:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = ([column.to_numpy() for column in batch.columns] for batch in batches)
-        for block in cell_blocks.pack(columns, sizes):
+        # A short last block would reach Python only after TCP's delayed acknowledgement, 40 ms in every pass.
+        for block in sorted(cell_blocks.pack(columns, sizes), key=lambda block: len(block["counts"])):
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     cores = cells.keyed.sparkSession.sparkContext.defaultParallelism

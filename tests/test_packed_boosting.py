@@ -1,5 +1,8 @@
 """Boosting on packed cells gives MLlib's trees without MLlib's passes."""
 
+import gc
+import socket
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -108,3 +111,29 @@ def test_an_error_is_worked_out_once_for_cells_that_share_their_margin(cells, mo
     sums = cell_blocks.histograms([block], sizes, [], [()], 2**20)[0, block["label"], 1, : sizes[0]]
     assert (sums == np.bincount(block["fine"][0], errors * block["counts"], sizes[0])).all()
     assert lengths == [2]
+
+
+def test_looking_ahead_saves_passes_and_changes_no_tree(cells, monkeypatch):
+    passes, sum_level = [], boosting._sum_level
+    monkeypatch.setattr(boosting, "_sum_level", lambda *arguments: passes.append(1) or sum_level(*arguments))
+    found, fewer = packed_nodes(cells, 6), len(passes)
+    passes.clear()
+    monkeypatch.setattr(boosting, "NODES_PER_PASS", 0)
+    assert packed_nodes(cells, 6) == found
+    assert fewer < len(passes) == 30
+
+
+def test_a_tasks_longest_block_comes_last(cells):
+    lengths = packed.blocks(cells, cells.cells).map(lambda block: len(block["counts"])).collect()
+    assert len(lengths) > 1 and lengths == sorted(lengths)
+
+
+def test_a_worker_sends_the_end_of_its_answer_at_once(cells):
+    def delayed_connections(block):
+        cell_blocks.advance(block, [])
+        gc.unfreeze()
+        connections = [each for each in gc.get_objects() if type(each) is socket.socket and each.fileno() >= 0]
+        over_tcp = [each for each in connections if each.family in (socket.AF_INET, socket.AF_INET6)]
+        return sum(not each.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY) for each in over_tcp)
+
+    assert packed.blocks(cells, cells.cells).map(delayed_connections).sum() == 0
