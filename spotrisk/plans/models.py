@@ -207,9 +207,9 @@ def live_model_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Track the saved live model's ROC AUC by region and month, and write what is needed to set its alerts."""
-    model = SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, LIVE, learner))
-    rows = with_labels(LIVE.drop_incomplete(price_history(MarketData(spark, data_dir, out_dir).prices)))
-    scored = staged(model.score(rows).select(*PRICE_KEY, *_SCORES))
+    with _live_model_and_history(MarketData(spark, data_dir, out_dir), learner) as (folder, history):
+        model = SpikeModel.load(spark, folder)
+        scored = staged(model.score(LIVE.drop_incomplete(history)).select(*PRICE_KEY, *_SCORES))
     reports = {
         "best_thresholds": ranking.best_threshold(scored),
         "calibration": alerts.risk_calibration(scored.where(~is_training())),
@@ -262,6 +262,17 @@ def _saved_models(data: MarketData, feature_sets: list[FeatureSet], learner: Lea
     return saved
 
 
+@contextmanager
+def _live_model_and_history(data: MarketData, learner: Learner) -> Iterator[tuple[str, DataFrame]]:
+    """The live model's folder, as from :func:`saved_model`, and every interval's inputs, which are derived once."""
+    store = ModelStore.under(data.spark, data.out_dir)
+    if store.in_service and (folder := store.newest(LIVE.name)):
+        yield folder, with_labels(price_history(data.prices))
+    else:
+        with _trainer(data, [LIVE], learner, for_service=True) as trainer:
+            yield trainer.save_model(LIVE), trainer.features
+
+
 @contextmanager
 def _trainer(
     data: MarketData, feature_sets: list[FeatureSet], learner: Learner, for_service: bool = False

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotrisk import market
+from spotrisk.evaluation import ranking
 from spotrisk.functions.labels import is_training
 from spotrisk.models import binning, explanation, regional
 from spotrisk.models.binning import TrainingCells
@@ -202,6 +203,12 @@ def test_model_health_covers_every_scored_row(spark, medium_dir, trainer, live_m
     assert curve.agg(F.max("alerts")).first()[0] == trainer.test_rows(LIVE).count()
 
 
+def test_model_health_scores_the_history_that_training_derived(spark, medium_dir, trainer, live_model, monkeypatch):
+    monkeypatch.setattr(models, "price_history", None)
+    expected = ranking.approx_roc_auc(live_model.score(LIVE.drop_incomplete(trainer.features)))
+    assert_rows(models.live_model_health(spark, medium_dir, learner=FEW_TREES), expected)
+
+
 def test_importances_are_ranked_shares_and_only_the_live_model_reads_prices(spark, medium_dir):
     ranked = models.feature_importance(spark, medium_dir, learner=FEW_TREES).orderBy("position").collect()
     shares = {name: {row.feature: row.importance for row in ranked if row[0] == name} for name in ("live", "forecast")}
