@@ -13,6 +13,7 @@ from spotrisk.functions.labels import is_alert
 from spotrisk.models import fitted_trees
 from spotrisk.models.classifier import SpikeModel
 from spotrisk.schemas import PRICE_KEY
+from spotrisk.session import staged
 
 
 def explain_spike_risk(features: DataFrame, model_folder: str) -> DataFrame:
@@ -20,6 +21,7 @@ def explain_spike_risk(features: DataFrame, model_folder: str) -> DataFrame:
 
     ``log_odds`` is the input's credit, and ``risk_change`` its proportional part of ``risk`` minus
     ``base_risk``. ``position`` ranks an interval's inputs from the strongest effect, up or down.
+    ``features`` are scored at once, and the result reads only a copy of the intervals that it explains.
     """
     model = SpikeModel.load(features.sparkSession, model_folder)
     if not isinstance(model.ensemble, GBTClassificationModel):
@@ -28,7 +30,7 @@ def explain_spike_risk(features: DataFrame, model_folder: str) -> DataFrame:
 
     spike = F.col("is_spike") == 1
     outcome = F.when(~spike, "false_alarm").when(is_alert(), "caught_spike").otherwise("missed_spike")
-    flagged = model.binning.with_bins(model.score(features).where(spike | is_alert()))
+    flagged = model.binning.with_bins(staged(model.score(features).where(spike | is_alert())))
     credited = flagged.withColumn("credits", fitted_trees.credits(model.trees, model.binning.bin_columns))
 
     total = F.aggregate("credits", F.lit(0.0), lambda so_far, credit: so_far + credit)

@@ -223,9 +223,8 @@ def explain_spike_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Boosting = Boosting()
 ) -> DataFrame:
     """Break down the live model's risk for every alert and missed spike into what each input added or took."""
-    folder = saved_model(spark, data_dir, out_dir, LIVE, learner)
-    history = price_history(MarketData(spark, data_dir, out_dir).prices)
-    return explanation.explain_spike_risk(with_labels(history), folder)
+    with _live_model_and_history(MarketData(spark, data_dir, out_dir), learner) as (folder, history):
+        return explanation.explain_spike_risk(history, folder)
 
 
 def saved_model(

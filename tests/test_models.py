@@ -289,6 +289,12 @@ def test_explanations_add_up_to_the_risk_of_every_alert_and_missed_spike(trainer
         assert parts == sorted(parts, key=lambda part: -abs(part.log_odds))
 
 
+def test_explanations_outlive_the_history_that_training_derived(spark, medium_dir, trainer, monkeypatch):
+    monkeypatch.setattr(models, "price_history", None)
+    expected = explanation.explain_spike_risk(trainer.features, trainer.save_model(LIVE))
+    assert_rows(models.explain_spike_risk(spark, medium_dir, learner=FEW_TREES), expected)
+
+
 def test_the_input_that_decides_gets_all_the_credit(spark, trainer, tmp_path):
     # Made-up labels that only the hour explains.
     rows = trainer.features.withColumn("is_spike", (F.col("hour_of_day") == 7).cast("int"))
