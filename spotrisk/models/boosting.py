@@ -16,11 +16,11 @@ from spotrisk.models.lookahead import Lookahead, sibling
 from spotrisk.models.packed import GrowingTree, Node
 
 # Starting a task costs about as much as summing this many cells.
-FEWEST_CELLS = 400_000
+FEWEST_CELLS = 200_000
 # The cached margins catch up after so many trees, and are checkpointed after so many, which ends their lineage.
 CACHE_EVERY, CHECKPOINT_EVERY = 5, 50
 # With more cells in a task, applying recent trees in every pass costs more than catching up after each tree.
-MANY_CELLS = 800_000
+MANY_CELLS = 100_000
 # A pass that needs fewer nodes than this is filled up with likely ones.
 NODES_PER_PASS = 12
 

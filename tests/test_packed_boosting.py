@@ -2,6 +2,7 @@
 
 import gc
 import socket
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -137,3 +138,15 @@ def test_a_worker_sends_the_end_of_its_answer_at_once(cells):
         return sum(not each.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY) for each in over_tcp)
 
     assert packed.blocks(cells, cells.cells).map(delayed_connections).sum() == 0
+
+
+def test_a_million_cells_use_six_cores_and_keep_their_margins_current(spark, cells, monkeypatch):
+    passes, sum_level = set(), boosting._sum_level
+
+    def watched(blocks, sizes, recent, units, paths):
+        passes.add((blocks.getNumPartitions(), len(recent)))
+        return sum_level(blocks, sizes, recent, units, paths)
+
+    monkeypatch.setattr(boosting, "_sum_level", watched)
+    packed_nodes(replace(cells, cells=1_100_000), 2)
+    assert passes == {(min(6, spark.sparkContext.defaultParallelism), 0)}
