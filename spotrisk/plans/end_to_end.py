@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from spotrisk.models.store import ModelStore
 from spotrisk.models.training import Trainer
 from spotrisk.operators.dashboard import regional_panels
 from spotrisk.operators.keyed import last_per_key
-from spotrisk.session import side_by_side
+from spotrisk.schemas import PRICE_KEY
+from spotrisk.session import side_by_side, staged
 from spotrisk.sources.exports import write_result
 from spotrisk.sources.inputs import Inputs
 from spotrisk.warehouse.derived import FeatureTable
@@ -52,6 +53,7 @@ class Run:
         self.warehouse = Warehouse(spark, out_dir)
         self.features = FeatureTable(self.warehouse)
         self.models = ModelStore.under(spark, self.warehouse.root)
+        self._load_model = lru_cache(maxsize=1)(partial(SpikeModel.load, spark))
 
     def execute(self, stages: Collection[str] = STAGES) -> None:
         """Run the chosen stages in their order. A failure stops all later phases."""
@@ -79,15 +81,19 @@ class Run:
             F.count("temperature_2m").alias("rows_with_weather"),
             F.count_if(LIVE.is_complete() & is_training()).alias("train_rows"),
             F.count_if(LIVE.is_complete() & ~is_training()).alias("test_rows"),
+            F.max(F.when(LIVE.is_complete(), F.col("settlement_date"))).alias("latest_ts"),
         )
-        latest = last_per_key(LIVE.drop_incomplete(features), ["region"], ["settlement_date"])
-        risks = self._live_model().score(latest)
+        counts = staged(counts)
+        # Picking a whole row sorts all candidates, so only those with their region's newest stamp take part.
+        stamps = counts.select("region", F.col("latest_ts").alias("settlement_date"))
+        newest = LIVE.drop_incomplete(features).join(stamps, PRICE_KEY, "left_semi")
+        risks = self._live_model().score(last_per_key(newest, ["region"], ["settlement_date"]))
         return (
             self.warehouse.prices.read()
             .groupBy("region")
             .agg(F.count("*").alias("price_rows"), F.count("file_id").alias("new_rows"))
             .join(counts, "region")
-            .join(risks.select("region", F.col("settlement_date").alias("latest_ts"), "risk"), "region", "left")
+            .join(risks.select("region", "risk"), "region", "left")
         )
 
     def _load_prices(self) -> None:
@@ -117,4 +123,4 @@ class Run:
         folder = self.models.newest(LIVE.name)
         if folder is None:
             raise FileNotFoundError(f"{self.models.folder} has no live model; run the live_model stage first.")
-        return SpikeModel.load(self.spark, folder)
+        return self._load_model(folder)

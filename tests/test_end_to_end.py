@@ -2,11 +2,12 @@
 
 import pytest
 
-from spotrisk.models.classifier import Boosting
+from spotrisk.models.classifier import Boosting, SpikeModel
 from spotrisk.plans import end_to_end
 from spotrisk.plans.sql import statement
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.failures import stopped_before_publishing
+from tests.tables import at, series, stored, write_tables
 
 TWO_TREES = Boosting(trees=2)
 
@@ -42,3 +43,26 @@ def test_a_stage_that_cannot_run_says_why(spark, awkward_dir, tmp_path):
         run.execute(["prices", "typo"])
     with pytest.raises(FileNotFoundError, match="live_model"):
         run.execute(["gauges"])
+
+
+def test_the_summary_sorts_only_the_newest_rows_and_loads_its_model_once(spark, live_model, tmp_path, monkeypatch):
+    loads, candidates, last_per_key = [], [], end_to_end.last_per_key
+
+    def watched(rows, keys, order):
+        candidates.append(rows)
+        return last_per_key(rows, keys, order)
+
+    monkeypatch.setattr(end_to_end, "last_per_key", watched)
+    monkeypatch.setattr(SpikeModel, "load", lambda _, folder: loads.append(folder) or live_model)
+    prices = stored([*series([10, 400, 30, None, 50]), *series([20], "B")])
+    run = end_to_end.Run(spark, write_tables(tmp_path / "in", spot_prices=prices), str(tmp_path / "out"))
+    run.warehouse.seed_prices(run.inputs)
+    run.features.refresh()
+    (tmp_path / "out/models/live/000001").mkdir(parents=True)
+    found = run.summary().selectExpr("region", "train_rows", "latest_ts", "risk IS NULL")
+    assert_rows(found, [("A", 3, at("2025-07-01 00:15"), False), ("B", 0, None, True)])
+    assert candidates[0].count() == 1
+    run._live_model()
+    (tmp_path / "out/models/live/000002").mkdir()
+    run._live_model()
+    assert [folder[-6:] for folder in loads] == ["000001", "000002"]
