@@ -155,11 +155,13 @@ def feature_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Rank the inputs of the live and the forecast model by how much each relies on them."""
+
+    def ranked(feature_set: FeatureSet, folder: str) -> DataFrame:
+        shares = SpikeModel.load(spark, folder).importances(spark)
+        return shares.select(F.lit(feature_set.name).alias("feature_set"), "*")
+
     saved = _saved_models(MarketData(spark, data_dir, out_dir), [LIVE, FORECAST], learner)
-    return stack(
-        SpikeModel.load(spark, folder).importances(spark).select(F.lit(feature_set.name).alias("feature_set"), "*")
-        for feature_set, folder in saved.items()
-    )
+    return stack(side_by_side(spark, (partial(ranked, *each) for each in saved.items())))
 
 
 def live_spike_risk(
@@ -255,7 +257,7 @@ def _saved_models(data: MarketData, feature_sets: list[FeatureSet], learner: Lea
     store = ModelStore.under(data.spark, data.out_dir)
     saved = {each: store.newest(each.name) if store.in_service else None for each in feature_sets}
     if missing := [each for each, folder in saved.items() if folder is None]:
-        with _trainer(data, missing, learner, for_service=True) as trainer:
+        with _trainer(data, missing, learner, for_service=True, shown=()) as trainer:
             fits = (partial(trainer.save_model, each) for each in missing)
             saved.update(zip(missing, side_by_side(data.spark, fits)))
     return saved
@@ -274,16 +276,23 @@ def _live_model_and_history(data: MarketData, learner: Learner) -> Iterator[tupl
 
 @contextmanager
 def _trainer(
-    data: MarketData, feature_sets: list[FeatureSet], learner: Learner, for_service: bool = False
+    data: MarketData,
+    feature_sets: list[FeatureSet],
+    learner: Learner,
+    for_service: bool = False,
+    shown: Sequence[str] = INTERVAL_COLUMNS,
 ) -> Iterator[Trainer]:
-    """A trainer over the stored feature table if that serves, or else over a passing copy of the needed columns."""
+    """A trainer over the stored feature table if that serves, or else over a passing copy of the needed columns.
+
+    Those are the stamp, the label, the models' inputs, and whatever is ``shown`` beside a row's score.
+    """
     if feature_sets == [NEXT_INTERVAL]:
         rows, is_stored = with_labels(leak_free_history(data.prices)), False
     elif feature_sets == [DAY_AHEAD]:
         rows, is_stored = with_labels(day_ahead_history(data.prices, data.weather)), False
     else:
         rows, is_stored = data.features, data.has_stored_features
-    needed = {*INTERVAL_COLUMNS, "is_spike"}.union(*(each.columns for each in feature_sets))
+    needed = {*shown, "settlement_date", "is_spike"}.union(*(each.columns for each in feature_sets))
     rows = rows.select([name for name in rows.columns if name in needed])
     with nullcontext(rows) if is_stored else staged_briefly(rows) as features:
         yield Trainer(features, ModelStore.under(data.spark, data.out_dir if for_service else None), learner)
