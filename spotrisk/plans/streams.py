@@ -13,6 +13,7 @@ from spotrisk.models.classifier import Boosting, Learner, SpikeModel
 from spotrisk.models.feature_sets import LIVE
 from spotrisk.plans.models import saved_model
 from spotrisk.schemas import PRICE_KEY, WEATHER_KEY
+from spotrisk.session import meanwhile
 from spotrisk.sources.inputs import Inputs
 from spotrisk.streaming import live_tables
 from spotrisk.streaming.feeds import follow_feeds
@@ -66,9 +67,21 @@ def stream_region_kpis(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_spike_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
-    """Score streamed intervals with the saved live model, and again when a late one changes their history."""
-    model = SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, LIVE, learner))
-    return _catch_up(live_tables.SpikeRisk(Warehouse(spark, out_dir).feed_only(), model), Inputs(spark, data_dir))
+    """Score streamed intervals with the saved live model, and again when a late one changes their history.
+
+    If the model has to be trained first, the stream takes in its first messages meanwhile.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir).feed_only()
+
+    def live_model() -> SpikeModel:
+        return SpikeModel.load(spark, saved_model(spark, data_dir, out_dir, LIVE, learner))
+
+    with meanwhile(spark, live_model) as model:
+        try:
+            return _catch_up(live_tables.SpikeRisk(warehouse, model), inputs)
+        finally:
+            # A failed fit is raised as itself, also if the stream had nothing to score.
+            model.result()
 
 
 def _catch_up(table: DerivedTable, inputs: Inputs) -> DataFrame:

@@ -1,5 +1,7 @@
 """The tables a stream keeps current. Each is defined by its batch transform and corrected for late rows."""
 
+from concurrent.futures import Future
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,16 +70,26 @@ class PricesWithWeather(DerivedTable):
 
 
 class SpikeRisk(DerivedTable):
-    """The live model's risk for each interval that has a previous price."""
+    """The live model's risk for each interval that has a previous price.
+
+    For a model that is still being fitted, ``model`` is its future, which is awaited once there are prices to score.
+    """
 
     name = "spike_risk"
     schema = f"{_INTERVAL}, rrp_prev_interval decimal(10,2), risk double, is_alert boolean"
     depth = market.INTERVALS_PER_HOUR - 1
 
-    def __init__(self, warehouse: Warehouse, model: SpikeModel):
+    def __init__(self, warehouse: Warehouse, model: SpikeModel | Future[SpikeModel]):
         super().__init__(warehouse)
-        self.model = model
-        self.definition = model.ensemble.uid
+        self._model = model
+
+    @property
+    def model(self) -> SpikeModel:
+        return self._model.result() if isinstance(self._model, Future) else self._model
+
+    @property
+    def definition(self) -> str:
+        return self.model.ensemble.uid
 
     def derive(self, prices: DataFrame, weather: DataFrame) -> DataFrame:
         return self.model.score(with_labels(price_history(prices))).withColumn("is_alert", is_alert())

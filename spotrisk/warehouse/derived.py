@@ -69,8 +69,10 @@ class DerivedTable(ABC):
     def refresh(self) -> None:
         """Bring the table up to date; build it whole if it is new or its sources' changes cannot be told."""
         prices, weather = self.warehouse.prices, self.warehouse.weather
+        if not prices.version:
+            return
         state, applied = self._state(), self.table.note
-        if applied == state or not prices.version:
+        if applied == state:
             return
         changes = self._changes_after(applied) if applied else None
         if changes is None:
