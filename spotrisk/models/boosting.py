@@ -1,12 +1,13 @@
 """Boosted trees on packed cells, with the loss, splits and outputs of MLlib's ``GBTClassifier``."""
 
 import math
+import pickle
 import zlib
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
 from spotrisk.models import cell_blocks, packed
@@ -25,6 +26,26 @@ MANY_CELLS = 100_000
 NODES_PER_PASS = 12
 
 
+class _PickledOnce:
+    """A function for tasks. Its code travels with every job, and pickling it anew would hold up each short pass."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __call__(self, *arguments, **named):
+        return self._function(*arguments, **named)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+    @cached_property
+    def _pickled(self) -> bytes:
+        return cloudpickle.dumps(self._function)
+
+
+_advance, _histograms = _PickledOnce(cell_blocks.advance), _PickledOnce(cell_blocks.zipped_histograms)
+
+
 def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificationModel:
     """The model of the ``estimator``'s tree count, depth and step size, fitted on all ``cells``."""
     sizes = packed.bin_counts(cells)
@@ -39,7 +60,7 @@ def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificat
     try:
         for weight in weights:
             if len(recent) == cache_every:
-                advanced = held[-1].map(partial(cell_blocks.advance, trees=recent))
+                advanced = held[-1].map(partial(_advance, trees=recent))
                 held.append(advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 recent = []
                 if len(saved) % CHECKPOINT_EVERY == 0:
@@ -61,7 +82,7 @@ def fit_packed(cells: TrainingCells, estimator: GBTClassifier) -> GBTClassificat
 
 def _sum_level(blocks: RDD, sizes: np.ndarray, recent: list[Tree], units: float, paths: list[Path]) -> np.ndarray:
     """Sums over all cells, indexed by path, class, measure (rows, error) and the bins of one input after another."""
-    answers = blocks.mapPartitionsWithIndex(partial(cell_blocks.zipped_histograms, sizes, recent, paths, units))
+    answers = blocks.mapPartitionsWithIndex(partial(_histograms, sizes, recent, paths, units))
     return sum(np.frombuffer(zlib.decompress(answer)) for answer in answers.collect()).reshape(len(paths), 2, 2, -1)
 
 

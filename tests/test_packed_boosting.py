@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 
 from spotrisk.functions.labels import is_training
@@ -150,3 +151,17 @@ def test_a_million_cells_use_six_cores_and_keep_their_margins_current(spark, cel
     monkeypatch.setattr(boosting, "_sum_level", watched)
     packed_nodes(replace(cells, cells=1_100_000), 2)
     assert passes == {(min(6, spark.sparkContext.defaultParallelism), 0)}
+
+
+def test_the_code_of_a_pass_is_not_pickled_again_for_each_job(cells, monkeypatch):
+    pickled, reduce = [], cloudpickle.CloudPickler.reducer_override
+
+    def watched(pickler, value):
+        if value is cell_blocks.zipped_histograms or value is cell_blocks.advance:
+            pickled.append(value)
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.CloudPickler, "reducer_override", watched)
+    monkeypatch.setattr(boosting, "CACHE_EVERY", 1)
+    packed_nodes(cells, 3)
+    assert len(pickled) == len(set(pickled))
