@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from spotrisk.evaluation.alerts import alert_quality
 from spotrisk.functions.clock import month_of, year_month
 from spotrisk.functions.labels import is_training
-from spotrisk.functions.measures import mean_from, quotient, share
+from spotrisk.functions.measures import mean_from, quotient, rows_where, share
 from spotrisk.operators.ordered import running_sums
 from spotrisk.session import small_table
 
 
-def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The exact share of spike and non-spike pairs that ``risk`` orders rightly, ties counting half."""
-    levels = _class_counts(scored, [*groups, "risk"])
+def roc_auc(scored: DataFrame, groups: Sequence[str] = (), counts: str | None = None) -> DataFrame:
+    """The exact share of spike and non-spike pairs that ``risk`` orders rightly, ties counting half.
+
+    If equal rows were merged, ``counts`` names the column with their number.
+    """
+    levels = _class_counts(scored, [*groups, "risk"], counts)
     ranged = levels.repartitionByRange(*groups, "risk").withColumn("range", F.spark_partition_id())
     return _auc(_merge_ranges(_merge_levels(ranged, [*groups, "range"], "risk"), groups))
 
@@ -110,12 +113,12 @@ def feature_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return _for_every_feature(found, features).fillna(0, ["train_values", "test_values"])
 
 
-def _class_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _class_counts(scored: DataFrame, keys: Sequence[str], counts: str | None = None) -> DataFrame:
     """Both classes' rows per level, and the ``wins`` of its tied pairs."""
     spike = F.col("is_spike") == 1
     return (
         scored.groupBy(*keys)
-        .agg(F.count_if(spike).alias("spikes"), F.count_if(~spike).alias("non_spikes"))
+        .agg(rows_where(spike, counts).alias("spikes"), rows_where(~spike, counts).alias("non_spikes"))
         .withColumn("wins", F.col("spikes") / 2 * F.col("non_spikes"))
     )
 

@@ -21,6 +21,11 @@ def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.coalesce(quotient(part, whole), F.lit(0.0))
 
 
+def rows_where(condition: Column, counts: str | None = None) -> Column:
+    """Aggregate: the rows that meet ``condition``, each standing for as many as its column ``counts`` says."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(counts)))) if counts else F.count_if(condition)
+
+
 def mean_from(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The mean of two-place decimals from their sum and count, null without values.
 

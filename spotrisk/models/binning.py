@@ -59,6 +59,10 @@ class Binning:
         assembler = VectorAssembler(inputCols=self.bin_columns, outputCol="features")
         return assembler.transform(ordered).drop(*self.bin_columns)
 
+    def count_cells(self, rows: DataFrame) -> DataFrame:
+        """The ``count`` of ``rows`` for each :meth:`cell_key`."""
+        return self.with_bins(rows).groupBy(*self.cell_key()).count()
+
     def cell_key(self) -> list[Column]:
         """``bin_columns`` and ``is_spike`` as the bits of as few longs as hold them, which is usually one."""
         words = {}
@@ -104,7 +108,7 @@ class TrainingCells:
     def count(cls, training: DataFrame, feature_set: FeatureSet, bins: int) -> "TrainingCells":
         """Scan ``training`` once for its categories and bin edges and once for its cells. It needs both classes."""
         binning = _fit_binning(training, feature_set, bins)
-        keyed = staged(binning.with_bins(training).groupBy(*binning.cell_key()).count())
+        keyed = staged(binning.count_cells(training))
         cells, rows, spikes, checksum = _spelled_out(keyed, binning).agg(
             F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("is_spike")), F.bit_xor(F.xxhash64("*"))
         ).first()

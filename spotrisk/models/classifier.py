@@ -9,7 +9,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotrisk.functions.labels import flag, is_alert
@@ -135,18 +135,27 @@ class SpikeModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``risk``, the spike probability, and ``predicted``. Rows with missing inputs are scored too."""
-        total = fitted_trees.summed_outputs(self.trees, self.binning.bin_columns)
-        boosted = isinstance(self.ensemble, GBTClassificationModel)
-        risk = 1 - 1 / (1 + F.exp(total)) if boosted else total / len(self.trees)
         return (
             self.binning.with_bins(features)
-            .select(*features.columns, risk.alias("risk"))
+            .select(*features.columns, self._risk())
             .withColumn("predicted", flag(is_alert()))
         )
 
+    def score_cells(self, keyed: DataFrame) -> DataFrame:
+        """The ``is_spike``, ``count`` and ``risk`` of the cells from :meth:`Binning.count_cells`.
+
+        All rows of a cell have this risk, so the trees are applied once however many they are.
+        """
+        return keyed.select(*self.binning.from_cell_key(), "count").select("is_spike", "count", self._risk())
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the improvement that the splits achieve, ranked from 1."""
         shares = zip(self.layout.names, self.ensemble.featureImportances.toArray().tolist())
         ranked = sorted(shares, key=lambda entry: (-entry[1], entry[0]))
         rows = [(name, share, place) for place, (name, share) in enumerate(ranked, 1)]
         return small_table(spark, rows, "feature string, importance double, position int")
+
+    def _risk(self) -> Column:
+        total = fitted_trees.summed_outputs(self.trees, self.binning.bin_columns)
+        boosted = isinstance(self.ensemble, GBTClassificationModel)
+        return (1 - 1 / (1 + F.exp(total)) if boosted else total / len(self.trees)).alias("risk")

@@ -128,10 +128,11 @@ class Trainer:
         cells = TrainingCells.count(rows.where(is_fitted), feature_set, self.learner.bins)
         learners = (replace(self.learner, trees=max(trees), max_depth=depth) for depth in depths)
         longest = dict(zip(depths, side_by_side(spark, (partial(SpikeModel.fit, cells, each) for each in learners))))
+        validation = staged(cells.binning.count_cells(rows.where(~is_fitted)))
 
         def validate(tree_count: int, depth: int) -> tuple:
             model = longest[depth].first_trees(spark, tree_count)
-            spikes, non_spikes, auc = roc_auc(model.score(rows.where(~is_fitted))).first()
+            spikes, non_spikes, auc = roc_auc(model.score_cells(validation), counts="count").first()
             return depth, tree_count, cells.rows, spikes + non_spikes, auc
 
         simplest_first = product(sorted(trees), sorted(depths))

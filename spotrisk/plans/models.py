@@ -138,7 +138,7 @@ def tune_spike_model(
     trees: Sequence[int] = (100, 300),
 ) -> DataFrame:
     """Choose the forecast model's depth and tree count on the months before the test period."""
-    with _trainer(MarketData(spark, data_dir, out_dir), [FORECAST], Boosting()) as trainer:
+    with _trainer(MarketData(spark, data_dir, out_dir), [FORECAST], Boosting(), shown=()) as trainer:
         return trainer.tune(FORECAST, validation_start, depths, trees)
 
 

@@ -6,6 +6,7 @@ from spotrisk.plans import models
 
 JOBS = [
     models.feature_importance,
+    models.tune_spike_model,
 ]
 
 
