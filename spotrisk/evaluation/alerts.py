@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spotrisk import market
 from spotrisk.functions.labels import is_alert, spike_label
-from spotrisk.functions.measures import share
+from spotrisk.functions.measures import rows_where, share
 
 
 def confusion_matrix(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -62,16 +62,21 @@ def missed_spikes(scored: DataFrame) -> DataFrame:
     )
 
 
-def threshold_sweep(scored: DataFrame, thresholds: Sequence[Decimal] = market.ALERT_THRESHOLDS) -> DataFrame:
-    """Alerts, caught spikes, precision and recall at each threshold. A risk equal to it raises an alert."""
+def threshold_sweep(
+    scored: DataFrame, thresholds: Sequence[Decimal] = market.ALERT_THRESHOLDS, counts: str | None = None
+) -> DataFrame:
+    """Alerts, caught spikes, precision and recall at each threshold. A risk equal to it raises an alert.
+
+    If equal rows were merged, ``counts`` names the column with their number.
+    """
     spike = F.col("is_spike") == 1
     lines = [
         F.struct(
             F.lit(threshold).cast("decimal(3,2)").alias("threshold"),
-            F.count("*").alias("test_rows"),
-            F.count_if(spike).alias("test_spikes"),
-            F.count_if(F.col("risk") >= threshold).alias("alerts"),
-            F.count_if(spike & (F.col("risk") >= threshold)).alias("caught"),
+            rows_where(F.lit(True), counts).alias("test_rows"),
+            rows_where(spike, counts).alias("test_spikes"),
+            rows_where(F.col("risk") >= threshold, counts).alias("alerts"),
+            rows_where(spike & (F.col("risk") >= threshold), counts).alias("caught"),
         )
         for threshold in thresholds
     ]

@@ -91,9 +91,10 @@ def forecast_threshold_tuning(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Learner = Boosting()
 ) -> DataFrame:
     """Show what the forecast model gains in precision and loses in recall as its alert threshold rises."""
-    with _trainer(MarketData(spark, data_dir, out_dir), [FORECAST], learner) as trainer:
-        scored = trainer.model(FORECAST).score(trainer.test_rows(FORECAST))
-        return alerts.threshold_sweep(staged(scored.select(_SCORES)))
+    with _trainer(MarketData(spark, data_dir, out_dir), [FORECAST], learner, shown=()) as trainer:
+        model = trainer.model(FORECAST)
+        scored = model.score_cells(model.binning.count_cells(trainer.test_rows(FORECAST)))
+        return alerts.threshold_sweep(staged(scored), counts="count")
 
 
 def compare_feature_sets(

@@ -1,5 +1,8 @@
 """Scoring each cell once gives the measures that scoring every row gives."""
 
+import pytest
+
+from spotrisk.evaluation.alerts import threshold_sweep
 from spotrisk.evaluation.ranking import roc_auc
 
 
@@ -7,3 +10,10 @@ def test_cells_give_the_exact_auc_of_their_rows(trainer, live_model):
     cells = live_model.score_cells(live_model.binning.count_cells(trainer.features))
     assert cells.count() < trainer.features.count()
     assert roc_auc(cells, counts="count").first() == roc_auc(live_model.score(trainer.features)).first()
+
+
+@pytest.mark.parametrize("kept", ["true", "hour_of_day > 23"])
+def test_cells_give_the_alerts_of_their_rows_at_every_threshold(trainer, live_model, kept):
+    rows = trainer.features.where(kept)
+    cells = live_model.score_cells(live_model.binning.count_cells(rows))
+    assert threshold_sweep(cells, counts="count").collect() == threshold_sweep(live_model.score(rows)).collect()

@@ -7,6 +7,7 @@ from spotrisk.plans import models
 JOBS = [
     models.feature_importance,
     models.tune_spike_model,
+    models.forecast_threshold_tuning,
 ]
 
 
