@@ -111,7 +111,7 @@ def onset_warning_quality(
 ) -> DataFrame:
     """Test the next-interval model apart after quiet intervals, where an alert is a real warning, and after spikes."""
     situation = F.when(is_spike("rrp_lag_1"), "after_spike").otherwise("after_quiet").alias("situation")
-    with _trainer(MarketData(spark, data_dir, out_dir), [NEXT_INTERVAL], learner) as trainer:
+    with _trainer(MarketData(spark, data_dir, out_dir), [NEXT_INTERVAL], learner, shown=()) as trainer:
         scored = trainer.model(NEXT_INTERVAL).score(trainer.test_rows(NEXT_INTERVAL))
         return ranking.scorecard(staged(scored.select(situation, *_SCORES)), "situation")
 

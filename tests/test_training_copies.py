@@ -8,6 +8,7 @@ JOBS = [
     models.feature_importance,
     models.tune_spike_model,
     models.forecast_threshold_tuning,
+    models.onset_warning_quality,
 ]
 
 
