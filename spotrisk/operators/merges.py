@@ -6,10 +6,10 @@ outcome is the same however deliveries are batched, ordered or repeated.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotrisk.functions.clock import moment, to_market_time
+from spotrisk.functions.clock import day_of, moment, to_market_time
 from spotrisk.operators.keyed import first_per_key
 from spotrisk.schemas import PRICE_KEY, WEATHER_KEY
 
@@ -35,7 +35,18 @@ def accepted_messages(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 def keyless_messages(messages: DataFrame) -> DataFrame:
     """The messages that cannot be placed because they lack a region or a stamp, each once."""
-    return messages.where(F.col("region").isNull() | F.col("settlement_date").isNull()).distinct()
+    return messages.where(_is_keyless()).distinct()
+
+
+def days_and_keyless(messages: DataFrame) -> DataFrame:
+    """The keyless messages whole, and in place of all others one row without values per region and day."""
+    values = {name: F.when(_is_keyless(), F.col(name)) for name in messages.columns if name not in PRICE_KEY}
+    stamp = F.when(_is_keyless(), F.col("settlement_date")).otherwise(day_of().cast("timestamp_ntz"))
+    return messages.withColumns({**values, "settlement_date": stamp}).distinct()
+
+
+def _is_keyless() -> Column:
+    return F.col("region").isNull() | F.col("settlement_date").isNull()
 
 
 def stamp_load_metadata(rows: DataFrame, last_id: int, loaded_at: datetime) -> DataFrame:

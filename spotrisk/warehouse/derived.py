@@ -82,12 +82,15 @@ class DerivedTable(ABC):
 
     def changes(self, new_prices: DataFrame, new_weather: DataFrame) -> DataFrame:
         """The rows, each with its ``change``, that differ now that the sources hold these new rows."""
-        changed = region_days(new_prices).union(region_days(new_weather, "nem_hour")).distinct()
+        changed = region_days(new_prices).union(region_days(new_weather, "nem_hour"))
         days = checkpoint(self._days_in_reach(changed))
-        prices = checkpoint(on_days(self.warehouse.prices.read_near(days, "day").select(INTERVAL_COLUMNS), days))
-        weather = self.warehouse.weather.read_near(days, "day") if self.reads_weather else new_weather
+        touched = self.warehouse.prices.touched_by(days, "day")
+        if touched.fits_broadcast:
+            days = F.broadcast(days)
+        prices = checkpoint(on_days(self.warehouse.prices.read_near(touched).select(INTERVAL_COLUMNS), days))
+        weather = self.warehouse.weather.read_near(touched) if self.reads_weather else new_weather
         fresh = on_days(self.derive(prices, weather), days.where("is_affected"), self.time_column)
-        return self.differences(fresh, self.table.read_near(days, "day"))
+        return self.differences(fresh, self.table.read_near(touched))
 
     def differences(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
         """The ``fresh`` rows that ``stored`` lacks or has with other values."""
@@ -113,10 +116,11 @@ class DerivedTable(ABC):
 
     def _days_in_reach(self, changed: DataFrame) -> DataFrame:
         if not self.depth:
-            return changed.withColumn("is_affected", F.lit(True))
+            return changed.distinct().withColumn("is_affected", F.lit(True))
         counts = DailyCounts(self.warehouse)
         with _counting:
             counts.refresh()
+        changed = checkpoint(changed).distinct()
         return days_in_reach(counts.read().join(changed, "region", "left_semi"), changed, self.depth)
 
 

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from spotrisk.functions.clock import market_now
 from spotrisk.operators import merges
-from spotrisk.session import side_by_side
+from spotrisk.session import checkpoint, side_by_side
 from spotrisk.warehouse.layout import Warehouse
 
 
 def merge_price_messages(warehouse: Warehouse, messages: DataFrame, loaded_at: datetime | None = None) -> None:
     """Add each unseen interval from its lowest ``feed_id``, and quarantine messages without a key."""
+    # One pass over the messages tells both which stored days to read and what to quarantine.
+    outline = checkpoint(merges.days_and_keyless(messages))
 
     def insert() -> None:
-        accepted = merges.accepted_messages(warehouse.prices.read_near(messages), messages)
+        accepted = merges.accepted_messages(warehouse.prices.read_near(outline), messages)
         warehouse.prices.upsert(stamped(warehouse, accepted, loaded_at))
 
     def quarantine() -> None:
-        keyless = merges.keyless_messages(messages).withColumn("reason", F.lit("missing_key"))
+        keyless = merges.keyless_messages(outline).withColumn("reason", F.lit("missing_key"))
         if not keyless.isEmpty():
             warehouse.bad_messages.append_missing(keyless)
 

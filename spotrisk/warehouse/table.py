@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from spotrisk.functions import ColumnOrName, as_column
 from spotrisk.functions.clock import DAY, day_of, moment
 from spotrisk.operators.keyed import BROADCAST_LIMIT_BYTES
+from spotrisk.session import checkpoint
 from spotrisk.sources import folders
 from spotrisk.sources.exports import monthly_writer
 from spotrisk.warehouse import views
@@ -62,6 +63,18 @@ class Batch(NamedTuple):
         return {PART: self.number, FULL: 1, COPY: 1}.get(self.kind) or int(self.kind.removeprefix(SINCE))
 
 
+class TouchedDays(NamedTuple):
+    """The ``days`` that some rows fall on, their ``combinations`` with the other keys, and the ``size`` of those."""
+
+    combinations: DataFrame
+    days: list[date]
+    size: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= BROADCAST_LIMIT_BYTES
+
+
 def add_or_replace(is_stored: ColumnOrName = "is_stored") -> Column:
     """The ``change`` of an upserted row."""
     return F.when(as_column(is_stored), REPLACE).otherwise(ADD)
@@ -123,25 +136,31 @@ class Table:
         """The current rows; none while the table does not exist."""
         return self._current(lambda rows: rows)
 
-    def read_near(self, rows: DataFrame, time: str | None = None) -> DataFrame:
+    def touched_by(self, rows: DataFrame, time: str | None = None) -> TouchedDays:
+        """All that :meth:`read_near` needs of ``rows``, from one pass. It serves any table with the same other keys."""
+        others = [key for key in self.keys if key != self.time_column]
+        touched = checkpoint(rows.select(*others, day_of(time or self.time_column).alias("_day")).distinct())
+        days, size = touched.agg(F.collect_set("_day"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        return TouchedDays(touched, days, size or 0)
+
+    def read_near(self, rows: DataFrame | TouchedDays, time: str | None = None) -> DataFrame:
         """The current rows that agree with one of ``rows`` in the day of its ``time`` and in all other keys.
 
         Other months are not even listed. If those combinations are too many to broadcast, more rows may come too.
         """
         if not self.version:
             return self.read()
-        others = [key for key in self.keys if key != self.time_column]
-        touched = rows.select(*others, day_of(time or self.time_column).alias("_day")).distinct()
-        days, size = touched.agg(F.collect_set("_day"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        touched = rows if isinstance(rows, TouchedDays) else self.touched_by(rows, time)
+        days, wanted = touched.days, touched.combinations
         if not days:
             return self.read().limit(0)
 
         def near(stored: DataFrame) -> DataFrame:
             stored = stored.where(during(days, F.col(self.time_column), F.col(self.time_column)))
-            if size > BROADCAST_LIMIT_BYTES:
+            if not touched.fits_broadcast:
                 return stored
             dated = stored.withColumn("_day", day_of(self.time_column))
-            return dated.join(F.broadcast(touched), touched.columns, "left_semi").select(stored.columns)
+            return dated.join(F.broadcast(wanted), wanted.columns, "left_semi").select(stored.columns)
 
         return self._current(near, sorted({f"year_month={day.year:04d}-{day.month:02d}" for day in days}))
 

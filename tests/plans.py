@@ -3,6 +3,7 @@
 from contextlib import redirect_stdout
 from io import StringIO
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 # Plan small rows as if they were large: no merged shuffle partitions and no automatic broadcasts.
@@ -13,3 +14,15 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that grows by one whenever Spark computes one of them."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), computed
