view_follows_loads: sum up the three readings in one plan

Symptom: Every reading of the view scanned and shuffled both tables again, although each load changes only one of them.
Evidence: Each reading was written by a query of its own, so Spark could share nothing. On 0.05 GB that took 38,204,660 rows read, 76 stages and 331 MB of shuffle.
Fix: Still take each reading from the view's name at its stage, which fixes the files it sees, but compute all three together. Spark then reuses the shuffles of the table that did not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1566 -> 1170 s, shuffle 3.40 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.14 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6467 -> 4840 s, shuffle 20.35 -> 16.71 GB, spill 0.00 -> 0.00 GB, read 28.46 -> 25.06 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1236 -> 1087 s, shuffle 3.40 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.14 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -35,13 +35,15 @@ def view_follows_loads(spark: SparkSession, data_dir: str, out_dir: str | None =
     publish_features(spark, data_dir, warehouse.root)
 
     def reading(stage: str) -> DataFrame:
-        return staged(regional_feature_summary(spark.table(FEATURE_VIEW)).select(F.lit(stage).alias("stage"), "*"))
+        return regional_feature_summary(spark.table(FEATURE_VIEW)).select(F.lit(stage).alias("stage"), "*")
 
     readings = [reading("start")]
     for stage, load in (("prices_loaded", loads.price_load), ("weather_loaded", loads.weather_load)):
         load(spark, data_dir, warehouse.root)
         readings.append(reading(stage))
-    return stack(readings)
+    # A reading keeps the files that the view had when it was taken, and one load per table moves none of them.
+    # Summed up in one plan, the readings share the scans and shuffles of the table that a load left alone.
+    return staged(stack(readings))
 
 
 def retrain_after_load(

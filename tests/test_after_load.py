@@ -10,10 +10,12 @@ from spotrisk.models.classifier import Boosting, SpikeModel
 from spotrisk.models.feature_sets import FORECAST
 from spotrisk.models.store import ModelStore
 from spotrisk.plans import after_load, features
-from spotrisk.plans.sql import expand
+from spotrisk.plans.sql import expand, statement
 from spotrisk.sources.inputs import Inputs
+from spotrisk.warehouse import table
 from spotrisk.warehouse.layout import Warehouse
 from tests.comparison import assert_rows, run_sql
+from tests.plans import physical_plan
 from tests.scores import FEW_TREES, pairwise_auc
 from tests.tables import frame, series, stored, write_tables
 
@@ -34,6 +36,28 @@ def test_a_view_follows_its_folder_until_it_is_replaced_or_dropped(spark, tmp_pa
     assert not reader.catalog.tableExists("dropped")
 
 
+def test_readings_share_scans_and_outlast_loads_that_merge_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "MERGE_FACTOR", 2)
+    inputs, warehouse = Inputs(spark, awkward_dir), Warehouse(spark, str(tmp_path))
+    warehouse.seed_prices(inputs)
+    for _ in range(2):
+        warehouse.prices.append(frame(spark, []))
+    staged, plans = after_load.staged, []
+
+    def note_plan(rows):
+        rows.collect()
+        plans.append(physical_plan(rows).partition("== Initial Plan ==")[0])
+        return staged(rows)
+
+    monkeypatch.setattr(after_load, "staged", note_plan)
+    assert not (tmp_path / "prices" / "archive").exists()
+    readings = after_load.view_follows_loads(spark, awkward_dir, str(tmp_path))
+    assert (tmp_path / "prices" / "archive").exists()
+    assert_rows(readings, run_sql(statement("view_follows_loads"), awkward_dir)[1])
+    price_scans = [line for line in "".join(plans).splitlines() if "FileScan" in line and "rrp" in line]
+    assert 0 < len(price_scans) <= 4
+
+
 def test_loading_and_reporting_again_changes_nothing(spark, small_dir, tmp_path):
     first = after_load.reports_after_load(spark, small_dir, str(tmp_path)).collect()
     assert_rows(after_load.reports_after_load(spark, small_dir, str(tmp_path)), first)
