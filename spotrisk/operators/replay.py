@@ -18,9 +18,9 @@ from spotrisk.functions.measures import cents, quotient
 from spotrisk.operators.keyed import first_per_key, join_lookup
 from spotrisk.operators.merges import usable_readings
 from spotrisk.operators.ordered import running_max
-from spotrisk.operators.series import REGION_WEEK, with_week
+from spotrisk.operators.series import REGION_WEEK, newest_rows, with_week
 from spotrisk.schemas import PRICE_KEY, WEATHER_KEY
-from spotrisk.session import staged
+from spotrisk.session import checkpoint, staged
 
 # The earlier rows that a rolling mean takes in.
 DEPTH = market.INTERVALS_PER_HOUR - 1
@@ -51,11 +51,13 @@ def with_known_history(messages: DataFrame) -> DataFrame:
     ``messages`` has one row per interval.
     """
     searched = staged(_look_back(with_week(messages).withColumns({"_wanted": F.lit(DEPTH), "_visits": F.lit(False)})))
-    short = searched.where(F.col("_found") < DEPTH)
+    # Three steps need only the few rows that open a week, by time or by arrival, so one scan sets them aside.
+    opening = checkpoint(searched.where((F.col("_found") < DEPTH) | (F.col("_arrival") < DEPTH)))
+    short = opening.where(F.col("_found") < DEPTH)
 
-    hosts = searched.select(*PRICE_KEY, "week", "feed_id", "rrp")
-    hosts = hosts.withColumns({"_wanted": F.lit(0), "_visits": F.lit(False)})
-    further = _look_back(hosts.unionByName(_visitors(short, searched), allowMissingColumns=True))
+    visitors = checkpoint(_visitors(short, opening))
+    hosts = _hosts(searched, visitors).withColumns({"_wanted": F.lit(0), "_visits": F.lit(False)})
+    further = _look_back(hosts.unionByName(visitors, allowMissingColumns=True))
     older = further.groupBy(PRICE_KEY).agg(
         F.sum("_priced").alias("_older_priced"),
         F.sum("_total").alias("_older_total"),
@@ -75,13 +77,13 @@ def with_known_history(messages: DataFrame) -> DataFrame:
     return rows.select(*messages.columns, F.col("_previous").alias("rrp_prev_interval"), mean.alias("rrp_rolling_1hr"))
 
 
-def _visitors(short: DataFrame, searched: DataFrame) -> DataFrame:
+def _visitors(short: DataFrame, opening: DataFrame) -> DataFrame:
     """The ``short`` messages, once for each earlier ``week`` that has some of the rows still ``_wanted``.
 
     A region's summary is ``DEPTH`` ids a week, however dense its series.
     """
     first_ids = F.sort_array(F.collect_list("feed_id")).alias("first_ids")
-    weeks = searched.where(F.col("_arrival") < DEPTH).groupBy(REGION_WEEK).agg(first_ids)
+    weeks = opening.where(F.col("_arrival") < DEPTH).groupBy(REGION_WEEK).agg(first_ids)
     newest_first = F.sort_array(F.collect_list(F.struct("week", "first_ids")), asc=False)
     summaries = weeks.groupBy("region").agg(newest_first.alias("_weeks"))
 
@@ -97,6 +99,20 @@ def _visitors(short: DataFrame, searched: DataFrame) -> DataFrame:
     return routed.select(*PRICE_KEY, "feed_id", F.inline(route["stops"]), F.lit(True).alias("_visits"))
 
 
+def _hosts(searched: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The rows of the visited weeks that one of their ``visitors`` may find.
+
+    None finds a row that came after the last of them. All know the rows that came before the first of them, so
+    of those only the newest ``DEPTH`` can count.
+    """
+    place = F.struct(*REGION_WEEK).alias("_place")
+    visits = visitors.groupBy(place).agg(F.min("feed_id").alias("_first"), F.max("feed_id").alias("_last"))
+    columns, feed_id = [*PRICE_KEY, "week", "feed_id", "rrp"], F.col("feed_id")
+    visited = join_lookup(searched.select(*columns, place), visits, "_place", spread_by="feed_id")
+    known = visited.where(feed_id < F.col("_last")).withColumn("_between", F.when(feed_id >= F.col("_first"), feed_id))
+    return newest_rows(known, [*REGION_WEEK, "_between"], DEPTH).select(columns)
+
+
 def _look_back(rows: DataFrame) -> DataFrame:
     """For each row that wants any, sum up the last ``_wanted`` rows of its region-week that precede it in time and id.
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 from spotrisk.operators import replay
 from spotrisk.schemas import INPUTS
 from tests.comparison import assert_rows
+from tests.plans import counted
 from tests.tables import STEP, at, frame
 
 START = at("2025-09-20")
@@ -52,6 +53,33 @@ def test_history_holds_only_what_had_arrived(spark, many_partitions):
     assert_rows(found.select("feed_id", "rrp_prev_interval", "rrp_rolling_1hr"), known_at_arrival(messages))
 
 
+def test_the_second_search_gets_only_the_ends_of_weeks_from_few_scans(spark, monkeypatch):
+    staged, look_back, scans, searches = replay.staged, replay._look_back, [], []
+
+    def count_into(counts, rows):
+        rows, computed = counted(rows)
+        counts.append(computed)
+        return rows
+
+    monkeypatch.setattr(replay, "staged", lambda rows: count_into(scans, staged(rows)))
+    monkeypatch.setattr(replay, "_look_back", lambda rows: look_back(count_into(searches, rows)))
+    messages = [(place, "A", START + 3 * place * STEP, None, Decimal(place), None, START) for place in range(1500)]
+    found = replayed(spark, messages).select("feed_id", "rrp_prev_interval", "rrp_rolling_1hr").collect()
+    assert searches[1].value < len(messages) / 10
+    assert scans[0].value <= 3 * len(messages)
+    assert_rows(found, known_at_arrival(messages))
+
+
+def test_history_with_missing_and_shared_ids(spark):
+    next_week = START + timedelta(weeks=1)
+    shared = [(1, "A", START + place * STEP, None, 10, None, START) for place in range(15)]
+    unnumbered = [(None, "A", START + place * STEP, None, 99, None, START) for place in range(15, 30)]
+    later = [(1, "A", next_week, None, 22, None, START), (2, "A", next_week + STEP, None, None, None, START)]
+    keyless = [(0, None, START, None, 99, None, START), (0, "A", None, None, 99, None, START)]
+    found = replayed(spark, shared + unnumbered + later * 2 + keyless).where("rrp IS NULL OR rrp = 22")
+    assert_rows(found.select("feed_id", "rrp_prev_interval", "rrp_rolling_1hr"), [(1, None, 22), (2, 22, 122 / 11)])
+
+
 def test_the_temperature_is_that_of_the_highest_reading_received_by_then(spark):
     def minute(number):
         return at("2025-10-05 02:00") + timedelta(minutes=number)
